@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackgauge.models.baselines import usual_limits
-from rackgauge.operators.cleaning import attributed, plausibility_filter
+from rackgauge.operators.cleaning import plausibility_filter
 from rackgauge.operators.summaries import top_sources
 from rackgauge.plans.inputs import live_stream, recorded_stream
 from rackgauge.sources.dataset import Dataset
@@ -50,8 +49,7 @@ def stream_sliding_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_learned_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each rack sensor's usual range from the history, and hold the stream against it."""
     stream = recorded_stream(spark, data_dir)
-    history = attributed(plausibility_filter(Dataset(spark, data_dir).readings()))
-    alerts.limits_table(stream.lake).overwrite(usual_limits(history))
+    alerts.learn_limits(stream.lake, plausibility_filter(Dataset(spark, data_dir).readings()))
     await_all(alerts.start_limit_verdicts(stream))
     return alerts.alert_table(stream.lake, "verdicts").read()
 

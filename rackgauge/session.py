@@ -16,6 +16,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """A session that shows times in UTC. Master and sizing are left to ``spark-submit``."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
         # Recording the Python call site of every column expression doubles planning time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

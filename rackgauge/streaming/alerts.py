@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rackgauge.models.baselines import LIMITS, apply_limits
+from rackgauge.models.baselines import LIMITS, apply_limits, usual_limits
 from rackgauge.operators.cleaning import attributed, flag_with_rules
 from rackgauge.sources.lake import Lake
 from rackgauge.sources.table import AppendOnlyTable, MaintainedTable
@@ -35,10 +35,15 @@ def alert_table(lake: Lake, kind: str) -> AppendOnlyTable:
 
 
 def limits_table(lake: Lake) -> MaintainedTable:
-    """Where the limits learned by ``models.baselines.usual_limits`` are stored."""
+    """The usual range of each series."""
     return MaintainedTable(lake.spark, lake.path("models/limits"), LIMITS)
 
 
+def learn_limits(lake: Lake, history: DataFrame) -> None:
+    """Store the usual range of each series in plausible readings, in place of earlier limits."""
+    limits_table(lake).overwrite(usual_limits(attributed(history)))
+
+
 def start_rule_alerts(stream: Stream, sensor_types: DataFrame) -> StreamingQuery:
     """'rules': every reading beyond a bound of the rule table, with that bound and its side."""
     is_high = F.col("value") > F.col("alert_high")
