@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rackgauge.operators.cleaning import plausibility_filter
 from rackgauge.operators.summaries import top_sources
-from rackgauge.plans.inputs import live_stream, recorded_stream
+from rackgauge.plans.inputs import lake_after_daily_runs, recorded_stream
 from rackgauge.sources.dataset import Dataset
 from rackgauge.streaming import alerts, faults, serving
-from rackgauge.streaming.replay import replay_by_day
 from rackgauge.streaming.runner import await_all
 
 
@@ -56,10 +55,8 @@ def stream_learned_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of each rack sensor's newest reading, upserted day by day."""
-    stream = live_stream(spark)
-    messages = Dataset(spark, data_dir).topic().read()
-    replay_by_day(messages, stream.topic, serving.start_latest_readings(stream))
-    return serving.latest_readings_table(stream.lake).read()
+    lake = lake_after_daily_runs(spark, data_dir, serving.start_latest_readings)
+    return serving.latest_readings_table(lake).read()
 
 
 def approx_top_anomaly_sources(spark: SparkSession, data_dir: str) -> DataFrame:

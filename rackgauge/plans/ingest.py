@@ -1,22 +1,28 @@
 """Streaming the recorded topic into the zones of a lake."""
 
 import math
-from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackgauge.functions.clock import utc_date
 from rackgauge.jobs.end_to_end import posts_to_report
 from rackgauge.jobs.reporting import zone_contents
-from rackgauge.plans.inputs import capped_stream, live_stream, new_lake, new_topic, recorded_stream
+from rackgauge.plans.inputs import (
+    capped_stream,
+    lake_after_daily_runs,
+    new_lake,
+    new_topic,
+    recorded_stream,
+)
 from rackgauge.schemas import POSITION
 from rackgauge.sources.dataset import Dataset
 from rackgauge.sources.lake import INGEST_KEYS
 from rackgauge.streaming import ingest
 from rackgauge.streaming.monitor import LagMonitor
-from rackgauge.streaming.replay import replay_by_day
+from rackgauge.streaming.replay import deliveries
 from rackgauge.streaming.runner import Stream, await_all
 
 
@@ -75,10 +81,7 @@ def stream_replay_free_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_data_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed windows when messages come day by day, so that some readings come too late."""
-    stream = live_stream(spark)
-    messages = Dataset(spark, data_dir).topic().read()
-    replay_by_day(messages, stream.topic, ingest.start_consumption_zone(stream))
-    return stream.lake.consumption.read()
+    return lake_after_daily_runs(spark, data_dir, ingest.start_consumption_zone).consumption.read()
 
 
 def raw_payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +129,17 @@ def stream_backlog_drain(spark: SparkSession, data_dir: str, share: float = 0.25
 
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str, share: float = 0.25) -> DataFrame:
-    """Each zone's backlog, rates and state size per batch, as capped batches meet daily bursts."""
+    """Each zone's backlog, rates and state size per batch, before and after an outage.
+
+    The jobs keep up with the first day of arrivals. When they come back, all the rest is waiting.
+    """
     messages = Dataset(spark, data_dir).messages()
-    stream = replace(capped_stream(spark, _batch_cap(messages, share)), interval=timedelta(0))
+    stream = capped_stream(spark, _batch_cap(messages, share))
     monitor = LagMonitor(stream)
-    queries = ingest.start_ingest(stream)
-    replay_by_day(messages, stream.topic, *queries, after_each=lambda: monitor.record(queries))
+    day = utc_date("arrived_at")
+    first_day = messages.agg(F.min(day)).first()[0]
+    for _ in deliveries(messages, stream.topic, (day > F.lit(first_day)).cast("int")):
+        monitor.watch(*ingest.start_ingest(stream))
     return monitor.table.read()
 
 

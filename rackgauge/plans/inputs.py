@@ -1,9 +1,10 @@
 """The starting points that the queries share."""
 
+from collections.abc import Callable
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from rackgauge.jobs.backfill import backfill_curated
 from rackgauge.operators.cleaning import attributed, blank_sensor_as_null, enrich, timed
@@ -12,7 +13,8 @@ from rackgauge.sources.dataset import Dataset
 from rackgauge.sources.lake import Lake
 from rackgauge.sources.scratch import scratch_folder
 from rackgauge.sources.topic import DEFAULT_TOPIC, FolderTopic
-from rackgauge.streaming.runner import Stream
+from rackgauge.streaming.replay import daily_deliveries
+from rackgauge.streaming.runner import Stream, await_all
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +54,18 @@ def recorded_stream(spark: SparkSession, data_dir: str) -> Stream:
     return Stream(Dataset(spark, data_dir).topic(), new_lake(spark))
 
 
-def live_stream(spark: SparkSession) -> Stream:
-    """An empty topic and a new lake, for jobs that keep running while messages are replayed."""
+def lake_after_daily_runs(
+    spark: SparkSession, data_dir: str, start_job: Callable[[Stream], StreamingQuery]
+) -> Lake:
+    """A new lake on which a job has worked off the recorded topic, one day of arrivals per run."""
     lake = new_lake(spark)
-    return Stream(new_topic(lake), lake, interval=timedelta(0))
+    stream = Stream(new_topic(lake), lake)
+    for _ in daily_deliveries(Dataset(spark, data_dir).topic().read(), stream.topic):
+        await_all(start_job(stream))
+    if not stream.topic.exists():
+        # Without any message the job still has to run once, to make its tables.
+        await_all(start_job(stream))
+    return lake
 
 
 def capped_stream(spark: SparkSession, max_per_batch: int) -> Stream:

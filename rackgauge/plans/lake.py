@@ -14,11 +14,10 @@ from rackgauge.operators.cleaning import curate, quality_tag
 from rackgauge.operators.joins import null_safe_join
 from rackgauge.operators.messages import parse_readings
 from rackgauge.operators.reports import daily_counts, per_sensor_day
-from rackgauge.plans.inputs import arrivals, history, history_lake, live_stream, new_lake
+from rackgauge.plans.inputs import arrivals, history, history_lake, lake_after_daily_runs, new_lake
 from rackgauge.sources.dataset import Dataset
 from rackgauge.sources.scratch import materialize
 from rackgauge.streaming.ingest import start_curated_zone
-from rackgauge.streaming.replay import replay_by_day
 
 # An analyst's question: which racks cause each month's anomalies of one sensor type?
 MONTHLY_ANOMALY_SHARES = """
@@ -149,9 +148,7 @@ def new_sensor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in day by day, merge the small files, and count them before and after."""
-    stream = live_stream(spark)
-    replay_by_day(Dataset(spark, data_dir).topic().read(), stream.topic, start_curated_zone(stream))
-    zone = stream.lake.curated
+    zone = lake_after_daily_runs(spark, data_dir, start_curated_zone).curated
     before = per_sensor_day(zone.read_by_file()).agg(F.count_distinct("file").alias("files_before"))
     before = materialize(before, "files-before")
     maintenance.compact(zone)

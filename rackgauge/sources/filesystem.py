@@ -11,6 +11,11 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the files are reached through the operating system: a local or network disk."""
+        return self._hadoop.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
@@ -32,6 +37,11 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def numbered_children(self, folder: str, key: str) -> list[int]:
+        """The rising numbers N of the subfolders that are called ``key=N``."""
+        names = (name.partition("=") for name in self.children(folder))
+        return sorted(int(number) for prefix, _, number in names if prefix == key)
+
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 
@@ -60,8 +70,14 @@ class FileSystem:
         finally:
             stream.close()
 
-    def read_text(self, path: str) -> str:
-        stream = self._hadoop.open(self._path(path))
+    def read_text(self, path: str) -> str | None:
+        """The content of a small file; None if it doesn't exist."""
+        try:
+            stream = self._hadoop.open(self._path(path))
+        except Py4JJavaError:
+            if self.exists(path):
+                raise
+            return None
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

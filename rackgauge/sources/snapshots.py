@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rackgauge.session import local_frame
 from rackgauge.sources.filesystem import FileSystem
 
-_PREFIX = "version="
-
 
 class Snapshots:
     """Numbered versions of a table, each derived from the one before.
@@ -29,8 +27,7 @@ class Snapshots:
 
     def versions(self) -> list[int]:
         """The stored version numbers, oldest first."""
-        names = self._fs.children(self.path)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        return self._fs.numbered_children(self.path, "version")
 
     def read(self) -> DataFrame:
         """The latest version; no rows before the first."""
@@ -61,4 +58,4 @@ class Snapshots:
             self._fs.remove(self._folder(self._written.pop(0)))
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version}"
+        return f"{self.path}/version={version}"

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -37,6 +37,7 @@ _OTHER_FOLDER = "__other__"
 _OTHER_COLUMN = "unfiled_key"
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_MANIFEST = "_manifest.json"
 _PARALLEL_MOVES = 8
 
 
@@ -152,15 +153,17 @@ class MaintainedTable(Table):
         self.replace_files([], self.balanced(rows))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
+        """Make ``rows`` the whole content. Nothing else may write to the table meanwhile."""
         self._complete_pending()
-        self.replace_files(self._list(self.path) if self.exists() else [], self.balanced(rows))
+        staged = self._stage(self.balanced(rows))
+        receipt = self._commit(staged, self._top_level(staged), self._top_level(self.path))
+        self._fs.remove(receipt)
 
     def replace_files(self, files: Sequence[str], rows: DataFrame) -> None:
         """Swap live files for ``rows``. Files that others have added meanwhile stay."""
-        change = uuid4().hex
-        self._commit(change, rows, files)
-        self._fs.remove(self._change_folder("done", change))
+        staged = self._stage(rows)
+        receipt = self._commit(staged, self._list(staged), files)
+        self._fs.remove(receipt)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends every batch of a stream exactly once."""
@@ -177,7 +180,8 @@ class MaintainedTable(Table):
             # The rows are stored already, but the stream's state only advances if they are read.
             rows.write.format("noop").mode("append").save()
             return
-        self._commit(change, self.balanced(rows), [])
+        staged = self._stage(self.balanced(rows))
+        self._commit(staged, self._list(staged), [], change)
         # Only a stream's latest batch can be replayed, so the receipt before it has served.
         if query_id in self._receipts:
             self._fs.remove(self._receipts[query_id])
@@ -188,19 +192,30 @@ class MaintainedTable(Table):
         rows = rows.select(*self.columns)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _commit(self, change: str, rows: DataFrame, replaced: Sequence[str]) -> None:
+    def _stage(self, rows: DataFrame) -> str:
+        """Write rows where readers don't look, and return that folder."""
         staged = self._change_folder("staged", uuid4().hex)
         writer = self._file_key(rows.select(*self.columns)).write.format(self.format)
         writer.options(**FORMAT_OPTIONS[self.format]).partitionBy(*self.partition_by).save(staged)
-        manifest = {"added": self._list(staged), "replaced": list(replaced)}
-        self._fs.write_text(f"{staged}/_manifest.json", json.dumps(manifest))
+        return staged
+
+    def _commit(
+        self, staged: str, added: Sequence[str], replaced: Sequence[str], change: str | None = None
+    ) -> str:
+        """Put a staged change into effect, and return the folder that is left as its receipt."""
+        change = change or uuid4().hex
+        manifest = {"added": list(added), "replaced": list(replaced)}
+        self._fs.write_text(f"{staged}/{_MANIFEST}", json.dumps(manifest))
         self._fs.move(staged, self._change_folder("pending", change))
         self._complete(change, manifest)
+        return self._change_folder("done", change)
 
     def _complete_pending(self) -> None:
         for change in self._fs.children(f"{self.path}/_changes/pending"):
-            manifest = self._fs.read_text(f"{self._change_folder('pending', change)}/_manifest.json")
-            self._complete(change, json.loads(manifest))
+            manifest = self._fs.read_text(f"{self._change_folder('pending', change)}/{_MANIFEST}")
+            # The change's own writer may still be at work, and have finished it just now.
+            if manifest is not None:
+                self._complete(change, json.loads(manifest))
 
     def _complete(self, change: str, manifest: Mapping[str, Sequence[str]]) -> None:
         pending = self._change_folder("pending", change)
@@ -222,6 +237,11 @@ class MaintainedTable(Table):
         """A row's file, as a URL-quoted path below the table's root."""
         return F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
 
+    def _top_level(self, folder: str) -> list[str]:
+        """The outermost partition folders, or else data files, that Spark wrote into a folder."""
+        prefix = f"{self.partition_by[0]}=" if self.partition_by else "part-"
+        return [quote(name) for name in self._fs.children(folder) if name.startswith(prefix)]
+
     def _list(self, folder: str) -> list[str]:
         """The data files under a folder, named as ``_file_name`` names them."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")

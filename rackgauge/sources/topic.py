@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rackgauge import schemas
 from rackgauge.functions.payloads import encode_key, encode_payload
 from rackgauge.sources.filesystem import FileSystem
+from rackgauge.sources.scratch import scratch_folder
 
 DEFAULT_TOPIC = "sensor-events"
 
@@ -71,13 +72,26 @@ class KafkaTopic:
         return self.as_messages(reader.load())
 
     def publish(self, readings: DataFrame, ordered: bool = True, decimals: int | None = 2) -> None:
-        """Kafka keeps order only per producer, so ``ordered`` sends each key from one task.
+        """Kafka keeps order only per producer, so ``ordered`` sends one range of time at a time.
 
-        Turn it off for bulk loads: no job in this package depends on the order of arrival.
+        The sorting is shared by all tasks, and a lost executor repeats no more than its range.
+        Turn order off for bulk loads: no job in this package depends on the order of arrival.
         """
-        if ordered:
-            readings = readings.repartition("sensor").sortWithinPartitions("timestamp")
-        records = encode_messages(readings, decimals).toDF("key", "value")
+        if not ordered:
+            self.send(encode_messages(readings, decimals))
+            return
+        staged = scratch_folder(self.spark, "outbox")
+        messages = encode_messages(_in_time_order(readings), decimals).withColumns(
+            {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+        )
+        messages.write.partitionBy("range").parquet(staged)
+        for number in FileSystem(self.spark, staged).numbered_children(staged, "range"):
+            in_range = self.spark.read.parquet(f"{staged}/range={number}")
+            self.send(in_range.coalesce(1).sortWithinPartitions("place"))
+
+    def send(self, messages: DataFrame) -> None:
+        """Hand encoded messages to the brokers."""
+        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**self.write_options()).save()
 
     def read_options(self, max_per_batch: int | None = None) -> dict[str, str]:
@@ -125,6 +139,9 @@ class FolderTopic:
     n_partitions: int = 3
     spread: int | None = None
 
+    def exists(self) -> bool:
+        return self._fs.exists(self.path)
+
     def read(self) -> DataFrame:
         reader = self.spark.read.schema(schemas.MESSAGE).option("recursiveFileLookup", "true")
         return self._spread_out(reader.parquet(self.path))
@@ -142,19 +159,14 @@ class FolderTopic:
             # A file stream refuses a single file, but takes a pattern that matches only it.
             folder, separator, name = self.path.rpartition("/")
             return self._spread_out(reader.parquet(f"{folder}{separator}{{{name}}}"))
-        if not self._fs.exists(self.path):
+        if not self.exists():
             self._fs.make_folder(self.path)
         return self._spread_out(reader.parquet(self.path))
 
     def publish(self, readings: DataFrame, ordered: bool = True, decimals: int | None = 2) -> None:
         """Order lies in the offsets, so many tasks write one key at once, each a range of time."""
         if ordered:
-            # The input split breaks ties, so that a flood of equal timestamps is divided too.
-            readings = (
-                readings.withColumn("input_split", F.spark_partition_id())
-                .repartitionByRange("sensor", "timestamp", "input_split")
-                .sortWithinPartitions("sensor", "timestamp")
-            )
+            readings = _in_time_order(readings)
         partition = F.pmod(F.hash("msg_key"), F.lit(self.n_partitions))
         envelope = {
             "msg_partition": partition.cast("bigint"),
@@ -178,7 +190,7 @@ class FolderTopic:
         return FileSystem(self.spark, self.path)
 
     def _next_offset(self) -> int:
-        if not self._fs.exists(self.path):
+        if not self.exists():
             return 0
         greatest = self.read().agg(F.max("msg_offset")).first()[0]
         return 0 if greatest is None else (greatest // OFFSET_BLOCK + 1) * OFFSET_BLOCK
@@ -192,3 +204,13 @@ def open_topic(spark: SparkSession, broker: str, name: str = DEFAULT_TOPIC) -> T
     if broker.startswith("kafka://"):
         return KafkaTopic(spark, broker.removeprefix("kafka://"), name)
     return FolderTopic(spark, f"{broker.rstrip('/')}/{name}")
+
+
+def _in_time_order(readings: DataFrame) -> DataFrame:
+    """Sort by sensor and time over many tasks, each of which gets one range."""
+    # The input split breaks ties, so that a flood of equal timestamps is divided too.
+    return (
+        readings.withColumn("input_split", F.spark_partition_id())
+        .repartitionByRange("sensor", "timestamp", "input_split")
+        .sortWithinPartitions("sensor", "timestamp")
+    )

@@ -1,48 +1,32 @@
 """Playing recorded messages back to streaming jobs, in the stages in which they arrived."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from rackgauge.functions import clock
 from rackgauge.sources.filesystem import FileSystem
 from rackgauge.sources.topic import FolderTopic
-from rackgauge.streaming.runner import running
-
-_PREFIX = "stage="
 
 
 def deliveries(messages: DataFrame, topic: FolderTopic, stage: Column) -> Iterator[int]:
     """Add the messages to the topic by rising whole number ``stage``, pausing after each stage.
 
-    The recording is read once, however many stages there are.
+    The recording is read once, however many stages there are. Run a job to its end in each pause:
+    one that is left running can report that it is idle before it has noticed the new files, and
+    then takes two stages as one batch.
     """
     held_back = f"{topic.path}/_replay-{uuid4().hex}"
     writer = messages.withColumn("stage", stage).write.partitionBy("stage")
     writer.option("maxRecordsPerFile", topic.segment_size).parquet(held_back)
     files = FileSystem(topic.spark, held_back)
-    names = [name for name in files.children(held_back) if name.startswith(_PREFIX)]
-    for number in sorted(int(name.removeprefix(_PREFIX)) for name in names):
-        topic.take_in(f"{held_back}/{_PREFIX}{number}")
+    for number in files.numbered_children(held_back, "stage"):
+        topic.take_in(f"{held_back}/stage={number}")
         yield number
     files.remove(held_back)
 
 
-def replay_by_day(
-    messages: DataFrame,
-    topic: FolderTopic,
-    *queries: StreamingQuery,
-    after_each: Callable[[], None] | None = None,
-) -> None:
-    """Feed running queries one UTC day of arrivals at a time, and stop them at the end.
-
-    Each day is worked off, and the windows that it closes are written, before the next arrives.
-    """
-    with running(*queries):
-        for _ in deliveries(messages, topic, clock.period_number("arrived_at", clock.DAY)):
-            for query in queries:
-                query.processAllAvailable()
-            if after_each:
-                after_each()
+def daily_deliveries(messages: DataFrame, topic: FolderTopic) -> Iterator[int]:
+    """``deliveries`` by UTC day of arrival."""
+    return deliveries(messages, topic, clock.period_number("arrived_at", clock.DAY))

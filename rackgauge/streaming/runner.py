@@ -14,6 +14,7 @@ from rackgauge.operators.cleaning import enrich
 from rackgauge.operators.messages import parse_readings
 from rackgauge.operators.windows import ALLOWED_LATENESS, WINDOW_SIZE
 from rackgauge.session import default_settings
+from rackgauge.sources.filesystem import FileSystem
 from rackgauge.sources.lake import Lake
 from rackgauge.sources.topic import Topic
 
@@ -24,6 +25,13 @@ _LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted disk, Hadoop's default way of renaming starts several processes per file.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -50,21 +58,24 @@ class Stream:
         """The plausible readings in those messages, flagged."""
         return enrich(parse_readings(self.messages()), self.catalog)
 
-    def start(self, name: str, writer: DataStreamWriter, large_state: bool = False) -> StreamingQuery:
+    def start(
+        self, name: str, writer: DataStreamWriter, large_state: bool = False
+    ) -> StreamingQuery:
         """Start a job, from where the last one of this name on this lake left off."""
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=clock.interval(self.interval))
-        spark = self.lake.spark
+        spark, checkpoint = self.lake.spark, self.lake.checkpoint(name)
         settings = {
             # A checkpoint fixes the number of state partitions, and each costs files per batch.
             "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
             **(_LARGE_STATE if large_state else {}),
+            **(_MOUNTED_CHECKPOINT if FileSystem(spark, checkpoint).is_mounted else {}),
         }
         with default_settings(spark, settings):
-            return writer.start(queryName=name, checkpointLocation=self.lake.checkpoint(name))
+            return writer.start(queryName=name, checkpointLocation=checkpoint)
 
 
 @contextmanager
