@@ -10,26 +10,32 @@ _ENVELOPE = f"reading struct<{schemas.READING}>, complete boolean"
 _FOREIGN_INFINITY = r'"value"\s*:\s*"?([+-]INF|\+Infinity)'
 
 
-def decode_payload(payload: str) -> Column:
-    """The reading in a text or binary column, as a struct; null unless it is one JSON object.
+def parse_envelope(payload: str) -> Column:
+    """Parse a text or binary column as the field ``reading`` of an enclosing JSON object.
 
-    A field of the wrong type is null on its own. Left to itself, ``from_json`` ignores whatever
-    follows an object and returns the same row for an empty object as for garbage. Parsing the
-    payload inside an envelope tells these apart in a single pass: the envelope's closing field
-    is only reached if the payload is exactly one JSON value.
+    Left to itself, ``from_json`` ignores whatever follows an object and returns the same row for
+    an empty object as for garbage. The envelope tells these apart in a single pass: its closing
+    field is only reached if the payload is exactly one JSON value.
     """
     text = F.try_validate_utf8(F.col(payload).cast("string"))
     wrapped = F.concat(F.lit('{"reading":'), text, F.lit(',"complete":true}'))
-    envelope = F.from_json(wrapped, _ENVELOPE, {"allowSingleQuotes": "false"})
+    return F.from_json(wrapped, _ENVELOPE, {"allowSingleQuotes": "false"})
 
-    def unwrap(parsed: Column) -> Column:
-        reading = parsed["reading"]
-        foreign = F.abs(reading["value"]).eqNullSafe(float("inf")) & text.rlike(_FOREIGN_INFINITY)
-        without_value = reading.withField("value", F.lit(None).cast("double"))
-        return F.when(parsed["complete"], F.when(foreign, without_value).otherwise(reading))
 
-    # As the argument of a lambda, the envelope is parsed once however often it is used.
-    return F.transform(F.array(envelope), unwrap)[0]
+def open_envelope(envelope: Column, payload: str) -> list[Column]:
+    """The six fields of a reading, each null if it has the wrong type, and ``malformed``.
+
+    A payload is malformed, and all its fields are null, unless it is one JSON object.
+    """
+    is_object = envelope["complete"].isNotNull() & envelope["reading"].isNotNull()
+    fields = {name: envelope["reading"][name] for name in schemas.READING_FIELDS}
+    is_infinite = F.abs(fields["value"]) == float("inf")
+    is_foreign = is_infinite & F.col(payload).cast("string").rlike(_FOREIGN_INFINITY)
+    fields["value"] = F.when(~is_foreign, fields["value"])
+    return [
+        *(F.when(is_object, field).alias(name) for name, field in fields.items()),
+        (~is_object).alias("malformed"),
+    ]
 
 
 def encode_key() -> Column:

@@ -10,7 +10,8 @@ from rackgauge.functions import clock
 from rackgauge.functions.readings import site_of
 from rackgauge.operators import runs
 from rackgauge.operators.cleaning import quality_tag
-from rackgauge.operators.copies import collapse_copies, expand_copies
+from rackgauge.operators.copies import expand_copies
+from rackgauge.operators.joins import mark_matches
 from rackgauge.operators.runs import SLICE, SUSTAINED, RunLength
 from rackgauge.operators.scans import Total, running_totals, sum_in_period, totals_at_period_ends
 from rackgauge.schemas import IDENTITY, SERIES
@@ -19,7 +20,7 @@ from rackgauge.sources.scratch import materialize
 
 def consecutive_anomalies(readings: DataFrame) -> DataFrame:
     """Every reading with its ``streak``: how many anomalies in a row end with it, 0 if normal."""
-    placed = runs.places_in_runs(collapse_copies(readings, "is_anomaly"), "is_anomaly")
+    placed = runs.places_in_runs(runs.streak_points(readings), "is_anomaly")
     anomalous = expand_copies(placed.select(*IDENTITY, "n_before", "n_copies")).select(
         *IDENTITY, (F.col("n_before") + F.col("copy")).alias("streak")
     )
@@ -29,7 +30,7 @@ def consecutive_anomalies(readings: DataFrame) -> DataFrame:
 
 def sustained_faults(readings: DataFrame, length: RunLength = SUSTAINED) -> DataFrame:
     """The periods in which a series sent nothing but anomalies. Only a normal reading ends one."""
-    found = runs.long_runs(collapse_copies(readings, "is_anomaly"), "is_anomaly", length)
+    found = runs.long_runs(runs.fault_points(readings, length), "is_anomaly", length)
     return found.where("is_anomaly").select(
         *SERIES,
         F.col("run_start").alias("fault_start"),
@@ -46,7 +47,7 @@ def stuck_runs(readings: DataFrame, length: RunLength = SUSTAINED) -> DataFrame:
 
 def fault_quality_tag(readings: DataFrame, length: RunLength = SUSTAINED) -> DataFrame:
     """Add ``quality``: 'fault' inside a sustained fault, otherwise 'anomaly' or 'ok'."""
-    extents = runs.long_run_extents(collapse_copies(readings, "is_anomaly"), "is_anomaly", length)
+    extents = runs.long_run_extents(runs.fault_points(readings, length), "is_anomaly", length)
     faults = extents.where("is_anomaly").select(F.struct("*").alias("fault"))
     in_fault = [
         *(F.col(key) == F.col(f"fault.{key}") for key in SERIES),
@@ -103,11 +104,9 @@ def site_incidents(faults: DataFrame) -> DataFrame:
 def report_coverage(reports: DataFrame, readings: DataFrame) -> DataFrame:
     """For each staff report: the readings and anomalies in its period, and the first one's delay.
 
-    A report that lacks its series or either end of its period covers nothing.
+    A report that lacks its series or either end of its period covers nothing. Readings are
+    counted by the second only in the slices where a report starts or ends, elsewhere by slice.
     """
-    per_second = readings.groupBy(*SERIES, F.unix_micros("event_time").alias("time")).agg(
-        F.count("*").alias("n_readings"), F.count_if("is_anomaly").alias("n_anomalies")
-    )
     has_period = F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
     periods = reports.select(
         "report_id",
@@ -116,12 +115,26 @@ def report_coverage(reports: DataFrame, readings: DataFrame) -> DataFrame:
         F.when(has_period, F.unix_micros("started_at")).otherwise(0).alias("start"),
         F.when(has_period, F.unix_micros("ended_at")).otherwise(0).alias("end"),
     )
+    width = clock.micros(SLICE)
+    time = F.unix_micros("event_time")
+    end_slices = F.array(*(clock.floor_to(F.col(end), width) for end in ("start", "end")))
+    marked = mark_matches(
+        readings.withColumn("slice", clock.floor_to(time, width)),
+        periods.select(*SERIES, F.explode(end_slices).alias("slice")),
+        "is_cut",
+    )
+    moment = F.when(F.col("is_cut"), time).otherwise(F.col("slice")).alias("time")
+    counts = marked.groupBy(*SERIES, moment).agg(
+        F.count("*").alias("n_readings"),
+        F.count_if("is_anomaly").alias("n_anomalies"),
+        F.min(F.when(F.col("is_anomaly"), time)).alias("first_anomaly"),
+    )
     totals = {
         "n_readings": Total(F.sum, F.col("n_readings")),
         "n_anomalies": Total(F.sum, F.col("n_anomalies")),
-        "next_anomaly": Total(F.min, F.when(F.col("n_anomalies") > 0, F.col("time")), "from"),
+        "next_anomaly": Total(F.min, F.col("first_anomaly"), "from"),
     }
-    covered = totals_at_period_ends(periods, per_second, SERIES, clock.micros(SLICE), totals)
+    covered = totals_at_period_ends(periods, counts, SERIES, width, totals)
     first_anomaly = F.col("at_start.next_anomaly")
     delay = F.floor((first_anomaly - F.col("start")) / 1_000_000)
     return covered.select(

@@ -1,10 +1,12 @@
-"""Joins on keys in which null is a value like any other."""
+"""Two kinds of join that several operators need."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rackgauge.sources.scratch import materialize
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -13,3 +15,13 @@ def null_safe_join(
     aliases = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def mark_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether a row agrees with one of ``keys`` in all their columns.
+
+    The distinct keys are stored first. Spark then knows their size, and leaves the rows where
+    they are if the keys are few enough to broadcast.
+    """
+    matches = materialize(keys.distinct(), "keys").withColumn(flag, F.lit(True))
+    return rows.join(matches, keys.columns, "left").fillna({flag: False})

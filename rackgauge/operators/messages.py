@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackgauge.functions.clock import is_valid_time
-from rackgauge.functions.payloads import decode_payload
+from rackgauge.functions.payloads import open_envelope, parse_envelope
 from rackgauge.functions.readings import is_plausible
 
 
 def parse_readings(messages: DataFrame, payload: str = "msg_value") -> DataFrame:
     """Add the six reading fields and ``malformed`` to every row. No payload raises an error."""
     # Filters aren't pushed through a generator; each pushed one would parse the payload again.
-    decoded = messages.withColumn("reading", F.explode(F.array(decode_payload(payload))))
-    malformed = F.col("reading").isNull().alias("malformed")
-    return decoded.select(*messages.columns, "reading.*", malformed)
+    parsed = messages.withColumn("envelope", F.explode(F.array(parse_envelope(payload))))
+    return parsed.select(*messages.columns, *open_envelope(F.col("envelope"), payload))
 
 
 def validate(parsed: DataFrame, sensor_types: DataFrame, check_time: bool = False) -> DataFrame:

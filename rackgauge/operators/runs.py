@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackgauge.functions import clock
+from rackgauge.operators.copies import collapse_copies
+from rackgauge.operators.joins import mark_matches
 from rackgauge.schemas import SERIES
 
 # How much of one series a task sorts. Slices divide a day, so none spans midnight.
 SLICE = timedelta(hours=1)
 
+_PLACE = "struct<timestamp bigint, value double>"
 _PIECE = (*SERIES, "slice", "piece")
 _RUN = (*SERIES, "lane", "run")
 
@@ -44,6 +47,42 @@ def time_slice() -> Column:
     return clock.floor_to(F.col("timestamp"), clock.millis(SLICE))
 
 
+def fault_points(readings: DataFrame, length: RunLength) -> DataFrame:
+    """The points that decide which runs of anomalies reach this length: few, in a sound fleet.
+
+    These are the anomalies, and the first and last normal reading of every stretch of time that
+    is too short to hold such a run. Normal values lie between the bounds and anomalous ones
+    outside, so any normal reading of a millisecond has the same place among the anomalies.
+    """
+    is_anomaly = F.col("is_anomaly")
+    stretch = clock.floor_to(F.col("timestamp"), max(clock.millis(length.min_duration) - 1000, 1))
+    groups = readings.groupBy(
+        *SERIES,
+        "is_anomaly",
+        F.when(is_anomaly, F.col("timestamp")).otherwise(stretch),
+        F.when(is_anomaly, F.col("value")),
+    ).agg(
+        F.struct(F.min("timestamp"), F.min_by("value", "timestamp")).cast(_PLACE).alias("first"),
+        F.struct(F.max("timestamp"), F.max_by("value", "timestamp")).cast(_PLACE).alias("last"),
+        F.when(is_anomaly, F.count("*")).otherwise(1).alias("n_copies"),
+    )
+    ends = F.inline(F.array_distinct(F.array("first", "last")))
+    return groups.select(*SERIES, ends, "is_anomaly", "n_copies")
+
+
+def streak_points(readings: DataFrame) -> DataFrame:
+    """The points that decide all runs of anomalies. One stands for each slice without any."""
+    sliced = readings.withColumn("slice", time_slice())
+    troubled = sliced.where("is_anomaly").select(*SERIES, "slice")
+    is_calm = ~F.col("is_troubled")
+    stand_ins = {
+        "timestamp": F.when(is_calm, F.col("slice")).otherwise(F.col("timestamp")),
+        "value": F.when(is_calm, 0.0).otherwise(F.col("value")),
+    }
+    marked = mark_matches(sliced, troubled, "is_troubled")
+    return collapse_copies(marked.withColumns(stand_ins), "is_anomaly")
+
+
 def long_runs(points: DataFrame, state: str, length: RunLength) -> DataFrame:
     """One row per run of at least this length: its state, start, end and ``n_readings``."""
     runs = (

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rackgauge.functions import clock
 from rackgauge.operators.cleaning import attributed, timed
-from rackgauge.operators.runs import SUSTAINED, RunLength, places_in_runs
+from rackgauge.operators.runs import SUSTAINED, RunLength, fault_points, places_in_runs
 from rackgauge.schemas import IDENTITY, SERIES
 from rackgauge.sources.lake import Lake
 from rackgauge.sources.snapshots import Snapshots
@@ -46,9 +46,8 @@ def start_fault_alerts(stream: Stream, length: RunLength = SUSTAINED) -> Streami
     carried = Snapshots(stream.lake.spark, f"{stream.lake.checkpoint(_JOB)}/points", _POINT)
     watch = _FaultWatch(fault_alert_table(stream.lake), carried, length, stream.lateness)
     watch.alerts.create()
-    readings = timed(attributed(stream.readings()))
-    points = readings.select(*IDENTITY, "is_anomaly", F.lit(1).alias("n_copies"))
-    return stream.start(_JOB, points.writeStream.foreachBatch(watch.process))
+    readings = timed(attributed(stream.readings())).select(*IDENTITY, "is_anomaly")
+    return stream.start(_JOB, readings.writeStream.foreachBatch(watch.process))
 
 
 @dataclass(frozen=True)
@@ -64,8 +63,9 @@ class _FaultWatch:
             return
         earlier = self.carried.read()
         settled_before = self._horizon(earlier)
+        punctual = batch.where(clock.epoch_second() >= settled_before)
         points = (
-            earlier.unionByName(batch.where(clock.epoch_second() >= settled_before))
+            earlier.unionByName(fault_points(punctual, self.length))
             .groupBy(*IDENTITY, "is_anomaly")
             .agg(F.sum("n_copies").alias("n_copies"))
             .persist()
