@@ -35,7 +35,7 @@ DEFAULT_CATALOG: Catalog = (
 )
 
 # A catalog is compiled into one expression. Longer lists belong in a joined rule table.
-MAX_CATALOG_SIZE = 200
+MAX_CATALOG_SIZE = 100
 
 
 def sensor_type(name: str, catalog: Catalog = DEFAULT_CATALOG) -> SensorType:

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from rackgauge.catalog import (
 )
 from rackgauge.jobs import backfill, maintenance, publishing, reporting, serving
 from rackgauge.operators import lookups
+from rackgauge.operators.cleaning import attributed, curate, timed
+from rackgauge.operators.faults import fault_quality_tag
 from rackgauge.plans.directory import ready_made_queries
 from rackgauge.session import build_session
 from rackgauge.sources.lake import Lake
@@ -55,25 +57,29 @@ _OPTIONS = {
     "--sensor-types": {"help": "Parquet rule table to use instead of the built-in catalog"},
     "--interval": {"type": _seconds, "help": "keep running, with a batch every so many seconds"},
     "--max-per-batch": {"type": int, "help": "the most messages that one batch reads"},
+    "--max-clock-lead": {"type": _seconds, "help": "seconds that a sender's clock may run ahead"},
+    "--quarantine": {"action": "store_true", "help": "curate valid messages only; keep the rest"},
+    "--since": {"type": date.fromisoformat, "help": "the first event day to look at"},
     "--drop-replays": {"action": "store_true", "help": "count resent readings once in windows"},
     "--unordered": {"action": "store_true", "help": "don't keep time order per sensor type"},
     "--sensor": {"help": "a sensor type"},
-    "--start": {"type": datetime.fromisoformat, "help": "ISO time, inclusive; UTC if it has no zone"},
+    "--start": {"type": datetime.fromisoformat, "help": "ISO time, inclusive; UTC by default"},
     "--end": {"type": datetime.fromisoformat, "help": "ISO time, exclusive"},
     "--param": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "TEXT")},
     "--output": {"help": "write the result to this new folder instead of showing its first rows"},
     "--format": {"default": "parquet", "choices": ("parquet", "json", "csv")},
     "readings": {"help": "Parquet table of readings"},
+    "day": {"type": date.fromisoformat, "help": "a UTC day of arrival that has ended"},
     "posts": {"help": "Parquet table of posted payloads"},
     "folder": {"help": "where the CSV reports go"},
     "statement": {"help": "SQL over the view 'curated', with :NAME for parameters"},
     "sensor": {"help": "a sensor type"},
     "watcher": {"choices": _WATCHERS},
-    "name": {"choices": ready_made_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": ready_made_queries(), "metavar": "NAME", "help": "see 'queries'"},
     "tables": {"help": "folder of input tables"},
 }
 _TOPIC = ("--broker", "--topic")
-_STREAM = (*_TOPIC, "--lake", "--sensor-types", "--interval", "--max-per-batch")
+_STREAM = (*_TOPIC, "--lake", "--sensor-types", "--interval", "--max-per-batch", "--max-clock-lead")
 _RESULT = ("--output", "--format")
 
 
@@ -105,11 +111,12 @@ class Commands:
         posts = self.spark.read.schema(schemas.POST).parquet(self.args.posts)
         return publishing.submit_posts(posts, self.sensors(), self._topic())
 
-    @_takes(*_STREAM, "--drop-replays")
+    @_takes(*_STREAM, "--drop-replays", "--quarantine")
     def ingest(self) -> None:
         """Stream the topic into the raw, curated and consumption zones, recording their lag."""
         stream = self._stream()
-        LagMonitor(stream).watch(*ingest.start_ingest(stream, self.args.drop_replays))
+        rules = self.sensors() if self.args.quarantine else None
+        LagMonitor(stream).watch(*ingest.start_ingest(stream, self.args.drop_replays, rules))
 
     @_takes(*_STREAM)
     def archive(self) -> None:
@@ -128,6 +135,17 @@ class Commands:
         backfill.backfill_curated(lake, self._readings(), self._catalog())
         backfill.backfill_consumption(lake, lake.curated.read())
 
+    @_takes("--lake", "--sensor-types")
+    def rebuild(self) -> None:
+        """Build the curated and consumption zones anew from the archive."""
+        backfill.rebuild_zones(self._lake(), self._catalog())
+
+    @_takes("--lake")
+    def isolate(self) -> None:
+        """Store the curated readings by quality: ok, anomaly or part of a sustained fault."""
+        lake = self._lake()
+        backfill.backfill_tagged(lake, fault_quality_tag(timed(attributed(lake.curated.read()))))
+
     @_takes("--lake")
     def learn(self) -> None:
         """Learn each rack sensor's usual range from the curated zone, for 'watch limits'."""
@@ -139,6 +157,13 @@ class Commands:
         """Export the four standard reports as CSV."""
         reporting.export_reports(self._lake(), self.args.folder)
 
+    @_takes("day", *_TOPIC, "--lake", "--sensor-types", *_RESULT)
+    def load(self) -> DataFrame:
+        """Fold one day of arrivals into the running sensor report."""
+        lake = self._lake()
+        reporting.load_day(lake, self._topic().read(), self.args.day, self._catalog())
+        return reporting.sensor_stats_by_load(lake).where(F.col("load_date") == self.args.day)
+
     @_takes("statement", "--lake", "--param", *_RESULT)
     def sql(self) -> DataFrame:
         """Run SQL over the curated zone."""
@@ -178,6 +203,17 @@ class Commands:
         """Flag the curated zone anew after the rules have changed."""
         return maintenance.reflag_curated(self._lake(), self.sensors())
 
+    @_takes("readings", "--lake", "--sensor-types", *_RESULT)
+    def merge(self) -> DataFrame:
+        """Add to the curated zone those readings of a table that it doesn't hold yet."""
+        offered = curate(self._readings(), self._catalog())
+        return maintenance.merge_into_curated(self._lake(), offered)
+
+    @_takes("--lake", "--since", *_RESULT)
+    def correct(self) -> DataFrame:
+        """Recompute the windows that closed before all their readings had come."""
+        return maintenance.correct_windows(self._lake(), self.args.since)
+
     @_takes("--lake")
     def compact(self) -> None:
         """Merge the small files of the curated and consumption zones."""
@@ -186,6 +222,12 @@ class Commands:
         if lake.consumption.exists():
             maintenance.compact(lake.consumption)
 
+    @_takes()
+    def queries(self) -> None:
+        """List the ready-made queries."""
+        for name, query in ready_made_queries().items():
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
     @_takes("name", "tables", *_RESULT)
     def query(self) -> DataFrame:
         """Run a ready-made query over a folder of input tables."""
@@ -204,8 +246,14 @@ class Commands:
         return self.spark.read.schema(schemas.READING).parquet(self.args.readings)
 
     def _stream(self) -> Stream:
-        pace = {"interval": self.args.interval, "max_per_batch": self.args.max_per_batch}
-        return Stream(self._topic(), self._lake(), self._catalog(), **pace)
+        return Stream(
+            self._topic(),
+            self._lake(),
+            self._catalog(),
+            max_per_batch=self.args.max_per_batch,
+            interval=self.args.interval,
+            max_clock_lead=self.args.max_clock_lead,
+        )
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:

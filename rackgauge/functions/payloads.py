@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from rackgauge import schemas
 
-_ENVELOPE = f"reading struct<{schemas.READING}>, complete boolean"
+_ENVELOPE = f"readings array<struct<{schemas.READING}>>, complete boolean"
 # Spellings of infinity that Spark's parser takes although the wire format doesn't.
 _FOREIGN_INFINITY = r'"value"\s*:\s*"?([+-]INF|\+Infinity)'
 
 
 def parse_envelope(payload: str) -> Column:
-    """Parse a text or binary column as the field ``reading`` of an enclosing JSON object.
+    """Parse a text or binary column as the array ``readings`` of an enclosing JSON object.
 
     Left to itself, ``from_json`` ignores whatever follows an object and returns the same row for
     an empty object as for garbage. The envelope tells these apart in a single pass: its closing
-    field is only reached if the payload is exactly one JSON value.
+    field is only reached if all of the payload is JSON.
     """
     text = F.try_validate_utf8(F.col(payload).cast("string"))
-    wrapped = F.concat(F.lit('{"reading":'), text, F.lit(',"complete":true}'))
+    wrapped = F.concat(F.lit('{"readings":['), text, F.lit('],"complete":true}'))
     return F.from_json(wrapped, _ENVELOPE, {"allowSingleQuotes": "false"})
 
 
@@ -27,8 +27,10 @@ def open_envelope(envelope: Column, payload: str) -> list[Column]:
 
     A payload is malformed, and all its fields are null, unless it is one JSON object.
     """
-    is_object = envelope["complete"].isNotNull() & envelope["reading"].isNotNull()
-    fields = {name: envelope["reading"][name] for name in schemas.READING_FIELDS}
+    reading = F.get(envelope["readings"], 0)
+    is_single = envelope["complete"].isNotNull() & (F.array_size(envelope["readings"]) == 1)
+    is_object = reading.isNotNull() & is_single
+    fields = {name: reading[name] for name in schemas.READING_FIELDS}
     is_infinite = F.abs(fields["value"]) == float("inf")
     is_foreign = is_infinite & F.col(payload).cast("string").rlike(_FOREIGN_INFINITY)
     fields["value"] = F.when(~is_foreign, fields["value"])

@@ -23,12 +23,18 @@ def is_beyond(low: Column, high: Column) -> Column:
 
 
 def breaks_alert_rule(catalog: Catalog = DEFAULT_CATALOG) -> Column:
-    """True if ``value`` is beyond the alert bounds of ``sensor``; false for unlisted sensors."""
-    verdict = F.when(F.col("sensor").isNull(), False)
+    """True if ``value`` is beyond the alert bounds of ``sensor``; false for unlisted sensors.
+
+    The verdict is made of plain comparisons, so a filter on it reaches the Parquet scan.
+    """
+    value, verdict = F.col("value"), F.lit(False)
     for entry in catalog:
-        beyond = is_beyond(F.lit(entry.alert_low), F.lit(entry.alert_high))
-        verdict = verdict.when(F.col("sensor") == entry.sensor, beyond)
-    return verdict.otherwise(False)
+        is_sensor = F.col("sensor").eqNullSafe(entry.sensor)
+        if entry.alert_low is not None:
+            verdict |= is_sensor & (value < entry.alert_low)
+        if entry.alert_high is not None:
+            verdict |= is_sensor & (value > entry.alert_high)
+    return value.isNotNull() & verdict
 
 
 def site_of(source: str = "source") -> Column:

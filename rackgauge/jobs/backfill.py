@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from rackgauge.catalog import DEFAULT_CATALOG, Catalog
 from rackgauge.operators.cleaning import blank_sensor_as_null, curate, event_partitions
+from rackgauge.operators.messages import parse_readings
 from rackgauge.operators.summaries import SOURCE_SKETCHES, hourly_source_sketches
 from rackgauge.operators.windows import WINDOW_SIZE, window_stats
 from rackgauge.sources.lake import Lake
@@ -22,6 +23,12 @@ def backfill_consumption(lake: Lake, flagged: DataFrame, size: timedelta = WINDO
     lake.consumption.overwrite(window_stats(blank_sensor_as_null(flagged), size))
 
 
+def rebuild_zones(lake: Lake, catalog: Catalog = DEFAULT_CATALOG) -> None:
+    """Make the curated and consumption zones anew from the archive alone."""
+    backfill_curated(lake, parse_readings(lake.archive.read()), catalog)
+    backfill_consumption(lake, lake.curated.read())
+
+
 def backfill_tagged(lake: Lake, tagged: DataFrame) -> None:
     """Store flagged readings by their ``quality``."""
     lake.tagged.overwrite(event_partitions(tagged))

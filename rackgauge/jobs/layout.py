@@ -5,6 +5,7 @@
     consumption/use_case=sensor_averages/sensor_type=X/year=YYYY/month=MM
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from rackgauge.catalog import DEFAULT_CATALOG, Catalog
 from rackgauge.functions.clock import utc_date, utc_hour
+from rackgauge.jobs.maintenance import upsert
 from rackgauge.operators.cleaning import blank_sensor_as_null, enrich
 from rackgauge.operators.messages import parse_readings
-from rackgauge.operators.windows import window_stats
+from rackgauge.operators.windows import WINDOW_KEYS, window_stats
 from rackgauge.schemas import READING_FIELDS
 from rackgauge.session import in_parallel
+from rackgauge.sources.scratch import materialize
 from rackgauge.sources.table import MaintainedTable
 from rackgauge.sources.topic import DEFAULT_TOPIC
 
@@ -41,38 +44,46 @@ def write_namespaced_lake(
     namespace: Namespace = DEFAULT_NAMESPACE,
     catalog: Catalog = DEFAULT_CATALOG,
 ) -> dict[str, MaintainedTable]:
-    """Add the messages, their readings and their windows to the three zones under ``root``.
+    """Add messages and their readings to the zones under ``root``, and update the windows.
 
     The raw zone holds payloads undecoded, so its folder key ``source`` can't be mistaken for the
     rack in a reading's own ``source``.
     """
 
-    def write(zone: str, rows: DataFrame, keys: dict[str, Column], format: str) -> MaintainedTable:
-        filed = rows.withColumns(keys)
-        table = MaintainedTable(
+    def zone(name: str, rows: DataFrame, keys: Mapping[str, Column]) -> MaintainedTable:
+        return MaintainedTable(
             rows.sparkSession,
-            f"{root}/{zone}",
-            filed.schema.toDDL(),
+            f"{root}/{name}",
+            rows.schema.toDDL(),
             partition_by=tuple(keys),
-            format=format,
+            format="json" if name == "raw" else "parquet",
             free_text_key="sensor_type" if "sensor_type" in keys else None,
         )
+
+    def append(name: str, rows: DataFrame, keys: Mapping[str, Column]) -> MaintainedTable:
+        filed = rows.withColumns(keys)
+        table = zone(name, filed, keys)
         table.append(filed)
         return table
 
     origin = {"source": F.lit(namespace.source), "topic": F.lit(namespace.topic)}
     domain = {"domain": F.lit(namespace.domain), "sensor_type": F.col("sensor")}
-    use_case = {"use_case": F.lit(namespace.use_case), "sensor_type": F.col("sensor")}
-    readings = blank_sensor_as_null(enrich(parse_readings(messages).select(*READING_FIELDS), catalog))
+    decoded = parse_readings(messages).select(*READING_FIELDS)
+    readings = blank_sensor_as_null(enrich(decoded, catalog))
     raw, curated = in_parallel(
         messages.sparkSession,
         [
-            partial(write, "raw", messages, origin | _calendar("arrived_at", "hour"), "json"),
-            partial(write, "curated", readings, domain | _calendar("event_time", "day"), "parquet"),
+            partial(append, "raw", messages, origin | _calendar("arrived_at", "hour")),
+            partial(append, "curated", readings, domain | _calendar("event_time", "day")),
         ],
     )
+
+    use_case = {"use_case": F.lit(namespace.use_case), "sensor_type": F.col("sensor")}
     by_month = use_case | _calendar("window_start", "month")
-    consumption = write("consumption", window_stats(curated.read()), by_month, "parquet")
+    in_domain = curated.read().where(F.col("domain") == namespace.domain)
+    windows = materialize(window_stats(in_domain).withColumns(by_month), "windows")
+    consumption = zone("consumption", windows, by_month)
+    upsert(consumption, windows, ["use_case", *WINDOW_KEYS])
     return {"raw": raw, "curated": curated, "consumption": consumption}
 
 
@@ -85,8 +96,8 @@ def rows_per_folder(table: MaintainedTable) -> DataFrame:
 
 def _calendar(time: str, finest: str) -> dict[str, Column]:
     """Zero-padded UTC folder keys from the year down to ``finest``."""
-    date = utc_date(time)
-    parts = {"year": F.year(date), "month": F.month(date), "day": F.day(date), "hour": utc_hour(time)}
+    date, hour = utc_date(time), utc_hour(time)
+    parts = {"year": F.year(date), "month": F.month(date), "day": F.day(date), "hour": hour}
     names = list(parts)[: list(parts).index(finest) + 1]
     return {
         name: F.lpad(parts[name].cast("string"), 4 if name == "year" else 2, "0") for name in names

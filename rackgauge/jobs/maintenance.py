@@ -5,6 +5,7 @@ when it is run again. Run one at a time on a zone.
 """
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from rackgauge.operators.cleaning import curate, flag_with_rules
 from rackgauge.operators.joins import null_safe_join
 from rackgauge.operators.messages import parse_readings
 from rackgauge.operators.reports import daily_counts, per_sensor_day
+from rackgauge.operators.windows import WINDOW_KEYS, WINDOW_SIZE, window_stats
 from rackgauge.schemas import IDENTITY, POSITION
 from rackgauge.sources.lake import EVENT_KEYS, Lake
 from rackgauge.sources.scratch import materialize
@@ -80,13 +82,39 @@ def reflag_curated(lake: Lake, sensor_types: DataFrame) -> DataFrame:
     )
 
 
+def correct_windows(
+    lake: Lake, since: date | None = None, size: timedelta = WINDOW_SIZE
+) -> DataFrame:
+    """Recompute from the curated zone the windows that closed before all their readings came.
+
+    ``since`` limits the work to the event days from then on. Returns the corrected windows, each
+    with ``n_missed``: how many readings it lacked. Open windows are left to the stream. Resent
+    readings count, so this is not for a zone that was filled with ``drop_replays``.
+    """
+    stored, curated = lake.consumption.read(), lake.curated.read()
+    if since is not None:
+        curated = curated.where(F.make_date(*EVENT_KEYS) >= since)
+    closed_until = stored.agg(F.max("window_end")).scalar()
+    complete = window_stats(curated, size).where(F.col("window_end") <= closed_until)
+    counted = stored.select(*WINDOW_KEYS, F.col("obs_count").alias("n_counted"))
+    corrections = (
+        null_safe_join(complete, counted, WINDOW_KEYS, "left")
+        .withColumn("n_missed", F.col("obs_count") - F.zeroifnull("n_counted"))
+        .where(F.col("n_missed") > 0)
+        .drop("n_counted")
+    )
+    corrections = materialize(corrections, "window-corrections")
+    upsert(lake.consumption, corrections, WINDOW_KEYS)
+    return corrections
+
+
 def upsert(table: MaintainedTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Store ``rows`` in place of those with the same keys, rewriting only the files that hold any."""
+    """Store ``rows`` in place of those with the same keys, rewriting only files that hold any."""
     table.create()
-    changed = rows.select(*keys)
+    rows, changed = rows.select(*table.columns), rows.select(*keys)
     affected = _file_names(null_safe_join(table.read_by_file(), changed, keys, "semi"))
     unchanged = null_safe_join(table.read_by_file(affected), changed, keys, "anti").drop("file")
-    table.replace_files(affected, table.balanced(unchanged.unionByName(rows.select(*table.columns))))
+    table.replace_files(affected, table.balanced(unchanged.unionByName(rows)))
 
 
 def compact(table: MaintainedTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -97,20 +125,23 @@ def compact(table: MaintainedTable, target_bytes: int = TARGET_FILE_BYTES) -> No
     """
     keys = [*table.partition_by, "bin"]
     bytes_so_far = F.sum("n_bytes").over(Window.partitionBy(*table.partition_by).orderBy("file"))
+    # The bins of a partition go to successive tasks: in one task they would become one file.
+    first_task = F.hash(F.lit(0), *table.partition_by)
     bins = (
         table.files()
         .where(F.col("n_bytes") < target_bytes)
         .withColumn("bin", F.floor((bytes_so_far - F.col("n_bytes")) / target_bytes))
         .withColumn("n_files", F.count("*").over(Window.partitionBy(*keys)))
         .where(F.col("n_files") > 1)
-        .select("file", F.xxhash64(*keys).alias("bin"), "n_bytes")
+        .select("file", (first_task + F.col("bin")).alias("task"), "n_bytes")
     )
     bins = materialize(bins, "compaction")
     if small_files := _file_names(bins):
         total_bytes = bins.agg(F.sum("n_bytes")).first()[0]
-        n_tasks = max(total_bytes // target_bytes, table.spark.sparkContext.defaultParallelism)
+        n_tasks = max(total_bytes // target_bytes + 1, table.spark.sparkContext.defaultParallelism)
         rows = table.read_by_file(small_files).join(bins, "file")
-        table.replace_files(small_files, rows.repartition(n_tasks, "bin"))
+        task = F.pmod("task", F.lit(n_tasks)).cast("int")
+        table.replace_files(small_files, rows.repartitionById(n_tasks, task))
 
 
 def _file_names(rows: DataFrame) -> list[str]:

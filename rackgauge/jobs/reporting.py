@@ -67,7 +67,8 @@ def zone_contents(lake: Lake, by: Sequence[str] = ()) -> DataFrame:
     Per ``zone``: the stored rows, the readings and anomalies they stand for, the greatest value.
     """
     of_readings = [F.count("*"), F.count_if("is_anomaly"), F.max("value")]
-    of_windows = [F.zeroifnull(F.sum("obs_count")), F.zeroifnull(F.sum("anomaly_count")), F.max("max")]
+    window_counts = [F.zeroifnull(F.sum(name)) for name in ("obs_count", "anomaly_count")]
+    of_windows = [*window_counts, F.max("max")]
     zones = [
         ("raw", blank_sensor_as_null(lake.raw.read()), of_readings),
         ("curated", lake.curated.read(), of_readings),

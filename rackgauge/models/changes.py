@@ -22,6 +22,8 @@ _NO_DRIFT = 1e-9
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
 OUTLIER_SCORE = 16.27
 
+_ALARMS = "array<struct<hour_start timestamp, direction string, score double>>"
+
 
 def level_shifts(
     readings: DataFrame, slack: float = 1.0, limit: float = 4.0, min_hours: int = 48
@@ -61,7 +63,7 @@ def level_shifts(
         restarted = chart(zero, zero, F.array_append(state["alarms"], alarm))
         return F.when(score > limit, restarted).otherwise(chart(up, down, state["alarms"]))
 
-    no_alarms = F.array().cast("array<struct<hour_start timestamp, direction string, score double>>")
+    no_alarms = F.array().cast(_ALARMS)
     finished = F.aggregate("hours", chart(zero, zero, no_alarms), advance)
     return charts.select(*SERIES, F.inline(finished["alarms"]))
 
@@ -126,8 +128,9 @@ def joint_scores(
         return F.try_divide(F.sum(first * second).over(rack), F.col("n_hours") - 1)
 
     x, y, z, xy, xz, yz = map(F.col, ["x", "y", "z", "xy", "xz", "yz"])
+    coordinates = {axis: standardised(axis) for axis in axes}
     fitted = (
-        points.withColumns({"n_hours": F.count("*").over(rack), **{a: standardised(a) for a in axes}})
+        points.withColumns({"n_hours": F.count("*").over(rack), **coordinates})
         .where(F.col("n_hours") >= min_hours)
         .withColumns({"xy": correlation(x, y), "xz": correlation(x, z), "yz": correlation(y, z)})
     )

@@ -76,7 +76,7 @@ def mark_reported(hours: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def suggest_causes(readings: DataFrame, reports: DataFrame, cutoff: datetime) -> DataFrame:
-    """Give each report from ``cutoff`` on a ``predicted_cause``; null with nothing to learn from."""
+    """Give each report from ``cutoff`` on a ``predicted_cause``; null without earlier causes."""
     is_past = F.col("started_at") < cutoff
     by_frequency = reports.where(is_past).groupBy("cause").count().dropna()
     causes = [row.cause for row in by_frequency.orderBy(F.desc("count"), "cause").take(MAX_CAUSES)]

@@ -10,7 +10,16 @@ from rackgauge.functions.readings import site_of
 from rackgauge.schemas import SERIES
 from rackgauge.sources.scratch import materialize
 
-SYMPTOMS = ("offset", "site_offset", "own_offset", "own_size", "jump", "spread", "frozen", "scaling")
+SYMPTOMS = (
+    "offset",
+    "site_offset",
+    "own_offset",
+    "own_size",
+    "jump",
+    "spread",
+    "frozen",
+    "scaling",
+)
 
 # The resolution of the measurements: no scale is taken to be finer.
 _RESOLUTION = 0.01

@@ -35,7 +35,8 @@ def sensor_correlation(readings: DataFrame, min_hours: int = 24) -> DataFrame:
         return F.max(name) - F.min(name) >= _CONSTANT_WITHIN
 
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    correlation = F.when(varies("a") & varies("b"), F.greatest(F.lit(-1), F.least(F.lit(1), pearson)))
+    within_bounds = F.greatest(F.lit(-1), F.least(F.lit(1), pearson))
+    correlation = F.when(varies("a") & varies("b"), within_bounds)
     return (
         side("a")
         .join(side("b"), ["hour_start", "source"])

@@ -13,7 +13,13 @@ from rackgauge.operators.cleaning import quality_tag
 from rackgauge.operators.copies import expand_copies
 from rackgauge.operators.joins import mark_matches
 from rackgauge.operators.runs import SLICE, SUSTAINED, RunLength
-from rackgauge.operators.scans import Total, running_totals, sum_in_period, totals_at_period_ends
+from rackgauge.operators.scans import (
+    Total,
+    running_totals,
+    sum_in_period,
+    totals_as_of,
+    totals_at_period_ends,
+)
 from rackgauge.schemas import IDENTITY, SERIES
 from rackgauge.sources.scratch import materialize
 
@@ -144,3 +150,49 @@ def report_coverage(reports: DataFrame, readings: DataFrame) -> DataFrame:
         sum_in_period("n_anomalies").alias("n_anomalies"),
         F.when(first_anomaly < F.col("end"), delay).alias("delay_seconds"),
     )
+
+
+def unreported(faults: DataFrame, reports: DataFrame) -> DataFrame:
+    """The sustained faults that no staff report on their series overlaps.
+
+    One does exactly if, of the reports begun by the fault's end, the last ends after its start.
+    """
+    starts = (
+        reports.where(F.col("started_at") < F.col("ended_at"))
+        .groupBy(*SERIES, F.unix_micros("started_at").alias("time"))
+        .agg(F.max("ended_at").alias("ended_at"))
+    )
+    probes = materialize(faults, "faults").withColumn("time", F.unix_micros("fault_end") + 1)
+    totals = {"reported_until": Total(F.max, F.col("ended_at"))}
+    answered = totals_as_of(probes, starts, SERIES, clock.micros(clock.DAY), totals)
+    until = F.col("reported_until")
+    return answered.where(until.isNull() | (until <= F.col("fault_start"))).select(*faults.columns)
+
+
+def reliability(readings: DataFrame, length: RunLength = SUSTAINED) -> DataFrame:
+    """Per site and sensor type: how often its sensors fail, and how long they take to recover.
+
+    ``rack_days`` counts each rack's days with readings, so that sites of any size compare.
+    """
+    days = readings.select(*SERIES, clock.utc_date("event_time")).distinct()
+    in_service = days.groupBy(*SERIES).agg(F.count("*").alias("n_days"))
+    duration = F.unix_seconds("fault_end") - F.unix_seconds("fault_start")
+    failed = (
+        sustained_faults(readings, length)
+        .groupBy(*SERIES)
+        .agg(F.count("*").alias("n_faults"), F.sum(duration).alias("fault_seconds"))
+    )
+    n_faults = F.zeroifnull(F.sum("n_faults"))
+    fault_hours = F.sum("fault_seconds") / clock.seconds(clock.HOUR)
+    return (
+        in_service.join(failed, list(SERIES), "left")
+        .groupBy(site_of().alias("site"), "sensor")
+        .agg(
+            F.count("*").alias("n_racks"),
+            F.count("n_faults").alias("n_faulty_racks"),
+            F.sum("n_days").alias("rack_days"),
+            n_faults.alias("n_faults"),
+            F.try_divide(F.sum("n_days"), n_faults).alias("days_between_faults"),
+            F.try_divide(fault_hours, n_faults).alias("hours_to_recover"),
+        )
+    )

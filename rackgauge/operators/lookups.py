@@ -11,6 +11,8 @@ from rackgauge.functions import clock
 from rackgauge.operators.scans import Total, sum_in_period, totals_as_of, totals_at_period_ends
 from rackgauge.sources.lake import EVENT_KEYS
 
+ROUTES = ("health", "sensors", "latest", "stats", "anomalies")
+
 # All racks of a sensor type share one timeline, so its slices are kept short.
 _SLICE = timedelta(minutes=10)
 
@@ -110,5 +112,22 @@ def answer_anomaly_requests(requests: DataFrame, readings: DataFrame) -> DataFra
     )
 
 
+def request_outcomes(requests: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """Count requests per hour, route and ``outcome``: 'ok' or the first reason to refuse them."""
+    route, sensor = F.col("route"), F.col("sensor")
+    is_listed = sensor.isNotNull() & sensor.isin([entry.sensor for entry in catalog])
+    asks_anomalies = route == "anomalies"
+    names_sensor = route.isin("latest", "stats") | (asks_anomalies & sensor.isNotNull())
+    outcome = (
+        F.when(route.isNull() | ~route.isin(*ROUTES), "unknown_route")
+        .when(names_sensor & ~is_listed, "unknown_sensor")
+        .when(asks_anomalies & (F.col("range_start") > F.col("range_end")), "reversed_range")
+        .otherwise("ok")
+    )
+    hour_start = clock.floor_time("requested_at", clock.HOUR).alias("hour_start")
+    per_outcome = requests.groupBy(hour_start, route, outcome.alias("outcome"))
+    return per_outcome.agg(F.count("*").alias("n_requests"))
+
+
 def _in_utc(time: datetime) -> datetime:
     return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)

@@ -46,3 +46,14 @@ def fault_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fault that staff reported, whether the alert rule noticed it and how soon."""
     reports = Dataset(spark, data_dir).fault_reports()
     return faults.report_coverage(reports, series_history(spark, data_dir))
+
+
+def unreported_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sustained faults that staff never reported, as a list of racks to inspect."""
+    reports = Dataset(spark, data_dir).fault_reports()
+    return faults.unreported(sustained_faults(spark, data_dir), reports)
+
+
+def site_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean time between sustained faults, and to recovery, per site and sensor type."""
+    return faults.reliability(series_history(spark, data_dir))

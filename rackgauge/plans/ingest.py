@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rackgauge.functions.clock import utc_date
 from rackgauge.jobs.end_to_end import posts_to_report
 from rackgauge.jobs.reporting import zone_contents
+from rackgauge.operators.windows import ALLOWED_LATENESS
 from rackgauge.plans.inputs import (
     capped_stream,
     lake_after_daily_runs,
@@ -84,6 +85,12 @@ def stream_late_data_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_after_daily_runs(spark, data_dir, ingest.start_consumption_zone).consumption.read()
 
 
+def stream_clock_guarded_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same day-by-day windows, kept from closing early by senders whose clocks run ahead."""
+    lake = lake_after_daily_runs(spark, data_dir, ingest.start_consumption_zone, ALLOWED_LATENESS)
+    return lake.consumption.read()
+
+
 def raw_payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every message byte for byte, and list the stored ones with their checksums."""
     stream = recorded_stream(spark, data_dir)

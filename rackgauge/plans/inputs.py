@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -55,16 +56,16 @@ def recorded_stream(spark: SparkSession, data_dir: str) -> Stream:
 
 
 def lake_after_daily_runs(
-    spark: SparkSession, data_dir: str, start_job: Callable[[Stream], StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    start_job: Callable[[Stream], StreamingQuery],
+    max_clock_lead: timedelta | None = None,
 ) -> Lake:
     """A new lake on which a job has worked off the recorded topic, one day of arrivals per run."""
     lake = new_lake(spark)
-    stream = Stream(new_topic(lake), lake)
+    stream = Stream(new_topic(lake), lake, max_clock_lead=max_clock_lead)
     for _ in daily_deliveries(Dataset(spark, data_dir).topic().read(), stream.topic):
         await_all(start_job(stream))
-    if not stream.topic.exists():
-        # Without any message the job still has to run once, to make its tables.
-        await_all(start_job(stream))
     return lake
 
 

@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 from rackgauge.functions.aggregates import value_summary
 from rackgauge.functions.clock import utc_date
 from rackgauge.jobs import layout, maintenance, reporting
-from rackgauge.jobs.backfill import backfill_consumption, backfill_tagged
+from rackgauge.jobs.backfill import backfill_consumption, backfill_tagged, rebuild_zones
 from rackgauge.operators import windows
 from rackgauge.operators.cleaning import curate, quality_tag
 from rackgauge.operators.joins import null_safe_join
 from rackgauge.operators.messages import parse_readings
 from rackgauge.operators.reports import daily_counts, per_sensor_day
-from rackgauge.plans.inputs import arrivals, history, history_lake, lake_after_daily_runs, new_lake
+from rackgauge.plans.inputs import (
+    arrivals,
+    history,
+    history_lake,
+    lake_after_daily_runs,
+    new_lake,
+    new_topic,
+    recorded_stream,
+)
 from rackgauge.sources.dataset import Dataset
 from rackgauge.sources.scratch import materialize
-from rackgauge.streaming.ingest import start_curated_zone
+from rackgauge.streaming import ingest
+from rackgauge.streaming.runner import Stream, await_all
 
 # An analyst's question: which racks cause each month's anomalies of one sensor type?
 MONTHLY_ANOMALY_SHARES = """
@@ -47,7 +56,7 @@ def lake_reports_export(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = history_lake(spark, data_dir)
     exported = reporting.export_reports(lake, lake.path("reports"))
     contents = {name: table.read() for name, table in exported.items()}
-    counts = contents["pruning"].select(F.col("n_all").alias("all"), F.col("n_pruned").alias("pruned"))
+    counts = contents["pruning"].select("n_all", "n_pruned").toDF("all", "pruned")
     contents["pruning"] = counts.unpivot([], None, "scan", "n")
     return reduce(DataFrame.unionByName, (_long_form(*report) for report in contents.items()))
 
@@ -129,6 +138,22 @@ def late_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected.fillna({"action": "kept"})
 
 
+def streamed_window_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows that a day-by-day stream closed too early, corrected from the curated zone."""
+    lake = lake_after_daily_runs(spark, data_dir, ingest.start_consumption_zone)
+    await_all(ingest.start_curated_zone(Stream(new_topic(lake), lake)))
+    missed = maintenance.correct_windows(lake).select(*windows.WINDOW_KEYS, "n_missed")
+    return null_safe_join(lake.consumption.read(), missed, windows.WINDOW_KEYS)
+
+
+def zones_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic, rebuild the other zones from that alone, and read back the windows."""
+    stream = recorded_stream(spark, data_dir)
+    await_all(ingest.start_archive(stream))
+    rebuild_zones(stream.lake)
+    return stream.lake.consumption.read()
+
+
 def new_sensor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag a stored zone anew for added sensor types, and show which partitions that rewrote."""
     lake = history_lake(spark, data_dir)
@@ -148,7 +173,7 @@ def new_sensor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in day by day, merge the small files, and count them before and after."""
-    zone = lake_after_daily_runs(spark, data_dir, start_curated_zone).curated
+    zone = lake_after_daily_runs(spark, data_dir, ingest.start_curated_zone).curated
     before = per_sensor_day(zone.read_by_file()).agg(F.count_distinct("file").alias("files_before"))
     before = materialize(before, "files-before")
     maintenance.compact(zone)

@@ -58,3 +58,8 @@ def anomaly_lookups_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """All logged anomaly requests: how many anomalies fell in each period, and when."""
     requests = Dataset(spark, data_dir).lookup_requests().where(F.col("route") == "anomalies")
     return lookups.answer_anomaly_requests(requests, timed(history(spark, data_dir)))
+
+
+def lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's hourly load per route, and how many requests it has to refuse and why."""
+    return lookups.request_outcomes(Dataset(spark, data_dir).lookup_requests())

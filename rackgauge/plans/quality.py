@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rackgauge.catalog import load_catalog
 from rackgauge.operators import quality
 from rackgauge.operators.cleaning import blank_sensor_as_null, flag_with_rules, plausibility_filter
 from rackgauge.operators.copies import deduplicate
+from rackgauge.operators.mending import mending_effects
 from rackgauge.plans.inputs import history
 from rackgauge.schemas import IDENTITY
 from rackgauge.sources.dataset import Dataset
@@ -44,3 +46,9 @@ def alert_threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame
     tables = Dataset(spark, data_dir)
     readings = plausibility_filter(tables.readings())
     return quality.calibrate_thresholds(readings, tables.sensor_types())
+
+
+def sender_mistake_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readings have a mendable name, unit or clock, and how many alarms that falsifies."""
+    tables = Dataset(spark, data_dir)
+    return mending_effects(tables.readings(), load_catalog(tables.sensor_types()))

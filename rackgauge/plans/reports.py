@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rackgauge.jobs.backfill import backfill_source_sketches, source_sketches_table
 from rackgauge.operators import reports, summaries
-from rackgauge.operators.cleaning import timed
+from rackgauge.operators.cleaning import enrich, timed
 from rackgauge.plans.inputs import history, new_lake, series_history
+from rackgauge.sources.dataset import Dataset
 
 
 def sensor_global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def top_anomaly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean temperature and the number of temperature anomalies per day."""
-    return reports.daily_trend(history(spark, data_dir))
+    return reports.daily_trend(enrich(Dataset(spark, data_dir).readings()))
 
 
 def anomaly_rate_rank(spark: SparkSession, data_dir: str) -> DataFrame:

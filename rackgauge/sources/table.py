@@ -30,6 +30,8 @@ FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+# For reading CSV only: an absent field is still null, but a quoted empty one stays empty.
+_EMPTY_IS_NOT_NULL = {"nullValue": "\0"}
 
 # Text that is safe as a folder name. Names that Spark and Hadoop reserve end in an underscore.
 _FOLDER_SAFE = r"\A[\w ./%+-]{0,64}(?<!_)\z"
@@ -37,6 +39,7 @@ _OTHER_FOLDER = "__other__"
 _OTHER_COLUMN = "unfiled_key"
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_DATA_FILE = "part-"
 _MANIFEST = "_manifest.json"
 _PARALLEL_MOVES = 8
 
@@ -82,7 +85,7 @@ class Table:
     def _reader(self, schema: str) -> DataFrameReader:
         # Spark takes scans with equal paths and options for one, even if the files have changed
         # between them. The unique option keeps "before" and "after" apart within a query.
-        options = {**FORMAT_OPTIONS[self.format], "listing": uuid4().hex}
+        options = {**FORMAT_OPTIONS[self.format], **_EMPTY_IS_NOT_NULL, "listing": uuid4().hex}
         return self.spark.read.format(self.format).options(**options).schema(schema)
 
     def _require_existing(self) -> None:
@@ -143,6 +146,9 @@ class MaintainedTable(Table):
         self._complete_pending()
         keys = [self._struct[name] for name in self.partition_by]
         schema = StructType([*StructType.fromDDL(_FILE_LISTING), *keys])
+        if not self._top_level(self.path):
+            columns = StructType(keys).add("file", "string").add("n_bytes", "long")
+            return local_frame(self.spark, [], columns.toDDL())
         listing = self.spark.read.format("binaryFile").schema(schema).load(self.path)
         return listing.select(
             *self.partition_by, self._file_name().alias("file"), F.col("length").alias("n_bytes")
@@ -155,8 +161,13 @@ class MaintainedTable(Table):
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. Nothing else may write to the table meanwhile."""
         self._complete_pending()
+        if self._top_level(self.path):
+            self.replace_files(self._list(self.path), self.balanced(rows))
+            return
+        # With nothing to replace, no folder name can stand for both old and new rows, so whole
+        # folders can be moved in.
         staged = self._stage(self.balanced(rows))
-        receipt = self._commit(staged, self._top_level(staged), self._top_level(self.path))
+        receipt = self._commit(staged, self._top_level(staged), [])
         self._fs.remove(receipt)
 
     def replace_files(self, files: Sequence[str], rows: DataFrame) -> None:
@@ -239,12 +250,15 @@ class MaintainedTable(Table):
 
     def _top_level(self, folder: str) -> list[str]:
         """The outermost partition folders, or else data files, that Spark wrote into a folder."""
-        prefix = f"{self.partition_by[0]}=" if self.partition_by else "part-"
+        prefix = f"{self.partition_by[0]}=" if self.partition_by else _DATA_FILE
         return [quote(name) for name in self._fs.children(folder) if name.startswith(prefix)]
 
     def _list(self, folder: str) -> list[str]:
         """The data files under a folder, named as ``_file_name`` names them."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        if not self.partition_by:
+            return self._top_level(folder)
+        options = {"recursiveFileLookup": "true", "pathGlobFilter": f"{_DATA_FILE}*"}
+        listing = self.spark.read.format("binaryFile").options(**options)
         depth = len(self.partition_by) + 1
         return ["/".join(uri.split("/")[-depth:]) for uri in listing.load(folder).inputFiles()]
 
@@ -269,7 +283,9 @@ class MaintainedTable(Table):
         if not self._fs.matches(f"{self.path}/{outer_folders}{key}={_OTHER_FOLDER}"):
             return stored
         is_other = F.col(key).eqNullSafe(_OTHER_FOLDER)
-        others = stored.where(is_other & ~F.col(_OTHER_COLUMN).rlike(_FOLDER_SAFE))
+        # Spark puts a key that is asked for into this equation, and drops the branch if it fails.
+        is_unsafe = F.regexp_instr(_OTHER_COLUMN, F.lit(_FOLDER_SAFE)) == 0
+        others = stored.where(is_other & is_unsafe)
         return stored.where(~is_other).unionByName(others.withColumn(key, F.col(_OTHER_COLUMN)))
 
 

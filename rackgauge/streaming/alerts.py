@@ -66,13 +66,13 @@ def start_limit_verdicts(stream: Stream) -> StreamingQuery:
 
 def start_silence_alerts(stream: Stream, limit: timedelta = timedelta(hours=2)) -> StreamingQuery:
     """'silences': every time that a series sends nothing for longer than ``limit``."""
-    found = windows.silences(attributed(stream.readings()), limit, stream.lateness)
+    found = windows.silences(attributed(stream.credible_readings()), limit, stream.lateness)
     return _start(stream, "silences", found, large_state=True)
 
 
 def start_hot_humid_alerts(stream: Stream) -> StreamingQuery:
     """'hot_humid': every window in which a rack is both too hot and too humid."""
-    readings = attributed(stream.readings())
+    readings = attributed(stream.credible_readings())
     found = windows.hot_and_humid(readings, stream.window_size, stream.lateness)
     return _start(stream, "hot_humid", found, large_state=True)
 
@@ -81,7 +81,8 @@ def start_anomaly_density(
     stream: Stream, size: timedelta = timedelta(hours=2), slide: timedelta = timedelta(minutes=30)
 ) -> StreamingQuery:
     """'density': each series' readings and anomalies in overlapping windows."""
-    found = windows.sliding_anomalies(attributed(stream.readings()), size, slide, stream.lateness)
+    readings = attributed(stream.credible_readings())
+    found = windows.sliding_anomalies(readings, size, slide, stream.lateness)
     return _start(stream, "density", found, large_state=True)
 
 

@@ -23,13 +23,18 @@ def run_ingest(stream: Stream, drop_replays: bool = False) -> None:
     await_all(*start_ingest(stream, drop_replays))
 
 
-def start_ingest(stream: Stream, drop_replays: bool = False) -> list[StreamingQuery]:
-    """Start the queries of the raw, curated and consumption zones."""
-    return _start_together(
+def start_ingest(
+    stream: Stream, drop_replays: bool = False, validate_by: DataFrame | None = None
+) -> list[StreamingQuery]:
+    """Start the queries of the three zones, and the quarantine's if there are rules to check."""
+    starters = [
         partial(start_raw_zone, stream),
-        partial(start_curated_zone, stream),
+        partial(start_curated_zone, stream, validate_by),
         partial(start_consumption_zone, stream, drop_replays),
-    )
+    ]
+    if validate_by is not None:
+        starters.append(partial(start_quarantine, stream, validate_by))
+    return _start_together(*starters)
 
 
 def start_raw_zone(stream: Stream) -> StreamingQuery:
@@ -37,15 +42,22 @@ def start_raw_zone(stream: Stream) -> StreamingQuery:
     return stream.start("raw", stream.lake.raw.stream_writer(ingest_partitions(stream.readings())))
 
 
-def start_curated_zone(stream: Stream) -> StreamingQuery:
-    """Append the plausible readings to the curated zone, however late they come."""
-    readings = curate(parse_readings(stream.messages()), stream.catalog)
-    return stream.start("curated", stream.lake.curated.stream_writer(readings))
+def start_curated_zone(stream: Stream, validate_by: DataFrame | None = None) -> StreamingQuery:
+    """Append the plausible readings to the curated zone, however late they come.
+
+    With a rule table to ``validate_by``, those that belong in the quarantine are left out.
+    """
+    if validate_by is None:
+        parsed = parse_readings(stream.messages())
+    else:
+        parsed = _checked(stream, validate_by).where(F.col("reason").isNull())
+    writer = stream.lake.curated.stream_writer(curate(parsed, stream.catalog))
+    return stream.start("curated", writer)
 
 
 def start_consumption_zone(stream: Stream, drop_replays: bool = False) -> StreamingQuery:
     """Append each window to the consumption zone when it closes."""
-    readings = blank_sensor_as_null(stream.readings())
+    readings = blank_sensor_as_null(stream.credible_readings())
     windows = closed_window_stats(readings, stream.window_size, stream.lateness, drop_replays)
     writer = stream.lake.consumption.stream_writer(windows)
     return stream.start("consumption", writer, large_state=drop_replays)
@@ -57,21 +69,25 @@ def start_archive(stream: Stream) -> StreamingQuery:
     return stream.start("archive", stream.lake.archive.stream_writer(messages))
 
 
-def start_validated_ingest(stream: Stream, sensor_types: DataFrame) -> list[StreamingQuery]:
-    """Send each message either to the curated zone or, with a reason, to the quarantine.
+def start_quarantine(stream: Stream, sensor_types: DataFrame) -> StreamingQuery:
+    """Append each message that fails validation to the quarantine, intact and with the reason."""
+    refused = _checked(stream, sensor_types).where(F.col("reason").isNotNull())
+    return stream.start("quarantine", stream.lake.quarantine.stream_writer(refused))
 
-    This is the strict alternative to ``start_curated_zone``; run only one of the two on a lake.
-    """
-    checked = validate(parse_readings(stream.messages()), sensor_types, check_time=True)
-    passed = F.col("reject_reason").isNull()
-    accepted = curate(checked.where(passed), stream.catalog)
-    refused = checked.where(~passed).withColumnRenamed("reject_reason", "reason")
+
+def start_validated_ingest(stream: Stream, sensor_types: DataFrame) -> list[StreamingQuery]:
+    """Send each message either to the curated zone or to the quarantine."""
     return _start_together(
-        partial(stream.start, "curated", stream.lake.curated.stream_writer(accepted)),
-        partial(stream.start, "quarantine", stream.lake.quarantine.stream_writer(refused)),
+        partial(start_curated_zone, stream, sensor_types),
+        partial(start_quarantine, stream, sensor_types),
     )
 
 
+def _checked(stream: Stream, sensor_types: DataFrame) -> DataFrame:
+    checked = validate(parse_readings(stream.messages()), sensor_types, check_time=True)
+    return checked.withColumnRenamed("reject_reason", "reason")
+
+
 def _start_together(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
     """Start all of the queries or, if one can't start, leave none running."""
     with ExitStack() as cleanup:

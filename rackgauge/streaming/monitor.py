@@ -56,10 +56,10 @@ class LagMonitor:
             backlog = offset_backlog(report["sources"][0])
             if backlog is None:
                 backlog = topic_size() - messages_read
-            is_growing = backlog > previous.get("backlog", backlog)
-            if is_growing:
+            grew = backlog > previous.get("backlog", backlog)
+            if grew:
                 logger.warning("The backlog of %s has grown to %d", report["name"], backlog)
-            lag = {"messages_read": messages_read, "backlog": backlog, "backlog_growing": is_growing}
+            lag = {"messages_read": messages_read, "backlog": backlog, "backlog_growing": grew}
             records.append(_describe(report) | lag)
             self._latest[report["name"]] = records[-1]
         if records:

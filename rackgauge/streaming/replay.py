@@ -10,23 +10,26 @@ from rackgauge.sources.filesystem import FileSystem
 from rackgauge.sources.topic import FolderTopic
 
 
-def deliveries(messages: DataFrame, topic: FolderTopic, stage: Column) -> Iterator[int]:
+def deliveries(messages: DataFrame, topic: FolderTopic, stage: Column) -> Iterator[None]:
     """Add the messages to the topic by rising whole number ``stage``, pausing after each stage.
 
-    The recording is read once, however many stages there are. Run a job to its end in each pause:
-    one that is left running can report that it is idle before it has noticed the new files, and
-    then takes two stages as one batch.
+    The recording is read once, however many stages there are; an empty one counts as one stage.
+    Run a job to its end in each pause. One that is left running can report that it is idle before
+    it has noticed the new files, and then takes two stages as one batch.
     """
     held_back = f"{topic.path}/_replay-{uuid4().hex}"
     writer = messages.withColumn("stage", stage).write.partitionBy("stage")
     writer.option("maxRecordsPerFile", topic.segment_size).parquet(held_back)
     files = FileSystem(topic.spark, held_back)
-    for number in files.numbered_children(held_back, "stage"):
+    stages = files.numbered_children(held_back, "stage")
+    for number in stages:
         topic.take_in(f"{held_back}/stage={number}")
-        yield number
+        yield
+    if not stages:
+        yield
     files.remove(held_back)
 
 
-def daily_deliveries(messages: DataFrame, topic: FolderTopic) -> Iterator[int]:
+def daily_deliveries(messages: DataFrame, topic: FolderTopic) -> Iterator[None]:
     """``deliveries`` by UTC day of arrival."""
     return deliveries(messages, topic, clock.period_number("arrived_at", clock.DAY))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rackgauge.catalog import DEFAULT_CATALOG, Catalog
@@ -40,6 +41,10 @@ class Stream:
 
     Without an ``interval`` a job works off what the topic holds and stops by itself. With one it
     keeps running and starts a batch that often, or back to back if it is zero.
+
+    Windows close by the newest event time, so one sender whose clock runs far ahead makes all the
+    others late. ``max_clock_lead`` prevents that: readings timed further than this after their own
+    arrival still reach the raw and curated zones, but no window and no fault alert.
     """
 
     topic: Topic
@@ -49,6 +54,7 @@ class Stream:
     lateness: timedelta = ALLOWED_LATENESS
     max_per_batch: int | None = None
     interval: timedelta | None = None
+    max_clock_lead: timedelta | None = None
 
     def messages(self) -> DataFrame:
         """The topic's messages, undecoded."""
@@ -58,6 +64,13 @@ class Stream:
         """The plausible readings in those messages, flagged."""
         return enrich(parse_readings(self.messages()), self.catalog)
 
+    def credible_readings(self) -> DataFrame:
+        """The readings that may move event time forward."""
+        if self.max_clock_lead is None:
+            return self.readings()
+        latest = F.unix_millis("arrived_at") + clock.millis(self.max_clock_lead)
+        return self.readings().where(F.col("timestamp") <= latest)
+
     def start(
         self, name: str, writer: DataStreamWriter, large_state: bool = False
     ) -> StreamingQuery:
