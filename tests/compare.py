@@ -52,5 +52,5 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
 
 
 def _first_difference(name: str, actual: pa.Table, expected: pa.Table) -> str:
-    index = next(i for i, pair in enumerate(zip(actual[name], expected[name])) if pair[0] != pair[1])
+    index = next(i for i, value in enumerate(actual[name]) if value != expected[name][i])
     return f"{name}: {actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
