@@ -15,10 +15,8 @@ from rackgauge.catalog import (
     UnknownSensorError,
     load_catalog,
     sensor_catalog,
-    sensor_type,
 )
 from rackgauge.jobs import backfill, maintenance, publishing, reporting, serving
-from rackgauge.operators import lookups
 from rackgauge.operators.cleaning import attributed, curate, timed
 from rackgauge.operators.faults import fault_quality_tag
 from rackgauge.plans.directory import ready_made_queries
@@ -58,6 +56,7 @@ _OPTIONS = {
     "--interval": {"type": _seconds, "help": "keep running, with a batch every so many seconds"},
     "--max-per-batch": {"type": int, "help": "the most messages that one batch reads"},
     "--max-clock-lead": {"type": _seconds, "help": "seconds that a sender's clock may run ahead"},
+    "--state-partitions": {"type": int, "help": "fixed by the first run; by default one per core"},
     "--quarantine": {"action": "store_true", "help": "curate valid messages only; keep the rest"},
     "--since": {"type": date.fromisoformat, "help": "the first event day to look at"},
     "--drop-replays": {"action": "store_true", "help": "count resent readings once in windows"},
@@ -79,7 +78,8 @@ _OPTIONS = {
     "tables": {"help": "folder of input tables"},
 }
 _TOPIC = ("--broker", "--topic")
-_STREAM = (*_TOPIC, "--lake", "--sensor-types", "--interval", "--max-per-batch", "--max-clock-lead")
+_PACE = ("--interval", "--max-per-batch", "--max-clock-lead", "--state-partitions")
+_STREAM = (*_TOPIC, "--lake", "--sensor-types", *_PACE)
 _RESULT = ("--output", "--format")
 
 
@@ -179,8 +179,7 @@ class Commands:
     @_takes("sensor", "--lake", "--sensor-types", *_RESULT)
     def latest(self) -> DataFrame:
         """Show a sensor type's newest reading."""
-        name = sensor_type(self.args.sensor, self._catalog()).sensor
-        return lookups.latest_reading(self._lake().curated.read().where(F.col("sensor") == name))
+        return serving.newest_reading(self._lake(), self.args.sensor, self._catalog())
 
     @_takes("sensor", "--lake", "--sensor-types", *_RESULT)
     def stats(self) -> DataFrame:
@@ -190,8 +189,8 @@ class Commands:
     @_takes("--lake", "--sensor", "--start", "--end", *_RESULT)
     def anomalies(self) -> DataFrame:
         """List anomalous readings."""
-        curated = self._lake().curated.read()
-        return lookups.list_anomalies(curated, self.args.sensor, self.args.start, self.args.end)
+        period = (self.args.start, self.args.end)
+        return serving.stored_anomalies(self._lake(), self.args.sensor, *period)
 
     @_takes("--lake", "--sensor-types", *_RESULT)
     def repair(self) -> DataFrame:
@@ -253,6 +252,7 @@ class Commands:
             max_per_batch=self.args.max_per_batch,
             interval=self.args.interval,
             max_clock_lead=self.args.max_clock_lead,
+            state_partitions=self.args.state_partitions,
         )
 
 

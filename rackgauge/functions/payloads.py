@@ -49,5 +49,8 @@ def encode_payload(decimals: int | None = 2) -> Column:
     """The payload of a reading, its value rounded unless ``decimals`` is None."""
     reading = F.struct(*schemas.READING_FIELDS)
     if decimals is not None:
-        reading = reading.withField("value", F.bround("value", decimals))
+        # Only a value that needs it takes the slow way through a decimal number.
+        value, scale = F.col("value"), 10.0**decimals
+        rounded = F.when(F.rint(value * scale) / scale == value, value)
+        reading = reading.withField("value", rounded.otherwise(F.bround(value, decimals)))
     return F.to_json(reading).cast("binary")

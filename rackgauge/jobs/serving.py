@@ -1,24 +1,48 @@
-"""A first look at what the lake holds for a sensor type."""
+"""Single requests of clients, answered from just the part of the lake that they concern."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackgauge.catalog import DEFAULT_CATALOG, Catalog, sensor_type
-from rackgauge.operators.lookups import json_records
-from rackgauge.sources.lake import Lake
+from rackgauge.operators import lookups
+from rackgauge.sources.lake import EVENT_KEYS, Lake
+from rackgauge.sources.table import MaintainedTable
 
 # What "earliest" means in each zone.
 _ZONE_ORDER = {"consumption": ("window_start",), "curated": ("event_time", "timestamp", "value")}
 
 
 def zone_fallback_scan(
-    lake: Lake, prefer: Sequence[str] = ("consumption", "curated")
+    lake: Lake, sensor: str | None = None, prefer: Sequence[str] = ("consumption", "curated")
 ) -> tuple[str, DataFrame]:
-    """The name and rows of the first zone that is neither missing nor empty, else of the last."""
+    """The first zone that is neither missing nor empty, else the last: its name and its rows."""
     zone = next((name for name in prefer[:-1] if not getattr(lake, name).is_empty()), prefer[-1])
-    return zone, getattr(lake, zone).read()
+    return zone, _scan(getattr(lake, zone), sensor)
+
+
+def newest_reading(lake: Lake, sensor: str, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+    """A sensor's newest reading. Only the files of its last day are opened.
+
+    Raises ``UnknownSensorError`` for a name that is not in the catalog.
+    """
+    sensor_type(sensor, catalog)
+    day = F.make_date(*EVENT_KEYS)
+    last_day = lake.curated.files().where(F.col("sensor") == sensor).agg(F.max(day)).first()[0]
+    readings = lake.curated.read_partition(sensor)
+    return lookups.latest_reading(readings.where(day >= last_day) if last_day else readings)
+
+
+def stored_anomalies(
+    lake: Lake,
+    sensor: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """The curated zone's anomalies, optionally of one sensor and with start <= event_time < end."""
+    return lookups.list_anomalies(_scan(lake.curated, sensor), sensor, start, end)
 
 
 def sensor_preview(
@@ -30,9 +54,9 @@ def sensor_preview(
     answered. Raises ``UnknownSensorError`` for a name that is not in the catalog.
     """
     sensor_type(sensor, catalog)
-    zone, rows = zone_fallback_scan(lake)
+    zone, rows = zone_fallback_scan(lake, sensor)
     order = [F.asc_nulls_last(name) for name in _ZONE_ORDER[zone]]
-    earliest = json_records(rows.where(F.col("sensor") == sensor).orderBy(*order).limit(n))
+    earliest = lookups.json_records(rows.orderBy(*order).limit(n))
     if zone == "consumption":
         row_time, max_value, obs_count = F.col("window_start"), F.col("max"), F.col("obs_count")
     else:
@@ -46,3 +70,7 @@ def sensor_preview(
         obs_count.cast("bigint").alias("obs_count"),
         "record",
     )
+
+
+def _scan(zone: MaintainedTable, sensor: str | None) -> DataFrame:
+    return zone.read() if sensor is None else zone.read_partition(sensor)

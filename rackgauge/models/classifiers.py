@@ -4,7 +4,7 @@ Both train on what lies before ``cutoff`` and score the rest, whose labels they
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rackgauge.functions import clock
 from rackgauge.models.symptoms import SYMPTOMS, symptoms
 from rackgauge.operators.scans import Total, sum_in_period, totals_at_period_ends
-from rackgauge.operators.windows import WINDOW_SIZE
 from rackgauge.schemas import SERIES
 from rackgauge.sources.scratch import materialize
 
@@ -24,6 +23,8 @@ MAX_CAUSES = 100
 
 # A report's period is described in this many parts, which tells a ramp from a step or a hump.
 _N_PHASES = 3
+# Faults last for hours: finer steps cost more and tell no more, whole hours blur their shape.
+_CAUSE_STEP = timedelta(minutes=20)
 
 
 def score_fault_hours(readings: DataFrame, reports: DataFrame, cutoff: datetime) -> DataFrame:
@@ -84,7 +85,7 @@ def suggest_causes(readings: DataFrame, reports: DataFrame, cutoff: datetime) ->
         only_cause = F.lit(causes[0] if causes else None).cast("string").alias("predicted_cause")
         return reports.where(~is_past).select("report_id", "cause", only_cause)
 
-    described = _describe_periods(reports, symptoms(readings, WINDOW_SIZE))
+    described = _describe_periods(reports, symptoms(readings, _CAUSE_STEP))
     features = [name for name in described.columns if name != "report_id"]
     examples = materialize(reports.join(described, "report_id"), "fault-causes")
     label = F.array_position(F.lit(causes), F.col("cause")) - 1.0

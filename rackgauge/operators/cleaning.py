@@ -14,6 +14,7 @@ from rackgauge.functions.readings import (
     is_beyond,
     is_plausible,
 )
+from rackgauge.operators.joins import join_rules
 from rackgauge.schemas import POSITION
 
 
@@ -37,7 +38,7 @@ def flag_anomalies(readings: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> D
 def flag_with_rules(readings: DataFrame, sensor_types: DataFrame) -> DataFrame:
     """Add ``listed``, the alert bounds and ``is_anomaly`` from a table with one rule per sensor."""
     rules = sensor_types.select("sensor", "alert_low", "alert_high", F.lit(True).alias("listed"))
-    return readings.join(rules, "sensor", "left").withColumns(
+    return join_rules(readings, rules).withColumns(
         {
             "listed": F.col("listed").isNotNull(),
             "is_anomaly": is_beyond(F.col("alert_low"), F.col("alert_high")),

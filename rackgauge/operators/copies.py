@@ -7,9 +7,9 @@ weighted row before the shuffle, and expand that row again if they return every
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackgauge.schemas import IDENTITY, READING_FIELDS
+from rackgauge.schemas import IDENTITY, READING_FIELDS, SERIES
 
-_COPIES_PER_CHUNK = 1000
+_MIN_CHUNK = 1000
 
 
 def collapse_copies(readings: DataFrame, *also_by: str) -> DataFrame:
@@ -19,9 +19,10 @@ def collapse_copies(readings: DataFrame, *also_by: str) -> DataFrame:
 
 def expand_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row ``n_copies`` times, numbered by ``copy`` from 1, over many tasks."""
-    first_copies = F.sequence(F.lit(1), F.col("n_copies"), F.lit(_COPIES_PER_CHUNK))
-    chunks = rows.withColumn("first_copy", F.explode(first_copies))
-    last_copy = F.least(F.col("first_copy") + _COPIES_PER_CHUNK - 1, F.col("n_copies"))
+    # Chunks grow with the root of the count, which keeps both of the sequences below short.
+    chunk_size = F.greatest(F.lit(_MIN_CHUNK), F.ceil(F.sqrt("n_copies")))
+    chunks = rows.withColumn("first_copy", F.explode(F.sequence(F.lit(1), "n_copies", chunk_size)))
+    last_copy = F.least(F.col("first_copy") + chunk_size - 1, F.col("n_copies"))
     return (
         chunks.repartition(*chunks.columns)
         .withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
@@ -31,7 +32,8 @@ def expand_copies(rows: DataFrame) -> DataFrame:
 
 def deduplicate(readings: DataFrame) -> DataFrame:
     """One row per distinct reading, with ``n_copies``. Unit and flag come from the same copy."""
-    distinct = readings.groupBy(*IDENTITY).agg(
+    # Spark sorts for this aggregate, and does so fastest by a first key that rarely ties.
+    distinct = readings.groupBy("timestamp", "value", *SERIES).agg(
         F.max(F.struct("unit", "anomaly")).alias("kept"), F.count("*").alias("n_copies")
     )
     return distinct.select("*", "kept.*").select(*READING_FIELDS, "n_copies")

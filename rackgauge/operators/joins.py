@@ -1,4 +1,4 @@
-"""Two kinds of join that several operators need."""
+"""Ways of joining that several operators need."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from rackgauge.sources.scratch import materialize
 
+MAX_BROADCAST_RULES = 10_000
+
+
+def join_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the columns of a table with one row per ``sensor``; null for unlisted sensors.
+
+    A few sensor types hold most readings, which makes them the worst key to shuffle by. So the
+    rules are counted and broadcast, also where Spark has no estimate of their size.
+    """
+    if rules.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES:
+        rules = F.broadcast(rules)
+    return readings.join(rules, "sensor", "left")
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

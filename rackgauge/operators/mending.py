@@ -4,7 +4,9 @@ The lake stores readings as they were sent. Mending is for those who would rathe
 than see them under a stray name, without a time, or as false alarms.
 """
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,27 +55,28 @@ def mending_effects(readings: DataFrame, catalog: Catalog = DEFAULT_CATALOG) ->
 
 
 def _mend_name(readings: DataFrame, catalog: Catalog) -> DataFrame:
-    listed = _look_up({entry.sensor.lower(): entry.sensor for entry in catalog}, _plain("sensor"))
-    renamed = listed.isNotNull() & (listed != F.col("sensor"))
-    return readings.withColumns({"sensor": F.coalesce(listed, "sensor"), "renamed": renamed})
+    sent, names = F.col("sensor"), [entry.sensor for entry in catalog]
+    by_spelling = _look_up({name.lower(): name for name in names}, _plain(sent))
+    name = F.when(sent.isin(names), sent).otherwise(F.coalesce(by_spelling, sent))
+    return readings.withColumns({"sensor": name, "renamed": ~name.eqNullSafe(sent)})
 
 
 def _mend_unit(readings: DataFrame, catalog: Catalog) -> DataFrame:
-    wanted = _look_up({entry.sensor: entry.unit for entry in catalog}, F.col("sensor"))
-    respellings = {(entry.unit.lower(), entry.unit): (0.0, 1.0) for entry in catalog}
-    rule = F.when(F.col("unit") == F.col("wanted"), None)
-    for (sent, target), (offset, factor) in (respellings | CONVERSIONS).items():
-        applies = (_plain("unit") == sent) & (F.col("wanted") == target)
-        rule = rule.when(applies, F.array(F.lit(offset), F.lit(factor)))
-    converted = F.col("rule").isNotNull()
-    value = F.round((F.col("value") + F.col("rule")[0]) * F.col("rule")[1], 2)
+    sent, wanted, rule = F.col("unit"), F.col("wanted"), F.col("rule")
+    units = {entry.sensor: entry.unit for entry in catalog}
+    respellings = {(unit.lower(), unit): (0.0, 1.0) for unit in units.values()}
+    conversion = _look_up(respellings | CONVERSIONS, F.array(_plain(sent), wanted))
     mended = {
-        "value": F.when(converted, value).otherwise(F.col("value")),
-        "unit": F.when(converted, F.col("wanted")).otherwise(F.col("unit")),
-        "converted": converted,
+        "value": F.coalesce(F.round((F.col("value") + rule[0]) * rule[1], 2), "value"),
+        "unit": F.nvl2(rule, wanted, sent),
+        "converted": rule.isNotNull(),
     }
-    ruled = readings.withColumn("wanted", wanted).withColumn("rule", rule)
-    return ruled.withColumns(mended).drop("wanted", "rule")
+    return (
+        readings.withColumn("wanted", _look_up(units, F.col("sensor")))
+        .withColumn("rule", F.when(sent != wanted, conversion))
+        .withColumns(mended)
+        .drop("wanted", "rule")
+    )
 
 
 def _mend_clock(readings: DataFrame) -> DataFrame:
@@ -87,12 +90,12 @@ def _mend_clock(readings: DataFrame) -> DataFrame:
     return readings.withColumns(mended)
 
 
-def _plain(name: str) -> Column:
-    return F.lower(F.trim(name))
+def _plain(text: Column) -> Column:
+    return F.lower(F.trim(text))
 
 
-def _look_up(table: dict[str, str], key: Column) -> Column:
-    found = F.when(key.isNull(), F.lit(None).cast("string"))
-    for known, value in table.items():
-        found = found.when(key == known, value)
-    return found
+def _look_up(table: Mapping, key: Column) -> Column:
+    """The value for ``key`` in a small table, or null. Tuples stand for arrays."""
+    parts = chain.from_iterable(table.items())
+    literals = [F.lit(list(part) if isinstance(part, tuple) else part) for part in parts]
+    return F.try_element_at(F.create_map(*literals), key) if table else F.lit(None)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rackgauge.functions.clock import is_valid_time
 from rackgauge.functions.payloads import open_envelope, parse_envelope
 from rackgauge.functions.readings import is_plausible
+from rackgauge.operators.joins import join_rules
 
 
 def parse_readings(messages: DataFrame, payload: str = "msg_value") -> DataFrame:
@@ -27,5 +28,5 @@ def validate(parsed: DataFrame, sensor_types: DataFrame, check_time: bool = Fals
     )
     if check_time:
         reason = reason.when(~is_valid_time(), "bad_time")
-    checked = parsed.join(listed, "sensor", "left")
+    checked = join_rules(parsed, listed)
     return checked.select(*parsed.columns, reason.alias("reject_reason"))

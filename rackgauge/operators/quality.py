@@ -7,44 +7,44 @@ from pyspark.sql import functions as F
 
 from rackgauge.functions.aggregates import percent
 from rackgauge.functions.clock import is_valid_time
-from rackgauge.functions.readings import is_beyond, is_plausible
+from rackgauge.functions.readings import is_plausible
 from rackgauge.operators import quantiles
+from rackgauge.operators.cleaning import flag_with_rules
+from rackgauge.operators.joins import join_rules
 from rackgauge.schemas import IDENTITY
 
 
 def catalog_usage(readings: DataFrame, sensor_types: DataFrame) -> DataFrame:
     """The supported sensor types beside those sent: unused types, unlisted ones, wrong units."""
-    expected = sensor_types.select("sensor", F.col("unit").alias("expected_unit"))
-    is_listed = F.col("expected_unit").isNotNull()
+    expected = _expected_units(sensor_types)
     differs = ~F.col("unit").eqNullSafe(F.col("expected_unit"))
-    return (
-        readings.groupBy("sensor", "source", "unit")
-        .count()
-        .join(expected, "sensor", "full")
-        .groupBy("sensor", "expected_unit")
+    sent = (
+        join_rules(readings, expected)
+        .groupBy("sensor")
         .agg(
-            _rows_where(F.lit(True)).alias("n_readings"),
+            F.count("*").alias("n_readings"),
             F.count_distinct("source").alias("n_sources"),
-            F.when(is_listed, _rows_where(differs)).alias("n_other_unit"),
-        )
-        .select(
-            "sensor",
-            is_listed.alias("listed"),
-            F.col("expected_unit").alias("unit"),
-            "n_readings",
-            "n_sources",
-            "n_other_unit",
+            F.count_if(differs).alias("n_other_unit"),
         )
     )
+    is_listed = F.col("expected_unit").isNotNull()
+    return sent.join(expected, "sensor", "full").select(
+        "sensor",
+        is_listed.alias("listed"),
+        F.col("expected_unit").alias("unit"),
+        F.zeroifnull("n_readings").alias("n_readings"),
+        F.zeroifnull("n_sources").alias("n_sources"),
+        F.when(is_listed, F.zeroifnull("n_other_unit")).alias("n_other_unit"),
+    )
 
 
 def source_quality(readings: DataFrame, sensor_types: DataFrame) -> DataFrame:
     """Per rack, how many uncleaned rows are unusable, mistimed, mislabelled or resent."""
-    expected = sensor_types.select("sensor", F.col("unit").alias("expected_unit"))
+    expected = _expected_units(sensor_types)
     is_listed = F.col("expected_unit").isNotNull()
     wrong_unit = is_listed & ~F.col("unit").eqNullSafe(F.col("expected_unit"))
     distinct = (
-        readings.join(expected, "sensor", "left")
+        join_rules(readings, expected)
         .groupBy(*IDENTITY)
         .agg(
             F.count("*").alias("count"),
@@ -85,21 +85,24 @@ def calibrate_thresholds(
     ``n_proposed`` and ``n_current`` say how often the proposed and the present bounds fire.
     """
     ranked = (
-        quantiles.ranked_values(readings, ["sensor"])
-        .join(sensor_types.select("sensor", "alert_low", "alert_high"), "sensor")
+        flag_with_rules(quantiles.ranked_values(readings, ["sensor"]), sensor_types)
+        .where("listed")
         .withColumn("tail_per_mille", F.explode(F.lit(list(tails_per_mille))))
     )
     inside = quantiles.is_inside_tails(F.floor(F.col("n_all") * F.col("tail_per_mille") / 1000))
-    fires_now = is_beyond(F.col("alert_low"), F.col("alert_high"))
     return ranked.groupBy("sensor", "tail_per_mille").agg(
         F.sum("n").alias("n_readings"),
         F.min(F.when(inside, F.col("value"))).alias("proposed_low"),
         F.max(F.when(inside, F.col("value"))).alias("proposed_high"),
         quantiles.count_where(~inside).alias("n_proposed"),
-        quantiles.count_where(fires_now).alias("n_current"),
+        quantiles.count_where(F.col("is_anomaly")).alias("n_current"),
     )
 
 
+def _expected_units(sensor_types: DataFrame) -> DataFrame:
+    return sensor_types.select("sensor", F.col("unit").alias("expected_unit"))
+
+
 def _rows_where(condition: Column) -> Column:
     """Add up ``count`` over the groups that meet ``condition``."""
     return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))

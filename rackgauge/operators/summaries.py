@@ -19,6 +19,8 @@ SOURCE_COUNTERS = "source string, credit bigint, n_seen bigint"
 
 # 2^14 registers give a standard error of 0.8% in at most 8 KB.
 _SKETCH_BITS = 14
+# This size keeps ranks within about 0.15% in some 50 KB.
+_VALUE_SKETCH_SIZE = 2048
 
 
 def sensor_moments(readings: DataFrame) -> DataFrame:
@@ -65,24 +67,29 @@ def stats_from_moments(moments: DataFrame) -> DataFrame:
     return moments.withColumns(derived).drop("n_anomalies", "squared_deviations")
 
 
-def value_quantiles(
-    readings: DataFrame, shares_pct: Sequence[int] = (1, 50, 95, 99), rank_error: float = 0.002
-) -> DataFrame:
+def daily_value_sketches(readings: DataFrame) -> DataFrame:
+    """Per sensor type and day, a KLL sketch (Karnin, Lang and Liberty) of the values."""
+    return (
+        readings.where(clock.is_valid_time())
+        .groupBy("sensor", clock.utc_date("event_time").alias("dt"))
+        .agg(F.kll_sketch_agg_double("value", _VALUE_SKETCH_SIZE).alias("sketch"))
+    )
+
+
+def value_quantiles(sketches: DataFrame, shares_pct: Sequence[int] = (1, 50, 95, 99)) -> DataFrame:
     """Estimated percentiles per sensor type and day, and for all days together with null ``dt``.
 
-    Each estimate is a value that occurs, at most ``rank_error`` of the group away from its rank.
+    Each estimate is a value that occurs. Sketching is random, so estimates vary from run to run.
     """
-    shares = [share / 100 for share in shares_pct]
-    estimates = F.percentile_approx("value", shares, round(1 / rank_error))
-    return (
-        readings.where(clock.is_valid_time())
-        .withColumn("dt", clock.utc_date("event_time"))
-        .groupingSets([["sensor", "dt"], ["sensor"]], "sensor", "dt")
-        .agg(
-            F.count("*").alias("n_readings"),
-            *(estimates[index].alias(f"p{share:02}") for index, share in enumerate(shares_pct)),
-        )
+    merged = sketches.groupingSets([["sensor", "dt"], ["sensor"]], "sensor", "dt").agg(
+        F.kll_merge_agg_double("sketch", _VALUE_SKETCH_SIZE).alias("sketch")
     )
+    estimates = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share / 100)).alias(f"p{share:02}")
+        for share in shares_pct
+    ]
+    n_readings = F.kll_sketch_get_n_double("sketch").alias("n_readings")
+    return merged.select("sensor", "dt", n_readings, *estimates)
 
 
 def hourly_source_sketches(readings: DataFrame) -> DataFrame:

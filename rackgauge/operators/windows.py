@@ -1,4 +1,4 @@
-"""Statistics over windows of event time, in batch. ``streaming.windows`` has the streaming forms."""
+"""Statistics over windows of event time, in batch. For streams, see ``streaming.windows``."""
 
 from collections.abc import Sequence
 from datetime import timedelta

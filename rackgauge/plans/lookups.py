@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rackgauge.catalog import DEFAULT_CATALOG
 from rackgauge.jobs.backfill import backfill_consumption, backfill_curated
-from rackgauge.jobs.serving import sensor_preview
+from rackgauge.jobs.serving import sensor_preview, stored_anomalies
 from rackgauge.operators import lookups
 from rackgauge.operators.cleaning import timed
 from rackgauge.plans.inputs import history, history_lake, new_lake
@@ -31,8 +31,8 @@ def list_anomalies(
     end: datetime | None = datetime(2025, 1, 2, 18, tzinfo=UTC),
 ) -> DataFrame:
     """One sensor type's anomalies in a period, read from just those curated partitions."""
-    curated = history_lake(spark, data_dir).curated.read()
-    return lookups.list_anomalies(curated, sensor, start, end).select(*READING_FIELDS, "event_time")
+    anomalies = stored_anomalies(history_lake(spark, data_dir), sensor, start, end)
+    return anomalies.select(*READING_FIELDS, "event_time")
 
 
 def sensor_stats_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def peak_hour_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and all-time percentiles of each sensor type's values."""
-    return summaries.value_quantiles(history(spark, data_dir))
+    return summaries.value_quantiles(summaries.daily_value_sketches(history(spark, data_dir)))
 
 
 def approx_active_sources(spark: SparkSession, data_dir: str) -> DataFrame:

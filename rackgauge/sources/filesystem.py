@@ -11,11 +11,6 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
-    def is_mounted(self) -> bool:
-        """Whether the files are reached through the operating system: a local or network disk."""
-        return self._hadoop.getUri().getScheme() == "file"
-
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rackgauge.session import local_frame
+from rackgauge.session import default_settings, local_frame, shuffle_partitions
 from rackgauge.sources.filesystem import FileSystem
 
 # Options under which each format returns what was written: microseconds, padding, line breaks.
@@ -33,6 +33,11 @@ FORMAT_OPTIONS = {
 # For reading CSV only: an absent field is still null, but a quoted empty one stays empty.
 _EMPTY_IS_NOT_NULL = {"nullValue": "\0"}
 
+# A task writes to few partitions. Keeping a file open for each spares it sorting its rows.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# With this many buckets large partitions rarely share one, and Spark can pack them into even tasks.
+_MIN_BUCKETS = 256
+
 # Text that is safe as a folder name. Names that Spark and Hadoop reserve end in an underscore.
 _FOLDER_SAFE = r"\A[\w ./%+-]{0,64}(?<!_)\z"
 _OTHER_FOLDER = "__other__"
@@ -65,10 +70,6 @@ class Table:
     def exists(self) -> bool:
         return self._fs.exists(self.path)
 
-    def is_empty(self) -> bool:
-        """True if the table is missing or holds no rows."""
-        return not self.exists() or self.read().isEmpty()
-
     def read(self) -> DataFrame:
         """The committed rows, with the partition columns restored."""
         self._require_existing()
@@ -124,10 +125,30 @@ class MaintainedTable(Table):
         """Make the table exist, so that it can be read before its first rows arrive."""
         self._fs.make_folder(self.path)
 
+    def is_empty(self) -> bool:
+        """True if the table is missing or has no data files. Looks no further than the first."""
+        self._complete_pending()
+
+        def holds_data(folder: str) -> bool:
+            return any(
+                name.startswith(_DATA_FILE) or ("=" in name and holds_data(f"{folder}/{name}"))
+                for name in self._fs.children(folder)
+            )
+
+        return not holds_data(self.path)
+
     def read(self) -> DataFrame:
         """The committed rows, with the partition columns restored."""
         return self.read_by_file().drop("file")
 
+    def read_partition(self, value: str) -> DataFrame:
+        """The rows with this value in the first partition column. No other folder is listed."""
+        self._complete_pending()
+        key = self.partition_by[0]
+        names = (f"{key}={value}", f"{key}={_OTHER_FOLDER}")
+        folders = [quote(name) for name in self._fs.children(self.path) if unquote(name) in names]
+        return self.read_by_file(folders).where(F.col(key) == value).drop("file")
+
     def read_by_file(self, files: Sequence[str] | None = None) -> DataFrame:
         """The rows of all files or of the given ones, each with the ``file`` that holds it."""
         self._require_existing()
@@ -201,13 +222,18 @@ class MaintainedTable(Table):
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that a small partition gets one file and a large one many writers."""
         rows = rows.select(*self.columns)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        if not self.partition_by:
+            return rows
+        n_buckets = max(shuffle_partitions(self.spark), _MIN_BUCKETS)
+        return rows.hint("rebalance", n_buckets, *self.partition_by)
 
     def _stage(self, rows: DataFrame) -> str:
         """Write rows where readers don't look, and return that folder."""
         staged = self._change_folder("staged", uuid4().hex)
         writer = self._file_key(rows.select(*self.columns)).write.format(self.format)
-        writer.options(**FORMAT_OPTIONS[self.format]).partitionBy(*self.partition_by).save(staged)
+        writer = writer.options(**FORMAT_OPTIONS[self.format]).partitionBy(*self.partition_by)
+        with default_settings(rows.sparkSession, WRITE_UNSORTED):
+            writer.save(staged)
         return staged
 
     def _commit(

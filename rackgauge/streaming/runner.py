@@ -14,9 +14,9 @@ from rackgauge.functions import clock
 from rackgauge.operators.cleaning import enrich
 from rackgauge.operators.messages import parse_readings
 from rackgauge.operators.windows import ALLOWED_LATENESS, WINDOW_SIZE
-from rackgauge.session import default_settings
-from rackgauge.sources.filesystem import FileSystem
+from rackgauge.session import default_settings, temporary_settings
 from rackgauge.sources.lake import Lake
+from rackgauge.sources.table import WRITE_UNSORTED
 from rackgauge.sources.topic import Topic
 
 # State that grows with the fleet is kept on the executors' disks rather than on their heaps.
@@ -26,13 +26,6 @@ _LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# On a mounted disk, Hadoop's default way of renaming starts several processes per file.
-_MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    )
-}
 
 
 @dataclass(frozen=True)
@@ -45,6 +38,9 @@ class Stream:
     Windows close by the newest event time, so one sender whose clock runs far ahead makes all the
     others late. ``max_clock_lead`` prevents that: readings timed further than this after their own
     arrival still reach the raw and curated zones, but no window and no fault alert.
+
+    A job's first run fixes its ``state_partitions`` for good. Each costs files in every batch, so
+    the default is one per core rather than the session's setting for batch shuffles.
     """
 
     topic: Topic
@@ -55,6 +51,7 @@ class Stream:
     max_per_batch: int | None = None
     interval: timedelta | None = None
     max_clock_lead: timedelta | None = None
+    state_partitions: int | None = None
 
     def messages(self) -> DataFrame:
         """The topic's messages, undecoded."""
@@ -79,16 +76,16 @@ class Stream:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=clock.interval(self.interval))
-        spark, checkpoint = self.lake.spark, self.lake.checkpoint(name)
-        settings = {
-            # A checkpoint fixes the number of state partitions, and each costs files per batch.
-            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        spark = self.lake.spark
+        defaults = {
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+            **WRITE_UNSORTED,
             **(_LARGE_STATE if large_state else {}),
-            **(_MOUNTED_CHECKPOINT if FileSystem(spark, checkpoint).is_mounted else {}),
         }
-        with default_settings(spark, settings):
-            return writer.start(queryName=name, checkpointLocation=checkpoint)
+        n_partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        sizing = {"spark.sql.shuffle.partitions": str(n_partitions)}
+        with default_settings(spark, defaults), temporary_settings(spark, sizing):
+            return writer.start(queryName=name, checkpointLocation=self.lake.checkpoint(name))
 
 
 @contextmanager

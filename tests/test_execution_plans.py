@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rackgauge.jobs.backfill import backfill_curated, backfill_tagged
-from rackgauge.jobs.serving import sensor_preview
-from rackgauge.operators import lookups, reports, runs
+from rackgauge.jobs.serving import newest_reading, sensor_preview, stored_anomalies
+from rackgauge.operators import joins, reports, runs
 from rackgauge.operators.cleaning import quality_tag
 from rackgauge.plans.directory import ready_made_queries
 from rackgauge.plans.inputs import arrivals
+from rackgauge.session import temporary_settings
 from tests.builders import HOT, at, flagged, reading, sent
 
 DAY = 1440
@@ -77,10 +78,14 @@ def test_ordered_work_is_sliced_and_never_pairs_rows(plan, name):
     assert re.search(r"hashpartitioning\(.*slice", text)
 
 
-def test_a_small_rule_table_is_joined_without_moving_the_readings(plan):
-    steps = nodes(plan("flag_with_rule_table"))
-    assert "BroadcastHashJoin" in steps
-    assert "Exchange" not in steps
+def test_the_rule_table_is_broadcast_only_while_it_is_small(spark, plan, monkeypatch):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        small = nodes(plan("flag_with_rule_table"))
+        monkeypatch.setattr(joins, "MAX_BROADCAST_RULES", 2)
+        large = nodes(plan("flag_with_rule_table"))
+    assert "BroadcastHashJoin" in small
+    assert "Exchange" not in small
+    assert "BroadcastHashJoin" not in large
 
 
 def test_a_payload_is_parsed_once_despite_the_filters(spark, fleet_dir, explain):
@@ -100,7 +105,8 @@ def test_lookups_open_only_the_partitions_they_need(spark, lake):
     assert files_read(reports.full_scan_count(curated)) == 12
     assert files_read(sensor_preview(lake, "humidity")) == 4
     assert files_read(reports.pruned_count(curated, "temperature", 2025)) == 3
-    assert files_read(lookups.list_anomalies(curated, "temperature", at(0), at(2 * DAY))) == 2
+    assert files_read(stored_anomalies(lake, "temperature", at(0), at(2 * DAY))) == 2
+    assert files_read(newest_reading(lake, "temperature")) == 1
 
 
 def test_one_quality_is_read_without_the_other(spark, lake):

@@ -41,7 +41,9 @@ def test_any_text_survives_as_a_partition_key(table, rows):
     table.overwrite(written)
     table.append(written)
     assert_same_rows(table.read(), written.union(written))
-    assert table.read().where(F.col("name") == "温度").count() == 2
+    for name in ("温度", "007", "50%", "__other__"):
+        assert values(table.read_partition(name), "name") == [name, name]
+    assert table.read_partition("absent").isEmpty()
 
 
 def test_overwriting_keeps_the_old_files_and_those_of_others(table, rows):
