@@ -12,7 +12,7 @@ from rackgauge.operators import runs
 from rackgauge.operators.cleaning import quality_tag
 from rackgauge.operators.copies import expand_copies
 from rackgauge.operators.joins import mark_matches
-from rackgauge.operators.runs import SLICE, SUSTAINED, RunLength
+from rackgauge.operators.runs import SUSTAINED, RunLength
 from rackgauge.operators.scans import (
     Total,
     running_totals,
@@ -20,13 +20,15 @@ from rackgauge.operators.scans import (
     totals_as_of,
     totals_at_period_ends,
 )
+from rackgauge.operators.slices import SLICE, slicer_for
 from rackgauge.schemas import IDENTITY, SERIES
 from rackgauge.sources.scratch import materialize
 
 
 def consecutive_anomalies(readings: DataFrame) -> DataFrame:
     """Every reading with its ``streak``: how many anomalies in a row end with it, 0 if normal."""
-    placed = runs.places_in_runs(runs.streak_points(readings), "is_anomaly")
+    sliced = slicer_for(readings)
+    placed = runs.places_in_runs(sliced(runs.streak_points(readings)), "is_anomaly")
     anomalous = expand_copies(placed.select(*IDENTITY, "n_before", "n_copies")).select(
         *IDENTITY, (F.col("n_before") + F.col("copy")).alias("streak")
     )
@@ -36,7 +38,8 @@ def consecutive_anomalies(readings: DataFrame) -> DataFrame:
 
 def sustained_faults(readings: DataFrame, length: RunLength = SUSTAINED) -> DataFrame:
     """The periods in which a series sent nothing but anomalies. Only a normal reading ends one."""
-    found = runs.long_runs(runs.fault_points(readings, length), "is_anomaly", length)
+    sliced = slicer_for(readings.where("is_anomaly"))
+    found = runs.long_runs(sliced(runs.fault_points(readings, length)), "is_anomaly", length)
     return found.where("is_anomaly").select(
         *SERIES,
         F.col("run_start").alias("fault_start"),
@@ -48,21 +51,25 @@ def sustained_faults(readings: DataFrame, length: RunLength = SUSTAINED) -> Data
 def stuck_runs(readings: DataFrame, length: RunLength = SUSTAINED) -> DataFrame:
     """The periods in which a series repeated one value. Resent copies are not repetitions."""
     points = readings.select(*IDENTITY).distinct().withColumn("n_copies", F.lit(1))
-    return runs.long_runs(points, "value", length)
+    sliced = slicer_for(readings)
+    return runs.long_runs(sliced(points), "value", length)
 
 
 def fault_quality_tag(readings: DataFrame, length: RunLength = SUSTAINED) -> DataFrame:
     """Add ``quality``: 'fault' inside a sustained fault, otherwise 'anomaly' or 'ok'."""
-    extents = runs.long_run_extents(runs.fault_points(readings, length), "is_anomaly", length)
+    sliced = slicer_for(readings.where("is_anomaly"))
+    points = sliced(runs.fault_points(readings, length))
+    extents = runs.long_run_extents(points, "is_anomaly", length)
     faults = extents.where("is_anomaly").select(F.struct("*").alias("fault"))
     in_fault = [
         *(F.col(key) == F.col(f"fault.{key}") for key in SERIES),
-        runs.time_slice() == F.col("fault.slice"),
+        F.col("slice") == F.col("fault.slice"),
         F.struct("timestamp", "value").between(F.col("fault.first"), F.col("fault.last")),
     ]
-    matched = quality_tag(readings).join(materialize(faults, "fault-extents"), in_fault, "left")
+    tagged = sliced(quality_tag(readings))
+    matched = tagged.join(materialize(faults, "fault-extents"), in_fault, "left")
     quality = F.when(F.col("fault").isNotNull(), "fault").otherwise(F.col("quality"))
-    return matched.withColumn("quality", quality).drop("fault")
+    return matched.withColumn("quality", quality).drop("fault", "slice")
 
 
 def site_incidents(faults: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ A series is ordered by timestamp, then value, and is never sorted as a whole. It
 slices of time, and each slice into pieces of equal state. Only the first and the last piece of a
 slice can be part of a longer run, so only those two meet the rest of the series.
 
-The functions take *points*: distinct readings with their ``n_copies``. ``state`` names a
-column of them that is never null.
+Runs are found among *points*: distinct readings with their ``n_copies``, to which a slicer has
+added ``slice``. ``state`` names a column of them that is never null.
 """
 
 from dataclasses import dataclass
@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from rackgauge.functions import clock
 from rackgauge.operators.copies import collapse_copies
 from rackgauge.operators.joins import mark_matches
+from rackgauge.operators.slices import time_slice
 from rackgauge.schemas import SERIES
 
-# How much of one series a task sorts. Slices divide a day, so none spans midnight.
-SLICE = timedelta(hours=1)
-
 _PLACE = "struct<timestamp bigint, value double>"
 _PIECE = (*SERIES, "slice", "piece")
 _RUN = (*SERIES, "lane", "run")
@@ -42,11 +40,6 @@ class RunLength:
 SUSTAINED = RunLength()
 
 
-def time_slice() -> Column:
-    """The start, in epoch milliseconds, of the slice that a reading lies in."""
-    return clock.floor_to(F.col("timestamp"), clock.millis(SLICE))
-
-
 def fault_points(readings: DataFrame, length: RunLength) -> DataFrame:
     """The points that decide which runs of anomalies reach this length: few, in a sound fleet.
 
@@ -71,7 +64,7 @@ def fault_points(readings: DataFrame, length: RunLength) -> DataFrame:
 
 
 def streak_points(readings: DataFrame) -> DataFrame:
-    """The points that decide all runs of anomalies. One stands for each slice without any."""
+    """The points that decide all runs of anomalies. One stands for each hour without any."""
     sliced = readings.withColumn("slice", time_slice())
     troubled = sliced.where("is_anomaly").select(*SERIES, "slice")
     is_calm = ~F.col("is_troubled")
@@ -166,10 +159,10 @@ def places_in_runs(points: DataFrame, flag: str) -> DataFrame:
 
 
 def _cut(points: DataFrame, state: str) -> DataFrame:
-    """Give each point its ``slice`` and its ``piece`` there, numbered from 1."""
+    """Give each point its ``piece`` of its slice, numbered from 1."""
     in_slice = Window.partitionBy(*SERIES, "slice").orderBy("timestamp", "value")
     previous, following = F.lag(state).over(in_slice), F.lead(state).over(in_slice)
-    neighbours = points.withColumn("slice", time_slice()).withColumns(
+    neighbours = points.withColumns(
         {"opens": ~previous.eqNullSafe(F.col(state)), "next_state": following}
     )
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)

@@ -32,15 +32,18 @@ def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
-    slice_width: float,
+    slices: float | Column,
     totals: Mapping[str, Total],
 ) -> DataFrame:
     """Add ``totals`` per key, the current row included.
 
-    The first ``order_by`` column is a non-null number, and a slice spans ``slice_width`` of it.
+    The first ``order_by`` column is a non-null number. ``slices`` is how much of it a slice spans,
+    or a column that numbers the slices of a key in that order.
     """
+    if not isinstance(slices, Column):
+        slices = F.floor(F.col(order_by[0]) / slices)
     inputs = {name: total.of for name, total in totals.items()}
-    sliced = rows.withColumns({"_slice": F.floor(F.col(order_by[0]) / slice_width), **inputs})
+    sliced = rows.withColumns({"_slice": slices, **inputs})
 
     key = Window.partitionBy(*keys)
     other_slices = {

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from rackgauge.functions import clock
 from rackgauge.functions.aggregates import percent
 from rackgauge.operators.copies import collapse_copies, expand_copies
-from rackgauge.operators.runs import SLICE, time_slice
 from rackgauge.operators.scans import Total, running_totals
+from rackgauge.operators.slices import slicer_for
 from rackgauge.operators.windows import WINDOW_SIZE
 from rackgauge.schemas import SERIES
 
@@ -61,7 +61,8 @@ def align(
     max_age: timedelta = STALE_AFTER,
 ) -> DataFrame:
     """Each ``lead`` reading with the value and age of the rack's last reading of the ``others``."""
-    points = collapse_copies(readings.where(F.col("sensor").isin(lead, *others)))
+    sliced = slicer_for(readings, ["source"])
+    points = sliced(collapse_copies(readings.where(F.col("sensor").isin(lead, *others))))
     last_seen = {
         sensor: Total(F.max, F.when(F.col("sensor") == sensor, F.struct("timestamp", "value")))
         for sensor in others
@@ -70,7 +71,7 @@ def align(
         points.withColumn("is_lead", F.col("sensor") == lead),
         ["source"],
         ["timestamp", "is_lead"],
-        clock.millis(SLICE),
+        F.col("slice"),
         last_seen,
     )
     columns = [F.col("value").alias(lead)]
@@ -98,8 +99,9 @@ def time_in_alarm(readings: DataFrame, max_hold: timedelta = STALE_AFTER) -> Dat
         F.max_by("is_anomaly", "value").alias("is_anomaly")
     )
     in_slice = Window.partitionBy(*SERIES, "slice").orderBy("timestamp")
+    sliced = slicer_for(readings)
     slices = (
-        instants.withColumn("slice", time_slice())
+        sliced(instants)
         .withColumn("held", held(F.col("timestamp"), F.lead("timestamp").over(in_slice)))
         .groupBy(*SERIES, "slice")
         .agg(

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -30,25 +30,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block, and put back afterwards what the session had."""
+def temporary_settings(
+    spark: SparkSession, settings: Mapping[str, str], override: bool = False
+) -> Iterator[None]:
+    """Apply ``settings`` inside the block. Those that the session sets win, unless ``override``."""
     earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    changed = [key for key in settings if override or earlier[key] is None]
+    for key in changed:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
+        for key in changed:
+            if earlier[key] is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
-
-
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
-    """As ``temporary_settings``, except for those that the session already sets."""
-    missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    return temporary_settings(spark, missing)
+                spark.conf.set(key, earlier[key])
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -57,6 +54,11 @@ def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``; huge where it has none. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

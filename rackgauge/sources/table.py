@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rackgauge.session import default_settings, local_frame, shuffle_partitions
+from rackgauge.session import local_frame, shuffle_partitions, temporary_settings
 from rackgauge.sources.filesystem import FileSystem
 
 # Options under which each format returns what was written: microseconds, padding, line breaks.
@@ -232,7 +232,7 @@ class MaintainedTable(Table):
         staged = self._change_folder("staged", uuid4().hex)
         writer = self._file_key(rows.select(*self.columns)).write.format(self.format)
         writer = writer.options(**FORMAT_OPTIONS[self.format]).partitionBy(*self.partition_by)
-        with default_settings(rows.sparkSession, WRITE_UNSORTED):
+        with temporary_settings(rows.sparkSession, WRITE_UNSORTED):
             writer.save(staged)
         return staged
 

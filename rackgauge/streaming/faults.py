@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rackgauge.functions import clock
 from rackgauge.operators.cleaning import attributed, timed
 from rackgauge.operators.runs import SUSTAINED, RunLength, fault_points, places_in_runs
+from rackgauge.operators.slices import slicer_for
 from rackgauge.schemas import IDENTITY, SERIES
 from rackgauge.sources.lake import Lake
 from rackgauge.sources.snapshots import Snapshots
@@ -90,8 +91,9 @@ class _FaultWatch:
 def first_alerts(points: DataFrame, length: RunLength = SUSTAINED) -> DataFrame:
     """For each run of anomalous points, the first reading at which it reaches ``length``."""
     n_so_far = F.col("n_before") + F.col("n_copies")
+    sliced = slicer_for(points.where("is_anomaly"))
     return (
-        places_in_runs(points, "is_anomaly")
+        places_in_runs(sliced(points), "is_anomaly")
         .where(length.is_reached(n_so_far, "run_first_ms", "timestamp"))
         .groupBy(*SERIES, "run_id", clock.event_time("run_first_ms").alias("fault_start"))
         .agg(

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rackgauge.session import local_frame
 from rackgauge.sources.table import MaintainedTable
-from rackgauge.streaming.runner import Stream, await_all
+from rackgauge.streaming.runner import Stream, await_all, job_name
 
 BATCH_RECORD = (
     "zone string, batch_id bigint, started_at timestamp, duration_ms bigint, "
@@ -48,7 +48,8 @@ class LagMonitor:
         topic_size = cache(lambda: self._topic.read().count())
         records = []
         for report in reports:
-            previous = self._latest.get(report["name"], {})
+            zone = job_name(report["name"])
+            previous = self._latest.get(zone, {})
             was_idle = "addBatch" not in report["durationMs"]
             if was_idle or report["batchId"] <= previous.get("batch_id", -1):
                 continue
@@ -58,10 +59,10 @@ class LagMonitor:
                 backlog = topic_size() - messages_read
             grew = backlog > previous.get("backlog", backlog)
             if grew:
-                logger.warning("The backlog of %s has grown to %d", report["name"], backlog)
+                logger.warning("The backlog of %s has grown to %d", zone, backlog)
             lag = {"messages_read": messages_read, "backlog": backlog, "backlog_growing": grew}
             records.append(_describe(report) | lag)
-            self._latest[report["name"]] = records[-1]
+            self._latest[zone] = records[-1]
         if records:
             self.table.append(local_frame(self.table.spark, records, BATCH_RECORD).coalesce(1))
 
@@ -91,7 +92,7 @@ def _describe(report: Mapping[str, Any]) -> dict[str, Any]:
         return sum(operator[metric] for operator in report["stateOperators"])
 
     return {
-        "zone": report["name"],
+        "zone": job_name(report["name"]),
         "batch_id": report["batchId"],
         "started_at": datetime.fromisoformat(report["timestamp"]),
         "duration_ms": report["batchDuration"],

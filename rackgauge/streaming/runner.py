@@ -14,7 +14,7 @@ from rackgauge.functions import clock
 from rackgauge.operators.cleaning import enrich
 from rackgauge.operators.messages import parse_readings
 from rackgauge.operators.windows import ALLOWED_LATENESS, WINDOW_SIZE
-from rackgauge.session import default_settings, temporary_settings
+from rackgauge.session import temporary_settings
 from rackgauge.sources.lake import Lake
 from rackgauge.sources.table import WRITE_UNSORTED
 from rackgauge.sources.topic import Topic
@@ -76,6 +76,7 @@ class Stream:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=clock.interval(self.interval))
+        writer = writer.queryName(f"{name}@{self.lake.root}")
         spark = self.lake.spark
         defaults = {
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -84,8 +85,13 @@ class Stream:
         }
         n_partitions = self.state_partitions or spark.sparkContext.defaultParallelism
         sizing = {"spark.sql.shuffle.partitions": str(n_partitions)}
-        with default_settings(spark, defaults), temporary_settings(spark, sizing):
-            return writer.start(queryName=name, checkpointLocation=self.lake.checkpoint(name))
+        with temporary_settings(spark, defaults), temporary_settings(spark, sizing, override=True):
+            return writer.start(checkpointLocation=self.lake.checkpoint(name))
+
+
+def job_name(query_name: str) -> str:
+    """The name that a query was given in ``Stream.start``, without its lake."""
+    return query_name.partition("@")[0]
 
 
 @contextmanager

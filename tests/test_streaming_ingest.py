@@ -103,12 +103,24 @@ def test_each_message_is_either_curated_or_quarantined_intact(stream, lake, rule
     assert [reason for reason, _ in refused[2:]] == ["unknown_sensor"]
 
 
-def test_a_job_with_an_interval_keeps_running(stream, lake):
+def test_jobs_with_an_interval_keep_running_side_by_side_on_two_lakes(stream, lake):
     deliver(stream.topic, reading())
-    with running(ingest.start_archive(replace(stream, interval=timedelta(0)))) as (query,):
-        query.processAllAvailable()
-        assert query.isActive
-    assert lake.archive.read().count() == 1
+    lakes = [lake, replace(lake, root=f"{lake.root}-copy")]
+    streams = [replace(stream, lake=each, interval=timedelta(0)) for each in lakes]
+    with running(*map(ingest.start_archive, streams)) as queries:
+        for query in queries:
+            query.processAllAvailable()
+            assert query.isActive
+    assert [each.archive.read().count() for each in lakes] == [1, 1]
+
+
+def test_a_job_leaves_the_settings_of_the_session_as_they_were(spark, stream):
+    before = spark.conf.getAll
+    deliver(stream.topic, reading())
+    query = ingest.start_consumption_zone(replace(stream, state_partitions=2), drop_replays=True)
+    await_all(query)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.getAll == before
 
 
 def test_the_monitor_warns_of_a_growing_backlog_across_restarts(stream, caplog):
