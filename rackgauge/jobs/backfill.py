@@ -24,7 +24,11 @@ def backfill_consumption(lake: Lake, flagged: DataFrame, size: timedelta = WINDO
 
 
 def rebuild_zones(lake: Lake, catalog: Catalog = DEFAULT_CATALOG) -> None:
-    """Make the curated and consumption zones anew from the archive alone."""
+    """Make the curated and consumption zones anew from the archive alone.
+
+    Ingest must not resume from its old checkpoints afterwards: it would add again what it had not
+    yet written.
+    """
     backfill_curated(lake, parse_readings(lake.archive.read()), catalog)
     backfill_consumption(lake, lake.curated.read())
 

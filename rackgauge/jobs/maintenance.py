@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from rackgauge.catalog import DEFAULT_CATALOG, Catalog
 from rackgauge.operators.cleaning import curate, flag_with_rules
+from rackgauge.operators.copies import absent_from
 from rackgauge.operators.joins import null_safe_join
 from rackgauge.operators.messages import parse_readings
 from rackgauge.operators.reports import daily_counts, per_sensor_day
 from rackgauge.operators.windows import WINDOW_KEYS, WINDOW_SIZE, window_stats
-from rackgauge.schemas import IDENTITY, POSITION
+from rackgauge.schemas import POSITION
 from rackgauge.sources.lake import EVENT_KEYS, Lake
 from rackgauge.sources.scratch import materialize
 from rackgauge.sources.table import MaintainedTable
@@ -56,8 +57,7 @@ def merge_into_curated(lake: Lake, offered: DataFrame) -> DataFrame:
     day = F.make_date(*EVENT_KEYS)
     offered_days = offered.agg(F.collect_set(day)).first()[0]
     stored = lake.curated.read().where(day.isin(offered_days) | day.isNull())
-    distinct = offered.select(*lake.curated.columns).dropDuplicates(list(IDENTITY))
-    new = null_safe_join(distinct, stored.select(*IDENTITY).distinct(), IDENTITY, "anti")
+    new = absent_from(offered.select(*lake.curated.columns), stored)
     inserted = materialize(new, "merge")
     lake.curated.append(inserted)
     return inserted

@@ -30,7 +30,8 @@ def newest_reading(lake: Lake, sensor: str, catalog: Catalog = DEFAULT_CATALOG)
     """
     sensor_type(sensor, catalog)
     day = F.make_date(*EVENT_KEYS)
-    last_day = lake.curated.files().where(F.col("sensor") == sensor).agg(F.max(day)).first()[0]
+    own_files = lake.curated.files(sensor).where(F.col("sensor") == sensor)
+    last_day = own_files.agg(F.max(day)).first()[0]
     readings = lake.curated.read_partition(sensor)
     return lookups.latest_reading(readings.where(day >= last_day) if last_day else readings)
 

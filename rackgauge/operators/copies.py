@@ -4,7 +4,7 @@ No split by rack or time separates copies. Operators that sort therefore collaps
 weighted row before the shuffle, and expand that row again if they return every reading.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rackgauge.schemas import IDENTITY, READING_FIELDS, SERIES
@@ -32,8 +32,22 @@ def expand_copies(rows: DataFrame) -> DataFrame:
 
 def deduplicate(readings: DataFrame) -> DataFrame:
     """One row per distinct reading, with ``n_copies``. Unit and flag come from the same copy."""
-    # Spark sorts for this aggregate, and does so fastest by a first key that rarely ties.
-    distinct = readings.groupBy("timestamp", "value", *SERIES).agg(
+    distinct = _by_identity(readings).agg(
         F.max(F.struct("unit", "anomaly")).alias("kept"), F.count("*").alias("n_copies")
     )
     return distinct.select("*", "kept.*").select(*READING_FIELDS, "n_copies")
+
+
+def absent_from(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """One copy of each offered reading of which ``known`` has none, found in a single shuffle."""
+    marked = known.select(*IDENTITY, F.lit(True).alias("is_known"))
+    details = [name for name in offered.columns if name not in IDENTITY]
+    # A known copy outranks the offered ones, whose mark is null.
+    best = F.max(F.struct("is_known", *details)).alias("best")
+    distinct = _by_identity(offered.unionByName(marked, allowMissingColumns=True)).agg(best)
+    return distinct.select("*", "best.*").where(F.isnull("is_known")).select(*offered.columns)
+
+
+def _by_identity(readings: DataFrame) -> GroupedData:
+    """Spark sorts to aggregate structs, and does so fastest by a first key that rarely ties."""
+    return readings.groupBy("timestamp", "value", *SERIES)

@@ -64,7 +64,7 @@ def answer_latest_requests(
     """
     is_known = F.col("sensor").isin([entry.sensor for entry in catalog])
     newest = F.max(F.struct("timestamp", "source", "value")).alias("reading")
-    facts = readings.where(is_known).groupBy("sensor", F.col("timestamp").alias("time")).agg(newest)
+    facts = readings.where(is_known).groupBy(F.col("timestamp").alias("time"), "sensor").agg(newest)
     # A probe sees what lies strictly before it, and a request also sees its own millisecond.
     probes = requests.withColumn("time", F.unix_millis("requested_at") + 1)
     totals = {"reading": Total(F.max, F.col("reading"))}

@@ -144,10 +144,8 @@ class MaintainedTable(Table):
     def read_partition(self, value: str) -> DataFrame:
         """The rows with this value in the first partition column. No other folder is listed."""
         self._complete_pending()
-        key = self.partition_by[0]
-        names = (f"{key}={value}", f"{key}={_OTHER_FOLDER}")
-        folders = [quote(name) for name in self._fs.children(self.path) if unquote(name) in names]
-        return self.read_by_file(folders).where(F.col(key) == value).drop("file")
+        rows = self.read_by_file(self._top_level(self.path, value))
+        return rows.where(F.col(self.partition_by[0]) == value).drop("file")
 
     def read_by_file(self, files: Sequence[str] | None = None) -> DataFrame:
         """The rows of all files or of the given ones, each with the ``file`` that holds it."""
@@ -155,22 +153,26 @@ class MaintainedTable(Table):
         self._complete_pending()
         if files is not None and not files:
             return local_frame(self.spark, [], f"{self.schema}, file string")
-        paths = [f"{self.path}/{unquote(file)}" for file in files] if files else [self.path]
         schema = f"{self.schema}, {_OTHER_COLUMN} string" if self.free_text_key else self.schema
-        stored = self._reader(schema).option("basePath", self.path).load(paths)
+        stored = self._load(self._reader(schema), files)
         rows = self._restore_key(stored.withColumn("file", self._file_name()))
         return rows.select(*self.columns, "file")
 
-    def files(self) -> DataFrame:
-        """One row per live data file, without opening any: partition, ``file`` and ``n_bytes``."""
+    def files(self, partition: str | None = None) -> DataFrame:
+        """One row per live data file, without opening any: partition, ``file`` and ``n_bytes``.
+
+        With ``partition``, only the files that ``read_partition`` would look at.
+        """
         self._require_existing()
         self._complete_pending()
         keys = [self._struct[name] for name in self.partition_by]
-        schema = StructType([*StructType.fromDDL(_FILE_LISTING), *keys])
-        if not self._top_level(self.path):
+        entries = self._top_level(self.path, partition)
+        if not entries:
             columns = StructType(keys).add("file", "string").add("n_bytes", "long")
             return local_frame(self.spark, [], columns.toDDL())
-        listing = self.spark.read.format("binaryFile").schema(schema).load(self.path)
+        schema = StructType([*StructType.fromDDL(_FILE_LISTING), *keys])
+        reader = self.spark.read.format("binaryFile").schema(schema)
+        listing = self._load(reader, None if partition is None else entries)
         return listing.select(
             *self.partition_by, self._file_name().alias("file"), F.col("length").alias("n_bytes")
         )
@@ -274,10 +276,22 @@ class MaintainedTable(Table):
         """A row's file, as a URL-quoted path below the table's root."""
         return F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
 
-    def _top_level(self, folder: str) -> list[str]:
-        """The outermost partition folders, or else data files, that Spark wrote into a folder."""
+    def _load(self, reader: DataFrameReader, entries: Sequence[str] | None) -> DataFrame:
+        """Open the whole table, or some of its files and folders, with the partition columns."""
+        paths = [f"{self.path}/{unquote(entry)}" for entry in entries] if entries else [self.path]
+        return reader.option("basePath", self.path).load(paths)
+
+    def _top_level(self, folder: str, value: str | None = None) -> list[str]:
+        """The outermost partition folders, or else data files, that Spark wrote into a folder.
+
+        With ``value``, only the folders that can hold rows with this first partition key.
+        """
         prefix = f"{self.partition_by[0]}=" if self.partition_by else _DATA_FILE
-        return [quote(name) for name in self._fs.children(folder) if name.startswith(prefix)]
+        names = [name for name in self._fs.children(folder) if name.startswith(prefix)]
+        if value is not None:
+            wanted = (prefix + value, prefix + _OTHER_FOLDER)
+            names = [name for name in names if unquote(name) in wanted]
+        return [quote(name) for name in names]
 
     def _list(self, folder: str) -> list[str]:
         """The data files under a folder, named as ``_file_name`` names them."""
