@@ -20,7 +20,7 @@ from rackgauge.operators.windows import WINDOW_KEYS, WINDOW_SIZE, window_stats
 from rackgauge.schemas import POSITION
 from rackgauge.sources.lake import EVENT_KEYS, Lake
 from rackgauge.sources.scratch import materialize
-from rackgauge.sources.table import MaintainedTable
+from rackgauge.sources.table import MaintainedTable, file_names
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -75,7 +75,7 @@ def reflag_curated(lake: Lake, sensor_types: DataFrame) -> DataFrame:
         F.count_if(F.col("is_anomaly") != F.col("was_anomaly")).alias("n_changed"),
     )
     per_file = materialize(per_file, "reflag")
-    if outdated := _file_names(per_file.where(F.col("n_changed") > 0)):
+    if outdated := file_names(per_file.where(F.col("n_changed") > 0)):
         zone.replace_files(outdated, flag_with_rules(zone.read_by_file(outdated), sensor_types))
     return per_file.groupBy("sensor", "dt").agg(
         F.sum("anomalies_before").alias("anomalies_before"), F.sum("n_changed").alias("n_changed")
@@ -112,7 +112,7 @@ def upsert(table: MaintainedTable, rows: DataFrame, keys: Sequence[str]) -> None
     """Store ``rows`` in place of those with the same keys, rewriting only files that hold any."""
     table.create()
     rows, changed = rows.select(*table.columns), rows.select(*keys)
-    affected = _file_names(null_safe_join(table.read_by_file(), changed, keys, "semi"))
+    affected = file_names(null_safe_join(table.read_by_file(), changed, keys, "semi"))
     unchanged = null_safe_join(table.read_by_file(affected), changed, keys, "anti").drop("file")
     table.replace_files(affected, table.balanced(unchanged.unionByName(rows)))
 
@@ -136,14 +136,9 @@ def compact(table: MaintainedTable, target_bytes: int = TARGET_FILE_BYTES) -> No
         .select("file", (first_task + F.col("bin")).alias("task"), "n_bytes")
     )
     bins = materialize(bins, "compaction")
-    if small_files := _file_names(bins):
+    if small_files := file_names(bins):
         total_bytes = bins.agg(F.sum("n_bytes")).first()[0]
         n_tasks = max(total_bytes // target_bytes + 1, table.spark.sparkContext.defaultParallelism)
         rows = table.read_by_file(small_files).join(bins, "file")
         task = F.pmod("task", F.lit(n_tasks)).cast("int")
         table.replace_files(small_files, rows.repartitionById(n_tasks, task))
-
-
-def _file_names(rows: DataFrame) -> list[str]:
-    """The distinct files of some rows: a part of the listing that Spark holds for any scan."""
-    return [row.file for row in rows.select("file").distinct().collect()]

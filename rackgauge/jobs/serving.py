@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from rackgauge.catalog import DEFAULT_CATALOG, Catalog, sensor_type
 from rackgauge.operators import lookups
 from rackgauge.sources.lake import EVENT_KEYS, Lake
-from rackgauge.sources.table import MaintainedTable
 
 # What "earliest" means in each zone.
 _ZONE_ORDER = {"consumption": ("window_start",), "curated": ("event_time", "timestamp", "value")}
@@ -20,7 +19,7 @@ def zone_fallback_scan(
 ) -> tuple[str, DataFrame]:
     """The first zone that is neither missing nor empty, else the last: its name and its rows."""
     zone = next((name for name in prefer[:-1] if not getattr(lake, name).is_empty()), prefer[-1])
-    return zone, _scan(getattr(lake, zone), sensor)
+    return zone, getattr(lake, zone).read(sensor)
 
 
 def newest_reading(lake: Lake, sensor: str, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
@@ -32,7 +31,7 @@ def newest_reading(lake: Lake, sensor: str, catalog: Catalog = DEFAULT_CATALOG)
     day = F.make_date(*EVENT_KEYS)
     own_files = lake.curated.files(sensor).where(F.col("sensor") == sensor)
     last_day = own_files.agg(F.max(day)).first()[0]
-    readings = lake.curated.read_partition(sensor)
+    readings = lake.curated.read(sensor)
     return lookups.latest_reading(readings.where(day >= last_day) if last_day else readings)
 
 
@@ -43,7 +42,7 @@ def stored_anomalies(
     end: datetime | None = None,
 ) -> DataFrame:
     """The curated zone's anomalies, optionally of one sensor and with start <= event_time < end."""
-    return lookups.list_anomalies(_scan(lake.curated, sensor), sensor, start, end)
+    return lookups.list_anomalies(lake.curated.read(sensor), sensor, start, end)
 
 
 def sensor_preview(
@@ -71,7 +70,3 @@ def sensor_preview(
         obs_count.cast("bigint").alias("obs_count"),
         "record",
     )
-
-
-def _scan(zone: MaintainedTable, sensor: str | None) -> DataFrame:
-    return zone.read() if sensor is None else zone.read_partition(sensor)

@@ -24,11 +24,6 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def temporary_settings(
     spark: SparkSession, settings: Mapping[str, str], override: bool = False

@@ -1,5 +1,7 @@
 """File operations through Hadoop, so that they work wherever Spark itself can read and write."""
 
+from contextlib import closing
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -59,21 +61,12 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file, which must not exist yet."""
-        stream = self._hadoop.create(self._path(path), False)
-        try:
+        with closing(self._hadoop.create(self._path(path), False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
 
-    def read_text(self, path: str) -> str | None:
-        """The content of a small file; None if it doesn't exist."""
+    def read_text(self, path: str) -> str:
         try:
-            stream = self._hadoop.open(self._path(path))
-        except Py4JJavaError:
-            if self.exists(path):
-                raise
-            return None
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+            with closing(self._hadoop.open(self._path(path))) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            raise OSError(f"Could not read {path}") from error

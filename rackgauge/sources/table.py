@@ -1,20 +1,19 @@
 """Tables kept as folders of partitioned files, which any Spark session can read at their root."""
 
-import json
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rackgauge.session import local_frame, shuffle_partitions, temporary_settings
+from rackgauge.session import local_frame, temporary_settings
 from rackgauge.sources.filesystem import FileSystem
+from rackgauge.sources.swaps import FileSwaps
 
 # Options under which each format returns what was written: microseconds, padding, line breaks.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -33,8 +32,8 @@ FORMAT_OPTIONS = {
 # For reading CSV only: an absent field is still null, but a quoted empty one stays empty.
 _EMPTY_IS_NOT_NULL = {"nullValue": "\0"}
 
-# A task writes to few partitions. Keeping a file open for each spares it sorting its rows.
-WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# A task whose rows go to this few partitions keeps a file open for each instead of sorting them.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 # With this many buckets large partitions rarely share one, and Spark can pack them into even tasks.
 _MIN_BUCKETS = 256
 
@@ -45,8 +44,6 @@ _OTHER_COLUMN = "unfiled_key"
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _DATA_FILE = "part-"
-_MANIFEST = "_manifest.json"
-_PARALLEL_MOVES = 8
 
 
 class MissingTableError(FileNotFoundError):
@@ -106,20 +103,17 @@ class AppendOnlyTable(Table):
 
 @dataclass(frozen=True)
 class MaintainedTable(Table):
-    """A table that streams and batch jobs both change.
+    """A table that streams and batch jobs both change, by way of ``swaps``.
 
     Spark's file sink won't do here: its log hides files that others add and goes on naming
     files that they replace. Nor will overwrite mode, which deletes before it has committed.
-    So Spark writes each change under ``_changes``, where readers don't look, one rename commits
-    it, and its files are then moved into place. Whoever opens the table next completes a change
-    that was interrupted. Replaced files move to ``_retired``; they are never deleted.
+    Files are named by their path below the table's root.
 
     ``free_text_key`` names a partition column whose values come from senders. Values that can't
     be folder names share one folder and travel inside the files, so they never fail a write.
     """
 
     free_text_key: str | None = None
-    _receipts: dict[str, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def create(self) -> None:
         """Make the table exist, so that it can be read before its first rows arrive."""
@@ -127,7 +121,7 @@ class MaintainedTable(Table):
 
     def is_empty(self) -> bool:
         """True if the table is missing or has no data files. Looks no further than the first."""
-        self._complete_pending()
+        self._swaps.complete_pending()
 
         def holds_data(folder: str) -> bool:
             return any(
@@ -137,34 +131,31 @@ class MaintainedTable(Table):
 
         return not holds_data(self.path)
 
-    def read(self) -> DataFrame:
-        """The committed rows, with the partition columns restored."""
-        return self.read_by_file().drop("file")
+    def read(self, partition: str | None = None) -> DataFrame:
+        """The committed rows, with the partition columns restored.
 
-    def read_partition(self, value: str) -> DataFrame:
-        """The rows with this value in the first partition column. No other folder is listed."""
-        self._complete_pending()
-        rows = self.read_by_file(self._top_level(self.path, value))
-        return rows.where(F.col(self.partition_by[0]) == value).drop("file")
+        With ``partition``, those that have it as their first key. No other folder is then listed.
+        """
+        if partition is None:
+            return self.read_by_file().drop("file")
+        self._swaps.complete_pending()
+        rows = self.read_by_file(self._top_level(self.path, partition))
+        return rows.where(F.col(self.partition_by[0]) == partition).drop("file")
 
     def read_by_file(self, files: Sequence[str] | None = None) -> DataFrame:
         """The rows of all files or of the given ones, each with the ``file`` that holds it."""
         self._require_existing()
-        self._complete_pending()
+        self._swaps.complete_pending()
         if files is not None and not files:
             return local_frame(self.spark, [], f"{self.schema}, file string")
         schema = f"{self.schema}, {_OTHER_COLUMN} string" if self.free_text_key else self.schema
-        stored = self._load(self._reader(schema), files)
-        rows = self._restore_key(stored.withColumn("file", self._file_name()))
+        rows = self._restore_key(self._load(self._reader(schema), files))
         return rows.select(*self.columns, "file")
 
     def files(self, partition: str | None = None) -> DataFrame:
-        """One row per live data file, without opening any: partition, ``file`` and ``n_bytes``.
-
-        With ``partition``, only the files that ``read_partition`` would look at.
-        """
+        """The partition, ``file`` and ``n_bytes`` of each file that ``read`` would look at."""
         self._require_existing()
-        self._complete_pending()
+        self._swaps.complete_pending()
         keys = [self._struct[name] for name in self.partition_by]
         entries = self._top_level(self.path, partition)
         if not entries:
@@ -173,9 +164,7 @@ class MaintainedTable(Table):
         schema = StructType([*StructType.fromDDL(_FILE_LISTING), *keys])
         reader = self.spark.read.format("binaryFile").schema(schema)
         listing = self._load(reader, None if partition is None else entries)
-        return listing.select(
-            *self.partition_by, self._file_name().alias("file"), F.col("length").alias("n_bytes")
-        )
+        return listing.select(*self.partition_by, "file", F.col("length").alias("n_bytes"))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Partitions without new rows are not touched."""
@@ -183,21 +172,18 @@ class MaintainedTable(Table):
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. Nothing else may write to the table meanwhile."""
-        self._complete_pending()
-        if self._top_level(self.path):
-            self.replace_files(self._list(self.path), self.balanced(rows))
-            return
-        # With nothing to replace, no folder name can stand for both old and new rows, so whole
-        # folders can be moved in.
+        self._swaps.complete_pending()
         staged = self._stage(self.balanced(rows))
-        receipt = self._commit(staged, self._top_level(staged), [])
-        self._fs.remove(receipt)
+        # Whole folders can be moved in only if no name stands for both old and new rows.
+        if self._top_level(self.path):
+            self._swaps.commit(staged, self._list(staged), self._list(self.path))
+        else:
+            self._swaps.commit(staged, self._top_level(staged))
 
     def replace_files(self, files: Sequence[str], rows: DataFrame) -> None:
         """Swap live files for ``rows``. Files that others have added meanwhile stay."""
         staged = self._stage(rows)
-        receipt = self._commit(staged, self._list(staged), files)
-        self._fs.remove(receipt)
+        self._swaps.commit(staged, self._list(staged), files)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends every batch of a stream exactly once."""
@@ -207,100 +193,60 @@ class MaintainedTable(Table):
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """From within ``foreachBatch``: add rows, unless this batch has added them before."""
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        change = f"{query_id}-{batch_id}"
-        receipt = self._change_folder("done", change)
-        self._complete_pending()
-        if self._fs.exists(receipt):
+        if self._swaps.has_batch(query_id, batch_id):
             # The rows are stored already, but the stream's state only advances if they are read.
             rows.write.format("noop").mode("append").save()
             return
         staged = self._stage(self.balanced(rows))
-        self._commit(staged, self._list(staged), [], change)
-        # Only a stream's latest batch can be replayed, so the receipt before it has served.
-        if query_id in self._receipts:
-            self._fs.remove(self._receipts[query_id])
-        self._receipts[query_id] = receipt
+        self._swaps.commit_batch(query_id, batch_id, staged, self._list(staged))
 
     def balanced(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows so that a small partition gets one file and a large one many writers."""
-        rows = rows.select(*self.columns)
-        if not self.partition_by:
+        """Arrange rows so that a small partition gets one file and a large one many writers.
+
+        That takes adaptive execution. Without it, each task writes the rows that it has.
+        """
+        rows, settings = rows.select(*self.columns), rows.sparkSession.conf
+        if not self.partition_by or settings.get("spark.sql.adaptive.enabled").lower() != "true":
             return rows
-        n_buckets = max(shuffle_partitions(self.spark), _MIN_BUCKETS)
+        n_buckets = max(int(settings.get("spark.sql.shuffle.partitions")), _MIN_BUCKETS)
         return rows.hint("rebalance", n_buckets, *self.partition_by)
 
+    @cached_property
+    def _swaps(self) -> FileSwaps:
+        return FileSwaps(self._fs, self.path)
+
     def _stage(self, rows: DataFrame) -> str:
         """Write rows where readers don't look, and return that folder."""
-        staged = self._change_folder("staged", uuid4().hex)
+        staged = self._swaps.staging_folder()
         writer = self._file_key(rows.select(*self.columns)).write.format(self.format)
         writer = writer.options(**FORMAT_OPTIONS[self.format]).partitionBy(*self.partition_by)
         with temporary_settings(rows.sparkSession, WRITE_UNSORTED):
             writer.save(staged)
         return staged
 
-    def _commit(
-        self, staged: str, added: Sequence[str], replaced: Sequence[str], change: str | None = None
-    ) -> str:
-        """Put a staged change into effect, and return the folder that is left as its receipt."""
-        change = change or uuid4().hex
-        manifest = {"added": list(added), "replaced": list(replaced)}
-        self._fs.write_text(f"{staged}/{_MANIFEST}", json.dumps(manifest))
-        self._fs.move(staged, self._change_folder("pending", change))
-        self._complete(change, manifest)
-        return self._change_folder("done", change)
-
-    def _complete_pending(self) -> None:
-        for change in self._fs.children(f"{self.path}/_changes/pending"):
-            manifest = self._fs.read_text(f"{self._change_folder('pending', change)}/{_MANIFEST}")
-            # The change's own writer may still be at work, and have finished it just now.
-            if manifest is not None:
-                self._complete(change, json.loads(manifest))
-
-    def _complete(self, change: str, manifest: Mapping[str, Sequence[str]]) -> None:
-        pending = self._change_folder("pending", change)
-        self._move_all(manifest["replaced"], self.path, f"{self.path}/_retired/{change}")
-        self._move_all(manifest["added"], pending, self.path)
-        self._fs.move(pending, self._change_folder("done", change))
-
-    def _move_all(self, files: Sequence[str], source: str, target: str) -> None:
-        def move(name: str) -> None:
-            self._fs.move(f"{source}/{name}", f"{target}/{name}")
-
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(move, map(unquote, files)))
-
-    def _change_folder(self, state: str, change: str) -> str:
-        return f"{self.path}/_changes/{state}/{change}"
-
-    def _file_name(self) -> Column:
-        """A row's file, as a URL-quoted path below the table's root."""
-        return F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
-
     def _load(self, reader: DataFrameReader, entries: Sequence[str] | None) -> DataFrame:
-        """Open the whole table, or some of its files and folders, with the partition columns."""
-        paths = [f"{self.path}/{unquote(entry)}" for entry in entries] if entries else [self.path]
-        return reader.option("basePath", self.path).load(paths)
+        """Open the whole table, or some of its files and folders. ``file`` is URL-quoted."""
+        paths = [f"{self.path}/{entry}" for entry in entries] if entries else [self.path]
+        file = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1)
+        return reader.option("basePath", self.path).load(paths).withColumn("file", file)
 
-    def _top_level(self, folder: str, value: str | None = None) -> list[str]:
-        """The outermost partition folders, or else data files, that Spark wrote into a folder.
-
-        With ``value``, only the folders that can hold rows with this first partition key.
-        """
+    def _top_level(self, folder: str, partition: str | None = None) -> list[str]:
+        """The outermost partition folders, or else data files, that Spark wrote into a folder."""
         prefix = f"{self.partition_by[0]}=" if self.partition_by else _DATA_FILE
         names = [name for name in self._fs.children(folder) if name.startswith(prefix)]
-        if value is not None:
-            wanted = (prefix + value, prefix + _OTHER_FOLDER)
-            names = [name for name in names if unquote(name) in wanted]
-        return [quote(name) for name in names]
+        if partition is None:
+            return names
+        wanted = (prefix + partition, prefix + _OTHER_FOLDER)
+        return [name for name in names if unquote(name) in wanted]
 
     def _list(self, folder: str) -> list[str]:
-        """The data files under a folder, named as ``_file_name`` names them."""
+        """The data files under a folder."""
         if not self.partition_by:
             return self._top_level(folder)
         options = {"recursiveFileLookup": "true", "pathGlobFilter": f"{_DATA_FILE}*"}
-        listing = self.spark.read.format("binaryFile").options(**options)
+        urls = self.spark.read.format("binaryFile").options(**options).load(folder).inputFiles()
         depth = len(self.partition_by) + 1
-        return ["/".join(uri.split("/")[-depth:]) for uri in listing.load(folder).inputFiles()]
+        return [unquote("/".join(url.split("/")[-depth:])) for url in urls]
 
     def _file_key(self, rows: DataFrame) -> DataFrame:
         if not self.free_text_key:
@@ -329,6 +275,11 @@ class MaintainedTable(Table):
         return stored.where(~is_other).unionByName(others.withColumn(key, F.col(_OTHER_COLUMN)))
 
 
+def file_names(rows: DataFrame) -> list[str]:
+    """The files that a ``file`` column names: part of the listing that Spark holds for any scan."""
+    return [unquote(row.file) for row in rows.select("file").distinct().collect()]
+
+
 def csv_export(report: DataFrame, path: str, single_file: bool = False) -> Table:
     """Write a report as CSV with a header, in its row order, replacing the previous one."""
     table = MaintainedTable(report.sparkSession, path, report.schema.toDDL(), format="csv")

@@ -1,5 +1,6 @@
 """Stored tables: what comes back, and what is left after a stop in the middle of a change."""
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from rackgauge.session import local_frame
 from rackgauge.sources.filesystem import FileSystem
 from rackgauge.sources.scratch import SHARED_FOLDER_SETTING, materialize, release_scratch
 from rackgauge.sources.snapshots import Snapshots
-from rackgauge.sources.table import MaintainedTable, MissingTableError, csv_export
+from rackgauge.sources.table import MaintainedTable, MissingTableError, csv_export, file_names
 from tests.builders import at, values
 from tests.compare import assert_same_rows
 
@@ -40,10 +41,11 @@ def test_any_text_survives_as_a_partition_key(table, rows):
     written = rows(*zip(names, count()))
     table.overwrite(written)
     table.append(written)
+    table.replace_files(file_names(table.files()), table.read_by_file(file_names(table.files())))
     assert_same_rows(table.read(), written.union(written))
     for name in ("温度", "007", "50%", "__other__"):
-        assert values(table.read_partition(name), "name") == [name, name]
-    assert table.read_partition("absent").isEmpty()
+        assert values(table.read(name), "name") == [name, name]
+    assert table.read("absent").isEmpty()
 
 
 def test_overwriting_keeps_the_old_files_and_those_of_others(table, rows):
@@ -71,7 +73,7 @@ def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(
 ):
     old, new = [("a", 1), ("b", 2)], [("b", 3), ("c", 4)]
     table.append(rows(*old))
-    files = values(table.files(), "file")
+    files = file_names(table.files())
     move, moves = FileSystem.move, count()
 
     def move_until_stopped(*args):
@@ -88,6 +90,17 @@ def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(
     assert values(table.read(), "name", "n") == (new if n_moves else old)
 
 
+def test_a_reader_that_helps_a_running_writer_loses_nothing(table, rows):
+    table.create()
+    batch = rows(*((f"name-{n}", n) for n in range(10)))
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(lambda: [table.append(batch) for _ in range(5)])
+        while not writing.done():
+            table.is_empty()
+        writing.result()
+    assert values(table.read(), "n") == sorted([*range(10)] * 5)
+
+
 def test_csv_reports_read_back_unchanged_and_replace_earlier_ones(spark, tmp_path):
     texts = [None, "", " padded ", 'a,"b"\nc', "back\\slash", "温度"]
     records = [{"text": text, "time": at(1e-7), "amount": 1 / 3} for text in texts]
