@@ -18,7 +18,8 @@ from tests.awkward_tables import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[8, 2]",
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

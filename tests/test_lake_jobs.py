@@ -11,6 +11,7 @@ from rackgauge.jobs import layout, maintenance, reporting, serving
 from rackgauge.jobs.backfill import backfill_consumption, backfill_curated
 from rackgauge.operators.cleaning import curate
 from rackgauge.operators.messages import parse_readings
+from rackgauge.operators.windows import WINDOW_KEYS, window_stats
 from rackgauge.sources.table import MissingTableError
 from rackgauge.streaming.ingest import start_archive, start_curated_zone
 from rackgauge.streaming.runner import await_all
@@ -72,6 +73,17 @@ def test_correcting_windows_leaves_open_and_older_ones_alone(spark, lake):
     assert counts == [(at(-5), 1), (at(0), 2), (at(5), 1), (at(10), 1)]
 
 
+def test_an_upsert_matches_null_keys_and_can_be_repeated(spark, lake):
+    backfill_consumption(lake, flagged(spark, [reading(sensor=None), reading()]))
+    newer = window_stats(flagged(spark, [reading(minute, sensor=None) for minute in (0, 1, 5)]))
+    before = files(lake.consumption)
+    for _ in range(2):
+        maintenance.upsert(lake.consumption, newer, WINDOW_KEYS)
+        stored = values(lake.consumption.read(), "sensor", "window_start", "obs_count")
+        assert stored == [(None, at(0), 2), (None, at(5), 1), ("temperature", at(0), 1)]
+    assert len(before & files(lake.consumption)) == 1
+
+
 def test_a_stream_goes_on_after_its_zone_was_compacted(spark, stream, lake):
     for minute in range(3):
         deliver(stream.topic, reading(minute))

@@ -1,5 +1,6 @@
 """Every ready-made query that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,10 +11,23 @@ from rackgauge.plans.directory import ready_made_queries
 from tests.compare import assert_same_rows, run_sql
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected queries, run a few at a time: on small tables each keeps one core busy."""
+
+    def run(name):
+        return ready_made_queries()[name](spark.newSession(), data_dir).toArrow()
+
+    tests = (test for test in request.session.items if "results" in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sql.statement_names())
-def test_query_returns_what_its_statement_does(spark, data_dir, name):
-    result = ready_made_queries()[name](spark, data_dir)
-    assert_same_rows(result, run_sql(sql.statement(name), data_dir))
+def test_query_returns_what_its_statement_does(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(sql.statement(name), data_dir))
 
 
 @pytest.fixture(scope="module")

@@ -33,6 +33,7 @@ def test_only_the_flooded_hour_of_the_flooding_rack_is_cut_into_seconds(spark):
         "stream_fault_alerts",
         "stuck_sensor_runs",
         "sustained_faults",
+        "time_in_alarm",
     ],
 )
 def test_a_mix_of_long_and_short_slices_gives_the_same_result(spark, awkward_dir, name):

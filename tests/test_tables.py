@@ -5,6 +5,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rackgauge.session import local_frame
@@ -66,6 +67,17 @@ def test_a_failed_write_changes_nothing(spark, table, rows):
     assert values(table.read(), "name", "n") == [("a", 1)]
 
 
+def test_a_task_that_dies_halfway_and_is_retried_writes_its_rows_once(spark, table):
+    def die_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    numbers = spark.range(30_000, numPartitions=2).select(F.lit("a").alias("name"), "id")
+    table.replace_files([], numbers.toDF("name", "n").mapInArrow(die_at_first, SCHEMA))
+    assert values(table.read(), "n") == list(range(30_000))
+
+
 @pytest.mark.parametrize("whole_table", [True, False])
 @pytest.mark.parametrize("n_moves", range(6))
 def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(
