@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from rackgauge.functions import kernels
 from rackgauge.operators import quantiles
+from rackgauge.operators.joins import look_up
 from rackgauge.schemas import SERIES
 from rackgauge.sources.scratch import materialize
 
-LIMITS = "sensor string, source string, low_limit double, high_limit double"
+LIMITS = "sensor string, source string, n_learned bigint, low_limit double, high_limit double"
 
 
 def usual_limits(readings: DataFrame, tail_pct: int = 1, min_readings: int = 100) -> DataFrame:
@@ -18,7 +19,7 @@ def usual_limits(readings: DataFrame, tail_pct: int = 1, min_readings: int = 100
     return (
         quantiles.ranked_values(readings, SERIES)
         .where(inside & (F.col("n_all") >= min_readings))
-        .groupBy(*SERIES)
+        .groupBy(*SERIES, F.col("n_all").alias("n_learned"))
         .agg(F.min("value").alias("low_limit"), F.max("value").alias("high_limit"))
     )
 
@@ -31,7 +32,7 @@ def apply_limits(readings: DataFrame, limits: DataFrame) -> DataFrame:
         .when(F.col("value") > F.col("high_limit"), "high")
         .otherwise("ok")
     )
-    return readings.join(limits, list(SERIES), "left").withColumn("verdict", verdict)
+    return look_up(readings, limits, SERIES, frequency="n_learned").withColumn("verdict", verdict)
 
 
 def clipped_baselines(
@@ -48,9 +49,9 @@ def clipped_baselines(
     values = readings.select(*SERIES, "value")
     n_distinct = F.approx_count_distinct("value", rsd=0.15).alias("n_distinct")
     wide = values.groupBy(*SERIES).agg(n_distinct).where(F.col("n_distinct") > task_limit)
+    wide = materialize(wide, "wide-series")
     if wide.isEmpty():
         return _clip_histograms(values, sigmas, max_passes)
-    wide = materialize(wide, "wide-series")
     in_tasks = _clip_histograms(values.join(wide, list(SERIES), "anti"), sigmas, max_passes)
     in_passes = _clip_in_passes(values.join(wide, list(SERIES), "semi"), sigmas, max_passes)
     return in_tasks.unionByName(in_passes)

@@ -11,7 +11,7 @@ from rackgauge.functions.readings import site_of
 from rackgauge.operators import runs
 from rackgauge.operators.cleaning import quality_tag
 from rackgauge.operators.copies import expand_copies
-from rackgauge.operators.joins import mark_matches
+from rackgauge.operators.joins import look_up, mark_matches
 from rackgauge.operators.runs import SUSTAINED, RunLength
 from rackgauge.operators.scans import (
     Total,
@@ -60,16 +60,17 @@ def fault_quality_tag(readings: DataFrame, length: RunLength = SUSTAINED) -> Dat
     sliced = slicer_for(readings.where("is_anomaly"))
     points = sliced(runs.fault_points(readings, length))
     extents = runs.long_run_extents(points, "is_anomaly", length)
-    faults = extents.where("is_anomaly").select(F.struct("*").alias("fault"))
-    in_fault = [
-        *(F.col(key) == F.col(f"fault.{key}") for key in SERIES),
-        F.col("slice") == F.col("fault.slice"),
-        F.struct("timestamp", "value").between(F.col("fault.first"), F.col("fault.last")),
-    ]
-    tagged = sliced(quality_tag(readings))
-    matched = tagged.join(materialize(faults, "fault-extents"), in_fault, "left")
-    quality = F.when(F.col("fault").isNotNull(), "fault").otherwise(F.col("quality"))
-    return matched.withColumn("quality", quality).drop("fault", "slice")
+    # Faults are long, so a slice has few: with the default length, one at either end at most.
+    faults = (
+        extents.where("is_anomaly")
+        .groupBy(*SERIES, "slice")
+        .agg(F.collect_list(F.struct("first", "last")).alias("faults"))
+    )
+    place = F.struct("timestamp", "value")
+    in_fault = F.exists("faults", lambda fault: place.between(fault["first"], fault["last"]))
+    matched = look_up(sliced(quality_tag(readings)), faults, [*SERIES, "slice"])
+    quality = F.when(in_fault, "fault").otherwise(F.col("quality"))
+    return matched.select(*readings.columns, quality.alias("quality"))
 
 
 def site_incidents(faults: DataFrame) -> DataFrame:

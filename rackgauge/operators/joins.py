@@ -2,12 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackgauge.session import estimated_bytes
 from rackgauge.sources.scratch import materialize
 
 MAX_BROADCAST_RULES = 10_000
+# The bytes are those of Parquet, which alone say too little about the size in memory.
+MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_ROWS = 1_000_000
+
+# A hot key is cut into parts of this fraction of a task, since several can land in the same one.
+_PART_OF_TASK = 0.25
+_SAMPLE_SHARE = 0.01
 
 
 def join_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -30,11 +38,45 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def mark_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether a row agrees with one of ``keys`` in all their columns.
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], frequency: str | None = None
+) -> DataFrame:
+    """Add the other columns of a table with one row per key; null for keys that it lacks.
 
-    The distinct keys are stored first. Spark then knows their size, and leaves the rows where
-    they are if the keys are few enough to broadcast.
+    The table is stored and measured, and broadcast if it is small. Otherwise the rows of frequent
+    keys are salted: adaptive execution goes by bytes, and so overlooks a flood of copies, which
+    compresses to almost nothing. How frequent a key is comes from a sample of the rows or, as a
+    stream can't be sampled ahead, from the table's column ``frequency``.
     """
-    matches = materialize(keys.distinct(), "keys").withColumn(flag, F.lit(True))
-    return rows.join(matches, keys.columns, "left").fillna({flag: False})
+    keys, stored = list(keys), materialize(table, "lookup")
+    if estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), keys, "left")
+
+    if frequency is None:
+        counts = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+    else:
+        counts = stored.select(*keys, F.col(frequency).alias("count"))
+    hot = F.broadcast(_hot_keys(counts))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, keys, "left").withColumn("salt", salt).drop("n_salts")
+
+    # Copies differ in nothing but the split that they were read from.
+    spread = salted(rows, F.spark_partition_id() % n_salts)
+    repeated = salted(stored, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(repeated, [*keys, "salt"], "left").drop("salt")
+
+
+def mark_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether a row agrees with one of ``keys`` in all their columns."""
+    matches = keys.distinct().withColumn(flag, F.lit(True))
+    return look_up(rows, matches, keys.columns).fillna({flag: False})
+
+
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """The keys that need more than one part, a few per task at most, with their ``n_salts``."""
+    n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    needs = counts.withColumn("n_salts", F.ceil(share * n_tasks / _PART_OF_TASK))
+    return materialize(needs.where(F.col("n_salts") > 1).drop("count"), "hot-keys")

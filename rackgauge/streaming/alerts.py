@@ -58,7 +58,7 @@ def start_rule_alerts(stream: Stream, sensor_types: DataFrame) -> StreamingQuery
 def start_limit_verdicts(stream: Stream) -> StreamingQuery:
     """'verdicts': every reading of a series, held against the stored limits of that series.
 
-    The limits are those stored when the job starts. Stop it before learning new ones.
+    The job works from a copy of the limits. Restart it to take up newly learned ones.
     """
     limits = limits_table(stream.lake).read()
     return _start(stream, "verdicts", apply_limits(attributed(stream.readings()), limits))

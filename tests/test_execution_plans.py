@@ -88,6 +88,22 @@ def test_the_rule_table_is_broadcast_only_while_it_is_small(spark, plan, monkeyp
     assert "BroadcastHashJoin" not in large
 
 
+def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(30_000, numPartitions=16).select(key.alias("id"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with temporary_settings(spark, settings, override=True):
+        marked = joins.mark_matches(rows, spark.range(3), "is_listed")
+        assert marked.where("is_listed").count() == 10_002
+        task_sizes = marked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("is_listed"))
+        assert max(size for _, size, _ in task_sizes.collect()) < 5_000
+
+
 def test_a_payload_is_parsed_once_despite_the_filters(spark, fleet_dir, explain):
     assert explain(arrivals(spark, fleet_dir).where("is_anomaly")).count("from_json") == 1
 

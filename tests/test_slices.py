@@ -1,8 +1,8 @@
-"""Hours that one rack floods are cut finer, and no result changes because of it."""
+"""Flooded hours are cut finer and hot keys are salted, and no result changes because of it."""
 
 import pytest
 
-from rackgauge.operators import slices
+from rackgauge.operators import joins, slices
 from rackgauge.plans import sql
 from rackgauge.plans.directory import ready_made_queries
 from tests.builders import RACK, flagged, reading, values
@@ -30,12 +30,15 @@ def test_only_the_flooded_hour_of_the_flooding_rack_is_cut_into_seconds(spark):
         "aligned_rack_readings",
         "anomaly_streaks",
         "fault_isolation",
+        "fault_report_coverage",
         "stream_fault_alerts",
+        "stream_learned_limits",
         "stuck_sensor_runs",
         "sustained_faults",
         "time_in_alarm",
     ],
 )
-def test_a_mix_of_long_and_short_slices_gives_the_same_result(spark, awkward_dir, name):
+def test_short_slices_and_salted_joins_give_the_same_result(spark, awkward_dir, name, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     result = ready_made_queries()[name](spark, awkward_dir)
     assert_same_rows(result, run_sql(sql.statement(name), awkward_dir))
