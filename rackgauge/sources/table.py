@@ -34,6 +34,8 @@ _EMPTY_IS_NOT_NULL = {"nullValue": "\0"}
 
 # A task whose rows go to this few partitions keeps a file open for each instead of sorting them.
 WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+# Creating files is most of the cost of a small write, so even that is shared among all cores.
+_WRITE_WIDELY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # With this many buckets large partitions rarely share one, and Spark can pack them into even tasks.
 _MIN_BUCKETS = 256
 
@@ -220,7 +222,8 @@ class MaintainedTable(Table):
         staged = self._swaps.staging_folder()
         writer = self._file_key(rows.select(*self.columns)).write.format(self.format)
         writer = writer.options(**FORMAT_OPTIONS[self.format]).partitionBy(*self.partition_by)
-        with temporary_settings(rows.sparkSession, WRITE_UNSORTED):
+        settings = WRITE_UNSORTED | _WRITE_WIDELY if self.partition_by else {}
+        with temporary_settings(rows.sparkSession, settings):
             writer.save(staged)
         return staged
 

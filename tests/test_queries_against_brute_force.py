@@ -140,7 +140,7 @@ def test_top_racks_are_exact_while_the_counters_suffice(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def large_dir(data_root):
-    """Enough racks and reports to judge a model by."""
+    """Enough racks and reports to measure a model's accuracy."""
     return str(data_root / "sf0.1")
 
 
