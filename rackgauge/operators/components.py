@@ -28,7 +28,8 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    """Stored, because Spark splits the hot key of a join only if neither side is an aggregate."""
+    return materialize(links.groupBy("node").agg(F.min("root").alias("least")), "components")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

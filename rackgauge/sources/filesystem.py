@@ -13,6 +13,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The full URI of a path, which means the same to readers other than Hadoop."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
