@@ -1,25 +1,30 @@
 """The wire format: a reading is one UTF-8 JSON object, keyed by its sensor type."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rackgauge import schemas
 
-_ENVELOPE = f"readings array<struct<{schemas.READING}>>, complete boolean"
+_ENVELOPE = f"array<struct<{schemas.READING}, seal string>>"
+_SEAL = secrets.token_hex(8)
+_STRICT = {"allowSingleQuotes": "false"}
 # Spellings of infinity that Spark's parser takes although the wire format doesn't.
-_FOREIGN_INFINITY = r'"value"\s*:\s*"?([+-]INF|\+Infinity)'
+_FOREIGN_INFINITIES = ("+INF", "-INF", "+Infinity")
 
 
 def parse_envelope(payload: str) -> Column:
-    """Parse a text or binary column as the array ``readings`` of an enclosing JSON object.
+    """Parse a text or binary column as the first element of a JSON array, followed by a seal.
 
     Left to itself, ``from_json`` ignores whatever follows an object and returns the same row for
-    an empty object as for garbage. The envelope tells these apart in a single pass: its closing
-    field is only reached if all of the payload is JSON.
+    an empty object as for garbage. The envelope tells these apart in a single pass: the seal is
+    its second and last element only if the payload is one JSON value. A payload that closes the
+    array itself can't forge the seal, which is drawn anew by every process.
     """
     text = F.try_validate_utf8(F.col(payload).cast("string"))
-    wrapped = F.concat(F.lit('{"readings":['), text, F.lit('],"complete":true}'))
-    return F.from_json(wrapped, _ENVELOPE, {"allowSingleQuotes": "false"})
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"seal":"{_SEAL}"}}]'))
+    return F.from_json(sealed, _ENVELOPE, _STRICT)
 
 
 def open_envelope(envelope: Column, payload: str) -> list[Column]:
@@ -27,19 +32,24 @@ def open_envelope(envelope: Column, payload: str) -> list[Column]:
 
     A payload is malformed, and all its fields are null, unless it is one JSON object.
     """
-    reading = F.get(envelope["readings"], 0)
-    is_single = envelope["complete"].isNotNull() & (F.array_size(envelope["readings"]) == 1)
-    is_object = reading.isNotNull() & is_single
+    reading = F.get(envelope, 0)
+    is_sealed = F.get(envelope, 1)["seal"].eqNullSafe(_SEAL) & (F.array_size(envelope) == 2)
+    is_object = reading.isNotNull() & is_sealed
     fields = {name: reading[name] for name in schemas.READING_FIELDS}
-    is_infinite = F.abs(fields["value"]) == float("inf")
-    is_foreign = is_infinite & F.col(payload).cast("string").rlike(_FOREIGN_INFINITY)
-    fields["value"] = F.when(~is_foreign, fields["value"])
+    as_written = F.from_json(F.col(payload).cast("string"), "value string", _STRICT)["value"]
+    fields["value"] = _unless_foreign(fields["value"], as_written)
     return [
         *(F.when(is_object, field).alias(name) for name, field in fields.items()),
         (~is_object).alias("malformed"),
     ]
 
 
+def _unless_foreign(number: Column, as_written: Column) -> Column:
+    """Only the rare infinite number has its spelling looked up."""
+    is_foreign = (F.abs(number) == float("inf")) & as_written.isin(*_FOREIGN_INFINITIES)
+    return F.when(~is_foreign, number)
+
+
 def encode_key() -> Column:
     """The message key of a reading."""
     return F.col("sensor").cast("binary")

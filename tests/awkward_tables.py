@@ -40,6 +40,9 @@ _BAD_PAYLOADS = [
     "[1, 2]",
     "not json",
     '{"sensor": "temperature", "value": 4',
+    '{"sensor": "temperature", "value": 50, "timestamp": 1}],"x":[',
+    '{"sensor": "temperature", "value": 50, "timestamp": 1}],"complete":true} junk',
+    '],"readings":[{"sensor": "temperature", "value": 50, "timestamp": 1}',
     '{"sensor": 4, "value": 20, "timestamp": 1.5, "anomaly": "yes"}',
     '{"sensor": "humidity", "value": "95", "timestamp": 1736208000000}',
     '{"extra": {"value": 1},\n "value": 36, "sensor": "temperature"}',

@@ -105,7 +105,7 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, mo
 
 
 def test_a_payload_is_parsed_once_despite_the_filters(spark, fleet_dir, explain):
-    assert explain(arrivals(spark, fleet_dir).where("is_anomaly")).count("from_json") == 1
+    assert explain(arrivals(spark, fleet_dir).where("is_anomaly")).count("from_json(Array") == 1
 
 
 def test_a_dense_calm_series_shrinks_before_it_is_sorted(spark):

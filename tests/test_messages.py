@@ -35,6 +35,11 @@ def decoded_fields(spark, payload):
         b'{"value": 1} trailing',
         b'{"value": 1}{"value": 2}',
         b'{"value": 1}, "more": 2',
+        b'{"value": 1}],"x":[',
+        b'{"value": 1}],"complete":true} junk',
+        b'],"readings":[{"value": 1}',
+        b'{"value": 1},{"seal": "guessed"}] junk',
+        b'{"value": 1},{"x":[1',
         b"{'value': 1}",
         b'{"sensor": "\xff"}',
     ],
@@ -58,6 +63,8 @@ def test_anything_but_one_json_object_is_malformed(spark, payload):
         (b'{"value": -Infinity}', {"value": -math.inf}),
         (b'{"value": "Infinity"}', {"value": math.inf}),
         (b'{"value": "+INF"}', {}),
+        (b'{"value": Infinity, "x": {"value": "+INF"}}', {"value": math.inf}),
+        (b'{"value": 1, "seal": [2]}', {"value": 1.0}),
     ],
 )
 def test_a_bad_field_is_null_on_its_own(spark, payload, fields):
