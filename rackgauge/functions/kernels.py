@@ -1,7 +1,7 @@
 """Numeric steps that run inside tasks, each on an array whose size Spark has already bounded."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark import cloudpickle
@@ -10,62 +10,45 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _HOURS_PER_PRODUCT = 2048
+_SLOPES_PER_BLOCK = 2**20
 
 
-def sigma_clip(
-    values: np.ndarray, counts: np.ndarray, sigmas: float, max_passes: int
-) -> tuple[int, int, float, float | None]:
-    """Trim outliers from a histogram until none is left.
+def median_slope(x: np.ndarray, y: np.ndarray) -> float:
+    """The exact Theil-Sen slope of two or more points with strictly rising ``x``.
 
-    Returns how many readings remain, how many passes removed something, and the mean and
-    sample deviation of the rest.
+    The slopes are never all in memory. A quickselect goes over them block by block, with the
+    weighted median of the blocks' medians as its pivot.
     """
-    passes = 0
-    while True:
-        n = int(counts.sum())
-        if len(values) == 1:
-            return n, passes, float(values[0]), 0.0 if n > 1 else None
-        mean = float((values * counts).sum() / n)
-        deviation = float(np.sqrt(((values - mean) ** 2 * counts).sum() / (n - 1)))
-        inside = np.abs(values - mean) <= sigmas * deviation
-        if passes == max_passes or inside.all():
-            return n, passes, mean, deviation
-        values, counts, passes = values[inside], counts[inside], passes + 1
-
-
-def median_slope(x: np.ndarray, y: np.ndarray, direct_limit: int = 2000) -> float:
-    """The Theil-Sen slope of points with strictly rising ``x``.
-
-    Beyond ``direct_limit`` points the slopes are no longer listed: the median is found by
-    bisection, to the precision of a float, in memory that is linear in the points.
-    """
-    if len(x) <= direct_limit:
-        earlier, later = np.triu_indices(len(x), k=1)
-        return float(np.median((y[later] - y[earlier]) / (x[later] - x[earlier])))
     n_slopes = len(x) * (len(x) - 1) // 2
-    middle_ranks = {(n_slopes + 1) // 2, n_slopes // 2 + 1}
-    return float(np.mean([_slope_at_rank(x - x[0], y, rank) for rank in middle_ranks]))
-
-
-def _slope_at_rank(x: np.ndarray, y: np.ndarray, rank: int) -> float:
-    """Two points have a slope below t exactly if ``y - t * x`` falls from one to the other."""
-    steps = np.diff(y) / np.diff(x)
-    low, high = steps.min(), steps.max()
-    for _ in range(80):
-        middle = (low + high) / 2
-        if _count_inversions(y - middle * x) >= rank:
-            high = middle
+    lower_rank, upper_rank = (n_slopes - 1) // 2, n_slopes // 2
+    low, high = -np.inf, np.inf
+    while True:
+        undecided = (block[(block > low) & (block < high)] for block in _slope_blocks(x, y))
+        medians, sizes = zip(*sorted((_lower_median(b), len(b)) for b in undecided if len(b)))
+        pivot = medians[np.searchsorted(np.cumsum(sizes), sum(sizes) / 2)]
+        n_below, n_up_to, following = 0, 0, np.inf
+        for block in _slope_blocks(x, y):
+            n_below += np.count_nonzero(block < pivot)
+            n_up_to += np.count_nonzero(block <= pivot)
+            following = block.min(initial=following, where=block > pivot)
+        if lower_rank < n_below:
+            high = pivot
+        elif lower_rank >= n_up_to:
+            low = pivot
         else:
-            low = middle
-    return low
+            return float(pivot if upper_rank < n_up_to else (pivot + following) / 2)
+
+
+def _slope_blocks(x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
+    step = max(_SLOPES_PER_BLOCK // len(x), 1)
+    for first in range(0, len(x), step):
+        runs, rises = (axis[first:] - axis[first : first + step, None] for axis in (x, y))
+        yield rises[runs > 0] / runs[runs > 0]
 
 
-def _count_inversions(values: np.ndarray) -> int:
-    if len(values) <= 128:
-        return int(np.triu(values[:, None] > values).sum())
-    left, right = np.array_split(values, 2)
-    across = (len(left) - np.searchsorted(np.sort(left), right, side="right")).sum()
-    return int(across) + _count_inversions(left) + _count_inversions(right)
+def _lower_median(values: np.ndarray) -> float:
+    middle = (len(values) - 1) // 2
+    return np.partition(values, middle)[middle]
 
 
 def correlation_links(

@@ -1,10 +1,8 @@
 """What is normal for each rack sensor, learned from its own plausible readings."""
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackgauge.functions import kernels
 from rackgauge.operators import quantiles
 from rackgauge.operators.joins import look_up
 from rackgauge.schemas import SERIES
@@ -35,72 +33,52 @@ def apply_limits(readings: DataFrame, limits: DataFrame) -> DataFrame:
     return look_up(readings, limits, SERIES, frequency="n_learned").withColumn("verdict", verdict)
 
 
-def clipped_baselines(
-    readings: DataFrame, sigmas: float = 3.0, max_passes: int = 20, task_limit: int = 500_000
-) -> DataFrame:
+def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_passes: int = 20) -> DataFrame:
     """Each series' mean and deviation after repeatedly discarding values beyond ``sigmas``.
 
-    A series is reduced to a histogram, which one task clips. With two decimals that has at most
-    210,000 entries, however many readings there are. A series with more than about
-    ``task_limit`` distinct values gets the same result from one Spark job per pass instead.
+    The readings are read once, into a histogram. A pass is an aggregation of the histograms of
+    those series that still have outliers, so no task ever holds a series.
     """
     if sigmas < 1:
         raise ValueError("Clipping at less than one deviation could discard every value")
-    values = readings.select(*SERIES, "value")
-    n_distinct = F.approx_count_distinct("value", rsd=0.15).alias("n_distinct")
-    wide = values.groupBy(*SERIES).agg(n_distinct).where(F.col("n_distinct") > task_limit)
-    wide = materialize(wide, "wide-series")
-    if wide.isEmpty():
-        return _clip_histograms(values, sigmas, max_passes)
-    in_tasks = _clip_histograms(values.join(wide, list(SERIES), "anti"), sigmas, max_passes)
-    in_passes = _clip_in_passes(values.join(wide, list(SERIES), "semi"), sigmas, max_passes)
-    return in_tasks.unionByName(in_passes)
-
-
-def _clip_histograms(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    @F.pandas_udf("n_kept bigint, n_rounds int, mean_val double, std_dev double")
-    def clip(levels: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        fits = [kernels.sigma_clip(*bins, sigmas, max_passes) for bins in zip(levels, counts)]
-        return pd.DataFrame(fits, columns=["n_kept", "n_rounds", "mean_val", "std_dev"])
-
-    histograms = (
-        values.groupBy(*SERIES, "value")
-        .count()
-        .groupBy(*SERIES)
-        .agg(
-            F.sum("count").alias("n_readings"),
-            F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bins"),
+    histogram = materialize(readings.groupBy(*SERIES, "value").count(), "histograms")
+    value, n, least, greatest = map(F.col, ("value", "count", "least", "greatest"))
+
+    def is_outlier(candidate: Column) -> Column:
+        return F.abs(candidate - F.col("mean_val")) > sigmas * F.col("std_dev")
+
+    def refit(fits: DataFrame, stays: Column) -> DataFrame:
+        """Sums are taken about the earlier mean, which keeps the spread of large values exact."""
+        offset = value - F.col("mean_val")
+        shift = F.sum(n * offset) / F.sum(n)
+        squares = F.sum(n * offset * offset) - F.sum(n) * shift * shift
+        spread = F.when(F.min(value) < F.max(value), F.abs(squares)).otherwise(0.0)
+        return (
+            histogram.join(fits, list(SERIES))
+            .where(value.between(least, greatest) & stays)
+            .groupBy(*SERIES, "n_readings", "n_rounds")
+            .agg(
+                F.sum(n).alias("n_kept"),
+                (F.max("mean_val") + shift).alias("mean_val"),
+                F.sqrt(F.try_divide(spread, F.sum(n) - 1)).alias("std_dev"),
+                F.min(value).alias("least"),
+                F.max(value).alias("greatest"),
+            )
         )
-    )
-    fitted = histograms.select(*SERIES, "n_readings", clip("bins.value", "bins.count").alias("fit"))
-    return fitted.select(*SERIES, "n_readings", "fit.*")
-
 
-def _clip_in_passes(values: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    def is_outlier(name: str) -> Column:
-        return F.abs(F.col(name) - F.col("mean_val")) > sigmas * F.col("std_dev")
-
-    fit = [
-        F.count("*").alias("n_kept"),
-        F.avg("value").alias("mean_val"),
-        F.stddev_samp("value").alias("std_dev"),
-        F.min("value").alias("least"),
-        F.max("value").alias("greatest"),
-    ]
-    least, greatest = F.col("least"), F.col("greatest")
-    has_outliers = (least < greatest) & (is_outlier("least") | is_outlier("greatest"))
-
-    start = [F.count("*").alias("n_readings"), F.lit(0).alias("n_rounds")]
-    fits = materialize(values.groupBy(*SERIES).agg(*start, *fit), "clipping")
+    means = histogram.groupBy(*SERIES).agg(
+        F.sum(n).alias("n_readings"),
+        F.lit(0).alias("n_rounds"),
+        (F.sum(n * value) / F.sum(n)).alias("mean_val"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+    )
+    has_outliers = (least < greatest) & (is_outlier(least) | is_outlier(greatest))
+    fits = materialize(refit(materialize(means, "clipping"), F.lit(True)), "clipping")
     for number in range(1, max_passes + 1):
-        unfinished = fits.where(has_outliers)
+        unfinished = fits.where(has_outliers).withColumn("n_rounds", F.lit(number))
         if unfinished.isEmpty():
             break
-        refitted = (
-            values.join(unfinished, list(SERIES))
-            .where(F.col("value").between(least, greatest) & ~is_outlier("value"))
-            .groupBy(*SERIES, "n_readings")
-            .agg(F.lit(number).alias("n_rounds"), *fit)
-        )
-        fits = materialize(fits.where(~has_outliers).unionByName(refitted), "clipping")
-    return fits.drop("least", "greatest")
+        clipped = refit(unfinished, ~is_outlier(value))
+        fits = materialize(fits.where(~has_outliers).unionByName(clipped), "clipping")
+    return refit(fits, F.lit(True)).drop("least", "greatest")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +18,6 @@ from rackgauge.operators.scans import Total, sum_in_period, totals_at_period_end
 from rackgauge.schemas import SERIES
 from rackgauge.sources.scratch import materialize
 
-# The most classes that a forest takes. Rarer causes, typing errors mostly, are never suggested.
-MAX_CAUSES = 100
-
 # A report's period is described in this many parts, which tells a ramp from a step or a hump.
 _N_PHASES = 3
 # Faults last for hours: finer steps cost more and tell no more, whole hours blur their shape.
@@ -77,10 +74,14 @@ def mark_reported(hours: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def suggest_causes(readings: DataFrame, reports: DataFrame, cutoff: datetime) -> DataFrame:
-    """Give each report from ``cutoff`` on a ``predicted_cause``; null without earlier causes."""
+    """Give each report from ``cutoff`` on a ``predicted_cause``; null without earlier causes.
+
+    Every earlier report with a cause is learned from, and every such cause can be suggested.
+    """
     is_past = F.col("started_at") < cutoff
-    by_frequency = reports.where(is_past).groupBy("cause").count().dropna()
-    causes = [row.cause for row in by_frequency.orderBy(F.desc("count"), "cause").take(MAX_CAUSES)]
+    is_example = is_past & F.col("cause").isNotNull()
+    numbering = StringIndexer(inputCol="cause", outputCol="label").fit(reports.where(is_example))
+    causes = list(numbering.labels)
     if len(causes) < 2:
         only_cause = F.lit(causes[0] if causes else None).cast("string").alias("predicted_cause")
         return reports.where(~is_past).select("report_id", "cause", only_cause)
@@ -88,12 +89,11 @@ def suggest_causes(readings: DataFrame, reports: DataFrame, cutoff: datetime) ->
     described = _describe_periods(reports, symptoms(readings, _CAUSE_STEP))
     features = [name for name in described.columns if name != "report_id"]
     examples = materialize(reports.join(described, "report_id"), "fault-causes")
-    label = F.array_position(F.lit(causes), F.col("cause")) - 1.0
-    training = examples.where(is_past & F.col("cause").isin(causes)).withColumn("label", label)
+    training = numbering.transform(examples.where(is_example))
     forest = RandomForestClassifier(numTrees=60, maxDepth=7, minInstancesPerNode=2, seed=1)
-    suggestion = F.lit(causes)[F.col("prediction").cast("int")].alias("predicted_cause")
-    scored = _predict(forest, features, training, examples.where(~is_past))
-    return scored.select("report_id", "cause", suggestion)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=causes)
+    scored = naming.transform(_predict(forest, features, training, examples.where(~is_past)))
+    return scored.select("report_id", "cause", "predicted_cause")
 
 
 def _describe_periods(reports: DataFrame, observed: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rackgauge import schemas
 from rackgauge.functions import kernels
 from rackgauge.models import baselines, changes, classifiers, clusters, forecast
 from rackgauge.operators.correlation import rack_groups
 from rackgauge.plans.inputs import series_history
 from rackgauge.plans.learning import FORECAST_FROM, SCORED_FROM
+from rackgauge.session import local_frame
 from rackgauge.sources.dataset import Dataset
 from tests.builders import at, flagged, reading, values
 from tests.compare import assert_same_rows
@@ -24,27 +26,28 @@ def cycle(rack, phase, hours=48):
     ]
 
 
-def test_clipping_in_passes_equals_clipping_in_one_task(spark):
+def test_clipping_discards_one_outlier_after_the_other(spark):
     random = Random(4)
-    spread = [random.gauss(20, 1) for _ in range(100)] + [30.0, 90.0, 900.0]
-    rows = [reading(0, value) for value in spread]
+    usual = [random.gauss(20, 1) for _ in range(100)]
+    rows = [reading(0, value) for value in [*usual, 30.0, 90.0, 900.0]]
     rows += [reading(source="single")] + [reading(0, 0.1, source="constant")] * 7
-    in_one_task = baselines.clipped_baselines(flagged(spark, rows))
-    assert values(in_one_task, "n_readings", "n_kept", "n_rounds") == [
-        (1, 1, 0),
-        (7, 7, 0),
-        (103, 100, 3),
+    clipped = baselines.clipped_baselines(flagged(spark, rows))
+    assert values(clipped, "n_readings", "n_kept", "n_rounds", "mean_val", "std_dev") == [
+        (1, 1, 0, 20.0, None),
+        (7, 7, 0, 0.1, 0.0),
+        (103, 100, 3, pytest.approx(np.mean(usual)), pytest.approx(np.std(usual, ddof=1))),
     ]
-    assert_same_rows(baselines.clipped_baselines(flagged(spark, rows), task_limit=0), in_one_task)
 
 
-def test_bisection_finds_the_same_slope_as_listing_all_pairs():
-    random = np.random.default_rng(1)
-    for size in (5, 200, 302):
-        x = np.sort(random.choice(5000, size, replace=False))
-        y = 0.01 * x + random.normal(size=size).round(1)
-        listed = kernels.median_slope(x, y)
-        assert kernels.median_slope(x, y, direct_limit=0) == pytest.approx(listed, abs=1e-12)
+@pytest.mark.parametrize("size", [2, 4, 5, 200, 302, 1500, 1600])
+def test_selecting_in_blocks_finds_exactly_the_median_of_all_slopes(size):
+    random = np.random.default_rng(size)
+    x = np.sort(random.choice(5000, size, replace=False))
+    y = 0.01 * x + random.normal(size=size).round(1)
+    earlier, later = np.triu_indices(size, k=1)
+    slopes = (y[later] - y[earlier]) / (x[later] - x[earlier])
+    assert kernels.median_slope(x, y) == np.median(slopes)
+    assert kernels.median_slope(x, np.zeros(size)) == 0
 
 
 def test_drift_ignores_a_faulty_day_and_a_wrong_clock(spark):
@@ -96,3 +99,16 @@ def test_classifiers_learn_nothing_from_held_out_reports(spark, awkward_dir):
     assert set(values(hours, "reported", "fault_score")) == {(False, 0.0), (True, 0.0)}
     causes = classifiers.suggest_causes(readings, held_out, SCORED_FROM)
     assert values(causes, "predicted_cause") == [None] * held_out.count()
+
+
+def test_the_rarest_of_150_causes_can_be_suggested(spark):
+    def report(cause, minute, source):
+        period = {"started_at": at(minute), "ended_at": at(minute + 180)}
+        return {"sensor": "temperature", "source": source, "cause": cause} | period
+
+    earlier = [report(f"cause {n}", 0, "silent") for n in range(149) for _ in range(9)]
+    earlier += [report("rare", 0, "live")] * 8
+    rows = [row | {"report_id": n} for n, row in enumerate([*earlier, report(None, 1440, "live")])]
+    reports = local_frame(spark, rows, schemas.FAULT_REPORT)
+    suggested = classifiers.suggest_causes(flagged(spark, cycle("live", 0.0)), reports, at(1440))
+    assert values(suggested, "predicted_cause") == ["rare"]
