@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from rackgauge.functions import clock
 from rackgauge.operators.joins import mark_matches
 from rackgauge.schemas import SERIES
-from rackgauge.session import estimated_bytes
 from rackgauge.sources.scratch import materialize
 
 # Both lengths divide a day, so no slice spans midnight.
@@ -18,8 +17,6 @@ DENSE_SLICE = timedelta(seconds=1)
 # An hour in which one key has more readings than this is cut into the shorter slices.
 DENSE_ROWS = 200_000
 
-# An input so small that one task could sort all of it isn't searched for dense hours.
-_SMALL_INPUT_BYTES = 8 * 2**20
 # How many of an hour's readings are looked at if it is just dense.
 _SAMPLED_ROWS = 100
 
@@ -41,8 +38,6 @@ def slicer_for(readings: DataFrame, keys: Sequence[str] = SERIES) -> Slicer:
     def by_hour(rows: DataFrame) -> DataFrame:
         return rows.withColumn("slice", time_slice())
 
-    if estimated_bytes(readings) < _SMALL_INPUT_BYTES:
-        return by_hour
     share = min(_SAMPLED_ROWS / DENSE_ROWS, 1.0)
     counts = by_hour(readings.sample(share, seed=0)).groupBy(*keys, "slice").count()
     dense = materialize(counts.where(F.col("count") > DENSE_ROWS * share), "dense-hours")

@@ -5,12 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rackgauge import schemas
-from rackgauge.sources.filesystem import FileSystem
 from rackgauge.sources.topic import FolderTopic
 
-# By default Spark doesn't cut files into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -28,15 +24,8 @@ class Dataset:
         return self._read("sensor_messages", schemas.MESSAGE)
 
     def topic(self) -> FolderTopic:
-        """The recorded messages as a topic, for work that decodes them.
-
-        Decoding costs far more than reading, so a recording too small to give every core a
-        split of its own is dealt out. A larger one is decoded where it is read.
-        """
-        path = self._path("sensor_messages")
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = FileSystem(self.spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES / 2
-        return FolderTopic(self.spark, path, spread=cores if is_small else None)
+        """The recorded messages as a topic."""
+        return FolderTopic(self.spark, self._path("sensor_messages"))
 
     def posts(self) -> DataFrame:
         """Readings that clients posted, not yet validated."""

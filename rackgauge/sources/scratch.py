@@ -1,6 +1,9 @@
 """Working space on the storage that the cluster shares, named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -10,13 +13,14 @@ from rackgauge.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_handed_out: list[str] = []
+_of_process: list[str] = []
+_handed_out = ContextVar("handed_out", default=_of_process)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses and that every executor can reach."""
     folder = f"{_shared_folder(spark).rstrip('/')}/rackgauge/{purpose}-{uuid4().hex}"
-    _handed_out.append(folder)
+    _handed_out.get().append(folder)
     return folder
 
 
@@ -34,11 +38,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders of this process, once no result that reads them is needed."""
-    while _handed_out:
-        folder = _handed_out.pop()
+    folders = _handed_out.get()
+    while folders:
+        folder = folders.pop()
         FileSystem(spark, folder).remove(folder)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this thread makes in it."""
+    outer = _handed_out.set([])
+    try:
+        yield
+    finally:
+        release_scratch(spark)
+        _handed_out.reset(outer)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -130,21 +130,19 @@ class FolderTopic:
 
     ``path`` is a folder, or a single file for a recording that is only read. No file written
     here holds more than ``segment_size`` messages, which is what lets a stream cap its batches.
-    ``spread`` deals the messages out to that many tasks, for topics of few and small files.
     """
 
     spark: SparkSession
     path: str
     segment_size: int = 1_000_000
     n_partitions: int = 3
-    spread: int | None = None
 
     def exists(self) -> bool:
         return self._fs.exists(self.path)
 
     def read(self) -> DataFrame:
         reader = self.spark.read.schema(schemas.MESSAGE).option("recursiveFileLookup", "true")
-        return self._spread_out(reader.parquet(self.path))
+        return reader.parquet(self.path)
 
     def stream(self, max_per_batch: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", "true")
@@ -158,10 +156,10 @@ class FolderTopic:
         if self._fs.is_file(self.path):
             # A file stream refuses a single file, but takes a pattern that matches only it.
             folder, separator, name = self.path.rpartition("/")
-            return self._spread_out(reader.parquet(f"{folder}{separator}{{{name}}}"))
+            return reader.parquet(f"{folder}{separator}{{{name}}}")
         if not self.exists():
             self._fs.make_folder(self.path)
-        return self._spread_out(reader.parquet(self.path))
+        return reader.parquet(self.path)
 
     def publish(self, readings: DataFrame, ordered: bool = True, decimals: int | None = 2) -> None:
         """Order lies in the offsets, so many tasks write one key at once, each a range of time."""
@@ -195,9 +193,6 @@ class FolderTopic:
         greatest = self.read().agg(F.max("msg_offset")).first()[0]
         return 0 if greatest is None else (greatest // OFFSET_BLOCK + 1) * OFFSET_BLOCK
 
-    def _spread_out(self, messages: DataFrame) -> DataFrame:
-        return messages.repartition(self.spread, *schemas.POSITION) if self.spread else messages
-
 
 def open_topic(spark: SparkSession, broker: str, name: str = DEFAULT_TOPIC) -> Topic:
     """The topic ``name`` at ``kafka://host:port[,host:port]``, or in the folder ``broker``."""

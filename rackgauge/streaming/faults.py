@@ -19,6 +19,7 @@ from rackgauge.operators.runs import SUSTAINED, RunLength, fault_points, places_
 from rackgauge.operators.slices import slicer_for
 from rackgauge.schemas import IDENTITY, SERIES
 from rackgauge.sources.lake import Lake
+from rackgauge.sources.scratch import temporary_scratch
 from rackgauge.sources.snapshots import Snapshots
 from rackgauge.sources.table import MaintainedTable
 from rackgauge.streaming.runner import Stream
@@ -76,7 +77,8 @@ class _FaultWatch:
             settled = points.where(is_settled)
             # A run that alerted earlier does so again at a point that stands in for it.
             is_new = F.unix_seconds("alert_time") >= settled_before
-            self.alerts.append_batch(first_alerts(settled, self.length).where(is_new), batch_id)
+            with temporary_scratch(batch.sparkSession):
+                self.alerts.append_batch(first_alerts(settled, self.length).where(is_new), batch_id)
             handed_on = points.where(~is_settled).unionByName(_open_runs(settled))
             self.carried.advance(batch_id, lambda _: handed_on)
         finally:

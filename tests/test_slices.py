@@ -13,7 +13,6 @@ from tests.compare import assert_same_rows, run_sql
 def low_density_limit(monkeypatch):
     """Treat three readings in an hour as a flood, so that small inputs are cut finely too."""
     monkeypatch.setattr(slices, "DENSE_ROWS", 2)
-    monkeypatch.setattr(slices, "_SMALL_INPUT_BYTES", 0)
 
 
 def test_only_the_flooded_hour_of_the_flooding_rack_is_cut_into_seconds(spark):
