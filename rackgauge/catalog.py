@@ -25,7 +25,10 @@ class SensorType:
     alert_high: float | None = None
 
 
+# A catalog is written in code and compiled into comparisons. A rule table, with one row for each
+# of any number of sensor types, is joined.
 Catalog = Sequence[SensorType]
+Rules = Catalog | DataFrame
 
 # The built-in sensor types: name, unit, nominal range and alert bounds.
 DEFAULT_CATALOG: Catalog = (
@@ -34,12 +37,14 @@ DEFAULT_CATALOG: Catalog = (
     SensorType("pressure", "hPa", 980.0, 1040.0, alert_low=990.0, alert_high=1030.0),
 )
 
-# A catalog is compiled into one expression. Longer lists belong in a joined rule table.
-MAX_CATALOG_SIZE = 100
 
-
-def sensor_type(name: str, catalog: Catalog = DEFAULT_CATALOG) -> SensorType:
-    """The catalog entry with exactly this name."""
+def sensor_type(name: str, catalog: Rules = DEFAULT_CATALOG) -> SensorType:
+    """The entry with exactly this name."""
+    if isinstance(catalog, DataFrame):
+        columns = [field.name for field in fields(SensorType)]
+        if row := catalog.where(catalog["sensor"] == name).select(*columns).first():
+            return SensorType(*row)
+        raise UnknownSensorError(f"Unknown sensor type {name!r}; the rule table doesn't list it")
     for entry in catalog:
         if entry.sensor == name:
             return entry
@@ -47,18 +52,8 @@ def sensor_type(name: str, catalog: Catalog = DEFAULT_CATALOG) -> SensorType:
     raise UnknownSensorError(f"Unknown sensor type {name!r}; supported are: {supported}")
 
 
-def sensor_catalog(spark: SparkSession, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+def sensor_catalog(spark: SparkSession, catalog: Rules = DEFAULT_CATALOG) -> DataFrame:
     """The catalog as a rule table, one row per supported sensor type."""
+    if isinstance(catalog, DataFrame):
+        return catalog
     return local_frame(spark, [asdict(entry) for entry in catalog], schemas.SENSOR_TYPE)
-
-
-def load_catalog(sensor_types: DataFrame) -> Catalog:
-    """Turn a small rule table into a catalog."""
-    columns = [field.name for field in fields(SensorType)]
-    rows = sensor_types.select(*columns).take(MAX_CATALOG_SIZE + 1)
-    if len(rows) > MAX_CATALOG_SIZE:
-        raise ValueError(
-            f"A catalog holds at most {MAX_CATALOG_SIZE} sensor types; "
-            "use flag_with_rules for a larger rule table"
-        )
-    return tuple(SensorType(*row) for row in rows)

@@ -9,13 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackgauge import schemas
-from rackgauge.catalog import (
-    DEFAULT_CATALOG,
-    Catalog,
-    UnknownSensorError,
-    load_catalog,
-    sensor_catalog,
-)
+from rackgauge.catalog import DEFAULT_CATALOG, Rules, UnknownSensorError, sensor_catalog
 from rackgauge.jobs import backfill, maintenance, publishing, reporting, serving
 from rackgauge.operators.cleaning import attributed, curate, timed
 from rackgauge.operators.faults import fault_quality_tag
@@ -238,8 +232,8 @@ class Commands:
     def _topic(self) -> Topic:
         return open_topic(self.spark, self.args.broker, self.args.topic)
 
-    def _catalog(self) -> Catalog:
-        return load_catalog(self.sensors()) if self.args.sensor_types else DEFAULT_CATALOG
+    def _catalog(self) -> Rules:
+        return self.sensors() if self.args.sensor_types else DEFAULT_CATALOG
 
     def _readings(self) -> DataFrame:
         return self.spark.read.schema(schemas.READING).parquet(self.args.readings)

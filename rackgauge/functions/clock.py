@@ -1,6 +1,6 @@
 """Time expressions. They work on epoch numbers, so they mean UTC in any session time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ DAY = timedelta(days=1)
 # The epoch milliseconds that fall in years 1 to 9999 once cut to whole seconds.
 FIRST_VALID_MILLI = -62_135_596_800_999
 LAST_VALID_MILLI = 253_402_300_799_999
+# A time outside this period comes from a clock that is unset, or that doesn't count milliseconds.
+CREDIBLE_PERIOD = (datetime(2020, 1, 1, tzinfo=UTC), datetime(2040, 1, 1, tzinfo=UTC))
 
 
 def seconds(span: timedelta) -> int:

@@ -27,14 +27,21 @@ def breaks_alert_rule(catalog: Catalog = DEFAULT_CATALOG) -> Column:
 
     The verdict is made of plain comparisons, so a filter on it reaches the Parquet scan.
     """
-    value, verdict = F.col("value"), F.lit(False)
+    value, breaches = F.col("value"), []
     for entry in catalog:
         is_sensor = F.col("sensor").eqNullSafe(entry.sensor)
         if entry.alert_low is not None:
-            verdict |= is_sensor & (value < entry.alert_low)
+            breaches.append(is_sensor & (value < entry.alert_low))
         if entry.alert_high is not None:
-            verdict |= is_sensor & (value > entry.alert_high)
-    return value.isNotNull() & verdict
+            breaches.append(is_sensor & (value > entry.alert_high))
+    return value.isNotNull() & _any_of(breaches)
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced tree, since the planner recurses through a long chain."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
 
 
 def site_of(source: str = "source") -> Column:

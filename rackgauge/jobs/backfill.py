@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from rackgauge.catalog import DEFAULT_CATALOG, Catalog
+from rackgauge.catalog import DEFAULT_CATALOG, Rules
 from rackgauge.operators.cleaning import blank_sensor_as_null, curate, event_partitions
 from rackgauge.operators.messages import parse_readings
 from rackgauge.operators.summaries import SOURCE_SKETCHES, hourly_source_sketches
@@ -13,7 +13,7 @@ from rackgauge.sources.lake import Lake
 from rackgauge.sources.table import MaintainedTable
 
 
-def backfill_curated(lake: Lake, readings: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> None:
+def backfill_curated(lake: Lake, readings: DataFrame, catalog: Rules = DEFAULT_CATALOG) -> None:
     """Clean and flag readings as their senders made them, and store them as the curated zone."""
     lake.curated.overwrite(curate(readings, catalog))
 
@@ -23,7 +23,7 @@ def backfill_consumption(lake: Lake, flagged: DataFrame, size: timedelta = WINDO
     lake.consumption.overwrite(window_stats(blank_sensor_as_null(flagged), size))
 
 
-def rebuild_zones(lake: Lake, catalog: Catalog = DEFAULT_CATALOG) -> None:
+def rebuild_zones(lake: Lake, catalog: Rules = DEFAULT_CATALOG) -> None:
     """Make the curated and consumption zones anew from the archive alone.
 
     Ingest must not resume from its old checkpoints afterwards: it would add again what it had not

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackgauge.catalog import DEFAULT_CATALOG, Catalog
+from rackgauge.catalog import DEFAULT_CATALOG, Rules
 from rackgauge.functions.clock import utc_date, utc_hour
 from rackgauge.jobs.maintenance import upsert
 from rackgauge.operators.cleaning import blank_sensor_as_null, enrich
@@ -42,7 +42,7 @@ def write_namespaced_lake(
     messages: DataFrame,
     root: str,
     namespace: Namespace = DEFAULT_NAMESPACE,
-    catalog: Catalog = DEFAULT_CATALOG,
+    catalog: Rules = DEFAULT_CATALOG,
 ) -> dict[str, MaintainedTable]:
     """Add messages and their readings to the zones under ``root``, and update the windows.
 

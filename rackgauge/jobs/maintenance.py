@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackgauge.catalog import DEFAULT_CATALOG, Catalog
+from rackgauge.catalog import DEFAULT_CATALOG, Rules
 from rackgauge.operators.cleaning import curate, flag_with_rules
 from rackgauge.operators.copies import absent_from
 from rackgauge.operators.joins import null_safe_join
@@ -25,7 +25,7 @@ from rackgauge.sources.table import MaintainedTable, file_names
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def repair_curated(lake: Lake, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+def repair_curated(lake: Lake, catalog: Rules = DEFAULT_CATALOG) -> DataFrame:
     """Replay into the curated zone the archived messages that it lacks, and return the new rows.
 
     Messages are matched by their position in the topic, so a reading that was sent twice ends up
@@ -40,7 +40,7 @@ def repair_curated(lake: Lake, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
     return added
 
 
-def repair_and_reconcile(lake: Lake, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+def repair_and_reconcile(lake: Lake, catalog: Rules = DEFAULT_CATALOG) -> DataFrame:
     """Repair the curated zone, and count per sensor and day whether it now matches the archive."""
     lake.curated.create()
     archived = curate(parse_readings(lake.archive.read()), catalog)

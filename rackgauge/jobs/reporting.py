@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackgauge.catalog import DEFAULT_CATALOG, Catalog
+from rackgauge.catalog import DEFAULT_CATALOG, Rules
 from rackgauge.functions.clock import DAY
 from rackgauge.operators import reports, summaries
 from rackgauge.operators.cleaning import blank_sensor_as_null, enrich
@@ -83,7 +83,7 @@ def zone_contents(lake: Lake, by: Sequence[str] = ()) -> DataFrame:
 
 
 def load_day(
-    lake: Lake, messages: DataFrame, day: date, catalog: Catalog = DEFAULT_CATALOG
+    lake: Lake, messages: DataFrame, day: date, catalog: Rules = DEFAULT_CATALOG
 ) -> None:
     """Fold the messages that arrived on one UTC day into the stored per-sensor summary.
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackgauge.catalog import DEFAULT_CATALOG, Catalog, sensor_type
+from rackgauge.catalog import DEFAULT_CATALOG, Rules, sensor_type
 from rackgauge.operators import lookups
 from rackgauge.sources.lake import EVENT_KEYS, Lake
 
@@ -22,7 +22,7 @@ def zone_fallback_scan(
     return zone, getattr(lake, zone).read(sensor)
 
 
-def newest_reading(lake: Lake, sensor: str, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+def newest_reading(lake: Lake, sensor: str, catalog: Rules = DEFAULT_CATALOG) -> DataFrame:
     """A sensor's newest reading. Only the files of its last day are opened.
 
     Raises ``UnknownSensorError`` for a name that is not in the catalog.
@@ -46,7 +46,7 @@ def stored_anomalies(
 
 
 def sensor_preview(
-    lake: Lake, sensor: str, n: int = 5, catalog: Catalog = DEFAULT_CATALOG
+    lake: Lake, sensor: str, n: int = 5, catalog: Rules = DEFAULT_CATALOG
 ) -> DataFrame:
     """A sensor's ``n`` earliest windows or, while there are no windows yet, its earliest readings.
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackgauge.catalog import DEFAULT_CATALOG, Catalog, SensorType
+from rackgauge.catalog import DEFAULT_CATALOG, Rules, SensorType
 from rackgauge.functions import clock
 from rackgauge.functions.readings import (
     PLAUSIBLE_HIGH,
@@ -30,8 +30,11 @@ def with_event_time(readings: DataFrame, millis: str = "timestamp") -> DataFrame
     return readings.withColumn("event_time", clock.event_time(millis))
 
 
-def flag_anomalies(readings: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+def flag_anomalies(readings: DataFrame, catalog: Rules = DEFAULT_CATALOG) -> DataFrame:
     """Add ``is_anomaly`` by the catalog's alert bounds. The sender's own flag plays no part."""
+    if isinstance(catalog, DataFrame):
+        columns = dict.fromkeys([*readings.columns, "is_anomaly"])
+        return flag_with_rules(readings, catalog).select(*columns)
     return readings.withColumn("is_anomaly", breaks_alert_rule(catalog))
 
 
@@ -46,7 +49,7 @@ def flag_with_rules(readings: DataFrame, sensor_types: DataFrame) -> DataFrame:
     )
 
 
-def enrich(readings: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+def enrich(readings: DataFrame, catalog: Rules = DEFAULT_CATALOG) -> DataFrame:
     """The plausible readings with ``event_time`` and ``is_anomaly``: what most operators take."""
     return flag_anomalies(with_event_time(plausibility_filter(readings)), catalog)
 
@@ -90,7 +93,7 @@ def ingest_partitions(rows: DataFrame, now: datetime | None = None) -> DataFrame
     )
 
 
-def curate(readings: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+def curate(readings: DataFrame, catalog: Rules = DEFAULT_CATALOG) -> DataFrame:
     """Readings as the curated zone holds them. Those that bypassed the topic have no position."""
     absent = {name: F.lit(None).cast("bigint") for name in POSITION if name not in readings.columns}
     return event_partitions(blank_sensor_as_null(enrich(readings, catalog))).withColumns(absent)

@@ -18,15 +18,15 @@ _PART_OF_TASK = 0.25
 _SAMPLE_SHARE = 0.01
 
 
-def join_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the columns of a table with one row per ``sensor``; null for unlisted sensors.
+def join_rules(readings: DataFrame, rules: DataFrame, on: Sequence[str] = ("sensor",)) -> DataFrame:
+    """Add the columns of a table with one row per key ``on``; null for unlisted keys.
 
     A few sensor types hold most readings, which makes them the worst key to shuffle by. So the
     rules are counted and broadcast, also where Spark has no estimate of their size.
     """
     if rules.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES:
         rules = F.broadcast(rules)
-    return readings.join(rules, "sensor", "left")
+    return readings.join(rules, list(on), "left")
 
 
 def null_safe_join(

@@ -4,46 +4,34 @@ The lake stores readings as they were sent. Mending is for those who would rathe
 than see them under a stray name, without a time, or as false alarms.
 """
 
-from collections.abc import Mapping
-from datetime import UTC, datetime
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackgauge.catalog import DEFAULT_CATALOG, Catalog
-from rackgauge.functions.readings import breaks_alert_rule, is_plausible
-
-# From a unit as sent, in lower case, to a catalog unit: the offset to add, then the factor.
-CONVERSIONS = {
-    ("°c", "C"): (0.0, 1.0),
-    ("f", "C"): (-32.0, 5 / 9),
-    ("k", "C"): (-273.15, 1.0),
-    ("%rh", "%"): (0.0, 1.0),
-    ("ratio", "%"): (0.0, 100.0),
-    ("mbar", "hPa"): (0.0, 1.0),
-    ("kpa", "hPa"): (0.0, 10.0),
-}
+from rackgauge.functions.clock import CREDIBLE_PERIOD
+from rackgauge.functions.readings import is_plausible
+from rackgauge.operators.cleaning import flag_anomalies, flag_with_rules
+from rackgauge.operators.joins import join_rules
 
-# A timestamp is taken to be in seconds, micro- or nanoseconds if that puts it in this period.
-CREDIBLE_PERIOD = (datetime(2020, 1, 1, tzinfo=UTC), datetime(2040, 1, 1, tzinfo=UTC))
 
-
-def mend(readings: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+def mend(readings: DataFrame, sensor_types: DataFrame, conversions: DataFrame) -> DataFrame:
     """Correct uncleaned readings, adding ``renamed``, ``converted`` and ``retimed`` to say how.
 
-    What can't be recognised stays as it is, and no row is dropped. Works on streams too.
+    ``conversions`` has the offset to add, and then the factor, for a sensor type and a unit as it
+    is sent. What can't be recognised stays as it is, and no row is dropped. Works on streams too.
     """
-    return _mend_clock(_mend_unit(_mend_name(readings, catalog), catalog))
+    mended = _mend_clock(_mend_unit(_mend_name(readings, sensor_types), sensor_types, conversions))
+    return mended.select(*readings.columns, "renamed", "converted", "retimed")
 
 
-def mending_effects(readings: DataFrame, catalog: Catalog = DEFAULT_CATALOG) -> DataFrame:
+def mending_effects(
+    readings: DataFrame, sensor_types: DataFrame, conversions: DataFrame
+) -> DataFrame:
     """Per listed sensor type: how many readings mending changes, and how many alarms with them."""
-    alarms = is_plausible() & breaks_alert_rule(catalog)
-    alarmed = F.col("alarmed")
+    alarms, alarmed = is_plausible() & F.col("is_anomaly"), F.col("alarmed")
+    as_sent = flag_anomalies(readings, sensor_types).withColumn("alarmed", alarms)
     return (
-        mend(readings.withColumn("alarmed", alarms), catalog)
-        .where(F.col("sensor").isin([entry.sensor for entry in catalog]))
+        flag_with_rules(mend(as_sent, sensor_types, conversions), sensor_types)
+        .where("listed")
         .groupBy("sensor")
         .agg(
             F.count("*").alias("n_rows"),
@@ -54,29 +42,27 @@ def mending_effects(readings: DataFrame, catalog: Catalog = DEFAULT_CATALOG) ->
     )
 
 
-def _mend_name(readings: DataFrame, catalog: Catalog) -> DataFrame:
-    sent, names = F.col("sensor"), [entry.sensor for entry in catalog]
-    by_spelling = _look_up({name.lower(): name for name in names}, _plain(sent))
-    name = F.when(sent.isin(names), sent).otherwise(F.coalesce(by_spelling, sent))
-    return readings.withColumns({"sensor": name, "renamed": ~name.eqNullSafe(sent)})
+def _mend_name(readings: DataFrame, sensor_types: DataFrame) -> DataFrame:
+    sent = F.col("sensor")
+    spelling = _plain(sent).alias("spelling")
+    listed = sensor_types.groupBy(spelling).agg(F.collect_set(sent).alias("names"))
+    name = F.when(~F.array_contains("names", sent), F.array_min("names")).otherwise(sent)
+    matched = join_rules(readings.select("*", spelling), listed, on=["spelling"])
+    return matched.withColumns({"sensor": name, "renamed": ~name.eqNullSafe(sent)})
 
 
-def _mend_unit(readings: DataFrame, catalog: Catalog) -> DataFrame:
-    sent, wanted, rule = F.col("unit"), F.col("wanted"), F.col("rule")
-    units = {entry.sensor: entry.unit for entry in catalog}
-    respellings = {(unit.lower(), unit): (0.0, 1.0) for unit in units.values()}
-    conversion = _look_up(respellings | CONVERSIONS, F.array(_plain(sent), wanted))
+def _mend_unit(readings: DataFrame, sensor_types: DataFrame, conversions: DataFrame) -> DataFrame:
+    sent, wanted, value = F.col("unit"), F.col("wanted"), F.col("value")
+    is_known = F.col("unit_factor").isNotNull() | (_plain(sent) == _plain(wanted))
+    converts = F.coalesce((sent != wanted) & is_known, F.lit(False))
+    converted = F.round((value + F.col("unit_offset")) * F.col("unit_factor"), 2)
     mended = {
-        "value": F.coalesce(F.round((F.col("value") + rule[0]) * rule[1], 2), "value"),
-        "unit": F.nvl2(rule, wanted, sent),
-        "converted": rule.isNotNull(),
+        "value": F.coalesce(F.when(converts, converted), value),
+        "unit": F.when(converts, wanted).otherwise(sent),
+        "converted": converts,
     }
-    return (
-        readings.withColumn("wanted", _look_up(units, F.col("sensor")))
-        .withColumn("rule", F.when(sent != wanted, conversion))
-        .withColumns(mended)
-        .drop("wanted", "rule")
-    )
+    matched = join_rules(readings, sensor_types.select("sensor", sent.alias("wanted")))
+    return join_rules(matched, conversions, on=["sensor", "unit"]).withColumns(mended)
 
 
 def _mend_clock(readings: DataFrame) -> DataFrame:
@@ -92,10 +78,3 @@ def _mend_clock(readings: DataFrame) -> DataFrame:
 
 def _plain(text: Column) -> Column:
     return F.lower(F.trim(text))
-
-
-def _look_up(table: Mapping, key: Column) -> Column:
-    """The value for ``key`` in a small table, or null. Tuples stand for arrays."""
-    parts = chain.from_iterable(table.items())
-    literals = [F.lit(list(part) if isinstance(part, tuple) else part) for part in parts]
-    return F.try_element_at(F.create_map(*literals), key) if table else F.lit(None)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackgauge.catalog import load_catalog
 from rackgauge.operators import quality
 from rackgauge.operators.cleaning import blank_sensor_as_null, flag_with_rules, plausibility_filter
 from rackgauge.operators.copies import deduplicate
@@ -51,4 +50,4 @@ def alert_threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame
 def sender_mistake_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings have a mendable name, unit or clock, and how many alarms that falsifies."""
     tables = Dataset(spark, data_dir)
-    return mending_effects(tables.readings(), load_catalog(tables.sensor_types()))
+    return mending_effects(tables.readings(), tables.sensor_types(), tables.unit_conversions())

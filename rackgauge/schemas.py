@@ -18,6 +18,7 @@ SENSOR_TYPE = (
     "sensor string, unit string, nominal_low double, nominal_high double, "
     "alert_low double, alert_high double"
 )
+UNIT_CONVERSION = "sensor string, unit string, unit_offset double, unit_factor double"
 POST = "post_id bigint, received_at timestamp, body string"
 LOOKUP_REQUEST = (
     "lookup_id bigint, requested_at timestamp, route string, sensor string, "

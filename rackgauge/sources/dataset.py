@@ -43,6 +43,10 @@ class Dataset:
         """The rule table: one row per supported sensor type."""
         return self._read("sensor_types", schemas.SENSOR_TYPE)
 
+    def unit_conversions(self) -> DataFrame:
+        """Other units that senders use: one row per sensor type and unit."""
+        return self._read("unit_conversions", schemas.UNIT_CONVERSION)
+
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 

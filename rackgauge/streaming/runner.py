@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rackgauge.catalog import DEFAULT_CATALOG, Catalog
+from rackgauge.catalog import DEFAULT_CATALOG, Rules
 from rackgauge.functions import clock
 from rackgauge.operators.cleaning import enrich
 from rackgauge.operators.messages import parse_readings
@@ -45,7 +45,7 @@ class Stream:
 
     topic: Topic
     lake: Lake
-    catalog: Catalog = DEFAULT_CATALOG
+    catalog: Rules = DEFAULT_CATALOG
     window_size: timedelta = WINDOW_SIZE
     lateness: timedelta = ALLOWED_LATENESS
     max_per_batch: int | None = None

@@ -55,10 +55,16 @@ _SENSOR_TYPES = {
     "alert_low": [None, 80.0, 990.0, None, None],
     "alert_high": [36.0, None, 1030.0, 1000.0, None],
 }
+_UNIT_CONVERSIONS = {
+    "sensor": ["temperature", "pressure", "humidity", "co2"],
+    "unit": ["F", "kPa", "ratio", "ratio"],
+    "unit_offset": [-32.0, 0.0, 0.0, 0.0],
+    "unit_factor": [5 / 9, 10.0, 100.0, 1e6],
+}
 
 
 def write_awkward_tables(folder: Path) -> None:
-    """Write all six input tables, the same every time."""
+    """Write all input tables, the same every time."""
     random = Random(7)
     history = [*_fleet(random, HISTORY_MINUTES), *(reading(timestamp=ms) for ms in _EDGE_TIMES)]
     history += [reading(600, 36.5)] * (len(history) // 2)
@@ -71,6 +77,7 @@ def write_awkward_tables(folder: Path) -> None:
         "lookup_requests": pa.Table.from_pylist(list(_requests(random))),
         "fault_reports": pa.Table.from_pylist(list(_reports(random))),
         "sensor_types": pa.table(_SENSOR_TYPES),
+        "unit_conversions": pa.table(_UNIT_CONVERSIONS),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -15,6 +15,7 @@ TABLES = (
     "lookup_requests",
     "fault_reports",
     "sensor_types",
+    "unit_conversions",
 )
 
 

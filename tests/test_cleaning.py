@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from rackgauge import catalog
 from rackgauge.functions.clock import FIRST_VALID_MILLI, LAST_VALID_MILLI
 from rackgauge.operators import cleaning
-from rackgauge.operators.mending import mend
+from rackgauge.operators.mending import mend, mending_effects
 from rackgauge.schemas import READING_FIELDS
+from rackgauge.sources.dataset import Dataset
 from rackgauge.sources.lake import EVENT_KEYS, INGEST_KEYS
 from tests.builders import START_MS, at, flagged, reading, sent, values
 from tests.compare import assert_same_rows
@@ -48,19 +49,24 @@ def test_bounds_are_strict_and_the_senders_flag_is_ignored(spark):
 def test_a_new_sensor_type_is_one_more_catalog_entry(spark):
     co2 = catalog.SensorType("co2", "ppm", 350.0, 1400.0, alert_high=1000.0)
     extended = (*catalog.DEFAULT_CATALOG, co2)
-    assert catalog.load_catalog(catalog.sensor_catalog(spark, extended)) == extended
+    assert catalog.sensor_type("co2", catalog.sensor_catalog(spark, extended)) == co2
     readings = sent(spark, [reading(0, 1000.0, sensor="co2"), reading(0, 1500.0, sensor="co2")])
     flags = values(cleaning.flag_anomalies(readings, extended), "value", "is_anomaly")
     assert flags == [(1000.0, False), (1500.0, True)]
 
 
-def test_the_largest_catalog_works_and_a_larger_one_is_refused(spark):
-    size = catalog.MAX_CATALOG_SIZE
-    many = [catalog.SensorType(f"s{n}", "", 0.0, 1.0, 0.0, n + 1.0) for n in range(size + 1)]
-    readings = sent(spark, (reading(0, 10.5, sensor=entry.sensor) for entry in many))
-    assert cleaning.flag_anomalies(readings, many[:size]).where("is_anomaly").count() == 10
-    with pytest.raises(ValueError, match="flag_with_rules"):
-        catalog.load_catalog(catalog.sensor_catalog(spark, many))
+def test_150_sensor_types_work_as_a_catalog_and_as_a_rule_table(spark, unit_tables):
+    many = [catalog.SensorType(f"s{n}", "C", 0.0, 1.0, 0.0, n + 1.0) for n in range(150)]
+    rule_table = catalog.sensor_catalog(spark, many)
+    readings = sent(spark, (reading(0, 140.5, sensor=entry.sensor) for entry in many))
+    by_table = cleaning.flag_anomalies(readings, rule_table)
+    assert_same_rows(by_table, cleaning.flag_anomalies(readings, many))
+    assert by_table.where("is_anomaly").count() == 140
+    miscased = readings.withColumn("sensor", F.upper("sensor"))
+    effects = mending_effects(miscased, rule_table, unit_tables[1])
+    assert values(effects, "n_missed_alarms") == [0] * 10 + [1] * 140
+    with pytest.raises(catalog.UnknownSensorError, match="s150"):
+        catalog.sensor_type("s150", rule_table)
 
 
 def test_event_time_is_cut_toward_zero_and_null_outside_the_calendar(spark):
@@ -86,7 +92,13 @@ def test_partitions_follow_the_utc_calendar(spark):
     assert values(by_ingest, *INGEST_KEYS) == [(2024, 12, 31, 23)] * 2
 
 
-def test_mending_restores_names_units_and_clocks(spark):
+@pytest.fixture(scope="module")
+def unit_tables(spark, awkward_dir):
+    tables = Dataset(spark, awkward_dir)
+    return tables.sensor_types(), tables.unit_conversions()
+
+
+def test_mending_restores_names_units_and_clocks(spark, unit_tables):
     as_sent = [
         reading(0, 95.0, sensor=" Temperature", unit="F"),
         reading(0, 101.3, sensor="pressure", unit="kPa", timestamp=START_MS // 1000),
@@ -97,16 +109,17 @@ def test_mending_restores_names_units_and_clocks(spark):
         reading(0, 1013.0, sensor="pressure", unit="hPa"),
         reading(0, 67.0, sensor="humidity", unit="%"),
     ]
-    assert_same_rows(mend(sent(spark, as_sent)).select(*READING_FIELDS), sent(spark, as_meant))
+    mended = mend(sent(spark, as_sent), *unit_tables)
+    assert_same_rows(mended.select(*READING_FIELDS), sent(spark, as_meant))
 
 
-def test_mending_leaves_alone_what_it_does_not_recognise(spark):
+def test_mending_leaves_alone_what_it_does_not_recognise(spark, unit_tables):
     rows = [
         reading(0, 20.123),
         reading(sensor="lux", unit="F", timestamp=12_345),
         reading(unit="kPa", timestamp=2**63 - 1),
         dict.fromkeys(READING_FIELDS),
     ]
-    mended = mend(sent(spark, rows))
+    mended = mend(sent(spark, rows), *unit_tables)
     assert_same_rows(mended.select(*READING_FIELDS), sent(spark, rows))
     assert set(values(mended, "renamed", "converted", "retimed")) == {(False, False, False)}
