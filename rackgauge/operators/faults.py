@@ -3,6 +3,8 @@
 The readings passed here are flagged, have an event time and belong to a series.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,21 +179,39 @@ def unreported(faults: DataFrame, reports: DataFrame) -> DataFrame:
     return answered.where(until.isNull() | (until <= F.col("fault_start"))).select(*faults.columns)
 
 
-def reliability(readings: DataFrame, length: RunLength = SUSTAINED) -> DataFrame:
+def reliability(
+    readings: DataFrame,
+    length: RunLength = SUSTAINED,
+    period: tuple[datetime, datetime] = clock.CREDIBLE_PERIOD,
+) -> DataFrame:
     """Per site and sensor type: how often its sensors fail, and how long they take to recover.
 
-    ``rack_days`` counts each rack's days with readings, so that sites of any size compare.
+    ``rack_days`` counts each rack's days with readings, so that sites of any size compare. Only
+    readings in ``period`` count, which leaves out the days that a wrong clock invents.
+    ``hours_to_recover`` is the mean time from the start of a fault to the next normal reading.
+    The ``n_open_faults`` have had none yet, and are not part of it.
     """
+    readings = readings.where(F.col("event_time").between(*period))
     days = readings.select(*SERIES, clock.utc_date("event_time")).distinct()
     in_service = days.groupBy(*SERIES).agg(F.count("*").alias("n_days"))
-    duration = F.unix_seconds("fault_end") - F.unix_seconds("fault_start")
+
+    # A fault outlasts a stretch of the fault points, so they include the reading that ends it.
+    normal = runs.fault_points(readings.where(~F.col("is_anomaly")), length)
+    normal_times = normal.select(*SERIES, clock.epoch_second().alias("time")).distinct()
+    ends = sustained_faults(readings, length).withColumn("time", F.unix_seconds("fault_end"))
+    recovery = {"recovered": Total(F.min, F.col("time"), "from")}
+    day = clock.seconds(clock.DAY)
     failed = (
-        sustained_faults(readings, length)
+        totals_as_of(materialize(ends, "faults"), normal_times, SERIES, day, recovery)
         .groupBy(*SERIES)
-        .agg(F.count("*").alias("n_faults"), F.sum(duration).alias("fault_seconds"))
+        .agg(
+            F.count("*").alias("n_faults"),
+            F.count("recovered").alias("n_recovered"),
+            F.sum(F.col("recovered") - F.unix_seconds("fault_start")).alias("seconds_down"),
+        )
     )
-    n_faults = F.zeroifnull(F.sum("n_faults"))
-    fault_hours = F.sum("fault_seconds") / clock.seconds(clock.HOUR)
+    n_faults, n_recovered = (F.zeroifnull(F.sum(name)) for name in ("n_faults", "n_recovered"))
+    hours_down = F.sum("seconds_down") / clock.seconds(clock.HOUR)
     return (
         in_service.join(failed, list(SERIES), "left")
         .groupBy(site_of().alias("site"), "sensor")
@@ -200,7 +220,8 @@ def reliability(readings: DataFrame, length: RunLength = SUSTAINED) -> DataFrame
             F.count("n_faults").alias("n_faulty_racks"),
             F.sum("n_days").alias("rack_days"),
             n_faults.alias("n_faults"),
+            (n_faults - n_recovered).alias("n_open_faults"),
             F.try_divide(F.sum("n_days"), n_faults).alias("days_between_faults"),
-            F.try_divide(fault_hours, n_faults).alias("hours_to_recover"),
+            F.try_divide(hours_down, n_recovered).alias("hours_to_recover"),
         )
     )

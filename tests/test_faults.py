@@ -112,3 +112,15 @@ def test_faults_that_touch_form_one_incident(spark):
         (at(0), at(320), 3, 2),
         (at(321), at(441), 1, 1),
     ]
+
+
+def test_recovery_lasts_until_a_normal_reading_and_an_open_fault_has_none(spark):
+    def fault(rack):
+        return [reading(minute, HOT, source=rack) for minute in (0, 60, 120)]
+
+    recovered = [reading(minute, source="a-rack-1") for minute in (300, 310, 1500)]
+    unset_clock = reading(timestamp=5000, source="b-rack-1")
+    rows = [*fault("a-rack-1"), *recovered, *fault("a-rack-2"), *fault("b-rack-1"), unset_clock]
+    columns = "site", "rack_days", "n_faults", "n_open_faults", "hours_to_recover"
+    found = values(faults.reliability(flagged(spark, rows)), *columns)
+    assert found == [("a", 3, 2, 1, 5.0), ("b", 1, 1, 1, None)]
