@@ -23,14 +23,20 @@ def usual_limits(readings: DataFrame, tail_pct: int = 1, min_readings: int = 100
 
 
 def apply_limits(readings: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add the series' limits and a ``verdict``: 'low', 'high', 'ok' or 'no_model'."""
+    """Add the series' limits and a ``verdict``: 'low', 'high', 'ok' or 'no_model'.
+
+    Only the limits of the series that occur are looked up, so a small batch isn't shuffled however
+    large the fleet is. The readings are read more than once.
+    """
+    occurring = materialize(readings.select(*SERIES).distinct(), "series")
+    needed = limits.join(occurring, list(SERIES), "semi")
     verdict = (
         F.when(F.col("low_limit").isNull(), "no_model")
         .when(F.col("value") < F.col("low_limit"), "low")
         .when(F.col("value") > F.col("high_limit"), "high")
         .otherwise("ok")
     )
-    return look_up(readings, limits, SERIES, frequency="n_learned").withColumn("verdict", verdict)
+    return look_up(readings, needed, SERIES).withColumn("verdict", verdict)
 
 
 def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_passes: int = 20) -> DataFrame:

@@ -22,18 +22,29 @@ _OFFSETS_PER_SLICE = 2**14
 
 
 def delivery_audit(messages: DataFrame) -> DataFrame:
-    """Per topic partition: holes in the offsets, resent payloads, wrong keys and disorder."""
+    """Per topic partition: holes in the offsets, resent payloads, wrong keys and disorder.
+
+    The topic is read once, into a few narrow columns in which a digest stands for the payload.
+    """
+    is_comparable = F.col("msg_key").isNotNull() & clock.is_valid_time()
+    wrong_key = F.col("sensor").isNotNull() & ~F.col("msg_key").eqNullSafe(encode_key())
+    # Messages whose order can't be checked form a sequence of their own, without times.
+    facts = parse_readings(messages).select(
+        *POSITION,
+        F.unhex(F.sha2("msg_value", 256)).alias("digest"),
+        F.when(is_comparable, F.col("msg_key")).alias("sequence"),
+        F.when(is_comparable, F.col("timestamp")).alias("timestamp"),
+        wrong_key.alias("wrong_key"),
+    )
+    facts = materialize(facts, "delivery-facts")
     resends = (
-        messages.groupBy("msg_partition", "msg_value")
+        facts.groupBy("msg_partition", "digest")
         .count()
         .groupBy("msg_partition")
-        .agg(F.sum(F.nvl2("msg_value", F.col("count") - 1, F.lit(0))).alias("n_resent"))
-    )
-    return (
-        _offset_holes(messages)
-        .join(resends, "msg_partition")
-        .join(_key_faults(parse_readings(messages)), "msg_partition")
+        .agg(F.sum(F.nvl2("digest", F.col("count") - 1, F.lit(0))).alias("n_resent"))
     )
+    audited = _offset_holes(facts).join(resends, "msg_partition")
+    return audited.join(_key_faults(facts), "msg_partition")
 
 
 def peak_load(messages: DataFrame) -> DataFrame:
@@ -183,18 +194,9 @@ def _offset_holes(messages: DataFrame) -> DataFrame:
     )
 
 
-def _key_faults(parsed: DataFrame) -> DataFrame:
-    is_comparable = F.col("msg_key").isNotNull() & clock.is_valid_time()
-    wrong_key = F.col("sensor").isNotNull() & ~F.col("msg_key").eqNullSafe(encode_key())
-    # Messages whose order can't be checked form a sequence of their own, without times.
-    sequenced = parsed.select(
-        *POSITION,
-        F.when(is_comparable, F.col("msg_key")).alias("sequence"),
-        F.when(is_comparable, F.col("timestamp")).alias("timestamp"),
-        wrong_key.alias("wrong_key"),
-    )
+def _key_faults(facts: DataFrame) -> DataFrame:
     slices = _count_steps(
-        sequenced,
+        facts,
         ["msg_partition", "sequence"],
         "timestamp",
         lambda previous, timestamp: timestamp < previous,

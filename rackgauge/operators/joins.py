@@ -38,24 +38,18 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], frequency: str | None = None
-) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the other columns of a table with one row per key; null for keys that it lacks.
 
     The table is stored and measured, and broadcast if it is small. Otherwise the rows of frequent
     keys are salted: adaptive execution goes by bytes, and so overlooks a flood of copies, which
-    compresses to almost nothing. How frequent a key is comes from a sample of the rows or, as a
-    stream can't be sampled ahead, from the table's column ``frequency``.
+    compresses to almost nothing. How frequent a key is comes from a sample of the rows.
     """
     keys, stored = list(keys), materialize(table, "lookup")
     if estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(stored), keys, "left")
 
-    if frequency is None:
-        counts = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(*keys).count()
-    else:
-        counts = stored.select(*keys, F.col(frequency).alias("count"))
+    counts = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(*keys).count()
     hot = F.broadcast(_hot_keys(counts))
     n_salts = F.coalesce("n_salts", F.lit(1))
 

@@ -63,10 +63,10 @@ def align(
     """Each ``lead`` reading with the value and age of the rack's last reading of the ``others``."""
     sliced = slicer_for(readings, ["source"])
     points = sliced(collapse_copies(readings.where(F.col("sensor").isin(lead, *others))))
-    last_seen = {
-        sensor: Total(F.max, F.when(F.col("sensor") == sensor, F.struct("timestamp", "value")))
-        for sensor in others
-    }
+    # With the count in them, the totals of the slices need the same columns as the rows do. Spark
+    # then computes both from one scan and one shuffle.
+    point = F.struct("timestamp", "value", "n_copies")
+    last_seen = {name: Total(F.max, F.when(F.col("sensor") == name, point)) for name in others}
     timeline = running_totals(
         points.withColumn("is_lead", F.col("sensor") == lead),
         ["source"],

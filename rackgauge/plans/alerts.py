@@ -50,7 +50,7 @@ def stream_learned_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = recorded_stream(spark, data_dir)
     alerts.learn_limits(stream.lake, plausibility_filter(Dataset(spark, data_dir).readings()))
     await_all(alerts.start_limit_verdicts(stream))
-    return alerts.alert_table(stream.lake, "verdicts").read()
+    return alerts.verdict_table(stream.lake).read()
 
 
 def stream_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rackgauge.models.baselines import LIMITS, apply_limits, usual_limits
 from rackgauge.operators.cleaning import attributed, flag_with_rules
+from rackgauge.schemas import POSITION, SERIES
 from rackgauge.sources.lake import Lake
+from rackgauge.sources.scratch import materialize, temporary_scratch
 from rackgauge.sources.table import AppendOnlyTable, MaintainedTable
 from rackgauge.streaming import windows
 from rackgauge.streaming.runner import Stream
@@ -16,7 +18,6 @@ from rackgauge.streaming.runner import Stream
 _READING = "msg_partition bigint, msg_offset bigint, sensor string, source string, value double"
 ALERT_SCHEMAS = {
     "rules": f"{_READING}, event_time timestamp, side string, bound double",
-    "verdicts": f"{_READING}, low_limit double, high_limit double, verdict string",
     "silences": "sensor string, source string, last_seen timestamp, alert_time timestamp",
     "hot_humid": (
         "source string, window_start timestamp, n_hot bigint, n_humid bigint, "
@@ -34,6 +35,12 @@ def alert_table(lake: Lake, kind: str) -> AppendOnlyTable:
     return AppendOnlyTable(lake.spark, lake.path(f"alerts/{kind}"), ALERT_SCHEMAS[kind])
 
 
+def verdict_table(lake: Lake) -> MaintainedTable:
+    """Every streamed reading of a series with its limits and the verdict on it."""
+    schema = f"{_READING}, low_limit double, high_limit double, verdict string"
+    return MaintainedTable(lake.spark, lake.path("alerts/limit_verdicts"), schema)
+
+
 def limits_table(lake: Lake) -> MaintainedTable:
     """The usual range of each series."""
     return MaintainedTable(lake.spark, lake.path("models/limits"), LIMITS)
@@ -56,12 +63,21 @@ def start_rule_alerts(stream: Stream, sensor_types: DataFrame) -> StreamingQuery
 
 
 def start_limit_verdicts(stream: Stream) -> StreamingQuery:
-    """'verdicts': every reading of a series, held against the stored limits of that series.
+    """Hold every reading of a series against the stored limits of that series.
 
-    The job works from a copy of the limits. Restart it to take up newly learned ones.
+    Each batch finds its own frequent series, so a rack that starts to flood is spread over many
+    tasks even if the history doesn't know it. Newly learned limits apply from the next batch on.
     """
-    limits = limits_table(stream.lake).read()
-    return _start(stream, "verdicts", apply_limits(attributed(stream.readings()), limits))
+    limits, verdicts = limits_table(stream.lake), verdict_table(stream.lake)
+    verdicts.create()
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            judged = apply_limits(materialize(batch, "batch"), limits.read())
+            verdicts.append_batch(judged, batch_id)
+
+    readings = attributed(stream.readings()).select(*POSITION, *SERIES, "value")
+    return stream.start("alerts_verdicts", readings.writeStream.foreachBatch(judge))
 
 
 def start_silence_alerts(stream: Stream, limit: timedelta = timedelta(hours=2)) -> StreamingQuery:

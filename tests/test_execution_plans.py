@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rackgauge.jobs.backfill import backfill_curated, backfill_tagged
 from rackgauge.jobs.serving import newest_reading, sensor_preview, stored_anomalies
+from rackgauge.models import baselines
 from rackgauge.operators import joins, reports, runs
 from rackgauge.operators.cleaning import quality_tag
 from rackgauge.plans.directory import ready_made_queries
@@ -15,6 +16,11 @@ from rackgauge.session import temporary_settings
 from tests.builders import HOT, at, flagged, reading, sent
 
 DAY = 1440
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
 
 
 @pytest.fixture
@@ -92,18 +98,36 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, mo
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(30_000, numPartitions=16).select(key.alias("id"))
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": "16",
-    }
-    with temporary_settings(spark, settings, override=True):
+    with temporary_settings(spark, SHUFFLED_JOINS, override=True):
         marked = joins.mark_matches(rows, spark.range(3), "is_listed")
         assert marked.where("is_listed").count() == 10_002
         task_sizes = marked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("is_listed"))
         assert max(size for _, size, _ in task_sizes.collect()) < 5_000
 
 
+def test_a_flooding_rack_without_history_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    rack = F.when(F.col("id") % 3 == 0, "new").otherwise(F.col("id").cast("string"))
+    columns = {"sensor": F.lit("temperature"), "source": rack, "value": F.lit(20.0)}
+    rows = spark.range(30_000, numPartitions=16).withColumns(columns)
+    limits = baselines.usual_limits(rows.where("source = '1'"), min_readings=1)
+    with temporary_settings(spark, SHUFFLED_JOINS, override=True):
+        judged = baselines.apply_limits(rows, limits)
+        task_sizes = judged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("verdict"))
+        assert max(size for _, size, _ in task_sizes.collect()) < 5_000
+
+
+def test_the_delivery_audit_shuffles_no_payload(plan):
+    assert "msg_value" not in plan("topic_delivery_audit")
+
+
+def test_aligning_scans_the_readings_once(spark, fleet_dir, explain):
+    aligned = ready_made_queries()["aligned_rack_readings"](spark, fleet_dir)
+    aligned.toArrow()
+    final_plan = explain(aligned).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1
+
+
 def test_a_payload_is_parsed_once_despite_the_filters(spark, fleet_dir, explain):
     assert explain(arrivals(spark, fleet_dir).where("is_anomaly")).count("from_json(Array") == 1
 

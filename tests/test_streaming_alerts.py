@@ -82,7 +82,7 @@ def test_learned_limits_are_strict_and_per_rack(spark, stream, lake):
     alerts.learn_limits(lake, sent(spark, (reading(0, float(value)) for value in range(100))))
     deliver(stream.topic, *(reading(0, value) for value in (0.5, 1.0, 98.0, 98.5)), tick(0))
     await_all(alerts.start_limit_verdicts(stream))
-    verdicts = dict(values(alerts.alert_table(lake, "verdicts").read(), "value", "verdict"))
+    verdicts = dict(values(alerts.verdict_table(lake).read(), "value", "verdict"))
     assert verdicts == {0.5: "low", 1.0: "ok", 98.0: "ok", 98.5: "high", NORMAL: "no_model"}
 
 
