@@ -155,7 +155,7 @@ class Commands:
     def load(self) -> DataFrame:
         """Fold one day of arrivals into the running sensor report."""
         lake = self._lake()
-        reporting.load_day(lake, self._topic().read(), self.args.day, self._catalog())
+        reporting.load_day(lake, self._topic(), self.args.day, self._catalog())
         return reporting.sensor_stats_by_load(lake).where(F.col("load_date") == self.args.day)
 
     @_takes("statement", "--lake", "--param", *_RESULT)

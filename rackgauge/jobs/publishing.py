@@ -1,11 +1,10 @@
 """Getting readings into the topic."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackgauge.functions.clock import floor_to
-from rackgauge.operators.joins import null_safe_join
 from rackgauge.operators.messages import parse_readings, validate
+from rackgauge.operators.scans import Total, running_totals
 from rackgauge.schemas import READING_FIELDS
 from rackgauge.sources.scratch import materialize
 from rackgauge.sources.topic import OFFSET_BLOCK, FolderTopic, Topic
@@ -18,21 +17,11 @@ def submit_posts(posts: DataFrame, sensor_types: DataFrame, topic: Topic) -> Dat
     """
     checked = validate(parse_readings(posts, "body"), sensor_types).drop("body", "malformed")
     verdicts = materialize(checked.withColumn("accepted", F.isnull("reject_reason")), "verdicts")
-    topic.publish(verdicts.where("accepted").select(*READING_FIELDS), decimals=None)
+    topic.publish(verdicts.where("accepted").select(*READING_FIELDS), ordered=False, decimals=None)
     return verdicts
 
 
 def read_in_sequence(topic: FolderTopic) -> DataFrame:
-    """The messages that ``publish`` wrote, each with ``seq``: its place in its key, from 1.
-
-    Within a block of offsets, an ordered publisher gives a key consecutive ones. So it is enough
-    to number the blocks, and the messages themselves are neither sorted nor shuffled.
-    """
-    messages = topic.read().withColumn("block", floor_to(F.col("msg_offset"), OFFSET_BLOCK))
-    blocks = messages.groupBy("msg_key", "block").agg(
-        F.count("*").alias("n"), F.max("msg_offset").alias("last_offset")
-    )
-    last_seq = F.sum("n").over(Window.partitionBy("msg_key").orderBy("block"))
-    shifts = blocks.select("msg_key", "block", (last_seq - F.col("last_offset")).alias("shift"))
-    shifted = null_safe_join(messages, materialize(shifts, "offset-blocks"), ["msg_key", "block"])
-    return shifted.withColumn("seq", F.col("msg_offset") + F.col("shift")).drop("block", "shift")
+    """The messages that ``publish`` wrote, each with ``seq``: its place in its key, from 1."""
+    place = {"seq": Total(F.sum, F.lit(1))}
+    return running_totals(topic.read(), ["msg_key"], ["msg_offset"], OFFSET_BLOCK, place)

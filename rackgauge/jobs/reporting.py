@@ -15,8 +15,10 @@ from rackgauge.operators.cleaning import blank_sensor_as_null, enrich
 from rackgauge.operators.messages import parse_readings
 from rackgauge.session import in_parallel
 from rackgauge.sources.lake import Lake
+from rackgauge.sources.scratch import materialize
 from rackgauge.sources.snapshots import Snapshots
 from rackgauge.sources.table import Table, csv_export
+from rackgauge.sources.topic import Topic
 
 _EPOCH = date(1970, 1, 1)
 
@@ -82,20 +84,18 @@ def zone_contents(lake: Lake, by: Sequence[str] = ()) -> DataFrame:
     return reduce(DataFrame.union, totals).toDF(*columns)
 
 
-def load_day(
-    lake: Lake, messages: DataFrame, day: date, catalog: Rules = DEFAULT_CATALOG
-) -> None:
+def load_day(lake: Lake, topic: Topic, day: date, catalog: Rules = DEFAULT_CATALOG) -> None:
     """Fold the messages that arrived on one UTC day into the stored per-sensor summary.
 
     Days are loaded in order. Loading one again changes nothing, and neither does a day without
     a plausible reading.
     """
     midnight = datetime.combine(day, time(), UTC)
-    arrived = F.col("arrived_at")
-    arrivals = messages.where((arrived >= midnight) & (arrived < midnight + DAY))
+    arrivals = topic.read((midnight, midnight + DAY))
     readings = blank_sensor_as_null(enrich(parse_readings(arrivals), catalog))
-    if not readings.isEmpty():
-        fold_in = partial(summaries.merge_moments, summaries.sensor_moments(readings))
+    moments = materialize(summaries.sensor_moments(readings), "moments")
+    if not moments.isEmpty():
+        fold_in = partial(summaries.merge_moments, moments)
         _sensor_summary(lake).advance((day - _EPOCH).days, fold_in)
 
 

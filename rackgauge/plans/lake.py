@@ -111,7 +111,7 @@ def incremental_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     days = tables.messages().agg(F.collect_set(utc_date("arrived_at"))).first()[0]
     for day in sorted(days):
-        reporting.load_day(lake, tables.topic().read(), day)
+        reporting.load_day(lake, tables.topic(), day)
     return reporting.sensor_stats_by_load(lake)
 
 

@@ -1,12 +1,14 @@
 """The topic that carries readings: on Kafka, or in a folder where there is no broker."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import cached_property
 from typing import Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rackgauge import schemas
@@ -27,6 +29,10 @@ PRODUCER_SETTINGS = {
 
 # Each task that publishes to a folder counts its offsets up from a multiple of this.
 OFFSET_BLOCK = 2**33
+_LAST_OFFSET = "_last_offset"
+
+# A span of arrival times that holds its start but not its end.
+Period = tuple[datetime, datetime]
 
 
 class Topic(Protocol):
@@ -34,14 +40,14 @@ class Topic(Protocol):
 
     spark: SparkSession
 
-    def read(self) -> DataFrame:
-        """All messages that the topic holds now."""
+    def read(self, period: Period | None = None) -> DataFrame:
+        """All messages that the topic holds now, or those that arrived in a ``period``."""
 
     def stream(self, max_per_batch: int | None = None) -> DataFrame:
         """The messages as a stream from the earliest on, at most ``max_per_batch`` at a time."""
 
     def publish(self, readings: DataFrame, ordered: bool = True, decimals: int | None = 2) -> None:
-        """Send each reading as a message, in time order per sensor type if ``ordered``."""
+        """Send each reading as a message, all sensor types in time order if ``ordered``."""
 
 
 def encode_messages(readings: DataFrame, decimals: int | None = 2) -> DataFrame:
@@ -63,9 +69,9 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     client_settings: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.read_options())
-        return self.as_messages(reader.load())
+    def read(self, period: Period | None = None) -> DataFrame:
+        reader = self.spark.read.format("kafka").options(**self.read_options(period=period))
+        return _arrived_in(period, self.as_messages(reader.load()))
 
     def stream(self, max_per_batch: int | None = None) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(max_per_batch))
@@ -74,8 +80,8 @@ class KafkaTopic:
     def publish(self, readings: DataFrame, ordered: bool = True, decimals: int | None = 2) -> None:
         """Kafka keeps order only per producer, so ``ordered`` sends one range of time at a time.
 
-        The sorting is shared by all tasks, and a lost executor repeats no more than its range.
-        Turn order off for bulk loads: no job in this package depends on the order of arrival.
+        The keys of a range are sent side by side, and a lost executor repeats no more than its part
+        of that range. Without order, every task sends what it has.
         """
         if not ordered:
             self.send(encode_messages(readings, decimals))
@@ -85,16 +91,19 @@ class KafkaTopic:
             {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
         )
         messages.write.partitionBy("range").parquet(staged)
+        n_senders = self.spark.sparkContext.defaultParallelism
         for number in FileSystem(self.spark, staged).numbered_children(staged, "range"):
             in_range = self.spark.read.parquet(f"{staged}/range={number}")
-            self.send(in_range.coalesce(1).sortWithinPartitions("place"))
+            self.send(in_range.repartition(n_senders, "msg_key").sortWithinPartitions("place"))
 
     def send(self, messages: DataFrame) -> None:
         """Hand encoded messages to the brokers."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**self.write_options()).save()
 
-    def read_options(self, max_per_batch: int | None = None) -> dict[str, str]:
+    def read_options(
+        self, max_per_batch: int | None = None, period: Period | None = None
+    ) -> dict[str, str]:
         options = {
             **self._client_options({}),
             "subscribe": self.name,
@@ -103,6 +112,12 @@ class KafkaTopic:
         }
         if max_per_batch is not None:
             options["maxOffsetsPerTrigger"] = str(max_per_batch)
+        if period is not None:
+            start, end = (time.timestamp() * 1000 for time in period)
+            del options["startingOffsets"]
+            options["startingOffsetsByTimestampStrategy"] = "latest"
+            options["startingTimestamp"] = str(math.floor(start))
+            options["endingTimestamp"] = str(math.ceil(end))
         return options
 
     def write_options(self) -> dict[str, str]:
@@ -140,9 +155,8 @@ class FolderTopic:
     def exists(self) -> bool:
         return self._fs.exists(self.path)
 
-    def read(self) -> DataFrame:
-        reader = self.spark.read.schema(schemas.MESSAGE).option("recursiveFileLookup", "true")
-        return reader.parquet(self.path)
+    def read(self, period: Period | None = None) -> DataFrame:
+        return _arrived_in(period, self._open(self.path))
 
     def stream(self, max_per_batch: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", "true")
@@ -176,7 +190,11 @@ class FolderTopic:
     def append(self, messages: DataFrame) -> None:
         """Add messages as they are. Readers see all of them or none."""
         staged = f"{self.path}/_incoming/{uuid4().hex}"
-        messages.write.option("maxRecordsPerFile", self.segment_size).parquet(staged)
+        written = Observation()
+        observed = messages.observe(written, F.max("msg_offset").alias("last"))
+        observed.write.option("maxRecordsPerFile", self.segment_size).parquet(staged)
+        if (last := written.get["last"]) is not None:
+            self._fs.write_text(f"{staged}/{_LAST_OFFSET}", str(last))
         self.take_in(staged)
 
     def take_in(self, folder: str) -> None:
@@ -187,11 +205,22 @@ class FolderTopic:
     def _fs(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
+    def _open(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(schemas.MESSAGE).option("recursiveFileLookup", "true")
+        return reader.parquet(*paths)
+
     def _next_offset(self) -> int:
-        if not self.exists():
-            return 0
-        greatest = self.read().agg(F.max("msg_offset")).first()[0]
-        return 0 if greatest is None else (greatest // OFFSET_BLOCK + 1) * OFFSET_BLOCK
+        """A delivery notes its last offset, so only what others wrote has to be read."""
+        greatest, unnoted = -1, []
+        for name in self._fs.children(self.path):
+            if self._fs.exists(note := f"{self.path}/{name}/{_LAST_OFFSET}"):
+                greatest = max(greatest, int(self._fs.read_text(note)))
+            elif not name.startswith(("_", ".")):
+                unnoted.append(f"{self.path}/{name}")
+        if unnoted:
+            last = F.greatest(F.max("msg_offset"), F.lit(greatest))
+            greatest = self._open(*unnoted).agg(last).first()[0]
+        return (greatest // OFFSET_BLOCK + 1) * OFFSET_BLOCK
 
 
 def open_topic(spark: SparkSession, broker: str, name: str = DEFAULT_TOPIC) -> Topic:
@@ -201,11 +230,17 @@ def open_topic(spark: SparkSession, broker: str, name: str = DEFAULT_TOPIC) -> T
     return FolderTopic(spark, f"{broker.rstrip('/')}/{name}")
 
 
+def _arrived_in(period: Period | None, messages: DataFrame) -> DataFrame:
+    if period is None:
+        return messages
+    return messages.where((F.col("arrived_at") >= period[0]) & (F.col("arrived_at") < period[1]))
+
+
 def _in_time_order(readings: DataFrame) -> DataFrame:
-    """Sort by sensor and time over many tasks, each of which gets one range."""
+    """Sort by time over many tasks, each of which gets one range."""
     # The input split breaks ties, so that a flood of equal timestamps is divided too.
     return (
         readings.withColumn("input_split", F.spark_partition_id())
-        .repartitionByRange("sensor", "timestamp", "input_split")
-        .sortWithinPartitions("sensor", "timestamp")
+        .repartitionByRange("timestamp", "input_split")
+        .sortWithinPartitions("timestamp")
     )

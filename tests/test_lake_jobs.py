@@ -132,11 +132,11 @@ def test_sql_parameters_are_values_rather_than_text(spark, lake):
     assert reporting.lake_sql(lake, statement, {"sensor": "x' OR 'a' = 'a"}).count() == 0
 
 
-def test_loading_a_day_again_changes_nothing(spark, lake):
+def test_loading_a_day_again_changes_nothing(spark, lake, topic):
     first, second = messages(spark, [reading()]), messages(spark, [reading(0, HOT)])
-    arrivals = first.union(second.withColumn("arrived_at", F.lit(at(2 * DAY))))
+    topic.append(first.union(second.withColumn("arrived_at", F.lit(at(2 * DAY)))))
     for day in (1, 1, 2, 3, 3, 1):
-        reporting.load_day(lake, arrivals, date(2025, 1, day))
+        reporting.load_day(lake, topic, date(2025, 1, day))
     assert values(reporting.sensor_stats_by_load(lake), "load_date", "n_readings", "mean_val") == [
         (date(2025, 1, 1), 1, 20.0),
         (date(2025, 1, 3), 2, 30.0),

@@ -1,8 +1,10 @@
 """Publishing to a folder, and all of the Kafka side that can be checked without a broker."""
 
+from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rackgauge import schemas
 from rackgauge.catalog import sensor_catalog
@@ -10,7 +12,7 @@ from rackgauge.jobs.publishing import read_in_sequence, submit_posts
 from rackgauge.operators.messages import parse_readings
 from rackgauge.session import local_frame
 from rackgauge.sources.topic import KafkaTopic, open_topic
-from tests.builders import reading, sent, values
+from tests.builders import START_MS, at, deliver, messages, reading, sent, values
 
 
 def test_a_second_publication_follows_the_first(spark, topic):
@@ -51,18 +53,43 @@ def test_kafka_records_take_the_shape_of_messages(spark):
     assert as_messages.dtypes == local_frame(spark, [], schemas.MESSAGE).dtypes
 
 
-def test_kafka_is_handed_each_key_in_time_order_by_one_task_at_a_time(spark, monkeypatch):
+def test_kafka_is_handed_ranges_of_time_with_their_keys_side_by_side(spark, monkeypatch):
     handed = []
 
     def record(_, messages):
-        assert messages.rdd.getNumPartitions() == 1
-        handed.append(parse_readings(messages).select("sensor", "timestamp").collect())
+        by_task = parse_readings(messages).withColumn("task", F.spark_partition_id())
+        handed.append(by_task.select("sensor", "timestamp", "task").toPandas())
 
     monkeypatch.setattr(KafkaTopic, "send", record)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    minutes = Random(1).sample(range(90), 90)
-    rows = [reading(minute, sensor="pressure" if minute % 9 else "co2") for minute in minutes]
+    rows = [reading(minute, sensor=f"s{minute % 9}") for minute in Random(1).sample(range(90), 90)]
     KafkaTopic(session, "unused:9092").publish(sent(session, rows))
+
     assert len(handed) > 1
-    assert sum(handed, []) == sorted((row["sensor"], row["timestamp"]) for row in rows)
+    assert sum(map(len, handed)) == 90
+    assert all(one.timestamp.max() < later.timestamp.min() for one, later in pairwise(handed))
+    for in_range in handed:
+        assert in_range.task.nunique() > 1
+        for _, of_key in in_range.groupby("sensor"):
+            assert of_key.task.nunique() == 1
+            assert of_key.timestamp.is_monotonic_increasing
+
+
+def test_a_period_is_read_without_the_rest_of_the_topic(spark, topic, capsys):
+    options = open_topic(spark, "kafka://one:9092").read_options(period=(at(0), at(1)))
+    assert "startingOffsets" not in options
+    assert options["startingTimestamp"] == str(START_MS)
+    assert options["endingTimestamp"] == str(START_MS + 60_000)
+    deliver(topic, reading())
+    assert topic.read((at(-1), at(0))).isEmpty()
+    topic.read((at(0), at(1))).explain("formatted")
+    assert "GreaterThanOrEqual(arrived_at" in capsys.readouterr().out
+
+
+def test_offsets_go_on_after_files_that_others_wrote(spark, topic):
+    foreign = messages(spark, [reading(0, 1.0)]).withColumn("msg_offset", F.lit(2**40))
+    foreign.write.parquet(topic.path)
+    topic.publish(sent(spark, []))
+    topic.publish(sent(spark, [reading(0, 2.0)]))
+    assert values(parse_readings(read_in_sequence(topic)), "seq", "value") == [(1, 1.0), (2, 2.0)]
