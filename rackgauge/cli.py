@@ -50,7 +50,7 @@ _OPTIONS = {
     "--interval": {"type": _seconds, "help": "keep running, with a batch every so many seconds"},
     "--max-per-batch": {"type": int, "help": "the most messages that one batch reads"},
     "--max-clock-lead": {"type": _seconds, "help": "seconds that a sender's clock may run ahead"},
-    "--state-partitions": {"type": int, "help": "fixed by the first run; by default one per core"},
+    "--state-partitions": {"type": int, "help": "fixed by the first run of a job"},
     "--quarantine": {"action": "store_true", "help": "curate valid messages only; keep the rest"},
     "--since": {"type": date.fromisoformat, "help": "the first event day to look at"},
     "--drop-replays": {"action": "store_true", "help": "count resent readings once in windows"},

@@ -30,3 +30,11 @@ def validate(parsed: DataFrame, sensor_types: DataFrame, check_time: bool = Fals
         reason = reason.when(~is_valid_time(), "bad_time")
     checked = join_rules(parsed, listed)
     return checked.select(*parsed.columns, reason.alias("reject_reason"))
+
+
+def only_valid(parsed: DataFrame, sensor_types: DataFrame | None) -> DataFrame:
+    """The parsed payloads that pass all checks, that of the time included; all without rules."""
+    if sensor_types is None:
+        return parsed
+    checked = validate(parsed, sensor_types, check_time=True)
+    return checked.where(F.isnull("reject_reason")).drop("reject_reason")

@@ -1,23 +1,19 @@
 """Streaming the recorded topic into the zones of a lake."""
 
 import math
+from dataclasses import replace
 from datetime import UTC, datetime
+from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackgauge.functions.clock import utc_date
 from rackgauge.jobs.end_to_end import posts_to_report
 from rackgauge.jobs.reporting import zone_contents
 from rackgauge.operators.windows import ALLOWED_LATENESS
-from rackgauge.plans.inputs import (
-    capped_stream,
-    lake_after_daily_runs,
-    new_lake,
-    new_topic,
-    recorded_stream,
-)
+from rackgauge.plans.inputs import lake_after_daily_runs, new_lake, new_topic, recorded_stream
 from rackgauge.schemas import POSITION
 from rackgauge.sources.dataset import Dataset
 from rackgauge.sources.lake import INGEST_KEYS
@@ -114,9 +110,8 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_backlog_drain(spark: SparkSession, data_dir: str, share: float = 0.25) -> DataFrame:
     """Work off a backlog in capped batches, and sum up what each topic partition gave."""
-    messages = Dataset(spark, data_dir).messages()
-    stream = capped_stream(spark, _batch_cap(messages, share))
-    stream.topic.append(messages)
+    stream = recorded_stream(spark, data_dir)
+    stream = replace(stream, max_per_batch=_batch_cap(stream.topic.read(), share))
     monitor = LagMonitor(stream)
     monitor.watch(ingest.start_curated_zone(stream))
     size = F.col("n_messages")
@@ -141,7 +136,8 @@ def stream_lag_monitor(spark: SparkSession, data_dir: str, share: float = 0.25)
     The jobs keep up with the first day of arrivals. When they come back, all the rest is waiting.
     """
     messages = Dataset(spark, data_dir).messages()
-    stream = capped_stream(spark, _batch_cap(messages, share))
+    lake = new_lake(spark)
+    stream = Stream(new_topic(lake), lake, max_per_batch=_batch_cap(messages, share))
     monitor = LagMonitor(stream)
     day = utc_date("arrived_at")
     first_day = messages.agg(F.min(day)).first()[0]
@@ -150,6 +146,37 @@ def stream_lag_monitor(spark: SparkSession, data_dir: str, share: float = 0.25)
     return monitor.table.read()
 
 
+def outage_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    share: float = 0.2,
+    stopped_at: datetime = datetime(2025, 1, 6, tzinfo=UTC),
+) -> DataFrame:
+    """What the three zones hold once they have caught up with an outage in capped batches."""
+    lake = new_lake(spark)
+    stream = Stream(new_topic(lake), lake)
+    messages = Dataset(spark, data_dir).messages()
+    stream.topic.append(messages.where(F.col("arrived_at") < stopped_at))
+    ingest.run_ingest(stream)
+
+    backlog = messages.where(F.col("arrived_at") >= stopped_at)
+    stream.topic.append(backlog)
+    monitor = LagMonitor(stream)
+    monitor.watch(*ingest.start_ingest(replace(stream, max_per_batch=_batch_cap(backlog, share))))
+    contents = zone_contents(lake, by=["sensor"])
+    return contents.select("zone", "sensor", "n_rows", "n_readings", _largest_batch(monitor))
+
+
+def history_replay(spark: SparkSession, data_dir: str, share: float = 0.2) -> DataFrame:
+    """Publish the history in time order, ingest it in capped batches and read back its windows."""
+    readings, lake = Dataset(spark, data_dir).readings(), new_lake(spark)
+    stream = Stream(new_topic(lake), lake, max_per_batch=_batch_cap(readings, share))
+    stream.topic.publish(readings, decimals=None)
+    monitor = LagMonitor(stream)
+    monitor.watch(ingest.start_consumption_zone(stream))
+    return lake.consumption.read().select("*", _largest_batch(monitor))
+
+
 def readings_to_report_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry posts and sender messages through topic, stream and lake to the sensor report."""
     tables = Dataset(spark, data_dir)
@@ -160,4 +187,9 @@ def readings_to_report_end_to_end(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _batch_cap(messages: DataFrame, share: float) -> int:
-    return max(math.ceil(messages.count() * share), 1)
+    return max(math.ceil(messages.count() * Fraction(str(share))), 1)
+
+
+def _largest_batch(monitor: LagMonitor) -> Column:
+    largest = monitor.table.read().agg(F.max("n_messages")).first()[0]
+    return F.lit(largest).cast("bigint").alias("largest_batch")

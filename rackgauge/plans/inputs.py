@@ -1,7 +1,6 @@
 """The starting points that the queries share."""
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +66,3 @@ def lake_after_daily_runs(
     for _ in daily_deliveries(Dataset(spark, data_dir).topic().read(), stream.topic):
         await_all(start_job(stream))
     return lake
-
-
-def capped_stream(spark: SparkSession, max_per_batch: int) -> Stream:
-    """An empty topic, with files small enough that a capped batch has one for every core."""
-    lake = new_lake(spark)
-    segment_size = max(max_per_batch // spark.sparkContext.defaultParallelism, 1)
-    topic = new_topic(lake)
-    topic = replace(topic, segment_size=min(segment_size, topic.segment_size))
-    return Stream(topic, lake, max_per_batch=max_per_batch)

@@ -23,9 +23,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._hadoop.isFile(self._path(path))
 
-    def matches(self, pattern: str) -> bool:
-        """Whether any path matches a glob pattern."""
-        return bool(self._hadoop.globStatus(self._path(pattern)))
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        entries = self._hadoop.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString() for entry in entries]
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
@@ -46,6 +47,9 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 
+    def set_modified(self, path: str, epoch_millis: int) -> None:
+        self._hadoop.setTimes(self._path(path), epoch_millis, -1)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to the unused name ``target``. Repeating a move does nothing."""
         destination = self._path(target)

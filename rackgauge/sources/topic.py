@@ -43,8 +43,8 @@ class Topic(Protocol):
     def read(self, period: Period | None = None) -> DataFrame:
         """All messages that the topic holds now, or those that arrived in a ``period``."""
 
-    def stream(self, max_per_batch: int | None = None) -> DataFrame:
-        """The messages as a stream from the earliest on, at most ``max_per_batch`` at a time."""
+    def stream(self) -> DataFrame:
+        """The messages as a stream from the earliest on."""
 
     def publish(self, readings: DataFrame, ordered: bool = True, decimals: int | None = 2) -> None:
         """Send each reading as a message, all sensor types in time order if ``ordered``."""
@@ -144,7 +144,7 @@ class FolderTopic:
     """Parquet files that stand in for a topic, with one publisher at a time.
 
     ``path`` is a folder, or a single file for a recording that is only read. No file written
-    here holds more than ``segment_size`` messages, which is what lets a stream cap its batches.
+    here holds more than ``segment_size`` messages.
     """
 
     spark: SparkSession
@@ -158,15 +158,8 @@ class FolderTopic:
     def read(self, period: Period | None = None) -> DataFrame:
         return _arrived_in(period, self._open(self.path))
 
-    def stream(self, max_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", "true")
-        if max_per_batch is not None:
-            if max_per_batch < self.segment_size:
-                raise ValueError(
-                    f"A batch takes whole files of up to {self.segment_size} messages, "
-                    f"so it can't be capped at {max_per_batch}"
-                )
-            reader = reader.option("maxFilesPerTrigger", max_per_batch // self.segment_size)
         if self._fs.is_file(self.path):
             # A file stream refuses a single file, but takes a pattern that matches only it.
             folder, separator, name = self.path.rpartition("/")

@@ -54,7 +54,7 @@ def learn_limits(lake: Lake, history: DataFrame) -> None:
 def start_rule_alerts(stream: Stream, sensor_types: DataFrame) -> StreamingQuery:
     """'rules': every reading beyond a bound of the rule table, with that bound and its side."""
     is_high = F.col("value") > F.col("alert_high")
-    broken = flag_with_rules(stream.readings(), sensor_types).where("is_anomaly")
+    broken = flag_with_rules(stream.readings("alerts_rules"), sensor_types).where("is_anomaly")
     details = {
         "side": F.when(is_high, "high").otherwise("low"),
         "bound": F.when(is_high, F.col("alert_high")).otherwise(F.col("alert_low")),
@@ -76,19 +76,20 @@ def start_limit_verdicts(stream: Stream) -> StreamingQuery:
             judged = apply_limits(materialize(batch, "batch"), limits.read())
             verdicts.append_batch(judged, batch_id)
 
-    readings = attributed(stream.readings()).select(*POSITION, *SERIES, "value")
+    readings = attributed(stream.readings("alerts_verdicts")).select(*POSITION, *SERIES, "value")
     return stream.start("alerts_verdicts", readings.writeStream.foreachBatch(judge))
 
 
 def start_silence_alerts(stream: Stream, limit: timedelta = timedelta(hours=2)) -> StreamingQuery:
     """'silences': every time that a series sends nothing for longer than ``limit``."""
-    found = windows.silences(attributed(stream.credible_readings()), limit, stream.lateness)
+    readings = attributed(stream.credible_readings("alerts_silences"))
+    found = windows.silences(readings, limit, stream.lateness)
     return _start(stream, "silences", found, large_state=True)
 
 
 def start_hot_humid_alerts(stream: Stream) -> StreamingQuery:
     """'hot_humid': every window in which a rack is both too hot and too humid."""
-    readings = attributed(stream.credible_readings())
+    readings = attributed(stream.credible_readings("alerts_hot_humid"))
     found = windows.hot_and_humid(readings, stream.window_size, stream.lateness)
     return _start(stream, "hot_humid", found, large_state=True)
 
@@ -97,7 +98,7 @@ def start_anomaly_density(
     stream: Stream, size: timedelta = timedelta(hours=2), slide: timedelta = timedelta(minutes=30)
 ) -> StreamingQuery:
     """'density': each series' readings and anomalies in overlapping windows."""
-    readings = attributed(stream.credible_readings())
+    readings = attributed(stream.credible_readings("alerts_density"))
     found = windows.sliding_anomalies(readings, size, slide, stream.lateness)
     return _start(stream, "density", found, large_state=True)
 

@@ -48,7 +48,7 @@ def start_fault_alerts(stream: Stream, length: RunLength = SUSTAINED) -> Streami
     carried = Snapshots(stream.lake.spark, f"{stream.lake.checkpoint(_JOB)}/points", _POINT)
     watch = _FaultWatch(fault_alert_table(stream.lake), carried, length, stream.lateness)
     watch.alerts.create()
-    readings = timed(attributed(stream.credible_readings())).select(*IDENTITY, "is_anomaly")
+    readings = timed(attributed(stream.credible_readings(_JOB))).select(*IDENTITY, "is_anomaly")
     return stream.start(_JOB, readings.writeStream.foreachBatch(watch.process))
 
 

@@ -9,7 +9,6 @@ from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rackgauge.operators.cleaning import blank_sensor_as_null, curate, ingest_partitions
@@ -30,7 +29,7 @@ def start_ingest(
     starters = [
         partial(start_raw_zone, stream),
         partial(start_curated_zone, stream, validate_by),
-        partial(start_consumption_zone, stream, drop_replays),
+        partial(start_consumption_zone, stream, drop_replays, validate_by),
     ]
     if validate_by is not None:
         starters.append(partial(start_quarantine, stream, validate_by))
@@ -39,7 +38,8 @@ def start_ingest(
 
 def start_raw_zone(stream: Stream) -> StreamingQuery:
     """Append the plausible readings to the raw zone, stamped with the time of ingestion."""
-    return stream.start("raw", stream.lake.raw.stream_writer(ingest_partitions(stream.readings())))
+    readings = ingest_partitions(stream.readings("raw"))
+    return stream.start("raw", stream.lake.raw.stream_writer(readings))
 
 
 def start_curated_zone(stream: Stream, validate_by: DataFrame | None = None) -> StreamingQuery:
@@ -47,17 +47,16 @@ def start_curated_zone(stream: Stream, validate_by: DataFrame | None = None) ->
 
     With a rule table to ``validate_by``, those that belong in the quarantine are left out.
     """
-    if validate_by is None:
-        parsed = parse_readings(stream.messages())
-    else:
-        parsed = _checked(stream, validate_by).where(F.col("reason").isNull())
+    parsed = only_valid(parse_readings(stream.messages("curated")), validate_by)
     writer = stream.lake.curated.stream_writer(curate(parsed, stream.catalog))
     return stream.start("curated", writer)
 
 
-def start_consumption_zone(stream: Stream, drop_replays: bool = False) -> StreamingQuery:
-    """Append each window to the consumption zone when it closes."""
-    readings = blank_sensor_as_null(stream.credible_readings())
+def start_consumption_zone(
+    stream: Stream, drop_replays: bool = False, validate_by: DataFrame | None = None
+) -> StreamingQuery:
+    """Append each window of the curated readings to the consumption zone when it closes."""
+    readings = blank_sensor_as_null(stream.credible_readings("consumption", validate_by))
     windows = closed_window_stats(readings, stream.window_size, stream.lateness, drop_replays)
     writer = stream.lake.consumption.stream_writer(windows)
     return stream.start("consumption", writer, large_state=drop_replays)
@@ -65,13 +64,14 @@ def start_consumption_zone(stream: Stream, drop_replays: bool = False) -> Stream
 
 def start_archive(stream: Stream) -> StreamingQuery:
     """Append every message, good or bad, to the archive from which the zones can be rebuilt."""
-    messages = ingest_partitions(stream.messages())
+    messages = ingest_partitions(stream.messages("archive"))
     return stream.start("archive", stream.lake.archive.stream_writer(messages))
 
 
 def start_quarantine(stream: Stream, sensor_types: DataFrame) -> StreamingQuery:
     """Append each message that fails validation to the quarantine, intact and with the reason."""
-    refused = _checked(stream, sensor_types).where(F.col("reason").isNotNull())
+    checked = validate(parse_readings(stream.messages("quarantine")), sensor_types, check_time=True)
+    refused = checked.withColumnRenamed("reject_reason", "reason").dropna(subset="reason")
     return stream.start("quarantine", stream.lake.quarantine.stream_writer(refused))
 
 
@@ -83,11 +83,6 @@ def start_validated_ingest(stream: Stream, sensor_types: DataFrame) -> list[Stre
     )
 
 
-def _checked(stream: Stream, sensor_types: DataFrame) -> DataFrame:
-    checked = validate(parse_readings(stream.messages()), sensor_types, check_time=True)
-    return checked.withColumnRenamed("reject_reason", "reason")
-
-
 def _start_together(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
     """Start all of the queries or, if one can't start, leave none running."""
     with ExitStack() as cleanup:

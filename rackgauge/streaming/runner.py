@@ -12,12 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rackgauge.catalog import DEFAULT_CATALOG, Rules
 from rackgauge.functions import clock
 from rackgauge.operators.cleaning import enrich
-from rackgauge.operators.messages import parse_readings
+from rackgauge.operators.messages import only_valid, parse_readings
 from rackgauge.operators.windows import ALLOWED_LATENESS, WINDOW_SIZE
 from rackgauge.session import temporary_settings
 from rackgauge.sources.lake import Lake
 from rackgauge.sources.table import WRITE_UNSORTED
-from rackgauge.sources.topic import Topic
+from rackgauge.sources.topic import FolderTopic, KafkaTopic, Topic
+from rackgauge.streaming.intake import Intake
 
 # State that grows with the fleet is kept on the executors' disks rather than on their heaps.
 _LARGE_STATE = {
@@ -39,8 +40,11 @@ class Stream:
     others late. ``max_clock_lead`` prevents that: readings timed further than this after their own
     arrival still reach the raw and curated zones, but no window and no fault alert.
 
-    A job's first run fixes its ``state_partitions`` for good. Each costs files in every batch, so
-    the default is one per core rather than the session's setting for batch shuffles.
+    ``max_per_batch`` caps the messages of a batch. Kafka then hands them over in the order of their
+    offsets; a folder is read through an ``Intake``, so that the cap changes no result.
+
+    A job's first run fixes its ``state_partitions`` for good, by default at the session's number of
+    shuffle partitions.
     """
 
     topic: Topic
@@ -53,20 +57,28 @@ class Stream:
     max_clock_lead: timedelta | None = None
     state_partitions: int | None = None
 
-    def messages(self) -> DataFrame:
-        """The topic's messages, undecoded."""
-        return self.topic.stream(self.max_per_batch)
+    def messages(self, job: str) -> DataFrame:
+        """The topic's messages, undecoded, for the job that will be started under this name."""
+        if intake := self._intake(job):
+            return intake.stream()
+        if isinstance(self.topic, KafkaTopic):
+            return self.topic.stream(self.max_per_batch)
+        return self.topic.stream()
+
+    def readings(self, job: str, validate_by: DataFrame | None = None) -> DataFrame:
+        """The plausible readings in those messages, flagged.
 
-    def readings(self) -> DataFrame:
-        """The plausible readings in those messages, flagged."""
-        return enrich(parse_readings(self.messages()), self.catalog)
+        With a rule table to ``validate_by``, those that belong in the quarantine are left out.
+        """
+        return enrich(only_valid(parse_readings(self.messages(job)), validate_by), self.catalog)
 
-    def credible_readings(self) -> DataFrame:
+    def credible_readings(self, job: str, validate_by: DataFrame | None = None) -> DataFrame:
         """The readings that may move event time forward."""
+        readings = self.readings(job, validate_by)
         if self.max_clock_lead is None:
-            return self.readings()
+            return readings
         latest = F.unix_millis("arrived_at") + clock.millis(self.max_clock_lead)
-        return self.readings().where(F.col("timestamp") <= latest)
+        return readings.where(F.col("timestamp") <= latest)
 
     def start(
         self, name: str, writer: DataStreamWriter, large_state: bool = False
@@ -83,10 +95,19 @@ class Stream:
             **WRITE_UNSORTED,
             **(_LARGE_STATE if large_state else {}),
         }
-        n_partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        sizing = {"spark.sql.shuffle.partitions": str(n_partitions)}
+        n_partitions = self.state_partitions
+        sizing = {"spark.sql.shuffle.partitions": str(n_partitions)} if n_partitions else {}
         with temporary_settings(spark, defaults), temporary_settings(spark, sizing, override=True):
-            return writer.start(checkpointLocation=self.lake.checkpoint(name))
+            query = writer.start(checkpointLocation=self.lake.checkpoint(name))
+        if self.interval is not None and (intake := self._intake(name)):
+            intake.keep_filled(query, self.interval)
+        return query
+
+    def _intake(self, job: str) -> Intake | None:
+        if not isinstance(self.topic, FolderTopic):
+            return None
+        intake = Intake(self.topic, self.lake.checkpoint(job), self.max_per_batch)
+        return intake if intake.is_needed() else None
 
 
 def job_name(query_name: str) -> str:

@@ -38,7 +38,7 @@ def start_latest_readings(stream: Stream) -> StreamingQuery:
         totals = merged.agg(newest, F.sum("n_readings").alias("n_readings"))
         return totals.select(*SERIES, "newest.*", "n_readings")
 
-    readings = timed(attributed(stream.readings()))
+    readings = timed(attributed(stream.readings("latest_readings")))
     rows = readings.select(*IDENTITY, "is_anomaly", F.lit(1).alias("n_readings"))
     return _fold(stream, "latest_readings", rows, latest_readings_table(stream.lake), upsert)
 
@@ -49,7 +49,7 @@ def start_anomaly_counters(stream: Stream, capacity: int = 2000) -> StreamingQue
     def count(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return count_frequent_sources(stored, batch, capacity)
 
-    anomalies = stream.readings().where("is_anomaly").select("source").dropna()
+    anomalies = stream.readings("anomaly_counters").where("is_anomaly").select("source").dropna()
     return _fold(stream, "anomaly_counters", anomalies, anomaly_counters_table(stream.lake), count)
 
 

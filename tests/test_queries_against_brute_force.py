@@ -47,6 +47,37 @@ def test_backlog_is_drained_in_capped_batches(spark, data_dir):
     assert run.n_batches * run.largest_batch >= n_messages
 
 
+def test_a_capped_replay_of_the_history_keeps_every_closed_window(spark, data_dir):
+    replayed = ingest.history_replay(spark, data_dir).toArrow()
+    closed_windows = """
+        SELECT sensor, window_start, window_end, avg(value) AS mean, min(value) AS min,
+               max(value) AS max, count(*) AS obs_count, count(*) FILTER (is_anomaly) AS anomaly_count
+        FROM history WHERE window_end <= (SELECT max(event_time) - INTERVAL 2 MINUTE FROM history)
+        GROUP BY ALL"""
+    assert_same_rows(replayed.drop(["largest_batch"]), exact(closed_windows, data_dir))
+    n_readings = Dataset(spark, data_dir).readings().count()
+    assert replayed["largest_batch"][0].as_py() <= math.ceil(n_readings / 5)
+
+
+def test_catching_up_in_capped_batches_stores_what_one_batch_would(spark, data_dir):
+    zones = ingest.outage_catch_up(spark, data_dir).toArrow()
+    uncapped = """
+        WITH closed AS (
+            SELECT max(event_time) FILTER (arrived_at < '2025-01-06') - INTERVAL 2 MINUTE AS before,
+                   max(event_time) - INTERVAL 2 MINUTE AS finally
+            FROM streamed
+        )
+        SELECT unnest(['raw', 'curated']) AS zone, sensor, count(*) AS n_rows, n_rows AS n_readings
+        FROM streamed GROUP BY sensor
+        UNION ALL
+        SELECT 'consumption', sensor, count(DISTINCT window_start), count(*) FROM streamed, closed
+        WHERE window_end <= finally AND (arrived_at < '2025-01-06' OR window_end > before)
+        GROUP BY sensor"""
+    assert_same_rows(zones.drop(["largest_batch"]), exact(uncapped, data_dir))
+    backlog = exact("SELECT count(*) FROM messages WHERE arrived_at >= '2025-01-06'", data_dir)
+    assert zones["largest_batch"][0].as_py() <= math.ceil(backlog[0][0].as_py() / 5)
+
+
 def test_lag_monitor_sees_the_outage_and_the_recovery(spark, awkward_dir):
     batches = ingest.stream_lag_monitor(spark, awkward_dir).toPandas().sort_values("batch_id")
     n_messages = Dataset(spark, awkward_dir).messages().count()

@@ -2,18 +2,21 @@
 
 import json
 import logging
+import time
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rackgauge.session import temporary_settings
 from rackgauge.sources.table import MaintainedTable
 from rackgauge.streaming import ingest
 from rackgauge.streaming.monitor import LagMonitor, offset_backlog
 from rackgauge.streaming.runner import await_all, running
-from tests.builders import HOT, at, deliver, forget_last_commit, reading, values
+from tests.builders import HOT, at, deliver, forget_last_commit, reading, sent, values
 
 
 def windows(stream):
@@ -124,7 +127,7 @@ def test_a_job_leaves_the_settings_of_the_session_as_they_were(spark, stream):
 
 
 def test_the_monitor_warns_of_a_growing_backlog_across_restarts(stream, caplog):
-    capped = replace(stream, topic=replace(stream.topic, segment_size=2), max_per_batch=2)
+    capped = replace(stream, max_per_batch=2)
     for n_messages in (2, 6):
         deliver(capped.topic, *[reading()] * n_messages)
         monitor = LagMonitor(capped)
@@ -134,6 +137,71 @@ def test_the_monitor_warns_of_a_growing_backlog_across_restarts(stream, caplog):
     assert caplog.messages == ["The backlog of raw has grown to 4"]
 
 
+def test_a_cap_that_comes_and_goes_changes_no_window_of_a_shuffled_backlog(stream):
+    assert run_windows(stream, [0, 10]) == [(at(0), 1)]
+    capped = replace(stream, max_per_batch=7)
+    deliver(stream.topic, *map(reading, Random(1).sample(range(30), 30)))
+    query = ingest.start_consumption_zone(capped)
+    await_all(query)
+    assert max(progress.numInputRows for progress in query.recentProgress) <= 7
+    closed = [(at(0), 1), (at(5), 5), (at(10), 6), (at(15), 5), (at(20), 5)]
+    assert windows(stream) == closed
+    assert run_windows(stream, [26, 40]) == [*closed, (at(25), 6)]
+
+
+def test_a_capped_ingest_keeps_the_windows_of_every_published_sensor(spark, stream, lake):
+    sensors = ("humidity", "pressure", "temperature")
+    rows = [reading(minute, sensor=sensor) for sensor in sensors for minute in range(18)]
+    stream.topic.publish(sent(spark, rows))
+    await_all(ingest.start_consumption_zone(replace(stream, max_per_batch=18)))
+    assert values(lake.consumption.read(), "sensor", "obs_count") == sorted(
+        (sensor, 5) for sensor in sensors * 3
+    )
+
+
+def test_a_stop_in_the_middle_of_a_capped_run_loses_and_doubles_nothing(stream, lake, monkeypatch):
+    append_batch = MaintainedTable.append_batch
+
+    def stop_after_the_second(table, rows, batch_id):
+        append_batch(table, rows, batch_id)
+        assert batch_id < 1
+
+    deliver(stream.topic, *map(reading, range(24)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(MaintainedTable, "append_batch", stop_after_the_second)
+        await_all(ingest.start_curated_zone(replace(stream, max_per_batch=6)))
+    with pytest.raises(ValueError, match="segments of 2 messages"):
+        ingest.start_curated_zone(replace(stream, max_per_batch=1))
+    await_all(ingest.start_curated_zone(replace(stream, max_per_batch=5)))
+    assert values(lake.curated.read(), "event_time") == list(map(at, range(24)))
+
+
+def test_a_capped_job_that_keeps_running_takes_up_new_deliveries(stream, lake):
+    capped = replace(stream, max_per_batch=3, interval=timedelta(0))
+    with running(ingest.start_archive(capped)) as (query,):
+        deliver(stream.topic, *[reading()] * 5)
+        deadline = time.monotonic() + 60
+        while sum(sizes := [p.numInputRows for p in query.recentProgress]) < 5:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+    assert max(sizes) == 3
+    assert lake.archive.read().count() == 5
+
+
+def test_state_is_partitioned_as_the_session_says(spark, stream):
+    deliver(stream.topic, reading())
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "5"}, override=True):
+        query = ingest.start_consumption_zone(stream)
+    await_all(query)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 5
+
+
+def test_a_quarantined_sensor_gets_no_windows(stream, lake, rule_table):
+    deliver(stream.topic, reading(), reading(sensor="lux"), reading(10))
+    await_all(*ingest.start_ingest(stream, validate_by=rule_table))
+    assert values(lake.consumption.read(), "sensor") == ["temperature"]
+
+
 def test_a_kafka_backlog_is_read_from_the_offsets():
     source = {"latestOffset": {"t": {"0": 10, "1": 7}}, "endOffset": {"t": {"0": 4}}}
     assert offset_backlog(source) == 13

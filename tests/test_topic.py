@@ -3,7 +3,6 @@
 from itertools import pairwise
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from rackgauge import schemas
@@ -31,11 +30,6 @@ def test_only_accepted_posts_are_published_and_unchanged(spark, topic):
     assert values(parse_readings(topic.read()), "msg_key", "value") == [(b"humidity", 50.125)] * 2
 
 
-def test_a_cap_below_the_file_size_is_refused(topic):
-    with pytest.raises(ValueError, match="whole files"):
-        topic.stream(max_per_batch=10)
-
-
 def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement(spark):
     topic = open_topic(spark, "kafka://one:9092,two:9092")
     reading_options, writing_options = topic.read_options(500), topic.write_options()
