@@ -3,11 +3,15 @@
 New files are written under ``_changes``, where readers don't look. One rename commits them, and
 they are then moved into place. Every move can be repeated, so anyone can complete a swap that was
 interrupted. Replaced files move to ``_retired``; they are never deleted.
+
+Files are replaced one partition after the other. A reader that knows nothing of swaps therefore
+never sees a row twice, and misses rows of at most the one partition that is being swapped.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 from uuid import uuid4
 
 from rackgauge.sources.filesystem import FileSystem
@@ -66,8 +70,11 @@ class FileSwaps:
 
     def _complete(self, swap: str, manifest: Mapping[str, Sequence[str]]) -> None:
         pending = self._folder("pending", swap)
-        self._move_all(manifest["replaced"], self._root, f"{self._root}/_retired/{swap}")
-        self._move_all(manifest["added"], pending, self._root)
+        added = _by_partition(manifest["added"])
+        for partition, replaced in _by_partition(manifest["replaced"]).items():
+            self._move_all(replaced, self._root, f"{self._root}/_retired/{swap}")
+            self._move_all(added.pop(partition, []), pending, self._root)
+        self._move_all(list(chain.from_iterable(added.values())), pending, self._root)
         self._fs.move(pending, self._folder("done", swap))
 
     def _move_all(self, names: Sequence[str], source: str, target: str) -> None:
@@ -79,3 +86,10 @@ class FileSwaps:
 
     def _folder(self, state: str, swap: str = "") -> str:
         return f"{self._root}/_changes/{state}/{swap}"
+
+
+def _by_partition(files: Sequence[str]) -> dict[str, list[str]]:
+    partitions: dict[str, list[str]] = {}
+    for file in files:
+        partitions.setdefault(file.rpartition("/")[0], []).append(file)
+    return partitions

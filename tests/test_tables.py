@@ -1,6 +1,7 @@
 """Stored tables: what comes back, and what is left after a stop in the middle of a change."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
@@ -78,14 +79,8 @@ def test_a_task_that_dies_halfway_and_is_retried_writes_its_rows_once(spark, tab
     assert values(table.read(), "n") == list(range(30_000))
 
 
-@pytest.mark.parametrize("whole_table", [True, False])
-@pytest.mark.parametrize("n_moves", range(6))
-def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(
-    table, rows, monkeypatch, n_moves, whole_table
-):
-    old, new = [("a", 1), ("b", 2)], [("b", 3), ("c", 4)]
-    table.append(rows(*old))
-    files = file_names(table.files())
+@contextmanager
+def stopped_after(n_moves):
     move, moves = FileSystem.move, count()
 
     def move_until_stopped(*args):
@@ -93,8 +88,18 @@ def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(
             raise InterruptedError
         move(*args)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(FileSystem, "move", move_until_stopped)
+        yield
+
+
+@pytest.mark.parametrize("whole_table", [True, False])
+@pytest.mark.parametrize("n_moves", range(6))
+def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(table, rows, n_moves, whole_table):
+    old, new = [("a", 1), ("b", 2)], [("b", 3), ("c", 4)]
+    table.append(rows(*old))
+    files = file_names(table.files())
+    with stopped_after(n_moves):
         if whole_table:
             table.overwrite(rows(*new))
         else:
@@ -102,6 +107,19 @@ def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(
     assert values(table.read(), "name", "n") == (new if n_moves else old)
 
 
+@pytest.mark.parametrize("n_moves", range(11))
+def test_a_plain_reader_of_a_stopped_swap_lacks_one_partition_at_most(spark, table, rows, n_moves):
+    for n in (1, 2):
+        table.append(rows(*((name, n) for name in "abc")))
+    whole = values(table.read(), "name", "n")
+    with stopped_after(n_moves):
+        table.replace_files(file_names(table.files()), table.read().coalesce(1))
+    seen = values(spark.read.parquet(table.path), "name", "n")
+    assert len(seen) == len(set(seen))
+    assert len({name for name, _ in set(whole) - set(seen)}) <= 1
+    assert values(table.read(), "name", "n") == whole
+
+
 def test_a_reader_that_helps_a_running_writer_loses_nothing(table, rows):
     table.create()
     batch = rows(*((f"name-{n}", n) for n in range(10)))
