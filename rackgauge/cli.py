@@ -186,10 +186,11 @@ class Commands:
         period = (self.args.start, self.args.end)
         return serving.stored_anomalies(self._lake(), self.args.sensor, *period)
 
-    @_takes("--lake", "--sensor-types", *_RESULT)
+    @_takes("--lake", "--sensor-types", "--quarantine", *_RESULT)
     def repair(self) -> DataFrame:
         """Replay from the archive what the curated zone lacks."""
-        return maintenance.repair_and_reconcile(self._lake(), self._catalog())
+        rules = self.sensors() if self.args.quarantine else None
+        return maintenance.repair_and_reconcile(self._lake(), self._catalog(), rules)
 
     @_takes("--lake", "--sensor-types", *_RESULT)
     def reflag(self) -> DataFrame:

@@ -14,38 +14,48 @@ from rackgauge.catalog import DEFAULT_CATALOG, Rules
 from rackgauge.operators.cleaning import curate, flag_with_rules
 from rackgauge.operators.copies import absent_from
 from rackgauge.operators.joins import null_safe_join
-from rackgauge.operators.messages import parse_readings
+from rackgauge.operators.messages import only_valid, parse_readings
 from rackgauge.operators.reports import daily_counts, per_sensor_day
 from rackgauge.operators.windows import WINDOW_KEYS, WINDOW_SIZE, window_stats
 from rackgauge.schemas import POSITION
 from rackgauge.sources.lake import EVENT_KEYS, Lake
+from rackgauge.sources.repairs import RepairLog
 from rackgauge.sources.scratch import materialize
 from rackgauge.sources.table import MaintainedTable, file_names
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def repair_curated(lake: Lake, catalog: Rules = DEFAULT_CATALOG) -> DataFrame:
+def repair_curated(
+    lake: Lake, catalog: Rules = DEFAULT_CATALOG, validate_by: DataFrame | None = None
+) -> DataFrame:
     """Replay into the curated zone the archived messages that it lacks, and return the new rows.
 
     Messages are matched by their position in the topic, so a reading that was sent twice ends up
-    twice. This is for gaps that the stream won't fill itself, as when the topic has expired them.
+    twice. Those in the quarantine stay out, as do those that fail the rules to ``validate_by``.
+    Run this while the zone's stream is down. When it resumes, it skips what was repaired.
     """
-    lake.curated.create()
-    stored = lake.curated.read().select(*POSITION).dropna()
+    zone, log = lake.curated, RepairLog(lake)
+    zone.create()
+    log.complete()
+    stored = zone.read().select(*POSITION).dropna()
     missing = lake.archive.read().join(stored, list(POSITION), "anti")
-    readings = curate(parse_readings(missing), catalog).select(*lake.curated.columns)
-    added = materialize(readings, "repair")
-    lake.curated.append(added)
+    readings = _curatable(lake, missing, catalog, validate_by)
+    added = materialize(readings.select(*zone.columns), "repair")
+    if not added.isEmpty():
+        log.add(added)
     return added
 
 
-def repair_and_reconcile(lake: Lake, catalog: Rules = DEFAULT_CATALOG) -> DataFrame:
+def repair_and_reconcile(
+    lake: Lake, catalog: Rules = DEFAULT_CATALOG, validate_by: DataFrame | None = None
+) -> DataFrame:
     """Repair the curated zone, and count per sensor and day whether it now matches the archive."""
     lake.curated.create()
-    archived = curate(parse_readings(lake.archive.read()), catalog)
+    RepairLog(lake).complete()
+    archived = _curatable(lake, lake.archive.read(), catalog, validate_by)
     before = lake.curated.read()
-    added = repair_curated(lake, catalog)
+    added = repair_curated(lake, catalog, validate_by)
     return daily_counts(n_raw=archived, n_before=before, n_added=added, n_after=lake.curated.read())
 
 
@@ -142,3 +152,11 @@ def compact(table: MaintainedTable, target_bytes: int = TARGET_FILE_BYTES) -> No
         rows = table.read_by_file(small_files).join(bins, "file")
         task = F.pmod("task", F.lit(n_tasks)).cast("int")
         table.replace_files(small_files, rows.repartitionById(n_tasks, task))
+
+
+def _curatable(
+    lake: Lake, messages: DataFrame, catalog: Rules, validate_by: DataFrame | None
+) -> DataFrame:
+    if lake.quarantine.exists():
+        messages = messages.join(lake.quarantine.read().select(*POSITION), list(POSITION), "anti")
+    return curate(only_valid(parse_readings(messages), validate_by), catalog)

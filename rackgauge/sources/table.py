@@ -195,12 +195,17 @@ class MaintainedTable(Table):
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """From within ``foreachBatch``: add rows, unless this batch has added them before."""
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if self._swaps.has_batch(query_id, batch_id):
+        if not self.append_once(rows, query_id, batch_id):
             # The rows are stored already, but the stream's state only advances if they are read.
             rows.write.format("noop").mode("append").save()
-            return
+
+    def append_once(self, rows: DataFrame, writer: str, batch_id: int = 0) -> bool:
+        """Add a writer's latest batch of rows. False, and no change, if it is stored already."""
+        if self._swaps.has_batch(writer, batch_id):
+            return False
         staged = self._stage(self.balanced(rows))
-        self._swaps.commit_batch(query_id, batch_id, staged, self._list(staged))
+        self._swaps.commit_batch(writer, batch_id, staged, self._list(staged))
+        return True
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that a small partition gets one file and a large one many writers.

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rackgauge.operators.cleaning import blank_sensor_as_null, curate, ingest_partitions
-from rackgauge.operators.messages import parse_readings, validate
+from rackgauge.operators.messages import only_valid, parse_readings, validate
+from rackgauge.sources.repairs import RepairLog
 from rackgauge.streaming.runner import Stream, await_all
 from rackgauge.streaming.windows import closed_window_stats
 
@@ -45,11 +46,18 @@ def start_raw_zone(stream: Stream) -> StreamingQuery:
 def start_curated_zone(stream: Stream, validate_by: DataFrame | None = None) -> StreamingQuery:
     """Append the plausible readings to the curated zone, however late they come.
 
-    With a rule table to ``validate_by``, those that belong in the quarantine are left out.
+    With a rule table to ``validate_by``, those that belong in the quarantine are left out. So are
+    those that a repair has stored while the stream was down.
     """
+    zone, repairs = stream.lake.curated, RepairLog(stream.lake)
+    zone.create()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        zone.append_batch(repairs.unrepaired(batch), batch_id)
+
     parsed = only_valid(parse_readings(stream.messages("curated")), validate_by)
-    writer = stream.lake.curated.stream_writer(curate(parsed, stream.catalog))
-    return stream.start("curated", writer)
+    readings = curate(parsed, stream.catalog).select(*zone.columns)
+    return stream.start("curated", readings.writeStream.foreachBatch(append))
 
 
 def start_consumption_zone(

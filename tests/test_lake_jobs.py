@@ -12,8 +12,13 @@ from rackgauge.jobs.backfill import backfill_consumption, backfill_curated
 from rackgauge.operators.cleaning import curate
 from rackgauge.operators.messages import parse_readings
 from rackgauge.operators.windows import WINDOW_KEYS, window_stats
-from rackgauge.sources.table import MissingTableError
-from rackgauge.streaming.ingest import start_archive, start_curated_zone
+from rackgauge.sources.table import MaintainedTable, MissingTableError
+from rackgauge.streaming.ingest import (
+    start_archive,
+    start_consumption_zone,
+    start_curated_zone,
+    start_quarantine,
+)
 from rackgauge.streaming.runner import await_all
 from tests.builders import HOT, RACK, at, deliver, flagged, messages, reading, sent, values
 
@@ -37,6 +42,32 @@ def test_a_repair_adds_only_what_is_missing(stream, lake):
     assert len(files(lake.curated) ^ before) == 1
 
 
+@pytest.mark.parametrize("repair_finishes", [True, False])
+def test_a_stream_that_resumes_after_a_repair_stores_each_position_once(
+    stream, lake, monkeypatch, repair_finishes
+):
+    deliver(stream.topic, reading(0), reading(1))
+    await_all(start_curated_zone(stream))
+    deliver(stream.topic, reading(2), reading(2))
+    await_all(start_archive(stream))
+    with monkeypatch.context() as patch:
+        if not repair_finishes:
+            patch.setattr(MaintainedTable, "append_once", lambda *_: None)
+        maintenance.repair_curated(lake)
+    deliver(stream.topic, reading(3))
+    await_all(start_curated_zone(stream))
+    assert values(lake.curated.read(), "event_time") == list(map(at, (0, 1, 2, 2, 3)))
+
+
+def test_a_repair_leaves_out_what_belongs_in_the_quarantine(stream, lake, rule_table):
+    deliver(stream.topic, reading(), reading(sensor="lux"))
+    await_all(start_archive(stream))
+    maintenance.repair_curated(lake, validate_by=rule_table)
+    await_all(start_quarantine(stream, rule_table))
+    maintenance.repair_curated(lake)
+    assert values(lake.curated.read(), "sensor") == ["temperature"]
+
+
 def test_a_merge_inserts_each_new_reading_once(spark, lake):
     untimed = reading(timestamp=None, source=None)
     backfill_curated(lake, sent(spark, [reading(0), reading(0), untimed]))
