@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackgauge.catalog import DEFAULT_CATALOG, Rules
+from rackgauge.functions import clock
 from rackgauge.operators.cleaning import curate, flag_with_rules
 from rackgauge.operators.copies import absent_from
 from rackgauge.operators.joins import null_safe_join
@@ -18,10 +19,12 @@ from rackgauge.operators.messages import only_valid, parse_readings
 from rackgauge.operators.reports import daily_counts, per_sensor_day
 from rackgauge.operators.windows import WINDOW_KEYS, WINDOW_SIZE, window_stats
 from rackgauge.schemas import POSITION
+from rackgauge.sources.checkpoints import Checkpoint
 from rackgauge.sources.lake import EVENT_KEYS, Lake
 from rackgauge.sources.repairs import RepairLog
 from rackgauge.sources.scratch import materialize
 from rackgauge.sources.table import MaintainedTable, file_names
+from rackgauge.streaming.windows import CLOCK_LEAD
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -104,7 +107,10 @@ def correct_windows(
     stored, curated = lake.consumption.read(), lake.curated.read()
     if since is not None:
         curated = curated.where(F.make_date(*EVENT_KEYS) >= since)
-    closed_until = stored.agg(F.max("window_end")).scalar()
+    # A stream also closes windows that it has no row for, and a backfill has no watermark.
+    watermark = Checkpoint(lake.spark, lake.checkpoint("consumption")).watermark_millis()
+    streamed_until = F.timestamp_millis(F.lit(watermark - clock.millis(CLOCK_LEAD)))
+    closed_until = F.greatest(stored.agg(F.max("window_end")).scalar(), streamed_until)
     complete = window_stats(curated, size).where(F.col("window_end") <= closed_until)
     counted = stored.select(*WINDOW_KEYS, F.col("obs_count").alias("n_counted"))
     corrections = (

@@ -104,6 +104,15 @@ def test_correcting_windows_leaves_open_and_older_ones_alone(spark, lake):
     assert counts == [(at(-5), 1), (at(0), 2), (at(5), 1), (at(10), 1)]
 
 
+def test_windows_that_a_fast_clock_closed_while_empty_are_restored(stream, lake):
+    for minutes in ((0, 1, 600), (10, 11, 20, 30)):
+        deliver(stream.topic, *map(reading, minutes))
+        await_all(start_curated_zone(stream), start_consumption_zone(stream))
+    restored = [(at(10), 2), (at(20), 1), (at(30), 1)]
+    assert values(maintenance.correct_windows(lake), "window_start", "n_missed") == restored
+    assert values(lake.consumption.read(), "window_start", "obs_count") == [(at(0), 2), *restored]
+
+
 def test_an_upsert_matches_null_keys_and_can_be_repeated(spark, lake):
     backfill_consumption(lake, flagged(spark, [reading(sensor=None), reading()]))
     newer = window_stats(flagged(spark, [reading(minute, sensor=None) for minute in (0, 1, 5)]))
