@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rackgauge import schemas
 from rackgauge.catalog import DEFAULT_CATALOG, Rules, UnknownSensorError, sensor_catalog
-from rackgauge.jobs import backfill, maintenance, publishing, reporting, serving
+from rackgauge.jobs import backfill, maintenance, publishing, reporting, retention, serving
 from rackgauge.operators.cleaning import attributed, curate, timed
 from rackgauge.operators.faults import fault_quality_tag
 from rackgauge.plans.directory import ready_made_queries
@@ -216,6 +216,11 @@ class Commands:
         if lake.consumption.exists():
             maintenance.compact(lake.consumption)
 
+    @_takes("--lake", *_RESULT)
+    def superseded(self) -> DataFrame:
+        """List the folders of replaced files, old versions and read backlogs, which may go."""
+        return retention.superseded_folders(self._lake())
+
     @_takes()
     def queries(self) -> None:
         """List the ready-made queries."""

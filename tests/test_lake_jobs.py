@@ -1,13 +1,15 @@
 """Batch jobs on a lake: what they leave alone, and that running them again does no harm."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from shutil import rmtree
 
 import pytest
 from pyspark.sql import functions as F
 
 from rackgauge.catalog import DEFAULT_CATALOG, SensorType, UnknownSensorError, sensor_catalog
-from rackgauge.jobs import layout, maintenance, reporting, serving
+from rackgauge.jobs import layout, maintenance, reporting, retention, serving
 from rackgauge.jobs.backfill import backfill_consumption, backfill_curated
 from rackgauge.operators.cleaning import curate
 from rackgauge.operators.messages import parse_readings
@@ -20,6 +22,7 @@ from rackgauge.streaming.ingest import (
     start_quarantine,
 )
 from rackgauge.streaming.runner import await_all
+from rackgauge.streaming.serving import latest_readings_table, start_latest_readings
 from tests.builders import HOT, RACK, at, deliver, flagged, messages, reading, sent, values
 
 DAY = 1440
@@ -142,6 +145,25 @@ def test_compaction_keeps_to_the_target_size(spark, lake):
     assert lake.curated.read().count() == 4
 
 
+def test_jobs_go_on_without_the_folders_that_are_listed_as_superseded(stream, lake):
+    capped = replace(stream, max_per_batch=9)
+
+    def run_jobs(minute):
+        deliver(stream.topic, reading(minute))
+        await_all(start_curated_zone(capped), start_latest_readings(stream))
+
+    run_jobs(0)
+    run_jobs(1)
+    maintenance.compact(lake.curated)
+    listed = retention.superseded_folders(lake, versions_kept=1)
+    assert values(listed, "kind") == ["old version", *["read backlog"] * 2, "replaced files"]
+    for path in values(listed, "path"):
+        rmtree(path.removeprefix("file:"))
+    run_jobs(2)
+    assert values(lake.curated.read(), "event_time") == [at(0), at(1), at(2)]
+    assert values(latest_readings_table(lake).read(), "n_readings") == [3]
+
+
 def test_reports_need_a_curated_zone(lake, tmp_path):
     with pytest.raises(MissingTableError, match="curated"):
         reporting.export_reports(lake, str(tmp_path / "reports"))
