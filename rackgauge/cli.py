@@ -64,6 +64,7 @@ _OPTIONS = {
     "readings": {"help": "Parquet table of readings"},
     "day": {"type": date.fromisoformat, "help": "a UTC day of arrival that has ended"},
     "posts": {"help": "Parquet table of posted payloads"},
+    "fields": {"help": "names and types, such as 'fw string, rssi double'"},
     "folder": {"help": "where the CSV reports go"},
     "statement": {"help": "SQL over the view 'curated', with :NAME for parameters"},
     "sensor": {"help": "a sensor type"},
@@ -134,6 +135,11 @@ class Commands:
         """Build the curated and consumption zones anew from the archive."""
         backfill.rebuild_zones(self._lake(), self._catalog())
 
+    @_takes("fields", "--lake")
+    def extend(self) -> None:
+        """Have the curated zone store further payload fields, from the next start of ingest on."""
+        self._lake().add_fields(self.args.fields)
+
     @_takes("--lake")
     def isolate(self) -> None:
         """Store the curated readings by quality: ok, anomaly or part of a sustained fault."""

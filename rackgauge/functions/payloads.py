@@ -1,9 +1,11 @@
 """The wire format: a reading is one UTF-8 JSON object, keyed by its sensor type."""
 
 import secrets
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
 from rackgauge import schemas
 
@@ -12,6 +14,15 @@ _SEAL = secrets.token_hex(8)
 _STRICT = {"allowSingleQuotes": "false"}
 # Spellings of infinity that Spark's parser takes although the wire format doesn't.
 _FOREIGN_INFINITIES = ("+INF", "-INF", "+Infinity")
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_KIND_BY_FIRST_CHARACTER = {
+    "n": "null",
+    "t": "boolean",
+    "f": "boolean",
+    "s": "string",
+    "[": "array",
+    "{": "object",
+}
 
 
 def parse_envelope(payload: str) -> Column:
@@ -44,6 +55,50 @@ def open_envelope(envelope: Column, payload: str) -> list[Column]:
     ]
 
 
+def decode_fields(payload: str, fields: str) -> Column:
+    """A struct of further ``fields`` of a well-formed payload, given as DDL text.
+
+    They are decoded like the six, also inside objects: a field of the wrong type is null alone.
+    """
+
+    def numbers_as_text(kind: DataType) -> DataType:
+        if isinstance(kind, StructType):
+            return StructType([StructField(f.name, numbers_as_text(f.dataType)) for f in kind])
+        return StringType() if kind == DoubleType() else kind
+
+    def checked(kind: DataType, value: Column, as_written: Column) -> Column:
+        if isinstance(kind, StructType):
+            own = (checked(f.dataType, value[f.name], as_written[f.name]).alias(f.name) for f in kind)
+            return F.when(value.isNotNull(), F.struct(*own))
+        return _unless_foreign(value, as_written) if kind == DoubleType() else value
+
+    schema, text = StructType.fromDDL(fields), F.col(payload).cast("string")
+    as_written = F.from_json(text, numbers_as_text(schema), _STRICT)
+    parsed_once = F.array(F.from_json(text, schema, _STRICT))
+    return F.transform(parsed_once, lambda value: checked(schema, value, as_written))[0]
+
+
+def field_kinds(payload: str) -> Column:
+    """Each top-level ``field`` of a well-formed payload with the JSON ``kind`` of its last value."""
+    # Read as text, "4" and 4 would look the same. So every string, name or value, gets a mark.
+    marked = F.regexp_replace(F.col(payload).cast("string"), _JSON_STRING, '"s$1"')
+    entries = F.map_entries(F.from_json(marked, "map<string, string>", _STRICT))
+    kinds = F.create_map(*map(F.lit, chain.from_iterable(_KIND_BY_FIRST_CHARACTER.items())))
+
+    def describe(entry: Column) -> Column:
+        first_character = F.coalesce(entry["value"], F.lit("null")).substr(1, 1)
+        kind = F.coalesce(kinds[first_character], F.lit("number"))
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), kind.alias("kind"))
+
+    def first_of_each_name(latest_first: Column) -> Column:
+        def is_first(entry: Column, index: Column) -> Column:
+            return F.array_position(latest_first["key"], entry["key"]) == index + 1
+
+        return F.transform(F.filter(latest_first, is_first), describe)
+
+    return F.transform(F.array(F.reverse(entries)), first_of_each_name)[0]
+
+
 def _unless_foreign(number: Column, as_written: Column) -> Column:
     """Only the rare infinite number has its spelling looked up."""
     is_foreign = (F.abs(number) == float("inf")) & as_written.isin(*_FOREIGN_INFINITIES)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rackgauge.catalog import DEFAULT_CATALOG, Rules
 from rackgauge.operators.cleaning import blank_sensor_as_null, curate, event_partitions
-from rackgauge.operators.messages import parse_readings
+from rackgauge.operators.messages import parse_readings, with_added_fields
 from rackgauge.operators.summaries import SOURCE_SKETCHES, hourly_source_sketches
 from rackgauge.operators.windows import WINDOW_SIZE, window_stats
 from rackgauge.sources.lake import Lake
@@ -29,7 +29,8 @@ def rebuild_zones(lake: Lake, catalog: Rules = DEFAULT_CATALOG) -> None:
     Ingest must not resume from its old checkpoints afterwards: it would add again what it had not
     yet written.
     """
-    backfill_curated(lake, parse_readings(lake.archive.read()), catalog)
+    readings = curate(parse_readings(lake.archive.read()), catalog)
+    lake.curated.overwrite(with_added_fields(readings, lake.added_fields))
     backfill_consumption(lake, lake.curated.read())
 
 

@@ -15,7 +15,7 @@ from rackgauge.functions import clock
 from rackgauge.operators.cleaning import curate, flag_with_rules
 from rackgauge.operators.copies import absent_from
 from rackgauge.operators.joins import null_safe_join
-from rackgauge.operators.messages import only_valid, parse_readings
+from rackgauge.operators.messages import only_valid, parse_readings, with_added_fields
 from rackgauge.operators.reports import daily_counts, per_sensor_day
 from rackgauge.operators.windows import WINDOW_KEYS, WINDOW_SIZE, window_stats
 from rackgauge.schemas import POSITION
@@ -70,7 +70,7 @@ def merge_into_curated(lake: Lake, offered: DataFrame) -> DataFrame:
     day = F.make_date(*EVENT_KEYS)
     offered_days = offered.agg(F.collect_set(day)).first()[0]
     stored = lake.curated.read().where(day.isin(offered_days) | day.isNull())
-    new = absent_from(offered.select(*lake.curated.columns), stored)
+    new = absent_from(lake.curated.conform(offered), stored)
     inserted = materialize(new, "merge")
     lake.curated.append(inserted)
     return inserted
@@ -165,4 +165,5 @@ def _curatable(
 ) -> DataFrame:
     if lake.quarantine.exists():
         messages = messages.join(lake.quarantine.read().select(*POSITION), list(POSITION), "anti")
-    return curate(only_valid(parse_readings(messages), validate_by), catalog)
+    readings = curate(only_valid(parse_readings(messages), validate_by), catalog)
+    return with_added_fields(readings, lake.added_fields)

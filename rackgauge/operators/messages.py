@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackgauge.functions.clock import is_valid_time
-from rackgauge.functions.payloads import open_envelope, parse_envelope
+from rackgauge.functions.payloads import decode_fields, field_kinds, open_envelope, parse_envelope
 from rackgauge.functions.readings import is_plausible
 from rackgauge.operators.joins import join_rules
+from rackgauge.schemas import READING_FIELDS
 
 
 def parse_readings(messages: DataFrame, payload: str = "msg_value") -> DataFrame:
@@ -16,6 +17,37 @@ def parse_readings(messages: DataFrame, payload: str = "msg_value") -> DataFrame
     return parsed.select(*messages.columns, *open_envelope(F.col("envelope"), payload))
 
 
+def with_added_fields(parsed: DataFrame, fields: str, payload: str = "msg_value") -> DataFrame:
+    """Also decode the ``fields``, given as DDL text, of parsed messages. There may be none."""
+    if not fields:
+        return parsed
+    decoded = F.when(~F.col("malformed"), decode_fields(payload, fields))
+    return parsed.select("*", F.inline(F.array(decoded)))
+
+
+def field_census(messages: DataFrame) -> DataFrame:
+    """Per top-level ``field`` and JSON ``kind``: how often and when senders have used it.
+
+    ``n_lost`` counts the values, other than null, that decoding ignores or can't read. Malformed
+    payloads make one row of their own.
+    """
+    malformed = F.struct(F.lit(None).alias("field"), F.lit("malformed").alias("kind"))
+    found = F.when(F.col("malformed"), F.array(malformed)).otherwise(field_kinds("msg_value"))
+    is_nulled = (F.when(F.col("field") == name, F.isnull(name)) for name in READING_FIELDS)
+    is_lost = (F.col("kind") != "null") & F.coalesce(*is_nulled, F.lit(True))
+    return (
+        parse_readings(messages)
+        .select("arrived_at", *READING_FIELDS, F.inline(found))
+        .groupBy("field", "kind")
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_if(is_lost).alias("n_lost"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
+    )
+
+
 def validate(parsed: DataFrame, sensor_types: DataFrame, check_time: bool = False) -> DataFrame:
     """Add ``reject_reason``: the first check that a parsed payload fails, null if it passes."""
     listed = sensor_types.select("sensor", F.lit(True).alias("listed"))

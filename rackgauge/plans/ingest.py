@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rackgauge.functions.clock import utc_date
 from rackgauge.jobs.end_to_end import posts_to_report
 from rackgauge.jobs.reporting import zone_contents
+from rackgauge.operators.reports import per_sensor_day
 from rackgauge.operators.windows import ALLOWED_LATENESS
 from rackgauge.plans.inputs import lake_after_daily_runs, new_lake, new_topic, recorded_stream
 from rackgauge.schemas import POSITION
@@ -48,6 +49,28 @@ def stream_to_lake_restart(
     return reduce(DataFrame.unionByName, after_runs)
 
 
+def stream_schema_upgrade(
+    spark: SparkSession, data_dir: str, upgraded_at: datetime = datetime(2025, 1, 7, tzinfo=UTC)
+) -> DataFrame:
+    """Add firmware and battery to a running curated zone, and sum up its old and new rows."""
+    lake = new_lake(spark)
+    stream = Stream(new_topic(lake), lake)
+    messages = Dataset(spark, data_dir).messages()
+    stream.topic.append(messages.where(F.col("arrived_at") < upgraded_at))
+    await_all(ingest.start_curated_zone(stream))
+
+    lake.add_fields("fw string, battery struct<value double, unit string>")
+    stream.topic.append(messages.where(F.col("arrived_at") >= upgraded_at))
+    await_all(ingest.start_curated_zone(stream))
+    charge = F.col("battery.value")
+    summary = per_sensor_day(lake.curated.read(), "fw").agg(
+        F.count("*").alias("n_readings"),
+        F.avg("value").alias("mean_val"),
+        F.min(F.when(F.abs(charge) < math.inf, charge)).alias("min_battery"),
+    )
+    return summary.select("sensor", "dt", "fw", "n_readings", "mean_val", "min_battery")
+
+
 def raw_zone_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the flagged readings as JSON lines by hour of ingestion, and read them back."""
     stream = recorded_stream(spark, data_dir)

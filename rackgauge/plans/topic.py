@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rackgauge.jobs.publishing import read_in_sequence, submit_posts
 from rackgauge.operators import delivery
-from rackgauge.operators.messages import parse_readings
+from rackgauge.operators.messages import field_census, parse_readings
 from rackgauge.plans.inputs import arrivals, new_lake, new_topic
 from rackgauge.schemas import POSITION, READING_FIELDS
 from rackgauge.sources.dataset import Dataset
@@ -34,6 +34,11 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select(*POSITION, *READING_FIELDS, "malformed")
 
 
+def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that senders really use, and how much of them decoding loses."""
+    return field_census(Dataset(spark, data_dir).messages())
+
+
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes, resends, wrong keys and disorder in each topic partition."""
     return delivery.delivery_audit(Dataset(spark, data_dir).topic().read())

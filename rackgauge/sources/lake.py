@@ -1,10 +1,13 @@
 """The lake: its zones, their schemas and their places under one root."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from rackgauge import schemas
+from rackgauge.sources.filesystem import FileSystem
 from rackgauge.sources.table import AppendOnlyTable, MaintainedTable
 
 INGEST_KEYS = ("ingest_year", "ingest_month", "ingest_day", "ingest_hour")
@@ -29,6 +32,33 @@ class Lake:
         """Where a stream keeps its progress and state between runs."""
         return self.path(f"checkpoints/{stream}")
 
+    @property
+    def added_fields(self) -> str:
+        """The payload fields beyond the six that the curated zone stores, as DDL text."""
+        fs, folder = FileSystem(self.spark, self.root), self.path("schema")
+        versions = fs.numbered_children(folder, "version")
+        return fs.read_text(f"{folder}/version={versions[-1]}") if versions else ""
+
+    def add_fields(self, fields: str) -> None:
+        """Have the curated zone store further payload fields, given as DDL text.
+
+        Ingest takes them up when it is next started. No stored file changes, and older rows read
+        back with nulls. Adding a field again does nothing; giving it another type is refused.
+        """
+        stored = {field.name.lower(): field for field in StructType.fromDDL(self.curated.schema)}
+        taken = {*stored, *StructType.fromDDL(schemas.MESSAGE).names, "malformed"}
+        new = [field for field in StructType.fromDDL(fields) if field not in stored.values()]
+        for field in new:
+            if field.name.lower() in taken or not field.name.isidentifier():
+                raise ValueError(f"{field.name!r} is in use already, or is no plain name")
+            taken.add(field.name.lower())
+        if new:
+            fs, folder = FileSystem(self.spark, self.root), self.path("schema")
+            version = len(fs.numbered_children(folder, "version"))
+            staged = f"{folder}/_{uuid4().hex}"
+            fs.write_text(staged, _joined(self.added_fields, StructType(new).toDDL()))
+            fs.move(staged, f"{folder}/version={version}")
+
     @property
     def archive(self) -> AppendOnlyTable:
         """Every message byte for byte, as JSON lines by hour of ingestion."""
@@ -48,13 +78,14 @@ class Lake:
         A reading that came through the topic keeps its position there, which is how a repair
         knows what has been stored.
         """
-        position = "msg_partition bigint, msg_offset bigint"
+        position, added = "msg_partition bigint, msg_offset bigint", self.added_fields
         return MaintainedTable(
             self.spark,
             self.path("curated"),
-            f"{schemas.ENRICHED_READING}, {position}, {_EVENT_COLUMNS}",
+            _joined(schemas.ENRICHED_READING, added, position, _EVENT_COLUMNS),
             partition_by=("sensor", *EVENT_KEYS),
             free_text_key="sensor",
+            optional=tuple(StructType.fromDDL(added).names) if added else (),
         )
 
     @property
@@ -79,3 +110,7 @@ class Lake:
         """Refused messages, intact, each with the reason."""
         schema = f"{schemas.MESSAGE}, reason string"
         return AppendOnlyTable(self.spark, self.path("quarantine"), schema)
+
+
+def _joined(*columns: str) -> str:
+    return ", ".join(filter(None, columns))

@@ -113,9 +113,17 @@ class MaintainedTable(Table):
 
     ``free_text_key`` names a partition column whose values come from senders. Values that can't
     be folder names share one folder and travel inside the files, so they never fail a write.
+    The ``optional`` columns are null in rows that are written without them.
     """
 
     free_text_key: str | None = None
+    optional: tuple[str, ...] = ()
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly the table's columns."""
+        absent = (self._struct[name] for name in self.optional if name not in rows.columns)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in absent]
+        return rows.select("*", *nulls).select(*self.columns)
 
     def create(self) -> None:
         """Make the table exist, so that it can be read before its first rows arrive."""
@@ -212,7 +220,7 @@ class MaintainedTable(Table):
 
         That takes adaptive execution. Without it, each task writes the rows that it has.
         """
-        rows, settings = rows.select(*self.columns), rows.sparkSession.conf
+        rows, settings = self.conform(rows), rows.sparkSession.conf
         if not self.partition_by or settings.get("spark.sql.adaptive.enabled").lower() != "true":
             return rows
         n_buckets = max(int(settings.get("spark.sql.shuffle.partitions")), _MIN_BUCKETS)
@@ -225,7 +233,7 @@ class MaintainedTable(Table):
     def _stage(self, rows: DataFrame) -> str:
         """Write rows where readers don't look, and return that folder."""
         staged = self._swaps.staging_folder()
-        writer = self._file_key(rows.select(*self.columns)).write.format(self.format)
+        writer = self._file_key(self.conform(rows)).write.format(self.format)
         writer = writer.options(**FORMAT_OPTIONS[self.format]).partitionBy(*self.partition_by)
         settings = WRITE_UNSORTED | _WRITE_WIDELY if self.partition_by else {}
         with temporary_settings(rows.sparkSession, settings):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rackgauge.operators.cleaning import blank_sensor_as_null, curate, ingest_partitions
-from rackgauge.operators.messages import only_valid, parse_readings, validate
+from rackgauge.operators.messages import only_valid, parse_readings, validate, with_added_fields
 from rackgauge.sources.repairs import RepairLog
 from rackgauge.streaming.runner import Stream, await_all
 from rackgauge.streaming.windows import closed_window_stats
@@ -56,8 +56,8 @@ def start_curated_zone(stream: Stream, validate_by: DataFrame | None = None) ->
         zone.append_batch(repairs.unrepaired(batch), batch_id)
 
     parsed = only_valid(parse_readings(stream.messages("curated")), validate_by)
-    readings = curate(parsed, stream.catalog).select(*zone.columns)
-    return stream.start("curated", readings.writeStream.foreachBatch(append))
+    readings = with_added_fields(curate(parsed, stream.catalog), stream.lake.added_fields)
+    return stream.start("curated", zone.conform(readings).writeStream.foreachBatch(append))
 
 
 def start_consumption_zone(

@@ -136,6 +136,25 @@ def test_a_stream_goes_on_after_its_zone_was_compacted(spark, stream, lake):
     assert values(spark.read.parquet(lake.curated.path), "event_time") == [at(0), at(1), at(2)]
 
 
+def test_added_fields_leave_old_files_alone_and_survive_maintenance(spark, stream, lake):
+    def ingest(minute):
+        deliver(stream.topic, reading(minute, fw="2.1"))
+        await_all(start_curated_zone(stream))
+        return files(lake.curated)
+
+    before = ingest(0)
+    for fields in ("fw string", "fw string, rssi double"):
+        lake.add_fields(fields)
+    assert before < ingest(1)
+    maintenance.merge_into_curated(lake, curate(sent(spark, [reading(2)])))
+    maintenance.compact(lake.curated)
+    stored = values(lake.curated.read(), "event_time", "fw")
+    assert stored == [(at(0), None), (at(1), "2.1"), (at(2), None)]
+    for clashing in ("fw double", "Sensor string", "msg_key binary"):
+        with pytest.raises(ValueError, match="in use"):
+            lake.add_fields(clashing)
+
+
 def test_compaction_keeps_to_the_target_size(spark, lake):
     for minute in range(4):
         lake.curated.append(curate(sent(spark, [reading(minute)])))

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from rackgauge.catalog import sensor_catalog
-from rackgauge.operators.messages import parse_readings, validate
+from rackgauge.operators.messages import field_census, parse_readings, validate, with_added_fields
 from rackgauge.schemas import READING_FIELDS
 from rackgauge.sources.topic import encode_messages
 from tests.builders import messages, reading, sent, values
@@ -100,3 +100,43 @@ def test_the_first_failing_check_gives_the_reason(spark):
     parsed = parse_readings(messages(spark, reasons.values()))
     checked = validate(parsed, sensor_catalog(spark), check_time=True).orderBy("msg_offset")
     assert [row.reject_reason for row in checked.collect()] == list(reasons)
+
+
+def test_added_fields_are_decoded_like_the_six(spark):
+    decoded = {
+        b'{"value": 1, "battery": {"value": 7, "unit": 5}, "fw": 2}': ("2", (7.0, "5")),
+        b'{"battery": {"value": "7", "unit": "%"}, "fw": "a", "value": 1}': ("a", (None, "%")),
+        b'{"battery": {"value": "+INF"}, "value": 1}': (None, (None, None)),
+        b'{"battery": {"value": -Infinity}, "value": 1}': (None, (-math.inf, None)),
+        b'{"battery": [{"value": 7}], "fw": "b", "value": 1}': ("b", None),
+        b'{"battery": "{}", "FW": "c", "value": 1}': (None, None),
+        b'{"fw": "d"} junk': (None, None),
+    }
+    fields = "fw string, battery struct<value double, unit string>"
+    parsed = with_added_fields(parse_readings(messages(spark, decoded)), fields)
+    rows = parsed.orderBy("msg_offset").collect()
+    assert [(row.fw, row.battery) for row in rows] == list(decoded.values())
+    assert [row.value for row in rows] == [1.0] * 6 + [None]
+
+
+def test_the_census_tells_the_kinds_apart_and_counts_what_decoding_loses(spark):
+    payloads = [
+        rb'{"value": "1", "unit": null, "v\u0061lue": NaN, "\"": "{\\", "": [{"x": "]"}]}',
+        b'{"value": "1", "anomaly": false, "Value": {}, "timestamp": -Infinity}',
+        b'{"long": "' + b"\\n" * 25_000 + b'"}',
+        b"{}",
+        b"[]",
+    ]
+    census = field_census(messages(spark, payloads))
+    assert values(census, "field", "kind", "n_messages", "n_lost") == [
+        (None, "malformed", 1, 1),
+        ("", "array", 1, 1),
+        ('"', "string", 1, 1),
+        ("Value", "object", 1, 1),
+        ("anomaly", "boolean", 1, 0),
+        ("long", "string", 1, 1),
+        ("timestamp", "number", 1, 1),
+        ("unit", "null", 1, 0),
+        ("value", "number", 1, 0),
+        ("value", "string", 1, 1),
+    ]
