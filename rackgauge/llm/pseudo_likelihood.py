@@ -20,27 +20,38 @@ from rackgauge.llm.runtime import array_function, prepare_workers, shard_of, sto
 from rackgauge.llm.window_network import NetworkShape, WindowNetwork
 from rackgauge.llm.words import find_words
 
-_RARE = 0
 _WORDS_PER_TALLY = 2**22
 _TEXTS_PER_LOOKUP = 256
 
+# A word's form is the kind of its first and of its last character, and its rough length.
+_KIND = np.full(256, 3, np.uint64)
+_KIND[ord("a") : ord("z") + 1] = _KIND[0x80:] = 0
+_KIND[ord("A") : ord("Z") + 1] = 1
+_KIND[ord(".")] = 2
+_N_KINDS, _N_LENGTHS = 4, 8
+_N_FORMS = _N_KINDS**2 * _N_LENGTHS
+
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """The commonest words as written, numbered from 1. Number 0 stands for the ``n_rare`` others."""
+    """The commonest words as written. Each of the others goes by the number of its form.
+
+    The forms are numbered first. ``counts`` has the frequency of every number, and ``n_sharing``
+    how many distinct words it stands for. A form has one more of both, for words yet unseen.
+    """
 
-    hashes: pa.Array
+    common_keys: pa.Array
     counts: np.ndarray
-    n_rare: int
+    n_sharing: np.ndarray
 
     def numbers(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
         """The number of every word of the texts, of which there must be at least one."""
         values, lengths = [], []
         for first in range(0, len(texts), _TEXTS_PER_LOOKUP):
-            words = find_words(texts[first : first + _TEXTS_PER_LOOKUP]).hashes()
-            ranks = pc.index_in(words.values.view(np.int64), self.hashes)
-            values.append(ranks.fill_null(_RARE - 1).to_numpy() + 1)
-            lengths.append(words.lengths)
+            keys = _word_keys(texts[first : first + _TEXTS_PER_LOOKUP])
+            ranks = pc.index_in(keys.values, self.common_keys).fill_null(-1).to_numpy()
+            values.append(np.where(ranks < 0, keys.values % _N_FORMS, ranks + _N_FORMS))
+            lengths.append(keys.lengths)
         return Ragged(np.concatenate(values), prefix_sums(np.concatenate(lengths)))
 
 
@@ -55,8 +66,8 @@ class MaskedModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_words``, ``log_likelihood`` and ``perplexity``, which is per word, of each text.
 
-        The rare words share their probability equally, with one more share for any unseen word.
-        A text without words has the log-likelihood 0 and a null perplexity.
+        The rare words of a form share its probability equally. A text without words has the
+        log-likelihood 0 and a null perplexity.
         """
         spark = docs.sparkSession
         model = spark.sparkContext.broadcast(self)
@@ -70,14 +81,14 @@ class MaskedModel:
     def _totals(self, texts: pa.Array) -> pa.Array:
         words = self.vocabulary.numbers(texts)
         scores = self.network.log_probabilities(self.state, words).values
-        scores = scores - (words.values == _RARE) * math.log(self.vocabulary.n_rare + 1)
+        scores = scores - np.log(self.vocabulary.n_sharing)[words.values]
         totals = np.bincount(words.owners, scores, len(words)).astype(np.float64)
         return pa.StructArray.from_arrays([words.lengths, totals], ["n_words", "log_likelihood"])
 
 
 def fit_masked_model(
     docs: DataFrame,
-    vocabulary_size: int = 8192,
+    vocabulary_size: int = 4096,
     shape: NetworkShape = NetworkShape(),
     epochs: int = 1,
     mixings: int = 4,
@@ -87,7 +98,7 @@ def fit_masked_model(
 
     An epoch goes through the corpus in ``mixings`` random parts. Each part is trained on side by
     side in shards of about ``shard_words``, whose networks are then averaged. Repeated rows count
-    as often as they occur. A corpus without words gives a model that finds every word certain.
+    as often as they occur. A corpus without words gives a model that finds all forms alike.
     """
     texts = docs.select("doc_id", utf8("text").alias("text"))
     vocabulary = count_vocabulary(texts, vocabulary_size)
@@ -115,19 +126,32 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     tallies = docs.select(utf8("text").alias("text")).mapInArrow(_tally, "word long, n long")
     totals = store(tallies.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     common = totals.orderBy(F.desc("n"), "word").limit(size).toArrow()
-    n_distinct, n_words = totals.agg(F.count("*"), F.sum("n")).first()
-    counts = common["n"].to_numpy()
-    rare_count = (n_words or 0) - counts.sum() + 1
-    hashes = common["word"].combine_chunks()
-    return Vocabulary(hashes, np.append(rare_count, counts), n_distinct - len(counts))
+    keys, common_counts = common["word"].combine_chunks(), common["n"].to_numpy()
+
+    counts, n_sharing = np.ones((2, _N_FORMS), np.int64)
+    by_form = totals.groupBy(F.pmod("word", F.lit(_N_FORMS))).agg(F.sum("n"), F.count("*"))
+    for form, n_words, n_distinct in by_form.collect():
+        is_common = keys.to_numpy() % _N_FORMS == form
+        counts[form] += n_words - common_counts[is_common].sum()
+        n_sharing[form] += n_distinct - is_common.sum()
+    return Vocabulary(keys, np.append(counts, common_counts), np.append(n_sharing, [1] * len(keys)))
+
+
+def _word_keys(texts: pa.Array | pa.ChunkedArray) -> Ragged:
+    """A signed 64-bit hash of each word, with its form in the lowest bits."""
+    words = find_words(texts)
+    kinds = _KIND[words.data[words.starts]] * _N_KINDS + _KIND[words.data[words.ends - 1]]
+    lengths = np.minimum((words.ends - words.starts - 1) // 2, _N_LENGTHS - 1).view(np.uint64)
+    keys = words.hashes().values * _N_FORMS + kinds * _N_LENGTHS + lengths
+    return Ragged(keys.view(np.int64), words.offsets)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count words by the million before they are shuffled."""
-    hashes = (find_words(batch["text"]).hashes().values.view(np.int64) for batch in batches)
-    for first in hashes:
+    keys = (_word_keys(batch["text"]).values for batch in batches)
+    for first in keys:
         held = [first]
-        while sum(map(len, held)) < _WORDS_PER_TALLY and (more := next(hashes, None)) is not None:
+        while sum(map(len, held)) < _WORDS_PER_TALLY and (more := next(keys, None)) is not None:
             held.append(more)
         words, counts = np.unique(np.concatenate(held), return_counts=True)
         yield pa.record_batch({"word": words, "n": counts})

@@ -34,8 +34,8 @@ class NetworkShape:
     """The sizes of the network, and how it learns. It sees ``reach`` words on each side."""
 
     reach: int = 2
-    embedding_size: int = 16
-    hidden_size: int = 32
+    embedding_size: int = 8
+    hidden_size: int = 16
     n_classes: int = 32
     batch_words: int = 4096
     learning_rate: float = 0.1
