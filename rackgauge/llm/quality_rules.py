@@ -35,9 +35,9 @@ class QualityRules:
     distance is beyond the ``confidence`` quantile of the chi-square distribution.
 
     A cohort is the documents that agree in the columns ``by``, where null is a value like any other.
-    If it has fewer than ``min_cohort`` distinct vectors of statistics, the last column is given up,
-    and so on. If even the whole corpus is too small, only the base rules apply. Copies count once
-    in an estimate, so that a flood of them can't make itself the norm.
+    If it has fewer than ``min_cohort`` distinct texts, the last column is given up, and so on. If
+    even the whole corpus is too small, only the base rules apply. Copies count once in an
+    estimate, so that a flood of them can't make itself the norm.
     """
 
     by: Sequence[str] = ("lang", "source")
@@ -80,8 +80,10 @@ class QualityRules:
         rows = store(counted, "statistics").withColumns(
             {"base_failed": base_failed, "narrowest": F.col("cohorts")[0], **vector}
         )
-        vectors = rows.where(~F.col("base_failed")).select("narrowest", "cohorts", *vector)
-        placed = rows.join(self._models(store(vectors.distinct(), "vectors")), "narrowest", "left")
+        tested = rows.where(~F.col("base_failed"))
+        texts = tested.select("identity.content", "narrowest", "cohorts", *vector).distinct()
+        models = self._models(store(texts.drop("content"), "vectors"))
+        placed = rows.join(models, "narrowest", "left")
         squared = squared_distance(len(vector))
         is_usual = squared <= chi_square_quantile(self.confidence, len(vector))
         kept = ~F.col("base_failed") & F.coalesce(is_usual, F.lit(True))

@@ -21,6 +21,7 @@ from rackgauge.llm.runtime import store
 # The nearest points are found without sorting a cohort: it is summed up in thin rings of distance.
 _RINGS_PER_DOUBLING = 32
 _SMALLEST_GAIN = 0.01
+_USUAL_SHARE = 0.975
 
 
 def fit_mcd(
@@ -30,7 +31,8 @@ def fit_mcd(
 
     ``least_spreads`` has a standard deviation for each coordinate, whose square is added to its
     variance. The steps start both from the mean and from the median, and end when no determinant
-    falls by a hundredth any more. The lesser determinant wins.
+    falls by a hundredth any more. The lesser determinant wins. The estimate is then reweighted: made
+    again from all points that it doesn't find unusual, which makes it more precise.
     """
     size = len(least_spreads)
     centres = {"mean": "avg(x{})", "median": "approx_percentile(x{}, 0.5)"}
@@ -49,7 +51,10 @@ def fit_mcd(
             break
     ranking = Window.partitionBy("cohort").orderBy("log_determinant", "start")
     best = models.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") == 1)
-    return best.drop("rank", "start", "before")
+    is_usual = squared_distance(size) <= chi_square_quantile(_USUAL_SHARE, size)
+    usual = points.join(store(best, "covariances"), "cohort").where(is_usual).groupBy("cohort")
+    moments = usual.agg(*_named({name: f"avg({term})" for name, term in _terms(size).items()}))
+    return _invert(_covariances(moments, least_spreads, _USUAL_SHARE), size)
 
 
 def squared_distance(size: int) -> Column:
@@ -81,10 +86,15 @@ def _named(expressions: dict[str, str]) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
+def _terms(size: int) -> dict[str, str]:
+    """What is averaged for each entry of a model: the coordinates and their products."""
+    products = {f"p{i}_{j}": f"x{i} * x{j}" for i, j in _pairs(size)}
+    return {f"m{i}": f"x{i}" for i in range(size)} | products
+
+
 def _moments_of_nearest(placed: DataFrame, size: int, support: float) -> DataFrame:
     """Mean coordinates and products of the nearest points. The outermost ring counts in part."""
-    terms = {f"m{i}": f"x{i}" for i in range(size)}
-    terms |= {f"p{i}_{j}": f"x{i} * x{j}" for i, j in _pairs(size)}
+    terms = _terms(size)
     ring = F.floor(F.log2(1 + squared_distance(size)) * _RINGS_PER_DOUBLING)
     keys = "cohort", "start", F.col("log_determinant").alias("before"), ring.alias("ring")
     sums = _named({"n": "count(*)"} | {name: f"sum({term})" for name, term in terms.items()})
