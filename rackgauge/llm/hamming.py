@@ -11,16 +11,18 @@ from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackgauge.llm.arrays import DisjointSets
+from rackgauge.llm.arrays import DisjointSets, changes
 from rackgauge.llm.runtime import prepare_workers, shard_count, shard_of, store
 from rackgauge.llm.simhash import N_BITS
 from rackgauge.operators.components import connected_components
 
 _SHARD_ROWS = 20_000
-_MATCHES = "fingerprint string, n_matches long, node long, root long"
+# A distinct fingerprint, led by its least id so that it sorts by that.
+_NODE = "struct<doc_id: long, fingerprint: string>"
+_MATCHES = f"node {_NODE}, root {_NODE}, n_matches long"
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class HammingSearch:
         prepare_workers(rows.sparkSession)
         searched = F.when(F.col("doc_id").isNotNull(), F.col("fingerprint")).alias("fingerprint")
         keyed = store(rows.select(searched, F.struct("*").alias("row")), "fingerprints")
-        copies = F.min("row.doc_id").cast("long").alias("node"), F.count("*").alias("n_copies")
+        copies = F.min("row.doc_id").cast("long").alias("doc_id"), F.count("*").alias("n_copies")
         distinct = keyed.dropna(subset="fingerprint").groupBy("fingerprint").agg(*copies)
         distinct = store(distinct, "fingerprints")
 
@@ -58,12 +60,20 @@ class HammingSearch:
         shard = shard_of(shard_count(tiles, F.lit(1), _SHARD_ROWS), "tile")
         shards = tiles.withColumn("shard", shard).groupBy("shard")
         matches = store(shards.applyInArrow(lambda rows: self._match(rows), _MATCHES), "matches")
-        totals = matches.groupBy("fingerprint").agg(F.sum("n_matches").alias("n_matches"))
+        totals = matches.groupBy("node").agg(F.sum("n_matches").alias("n_matches"))
         components = connected_components(matches.select("node", "root"))
-        found = distinct.join(totals, "fingerprint", "left").join(components, "node", "left")
+        nodes = distinct.withColumn("node", F.struct("doc_id", "fingerprint"))
+        found = (
+            nodes.join(totals, "node", "left")
+            .join(components, "node", "left")
+            .select(
+                "fingerprint",
+                (F.zeroifnull("n_matches") + F.col("n_copies") - 1).alias("n_near"),
+                F.coalesce("root.doc_id", "doc_id").alias("component_id"),
+            )
+        )
 
-        n_near = F.coalesce("n_matches", F.lit(0)) + F.coalesce(F.col("n_copies") - 1, F.lit(0))
-        component = F.coalesce("root", "node", "row.doc_id")
+        n_near, component = F.zeroifnull("n_near"), F.coalesce("component_id", "row.doc_id")
         row = F.col("row").withField("n_near", n_near).withField("component_id", component)
         joined = keyed.join(store(found, "neighbours"), "fingerprint", "left")
         return joined.select(row.alias("row")).select("row.*")
@@ -74,10 +84,11 @@ class HammingSearch:
         return list(combinations(blocks, self.key_blocks))
 
     def _tiles(self, fingerprints: DataFrame) -> DataFrame:
-        keys = (
-            F.xxhash64(F.lit(n), *(F.substring("fingerprint", int(b[0]) + 1, len(b)) for b in table))
-            for n, table in enumerate(self._tables())
-        )
+        def key(number: int, blocks: tuple[np.ndarray, ...]) -> Column:
+            digits = (F.substring("fingerprint", int(block[0]) + 1, len(block)) for block in blocks)
+            return F.xxhash64(F.lit(number), *digits)
+
+        keys = (key(*table) for table in enumerate(self._tables()))
         entries = fingerprints.select("*", F.posexplode(F.array(*keys)).alias("table", "bucket"))
         shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
         n_parts = F.ceil(F.col("count") / self.part_size)
@@ -93,14 +104,17 @@ class HammingSearch:
     def _match(self, shard: pa.Table) -> pa.Table:
         """Compare the rows of each tile. A pair counts only in the first table that holds it."""
         shard = shard.sort_by("tile")
-        names = ("tile", "side", "table", "node", "n_copies")
-        tiles, sides, tables, labels, n_copies = (shard[name].to_numpy() for name in names)
+        names = ("tile", "side", "table", "doc_id", "n_copies")
+        tiles, sides, tables, doc_ids, n_copies = (shard[name].to_numpy() for name in names)
         bits = _as_integers(shard["fingerprint"].to_pylist())
         digits = np.arange(self.n_bits // 4)
         leading = (np.isin(digits, np.concatenate(table)) for table in self._tables())
         masks = _as_integers(["".join(np.where(is_leading, "f", "0")) for is_leading in leading])
-        ids, nodes = np.unique(labels, return_inverse=True)
-        components, n_matches = DisjointSets(len(ids)), np.zeros(len(tiles), np.int64)
+        by_id = np.lexsort([*bits.T, doc_ids])
+        is_first = changes(*bits[by_id].T)
+        nodes = np.empty_like(by_id)
+        nodes[by_id] = np.cumsum(is_first) - 1
+        components, n_matches = DisjointSets(len(nodes)), np.zeros(len(nodes), np.int64)
 
         rows, tile_ends = np.arange(len(tiles)), np.searchsorted(tiles, tiles, "right")
         for gap in count(1):
@@ -114,8 +128,9 @@ class HammingSearch:
             n_matches[left] += n_copies[left + gap]
             n_matches[left + gap] += n_copies[left]
             components.unite(nodes[left], nodes[left + gap])
-        columns = {"n_matches": n_matches, "node": labels, "root": ids[components.roots[nodes]]}
-        return pa.table({"fingerprint": shard["fingerprint"], **columns}).filter(n_matches > 0)
+        own = shard.select(["doc_id", "fingerprint"]).to_struct_array()
+        roots = own.take(by_id[is_first][components.roots[nodes]])
+        return pa.table({"node": own, "root": roots, "n_matches": n_matches}).filter(n_matches > 0)
 
 
 def _as_integers(fingerprints: list[str]) -> np.ndarray:
