@@ -24,7 +24,7 @@ from rackgauge.llm.runtime import array_function, store, utf8
 
 # How much of an element's importance comes from what it holds, for each style that it shows.
 _ATTENUATION = 0.9
-# On a page that marks its article, text outside it counts for this much.
+# The weight of text outside a page's marked article. If that article is empty, so is the result.
 _OUTSIDE_ARTICLE = 0.25
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
@@ -134,7 +134,8 @@ def _prune(tree: PageTree, nodes: Mapping[int, _Node], threshold: float) -> str:
     chars = {element: sum(map(len, element.blocks)) for element in tree.elements}
     weights = _markup_weights(tree.elements, chars)
     own = {element: weight * known[element].content for element, weight in weights.items()}
-    main = max(own, key=lambda e: (weights[e] > _OUTSIDE_ARTICLE and chars[e] > 0, own[e] * chars[e]))
+    likely = [element for element in own if weights[element] > _OUTSIDE_ARTICLE and chars[element]]
+    main = max(likely or own, key=lambda element: own[element] * chars[element])
     least = threshold * own[main]
 
     # Composite importance, from the leaves up: a blend of presentation and of what is presented.
@@ -166,6 +167,7 @@ def _markup_weights(elements: list[Element], chars: Mapping[Element, int]) -> di
         if element.parent in in_article and not element.is_surrounding:
             in_article[element] = element.is_article or in_article[element.parent]
     del in_article[None]
-    outside = _OUTSIDE_ARTICLE if any(in_article.values()) else 1.0
+    article_chars = [chars[element] for element, is_inside in in_article.items() if is_inside]
+    outside = _OUTSIDE_ARTICLE * any(article_chars) if article_chars else 1.0
     link_shares = {e: min(e.link_chars / max(chars[e], 1), 1) for e in in_article}
     return {e: (1 - link_shares[e] ** 2) * (1.0 if in_article[e] else outside) for e in in_article}
