@@ -68,8 +68,8 @@ def decode_fields(payload: str, fields: str) -> Column:
 
     def checked(kind: DataType, value: Column, as_written: Column) -> Column:
         if isinstance(kind, StructType):
-            own = (checked(f.dataType, value[f.name], as_written[f.name]).alias(f.name) for f in kind)
-            return F.when(value.isNotNull(), F.struct(*own))
+            own = (checked(f.dataType, value[f.name], as_written[f.name]) for f in kind)
+            return F.when(value.isNotNull(), F.struct(*own).cast(kind))
         return _unless_foreign(value, as_written) if kind == DoubleType() else value
 
     schema, text = StructType.fromDDL(fields), F.col(payload).cast("string")
@@ -79,7 +79,7 @@ def decode_fields(payload: str, fields: str) -> Column:
 
 
 def field_kinds(payload: str) -> Column:
-    """Each top-level ``field`` of a well-formed payload with the JSON ``kind`` of its last value."""
+    """Each top-level ``field`` of a well-formed payload with the ``kind`` of its last value."""
     # Read as text, "4" and 4 would look the same. So every string, name or value, gets a mark.
     marked = F.regexp_replace(F.col(payload).cast("string"), _JSON_STRING, '"s$1"')
     entries = F.map_entries(F.from_json(marked, "map<string, string>", _STRICT))

@@ -51,7 +51,8 @@ def test_a_capped_replay_of_the_history_keeps_every_closed_window(spark, data_di
     replayed = ingest.history_replay(spark, data_dir).toArrow()
     closed_windows = """
         SELECT sensor, window_start, window_end, avg(value) AS mean, min(value) AS min,
-               max(value) AS max, count(*) AS obs_count, count(*) FILTER (is_anomaly) AS anomaly_count
+               max(value) AS max, count(*) AS obs_count,
+               count(*) FILTER (is_anomaly) AS anomaly_count
         FROM history WHERE window_end <= (SELECT max(event_time) - INTERVAL 2 MINUTE FROM history)
         GROUP BY ALL"""
     assert_same_rows(replayed.drop(["largest_batch"]), exact(closed_windows, data_dir))
