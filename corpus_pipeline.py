@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that the stage before it kept. All but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from rackgauge.llm.queries import BYTE_TOKENIZER, END_OF_TEXT, quality_classifie
 from rackgauge.llm.repeats import remove_repeats
 from rackgauge.llm.runtime import store
 from rackgauge.llm.tokens import TextEncoder, tokenizer_file
+from rackgauge.session import build_session
+from rackgauge.sources.scratch import release_scratch
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training batches.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed sequences, as Parquet")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        try:
+            run(spark, args.tables).write.parquet(args.output)
+        finally:
+            release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()

@@ -24,7 +24,7 @@ from rackgauge.llm.tokens import TextEncoder
 Merges = Mapping[tuple[int, int], tuple[int, int]]
 
 _GONE = -1
-_UNSUPPORTED = ("dropout", "continuing_subword_prefix", "fuse_unk", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = "dropout", "continuing_subword_prefix", "fuse_unk", "byte_fallback", "ignore_merges"
 # The bytes that byte-level vocabularies write as themselves. The others count on from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 

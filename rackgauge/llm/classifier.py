@@ -72,7 +72,9 @@ class Ftrl:
         shrunk = z - np.clip(z, -self.l1, self.l1)
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def update(self, state: np.ndarray, slots: np.ndarray, values: np.ndarray, label: float) -> None:
+    def update(
+        self, state: np.ndarray, slots: np.ndarray, values: np.ndarray, label: float
+    ) -> None:
         """Learn from one example. ``state`` has the sums ``z`` and ``n`` as its two rows."""
         z, n = state[:, slots]
         weights = self.weights(z, n)

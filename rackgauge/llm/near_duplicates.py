@@ -37,7 +37,7 @@ class NearDuplicates:
 
     Every link is confirmed on the full sets. A pair with index ``s`` shares no band, and so can be
     missed, with a chance of at most ``(1 - s ** band_size) ** n_bands``: by default 3 in a million
-    at the threshold, and far less above it. ``tile_bytes`` is how much text a task compares at once.
+    at the threshold, and far less above it. A task compares ``tile_bytes`` of text at once.
     """
 
     shingle_words: int = 5
@@ -113,8 +113,8 @@ class NearDuplicates:
         guests = guests.select("host", "doc_id", "component_id", "weight").distinct()
 
         is_outsider = F.col("component_id") != F.col("host")
-        counts = self._n_tiles(is_outsider).alias("outer"), self._n_tiles(~is_outsider).alias("inner")
-        sizes = store(guests.groupBy("host").agg(*counts), "tiles")
+        sizes = guests.groupBy("host").agg(self._n_tiles(is_outsider), self._n_tiles(~is_outsider))
+        sizes = store(sizes.toDF("host", "outer", "inner"), "tiles")
         n_outer, n_inner = F.col("outer"), F.col("inner")
         inner_part = n_outer + shard_of(n_inner, "doc_id")
         own = F.when(is_outsider, shard_of(n_outer, "doc_id")).otherwise(inner_part)

@@ -20,14 +20,15 @@ _UNREAD = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-# Elements whose end tag may be left out before these siblings.
-_ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+# Elements that end, even without an end tag, where one of their group starts.
+_SIBLING_GROUPS = (["li"], ["dt", "dd"], ["td", "th"])
+_ENDS = {tag: group for group in _SIBLING_GROUPS for tag in group} | {"tr": ["td", "th", "tr"]}
 # Tags, roles and words of class names or ids by which authors mark what surrounds an article.
 _SURROUNDINGS = set(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer form header masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies search share "
-    "sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies dialog footer form header masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "search share sidebar social sponsor sponsored subscribe widget".split()
 )
 # Class names that describe an element's neighbours or topics, not the element.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
@@ -103,7 +104,7 @@ class _Parser(HTMLParser):
             self.end_block()
         if tag in _LAYOUT or tag in _PROSE:
             self.handle_endtag("p")
-            while self._stack[-1].tag in _ENDED_BY.get(tag, "").split():
+            while self._stack[-1].tag in _ENDS.get(tag, ()):
                 self.handle_endtag(self._stack[-1].tag)
         if tag == "br":
             self.handle_data(" ")

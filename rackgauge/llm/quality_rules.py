@@ -34,7 +34,7 @@ class QualityRules:
     covariance determinant estimate of their *cohort*, and are outliers if their squared Mahalanobis
     distance is beyond the ``confidence`` quantile of the chi-square distribution.
 
-    A cohort is the documents that agree in the columns ``by``, where null is a value like any other.
+    A cohort is the documents that agree in the columns ``by``, null being a value too.
     If it has fewer than ``min_cohort`` distinct texts, the last column is given up, and so on. If
     even the whole corpus is too small, only the base rules apply. Copies count once in an
     estimate, so that a flood of them can't make itself the norm.
@@ -48,7 +48,7 @@ class QualityRules:
     min_cohort: int = 50
 
     def judge(self, docs: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, its ``text_statistics``, ``base_failed``, ``kept``, ``distance``.
+        """Each row's ``doc_id``, ``text_statistics``, ``base_failed``, ``kept`` and ``distance``.
 
         Null and empty texts fail the base rules. ``distance`` is null where no estimate was used.
         Ids play no part, so they may be null or repeated.
@@ -70,10 +70,10 @@ class QualityRules:
         """The keys of a row's ever wider cohorts."""
         prefixes = (self.by[:length] for length in range(len(self.by), -1, -1))
         labelled = (F.struct(F.lit(len(columns)), *columns) for columns in prefixes)
-        return F.array(*(F.xxhash64(F.to_json(values)) for values in labelled))
+        return F.array(*(F.xxhash64(F.to_json(values)) for values in labelled)).alias("cohorts")
 
     def _verdicts(self, docs: DataFrame) -> DataFrame:
-        counted = text_statistics(docs, "doc_id", self._identity(), self._cohorts().alias("cohorts"))
+        counted = text_statistics(docs, "doc_id", self._identity(), self._cohorts())
         too_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
         base_failed = (F.col("n_words") < max(self.min_words, 1)) | too_repetitive
         vector = {f"x{i}": F.when(~base_failed, F.expr(e)) for i, e in enumerate(_STATISTICS)}

@@ -83,7 +83,7 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, by shingles of four words and a Jaccard index of 0.8."""
+    """Each document's group of near copies, by 4-word shingles and a Jaccard index of 0.8."""
     return NearDuplicates(shingle_words=4, min_similarity=0.8).groups(_texts(spark, data_dir))
 
 

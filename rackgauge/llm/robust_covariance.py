@@ -31,8 +31,8 @@ def fit_mcd(
 
     ``least_spreads`` has a standard deviation for each coordinate, whose square is added to its
     variance. The steps start both from the mean and from the median, and end when no determinant
-    falls by a hundredth any more. The lesser determinant wins. The estimate is then reweighted: made
-    again from all points that it doesn't find unusual, which makes it more precise.
+    falls by a hundredth any more. The lesser determinant wins. The estimate is then reweighted:
+    made again from all points that it doesn't find unusual, which makes it more precise.
     """
     size = len(least_spreads)
     centres = {"mean": "avg(x{})", "median": "approx_percentile(x{}, 0.5)"}

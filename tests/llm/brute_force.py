@@ -17,7 +17,7 @@ def words_of(text: str | None) -> list[str]:
 
 def repeated_spans(docs: list[Document], length: int) -> list[list[tuple[int, int]]]:
     """The maximal repeated runs of bytes of each document."""
-    texts = [(doc_id, (text or "").encode() if doc_id is not None else b"") for doc_id, text in docs]
+    texts = [(doc_id, b"" if doc_id is None else (text or "").encode()) for doc_id, text in docs]
     earliest: dict[bytes, int] = {}
     for doc_id, text in texts:
         for start in range(len(text) - length + 1):

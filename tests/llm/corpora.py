@@ -62,7 +62,10 @@ def with_odd_rows(texts: Iterable[str]) -> list[Document]:
 
 
 def documents(
-    spark: SparkSession, docs: Iterable[Document], lang: str | None = "xx", source: str | None = None
+    spark: SparkSession,
+    docs: Iterable[Document],
+    lang: str | None = "xx",
+    source: str | None = None,
 ) -> DataFrame:
     rows = [
         {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": len(text or "")}

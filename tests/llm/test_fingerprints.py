@@ -65,8 +65,8 @@ def test_the_search_finds_exactly_the_pairs_within_the_radius(spark, search):
 
     rows = [{"doc_id": i, "fingerprint": f"{x:0{search.n_bits // 4}x}"} for i, x in searched]
     rows += [rows[0] | {"doc_id": None}, {"doc_id": -1}]
-    given = corpora.with_clashing_columns(local_frame(spark, rows, "doc_id long, fingerprint string"))
-    result = search.with_neighbours(given)
+    given = local_frame(spark, rows, "doc_id long, fingerprint string")
+    result = search.with_neighbours(corpora.with_clashing_columns(given))
     found = values(result, "doc_id", "n_near", "component_id")
     assert found == in_order([*expected, (None, 0, None), (-1, 0, -1)])
     corpora.assert_clashing_columns_survive(result)

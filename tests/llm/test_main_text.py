@@ -28,7 +28,7 @@ MARKED_PAGES = {
     None: "",
     "": "",
     "just  text": "just text",
-    "<p>a &amp;amp; b&#33; &eacute;&nbsp;&lt;p&gt;<p>x<b>y</b> \n z<br>w": "a &amp; b! é <p>\nxy z w",
+    "<p>&amp;amp; b&#33; &eacute;&nbsp;&lt;p&gt;<p>x<b>y</b> \n z<br>w": "&amp; b! é <p>\nxy z w",
     "<title>T</title><style>p{}</style><script>'</p>'</script><!-- c --><p>kept": "kept",
     "<nav>menu</nav><article></article><div>Accept cookies?</div>": "",
     "<header><h1>Site</h1></header><div>A notice that is far longer than the article is.</div>"
@@ -37,7 +37,7 @@ MARKED_PAGES = {
     "<section id=comments><article><p>First!</article></section></article>"
     "<aside>More</aside><form><p>Name <input></form><footer>Bye</footer>": "Title\nOne\na\nb\nTwo",
     "<form><div class=has-sidebar><main><p>Wrapped</main></div></form>": "Wrapped",
-    "<div><a href=1>Home</a> <a href=2>News</a></div><div>See <a href=3>this</a>.</div>": "See this.",
+    "<div><a href=1>Home</a> <a href=2>Up</a></div><div>See <a href=3>this</a>.</div>": "See this.",
     "<div>" * 3000 + "deep" + "</span>" * 3000: "deep",
     "<article>" + "<p>long text" * 20_000: "\n".join(["long text"] * 20_000),
 }

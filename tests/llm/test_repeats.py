@@ -82,7 +82,8 @@ def test_the_query_reports_what_brute_force_removes(spark, data_root):
     expected = []
     for (doc_id, text), spans in zip(docs, brute_force.repeated_spans(docs, 50)):
         gone = {place for span in spans for place in range(*span)}
-        kept = bytes(byte for place, byte in enumerate(text.encode()) if place not in gone)
-        expected.append((doc_id, len(text.encode()), len(gone), len(spans), sha256(kept).hexdigest()))
+        whole = text.encode()
+        kept = bytes(byte for place, byte in enumerate(whole) if place not in gone)
+        expected.append((doc_id, len(whole), len(gone), len(spans), sha256(kept).hexdigest()))
     result = queries.repeated_substrings(spark, data_dir)
     assert values(result, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected

@@ -140,7 +140,8 @@ def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path):
 
 def test_the_queries_report_the_digests_of_the_library(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    doc_ids, texts = zip(*values(queries.read_table(spark, data_dir, "documents"), "doc_id", "text"))
+    table = queries.read_table(spark, data_dir, "documents")
+    doc_ids, texts = zip(*values(table, "doc_id", "text"))
 
     ids = [np.array([*row, 0], "<u4") for row in library_ids(BYTE_TOKENIZER, texts)]
     expected = zip(doc_ids, [0, *accumulate(map(len, ids))], map(len, ids), map(zlib.crc32, ids))
