@@ -1,9 +1,10 @@
 """Reading one web page as a tree of layout elements with their blocks of text."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 from typing import NamedTuple
 
 import xxhash
@@ -14,12 +15,11 @@ _PROSE = set(
     "address blockquote caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
     "h6 hgroup hr legend li ol p pre summary table tbody td tfoot th thead tr ul".split()
 )
-# Elements without an end tag, and those whose content is not running text.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+# Tags that enclose nothing or everything, and those whose content is not running text.
+_VOID = set(
+    "area base body br col embed head hr html img input link meta param source track wbr".split()
 )
+_UNREAD = set("audio button canvas iframe noscript object select svg template video".split())
 # Elements that end, even without an end tag, where one of their group starts.
 _SIBLING_GROUPS = (["li"], ["dt", "dd"], ["td", "th"])
 _ENDS = {tag: group for group in _SIBLING_GROUPS for tag in group} | {"tr": ["td", "th", "tr"]}
@@ -35,6 +35,18 @@ _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
 # More siblings of one kind than this are the items of a list, not places in a layout.
 _MOST_PLACES = 8
 
+_TOKEN = re.compile(
+    r"""
+      ( (?: [^<]+ | <(?![a-z/!?]) )+ )                                              # text
+    | <(script|style|textarea|title) (?=[\s/>]) .*? (?: </\2[^>]*> | \Z )           # raw content
+    | <(/?) ([a-z][^\s/>]*) ( (?: [^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | = )*+ ) >?   # tag
+    | <!-- .*? (?: --> | \Z ) | <[^>]*>?                                            # comment
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|role|style)\b", re.IGNORECASE)
+
 
 @dataclass(eq=False)
 class Element:
@@ -59,12 +71,16 @@ class PageTree(NamedTuple):
 
 def parse_page(site: str, html: str) -> PageTree:
     """Parse any text, however broken as HTML. Paragraphs belong to the element around them."""
-    parser = _Parser()
-    # As in browsers, a marked section such as CDATA is only a comment.
-    parser.feed(html.replace("<![", "<!-["))
-    parser.close()
-    parser.end_block()
-    root, *others = parser.elements
+    tree = _TreeBuilder()
+    for text, _, slash, tag, attributes in _TOKEN.findall(html):
+        if text:
+            tree.add_text(unescape(text))
+        elif slash:
+            tree.end(tag.lower())
+        elif tag:
+            tree.start(tag.lower(), attributes)
+    tree.end_block()
+    root, *others = tree.elements
     root.key = stable_hash(site)
     siblings, seen = Counter((element.parent, element.label) for element in others), Counter()
     for element in others:
@@ -72,7 +88,7 @@ def parse_page(site: str, html: str) -> PageTree:
         seen[kind] += 1
         place = f"{seen[kind]} of {siblings[kind]}" if siblings[kind] <= _MOST_PLACES else "item"
         element.key = stable_hash(f"{element.parent.key} {element.label} {place}")
-    return PageTree(parser.elements, parser.blocks)
+    return PageTree(tree.elements, tree.blocks)
 
 
 def stable_hash(text: str) -> int:
@@ -80,92 +96,93 @@ def stable_hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) - 2**63
 
 
-class _Open(NamedTuple):
-    tag: str
-    owner: Element
-    is_unread: bool = False
-    is_link: bool = False
+class _Markup(NamedTuple):
+    """What a start tag says about its element."""
 
+    label: str
+    is_block: bool
+    is_layout: bool
+    is_article: bool
+    is_surrounding: bool
+    is_unread: bool
+
+
+@lru_cache(maxsize=4096)
+def _read_markup(tag: str, attributes: str, in_article: bool) -> _Markup:
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    classes = [c for c in values.get("class", "").split() if not c.startswith(_DESCRIPTIVE)]
+    names = " ".join([*classes, values.get("id", ""), values.get("role", "")])
+    words = {tag, *(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names))}
+    is_surrounding = bool(words & _SURROUNDINGS - ({"header"} if in_article else set()))
+    is_block = tag in _LAYOUT or tag in _PROSE
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    return _Markup(
+        label=".".join([tag, *sorted(re.sub(r"\d+", "", name) for name in classes)]),
+        is_block=is_block,
+        is_layout=tag in _LAYOUT or bool(classes) or is_surrounding,
+        is_article=tag in ("article", "main") or values.get("role") == "main",
+        is_surrounding=is_surrounding,
+        is_unread=tag in _UNREAD or is_hidden or (is_surrounding and not is_block),
+    )
+
+
+class _TreeBuilder:
+    """The stack has, for each open tag, the owner of its text and whether it is read or a link."""
 
-class _Parser(HTMLParser):
     def __init__(self) -> None:
-        super().__init__()
         self.elements = [Element("page", None)]
         self.blocks: list[tuple[Element, str]] = []
-        self._stack = [_Open("", self.elements[0])]
-        self._n_open: Counter[str] = Counter()
+        self._stack = [("", self.elements[0], True, False)]
+        self._n_open: dict[str, int] = defaultdict(int)
         self._pending: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body"):
-            return
-        is_block = (tag in _LAYOUT or tag in _PROSE) and not self._stack[-1].is_unread
-        if is_block:
+    def start(self, tag: str, attributes: str) -> None:
+        telling = attributes if attributes and _TELLING_ATTRIBUTE.search(attributes) else ""
+        markup = _read_markup(tag, telling, self._n_open["article"] > 0)
+        if markup.is_block:
+            self.end("p")
+            while self._stack[-1][0] in _ENDS.get(tag, ()):
+                self.end(self._stack[-1][0])
+        _, owner, is_read, is_link = self._stack[-1]
+        if markup.is_block and is_read:
             self.end_block()
-        if tag in _LAYOUT or tag in _PROSE:
-            self.handle_endtag("p")
-            while self._stack[-1].tag in _ENDS.get(tag, ()):
-                self.handle_endtag(self._stack[-1].tag)
-        if tag == "br":
-            self.handle_data(" ")
-        if tag in _VOID:
-            return
-
-        _, owner, is_unread, is_link = self._stack[-1]
-        values = dict(attrs)
-        is_surrounding = self._is_surrounding(tag, values)
-        if is_block:
-            classes = re.sub(r"\d+", "", values.get("class") or "").split()
-            label = ".".join([tag, *sorted(c for c in classes if not c.startswith(_DESCRIPTIVE))])
-            owner.style.append(label)
-            is_layout_cell = tag == "td" and not owner.blocks and not owner.is_article
-            if tag in _LAYOUT or classes or is_surrounding or is_layout_cell:
-                is_article = tag in ("article", "main") or values.get("role") == "main"
-                owner = Element(label, owner, is_article, is_surrounding)
+            owner.style.append(markup.label)
+            # A cell of a table that no running text comes before is taken for part of a layout.
+            if markup.is_layout or (tag == "td" and not owner.blocks and not owner.is_article):
+                owner = Element(markup.label, owner, markup.is_article, markup.is_surrounding)
                 self.elements.append(owner)
             if tag == "main" or (tag == "h1" and self._n_open["article"]):
                 _clear_wrappers(owner)
-        is_unread |= tag in _UNREAD or _is_hidden(values) or (is_surrounding and not is_block)
-        self._stack.append(_Open(tag, owner, is_unread, is_link or "href" in values))
-        self._n_open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
+        elif tag == "br":
+            self.add_text(" ")
+        if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
+            is_link = is_link or (tag == "a" and "href" in attributes.lower())
+            self._stack.append((tag, owner, is_read and not markup.is_unread, is_link))
+            self._n_open[tag] += 1
+
+    def end(self, tag: str) -> None:
         closed = None
         while closed != tag and self._n_open[tag]:
-            closed, _, is_unread, _ = self._stack[-1]
-            if (closed in _LAYOUT or closed in _PROSE) and not is_unread:
+            closed, _, is_read, _ = self._stack[-1]
+            if is_read and (closed in _LAYOUT or closed in _PROSE):
                 self.end_block()
             self._stack.pop()
             self._n_open[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        _, owner, is_unread, is_link = self._stack[-1]
-        if not is_unread:
-            self._pending.append(data)
+    def add_text(self, text: str) -> None:
+        _, owner, is_read, is_link = self._stack[-1]
+        if is_read:
+            self._pending.append(text)
             if is_link:
-                owner.link_chars += len(" ".join(data.split()))
+                owner.link_chars += len(" ".join(text.split()))
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._pending).split()):
-            owner = self._stack[-1].owner
+        if self._pending and (text := " ".join("".join(self._pending).split())):
+            owner = self._stack[-1][1]
             owner.blocks.append(text)
             self.blocks.append((owner, text))
         self._pending.clear()
 
-    def _is_surrounding(self, tag: str, values: dict[str, str | None]) -> bool:
-        words = {tag}
-        if values:
-            names = " ".join(values.get(key) or "" for key in ("class", "id", "role")).split()
-            own = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE))
-            words.update(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", own))
-        if self._n_open["article"]:
-            words.discard("header")
-        return not words.isdisjoint(_SURROUNDINGS)
-
-
-def _is_hidden(values: dict[str, str | None]) -> bool:
-    return "hidden" in values or "display:none" in (values.get("style") or "").replace(" ", "")
-
 
 def _clear_wrappers(element: Element | None) -> None:
     """What encloses the article, as a form around a whole page does, is not its surroundings."""
