@@ -156,3 +156,16 @@ class BpeTokenizer:
             return codec.value.decode(Ragged.from_lists(rows, missing=-1))
 
         return array_function(self._spark, decode, "string")(ids)
+
+    def encode_and_decode(self, text: str | Column) -> Column:
+        """Both in one step, to see what a tokenizer makes of a text.
+
+        The struct has ``packed_ids``, as little-endian unsigned 32-bit integers, and ``decoded``.
+        """
+        codec, names = self._codec, ["packed_ids", "decoded"]
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts).astype("<i4")
+            return pa.StructArray.from_arrays([ids.to_binary(), codec.value.decode(ids)], names)
+
+        return array_function(self._spark, both, "packed_ids binary, decoded string")(utf8(text))

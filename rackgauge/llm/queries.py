@@ -16,7 +16,7 @@ from rackgauge.llm.quality_rules import QualityRules
 from rackgauge.llm.repeats import mark_repeats, with_kept_bytes
 from rackgauge.llm.style_tree import extract_main_text
 from rackgauge.llm.token_files import read_token_files, write_token_files
-from rackgauge.llm.tokens import TextEncoder, pack_ids, tokenizer_file
+from rackgauge.llm.tokens import TextEncoder, tokenizer_file
 from rackgauge.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -73,12 +73,12 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and report digests of the ids and of the decoded text."""
     tokenizer = BpeTokenizer(spark, tokenizer_file(WORD_TOKENIZER))
-    encoded = _texts(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("token_ids"))
-    return encoded.select(
+    coded = _texts(spark, data_dir).select("doc_id", tokenizer.encode_and_decode("text").alias("c"))
+    return coded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(pack_ids(spark, "token_ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        (F.length("c.packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("c.packed_ids", 256).alias("ids_sha256"),
+        F.sha2("c.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from rackgauge.llm.arrays import Ragged
-from rackgauge.llm.runtime import array_function, utf8
+from rackgauge.llm.runtime import array_function
 from rackgauge.llm.words import is_white_space
 
 _CACHED_PIECES = 1_000_000
@@ -102,15 +102,6 @@ def unpack_ids(spark: SparkSession, packed: str | Column, dtype: str = "<u4") ->
     return array_function(spark, unpack, "array<int>")(packed)
 
 
-def pack_ids(spark: SparkSession, ids: str | Column, dtype: str = "<u4") -> Column:
-    """An array of ids as binary, by default as little-endian unsigned 32-bit integers."""
-
-    def pack(rows: pa.Array) -> pa.Array:
-        return Ragged.from_lists(rows, missing=0).astype(dtype).to_binary()
-
-    return array_function(spark, pack, "binary")(ids)
-
-
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each gap before, between and after the bytes, whether no token can depend on both sides.
 
