@@ -9,7 +9,7 @@ import re
 from collections.abc import Mapping
 from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +73,11 @@ class BpeCodec(TextEncoder):
         self._unknown = model["vocab"].get(model.get("unk_token"))
         self._decodes_bytes = decoder == "ByteLevel"
 
+    def encode_pieces(self, pieces: list[str]) -> Ragged:
+        rows = list(map(self.encode_piece, pieces))
+        ids = np.fromiter(chain.from_iterable(rows), self.dtype)
+        return Ragged(ids, prefix_sums(np.fromiter(map(len, rows), np.int64)))
+
     def encode_piece(self, piece: str) -> list[int]:
         """Added tokens stand for themselves. A symbol outside the vocabulary is unknown or lost."""
         normalizer, splitter = self._preparation

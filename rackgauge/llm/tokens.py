@@ -7,8 +7,8 @@ is certain to cut too, and each worker encodes a piece only the first time that
 import json
 import os
 import string
-from array import array
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from rackgauge.llm.arrays import Ragged
+from rackgauge.llm.arrays import Ragged, prefix_sums
 from rackgauge.llm.runtime import array_function
 from rackgauge.llm.words import is_white_space
 
 _CACHED_PIECES = 1_000_000
 _LONGEST_CACHED_PIECE = 64
+_PIECES_PER_CALL = 512
 
 # The split pattern of word-end tokenizers: no match spans white space, or a letter and a mark.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -61,8 +62,11 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode_piece(self, piece: str) -> list[int]:
-        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+    def encode_pieces(self, pieces: list[str]) -> Ragged:
+        """The ids of each piece, encoded on its own."""
+        encoding = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
+        return Ragged(np.array(encoding.ids, self.dtype), prefix_sums(lengths))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. Bytes that aren't UTF-8 are read as U+FFFD."""
@@ -71,9 +75,8 @@ class TextEncoder:
         is_cut[batch.offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = Ragged(batch.values, cuts).to_binary().dictionary_encode()
-        cached = self._cache.get
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array([cached(p) or self._pack(p) for p in distinct], pa.large_binary())
+        packed = pa.array(self._packed(distinct), pa.large_binary())
         ids = Ragged.from_binary(packed.take(pieces.indices), self.dtype)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, batch.offsets)])
 
@@ -83,13 +86,19 @@ class TextEncoder:
         values = np.insert(ids.values, ids.offsets[1:], end_id)
         return Ragged(values, ids.offsets + np.arange(len(ids) + 1))
 
-    def _pack(self, piece: bytes) -> bytes:
-        ids = self.encode_piece(piece.decode(errors="replace"))
-        packed = array("H" if self.dtype == "<u2" else "I", ids).tobytes()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            if len(self._cache) >= _CACHED_PIECES:
-                self._cache.clear()
-            self._cache[piece] = packed
+    def _packed(self, pieces: list[bytes]) -> list[bytes]:
+        if len(self._cache) >= _CACHED_PIECES:
+            self._cache.clear()
+        packed = list(map(self._cache.get, pieces))
+        unknown = [place for place, ids in enumerate(packed) if ids is None]
+        for first in range(0, len(unknown), _PIECES_PER_CALL):
+            places = unknown[first : first + _PIECES_PER_CALL]
+            ids = self.encode_pieces([pieces[place].decode(errors="replace") for place in places])
+            data, bounds = ids.values.tobytes(), (ids.offsets * ids.values.itemsize).tolist()
+            for place, (start, end) in zip(places, pairwise(bounds)):
+                packed[place] = data[start:end]
+                if len(pieces[place]) <= _LONGEST_CACHED_PIECE:
+                    self._cache[pieces[place]] = packed[place]
         return packed
 
 
