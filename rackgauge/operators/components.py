@@ -6,7 +6,7 @@ The number of steps grows with the logarithm of a component's size, so long chai
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackgauge.sources.scratch import materialize
+from rackgauge.sources.scratch import in_few_files, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,12 +14,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That least node is its ``root``. Roots themselves are not listed.
     """
-    links = materialize(_downward(edges), "components")
+    links = _stored(_downward(edges))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "components")
+        links = _stored(_small_star(_large_star(links)))
     return links
 
 
+def _stored(links: DataFrame) -> DataFrame:
+    return materialize(in_few_files(links), "components")
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     """Distinct edges, each pointing from its greater ``node`` to its lesser ``root``."""
     ends = edges.columns
@@ -29,7 +33,7 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
     """Stored, because Spark splits the hot key of a join only if neither side is an aggregate."""
-    return materialize(links.groupBy("node").agg(F.min("root").alias("least")), "components")
+    return _stored(links.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -36,6 +36,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Deal rows out to one writer for each core, whatever number of tasks computed them.
+
+    This is for summaries, which would otherwise make a tiny file for every shuffle partition.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders of this process, once no result that reads them is needed."""
     folders = _handed_out.get()
