@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackgauge.llm.arrays import DisjointSets, changes
-from rackgauge.llm.runtime import prepare_workers, shard_count, shard_of, store
+from rackgauge.llm.runtime import prepare_workers, shard_count, shard_of, store, summary
 from rackgauge.llm.simhash import N_BITS
 from rackgauge.operators.components import connected_components
 
@@ -54,12 +54,12 @@ class HammingSearch:
         keyed = store(rows.select(searched, F.struct("*").alias("row")), "fingerprints")
         copies = F.min("row.doc_id").cast("long").alias("doc_id"), F.count("*").alias("n_copies")
         distinct = keyed.dropna(subset="fingerprint").groupBy("fingerprint").agg(*copies)
-        distinct = store(distinct, "fingerprints")
+        distinct = summary(distinct, "fingerprints")
 
-        tiles = store(self._tiles(distinct), "tiles")
+        tiles = summary(self._tiles(distinct), "tiles")
         shard = shard_of(shard_count(tiles, F.lit(1), _SHARD_ROWS), "tile")
         shards = tiles.withColumn("shard", shard).groupBy("shard")
-        matches = store(shards.applyInArrow(lambda rows: self._match(rows), _MATCHES), "matches")
+        matches = summary(shards.applyInArrow(lambda rows: self._match(rows), _MATCHES), "matches")
         totals = matches.groupBy("node").agg(F.sum("n_matches").alias("n_matches"))
         components = connected_components(matches.select("node", "root"))
         nodes = distinct.withColumn("node", F.struct("doc_id", "fingerprint"))
@@ -75,7 +75,7 @@ class HammingSearch:
 
         n_near, component = F.zeroifnull("n_near"), F.coalesce("component_id", "row.doc_id")
         row = F.col("row").withField("n_near", n_near).withField("component_id", component)
-        joined = keyed.join(store(found, "neighbours"), "fingerprint", "left")
+        joined = keyed.join(summary(found, "neighbours"), "fingerprint", "left")
         return joined.select(row.alias("row")).select("row.*")
 
     def _tables(self) -> list[tuple[np.ndarray, ...]]:
@@ -90,7 +90,7 @@ class HammingSearch:
 
         keys = (key(*table) for table in enumerate(self._tables()))
         entries = fingerprints.select("*", F.posexplode(F.array(*keys)).alias("table", "bucket"))
-        shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
+        shared = summary(entries.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
         n_parts = F.ceil(F.col("count") / self.part_size)
         own, other = shard_of(n_parts, "fingerprint"), F.col("other")
         tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))

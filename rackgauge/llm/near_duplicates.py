@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackgauge.llm.arrays import DisjointSets, Ragged, changes
-from rackgauge.llm.runtime import array_function, shard_count, shard_of, store, utf8
+from rackgauge.llm.runtime import array_function, shard_count, shard_of, store, summary, utf8
 from rackgauge.llm.superminhash import band_keys, signatures
 from rackgauge.llm.words import shingle_sets
 from rackgauge.operators.components import connected_components
@@ -57,20 +57,20 @@ class NearDuplicates:
         sketches = store(self._sketches(texts), "sketches")
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         leaders = (F.min(name).alias(name) for name in ("doc_id", "weight", "buckets"))
-        distinct_sets = store(linkable.groupBy("digest").agg(*leaders), "sets")
+        distinct_sets = summary(linkable.groupBy("digest").agg(*leaders), "sets")
         originals = distinct_sets.select("digest", F.col("doc_id").alias("root"))
         copies = linkable.join(originals, "digest").select("doc_id", "root")
 
         members = _bucket_members(distinct_sets)
         circles = members.select("pivot", "doc_id", "weight").distinct()
-        sizes = store(circles.groupBy("pivot").agg(self._n_tiles().alias("n_tiles")), "tiles")
+        sizes = summary(circles.groupBy("pivot").agg(self._n_tiles().alias("n_tiles")), "tiles")
         links = self._verify(_tiles_around_pivots(circles.join(sizes, "pivot")), texts)
         components = connected_components(links.union(copies))
 
         split = sizes.where(F.col("n_tiles") > 1)
         if not split.isEmpty():
             unsettled = _with_component(members.join(split, "pivot", "semi"), components)
-            links = self._verify(self._tiles_for_outsiders(store(unsettled, "unsettled")), texts)
+            links = self._verify(self._tiles_for_outsiders(summary(unsettled, "unsettled")), texts)
             components = connected_components(components.union(links))
 
         grouped = _with_component(sketches.select("doc_id", "n_shingles"), components)
@@ -109,12 +109,12 @@ class NearDuplicates:
         largest = F.max_by("component_id", F.struct("count", "component_id")).alias("host")
         shares = members.groupBy("bucket", "component_id").count().groupBy("bucket")
         mixed = shares.agg(largest, F.count("*").alias("n_components")).where("n_components > 1")
-        guests = members.join(store(mixed, "hosts"), "bucket")
+        guests = members.join(summary(mixed, "hosts"), "bucket")
         guests = guests.select("host", "doc_id", "component_id", "weight").distinct()
 
         is_outsider = F.col("component_id") != F.col("host")
         sizes = guests.groupBy("host").agg(self._n_tiles(is_outsider), self._n_tiles(~is_outsider))
-        sizes = store(sizes.toDF("host", "outer", "inner"), "tiles")
+        sizes = summary(sizes.toDF("host", "outer", "inner"), "tiles")
         n_outer, n_inner = F.col("outer"), F.col("inner")
         inner_part = n_outer + shard_of(n_inner, "doc_id")
         own = F.when(is_outsider, shard_of(n_outer, "doc_id")).otherwise(inner_part)
@@ -128,12 +128,12 @@ class NearDuplicates:
 
     def _verify(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """Confirmed links between the ``component_id``s of the documents in each ``tile``."""
-        tiles = store(tiles.select("tile", "doc_id", "component_id", "weight"), "tile-members")
+        tiles = summary(tiles.select("tile", "doc_id", "component_id", "weight"), "tile-members")
         n_shards = shard_count(tiles, F.col("weight"), self.tile_bytes)
         filled = tiles.drop("weight").join(texts, "doc_id").distinct()
         shards = filled.withColumn("shard", shard_of(n_shards, "tile")).groupBy("shard")
         links = shards.applyInArrow(lambda shard: self._link_tiles(shard), "node long, root long")
-        return store(links, "links")
+        return summary(links, "links")
 
     def _link_tiles(self, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("tile", "ascending"), ("doc_id", "ascending")])
@@ -171,7 +171,7 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     entries = sets.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
     extremes = F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
     shared = entries.groupBy("bucket").agg(*extremes).where(F.col("pivot") < F.col("last"))
-    return store(entries.join(store(shared.drop("last"), "buckets"), "bucket"), "members")
+    return summary(entries.join(summary(shared.drop("last"), "buckets"), "bucket"), "members")
 
 
 def _tiles_around_pivots(circles: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackgauge.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
-from rackgauge.llm.runtime import store
+from rackgauge.llm.runtime import store, summary
 from rackgauge.llm.text_statistics import COUNTS, text_statistics
 
 # Each statistic, transformed to be nearer to normal, with its least standard deviation. Where a
@@ -59,7 +59,7 @@ class QualityRules:
         """The rows that ``judge`` keeps, unchanged."""
         rejected = self._verdicts(docs).where(~F.col("kept")).select("identity").distinct()
         rows = docs.select(self._identity(), F.struct("*").alias("row"))
-        return rows.join(store(rejected, "rejected"), "identity", "anti").select("row.*")
+        return rows.join(summary(rejected, "rejected"), "identity", "anti").select("row.*")
 
     def _identity(self) -> Column:
         """Tells apart all rows that may get different verdicts, even under one id."""
@@ -82,7 +82,7 @@ class QualityRules:
         )
         tested = rows.where(~F.col("base_failed"))
         texts = tested.select("identity.content", "narrowest", "cohorts", *vector).distinct()
-        models = self._models(store(texts.drop("content"), "vectors"))
+        models = self._models(summary(texts.drop("content"), "vectors"))
         placed = rows.join(models, "narrowest", "left")
         squared = squared_distance(len(vector))
         is_usual = squared <= chi_square_quantile(self.confidence, len(vector))
@@ -92,11 +92,11 @@ class QualityRules:
     def _models(self, vectors: DataFrame) -> DataFrame:
         """For each ``narrowest`` cohort, the model of the first cohort that is large enough."""
         points = vectors.select("*", F.posexplode("cohorts").alias("width", "cohort"))
-        parts = store(points.groupBy("narrowest", "width", "cohort").count(), "cohorts")
+        parts = summary(points.groupBy("narrowest", "width", "cohort").count(), "cohorts")
         sizes = parts.groupBy("cohort").agg(F.sum("count").alias("size"))
         large = parts.join(sizes.where(F.col("size") >= self.min_cohort), "cohort")
         first_large = large.groupBy("narrowest").agg(F.min_by("cohort", "width").alias("cohort"))
-        chosen = store(first_large, "cohorts")
+        chosen = summary(first_large, "cohorts")
         needed = points.drop("narrowest", "cohorts", "width").join(chosen, "cohort", "semi")
-        models = fit_mcd(store(needed, "vectors"), list(_STATISTICS.values()), self.support)
-        return store(chosen.join(models, "cohort"), "models")
+        models = fit_mcd(summary(needed, "vectors"), list(_STATISTICS.values()), self.support)
+        return summary(chosen.join(models, "cohort"), "models")

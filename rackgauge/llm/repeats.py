@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rackgauge.llm.anchors import ShardSizes, shard_windows
 from rackgauge.llm.arrays import Ragged, ranges
 from rackgauge.llm.bwt import least_among_equal
-from rackgauge.llm.runtime import array_function, store, utf8
+from rackgauge.llm.runtime import array_function, store, summary, utf8
 
 _FINDINGS = "doc_id long, variant long, start long, end long, window binary"
 _SPANS = "array<struct<start: long, end: long>>"
@@ -38,7 +38,7 @@ def mark_repeats(
     texts = keyed.select("doc_id", "variant", utf8("row.text").alias("text")).dropna()
     shards = shard_windows(texts, min_length, sizes).groupBy("shard")
     findings = shards.applyInArrow(lambda shard: _search_shard(shard, min_length), _FINDINGS)
-    spans = store(_merge_spans(_settle_salted(store(findings, "repeats"))), "spans")
+    spans = summary(_merge_spans(_settle_salted(store(findings, "repeats"))), "spans")
     marked = F.col("row").withField("repeated_spans", F.coalesce("spans", F.array().cast(_SPANS)))
     joined = keyed.join(spans, ["doc_id", "variant"], "left")
     return joined.select(marked.alias("row")).select("row.*")
@@ -94,7 +94,7 @@ def _settle_salted(findings: DataFrame) -> DataFrame:
     unsettled = findings.where(F.col("window").isNotNull())
     extremes = F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
     contested = unsettled.groupBy("window").agg(*extremes).where("earliest < latest")
-    later = unsettled.join(store(contested, "windows"), "window").where("doc_id > earliest")
+    later = unsettled.join(summary(contested, "windows"), "window").where("doc_id > earliest")
     return findings.where(F.isnull("window")).unionByName(later.select(findings.columns))
 
 

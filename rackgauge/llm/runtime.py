@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import rackgauge
 from rackgauge.session import temporary_settings
-from rackgauge.sources.scratch import materialize
+from rackgauge.sources.scratch import in_few_files, materialize
 
 # Kernels need up to a hundred bytes of working memory for each byte of text in a batch.
 BATCH_BYTES = 2 * 2**20
@@ -57,6 +57,14 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def summary(rows: DataFrame, purpose: str) -> DataFrame:
+    """``store`` narrow rows in few files.
+
+    A join with the result can have its hot keys split by Spark; one with an aggregate can't.
+    """
+    return store(in_few_files(rows), purpose)
+
+
 def utf8(text: str | Column) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")

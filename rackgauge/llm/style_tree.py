@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from rackgauge.llm.page_tree import Element, PageTree, parse_page, stable_hash
-from rackgauge.llm.runtime import array_function, store, utf8
+from rackgauge.llm.runtime import array_function, store, summary, utf8
 
 # How much of an element's importance comes from what it holds, for each style that it shows.
 _ATTENUATION = 0.9
@@ -55,7 +55,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.55) -> DataFrame:
     keyed = pages.select(*_site_and_html(), F.struct("*").dropFields("html").alias("row"))
     keyed = keyed.withColumn("page", F.xxhash64("site", "html"))
     features = _features(keyed)
-    nodes = store(_merge(features).where(F.col("n_pages") > 1), "style-tree")
+    nodes = summary(_merge(features).where(F.col("n_pages") > 1), "style-tree")
     branches = (
         features.where("is_style")
         .join(nodes, "node")
@@ -69,7 +69,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.55) -> DataFrame:
         return pa.array(texts, pa.string())
 
     text = array_function(pages.sparkSession, extract, "string")("site", "html", "nodes")
-    pruned = keyed.join(store(branches, "branches"), "page", "left").withColumn("text", text)
+    branches = summary(branches, "branches")
+    pruned = keyed.join(branches, "page", "left").withColumn("text", text)
     return pruned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
