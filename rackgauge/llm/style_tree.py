@@ -69,7 +69,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.55) -> DataFrame:
         return pa.array(texts, pa.string())
 
     text = array_function(pages.sparkSession, extract, "string")("site", "html", "nodes")
-    branches = summary(branches, "branches")
+    # The branches compress so well that their stored size would pass for one fit to broadcast.
+    branches = summary(branches, "branches").hint("merge")
     pruned = keyed.join(branches, "page", "left").withColumn("text", text)
     return pruned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
