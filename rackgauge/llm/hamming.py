@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackgauge.llm.arrays import DisjointSets, changes
-from rackgauge.llm.runtime import prepare_workers, shard_count, shard_of, store, summary
+from rackgauge.llm.runtime import (
+    possibly_among,
+    prepare_workers,
+    shard_count,
+    shard_of,
+    store,
+    summary,
+)
 from rackgauge.llm.simhash import N_BITS
 from rackgauge.operators.components import connected_components
 
@@ -95,7 +102,8 @@ class HammingSearch:
         own, other = shard_of(n_parts, "fingerprint"), F.col("other")
         tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
         return (
-            entries.join(shared, "bucket")
+            possibly_among(entries, shared, "bucket")
+            .join(shared, "bucket")
             .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
             .withColumns({"tile": tile, "side": F.signum(own - other).cast("byte")})
             .select("tile", "side", "table", *fingerprints.columns)

@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackgauge.llm.arrays import DisjointSets, Ragged, changes
-from rackgauge.llm.runtime import array_function, shard_count, shard_of, store, summary, utf8
+from rackgauge.llm.runtime import (
+    array_function,
+    possibly_among,
+    shard_count,
+    shard_of,
+    store,
+    summary,
+    utf8,
+)
 from rackgauge.llm.superminhash import band_keys, signatures
 from rackgauge.llm.words import shingle_sets
 from rackgauge.operators.components import connected_components
@@ -29,7 +37,6 @@ from rackgauge.operators.components import connected_components
 _SKETCH = "n_shingles long, digest binary, buckets array<long>"
 # However short or long the documents are, a tile is planned for between so many of them.
 _FEWEST_PER_TILE, _MOST_PER_TILE = 2, 1024
-_FILTER_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -131,7 +138,8 @@ class NearDuplicates:
         """Confirmed links between the ``component_id``s of the documents in each ``tile``."""
         tiles = summary(tiles.select("tile", "doc_id", "component_id", "weight"), "tile-members")
         n_shards = shard_count(tiles, F.col("weight"), self.tile_bytes)
-        filled = tiles.drop("weight").join(_possibly_among(texts, tiles), "doc_id").distinct()
+        candidates = possibly_among(texts, tiles, "doc_id")
+        filled = tiles.drop("weight").join(candidates, "doc_id").distinct()
         shards = filled.withColumn("shard", shard_of(n_shards, "tile")).groupBy("shard")
         links = shards.applyInArrow(lambda shard: self._link_tiles(shard), "node long, root long")
         return summary(links, "links")
@@ -184,17 +192,6 @@ def _tiles_around_pivots(circles: DataFrame) -> DataFrame:
     return dealt.withColumns({"tile": F.xxhash64("pivot", "part"), "component_id": F.col("doc_id")})
 
 
-def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows with a ``doc_id`` of ``wanted``, and some others, found without shuffling them.
-
-    What is broadcast is a Bloom filter of a fixed size. The fuller it gets, the more it lets pass.
-    """
-    word, bit = shard_of(_FILTER_WORDS, "doc_id"), F.expr("shiftleft(1L, pmod(hash(doc_id), 64))")
-    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return rows.join(F.broadcast(words), is_marked, "semi")
-
-
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")

@@ -21,6 +21,7 @@ _STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_FILTER_WORDS = 2**20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -79,3 +80,14 @@ def shard_count(rows: DataFrame, size: Column, shard_size: int) -> int:
 def shard_of(n_shards: int | Column, *keys: str | Column) -> Column:
     """A number below ``n_shards`` that depends on nothing but the keys."""
     return F.pmod(F.xxhash64(*keys), F.lit(n_shards))
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows with a ``key`` of ``wanted``, and some others, found without shuffling them.
+
+    What is broadcast is a Bloom filter of a fixed size. The fuller it gets, the more it lets pass.
+    """
+    word, bit = shard_of(_FILTER_WORDS, key), F.expr(f"shiftleft(1L, pmod(hash({key}), 64))")
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(F.broadcast(words), is_marked, "semi")
