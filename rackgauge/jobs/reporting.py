@@ -34,7 +34,7 @@ def export_reports(lake: Lake, folder: str, sensor: str = "temperature") -> dict
         "top_hours": reports.top_anomaly_hours(curated),
         "global_stats": reports.sensor_stats(curated).drop("n_readings"),
         "temp_daily": reports.daily_trend(curated, sensor),
-        "pruning": pruning_counts(lake, sensor),
+        "pruning": _pruning_counts(lake, curated, sensor, above=0.0),
     }
     exports = [partial(csv_export, rows, f"{folder}/{name}") for name, rows in contents.items()]
     return dict(zip(contents, in_parallel(lake.spark, exports)))
@@ -46,9 +46,12 @@ def pruning_counts(lake: Lake, sensor: str = "temperature", above: float = 0.0)
     The years come from the folder names and enter the second count as a constant, so that it
     opens no file of another sensor or year.
     """
+    return _pruning_counts(lake, lake.curated.read(), sensor, above)
+
+
+def _pruning_counts(lake: Lake, curated: DataFrame, sensor: str, above: float) -> DataFrame:
     years = [row.event_year for row in reports.distinct_years(lake.curated.files()).collect()]
     latest_year = max(years, default=None)
-    curated = lake.curated.read()
     return reports.full_scan_count(curated, above).select(
         F.lit(len(years)).cast("bigint").alias("n_years"),
         F.lit(latest_year).cast("int").alias("latest_year"),

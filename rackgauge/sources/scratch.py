@@ -40,6 +40,7 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     """Deal rows out to one writer for each core, whatever number of tasks computed them.
 
     This is for summaries, which would otherwise make a tiny file for every shuffle partition.
+    A task that is run again must give the same rows bit for bit, as sums of floats don't.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 

@@ -71,13 +71,13 @@ def start_limit_verdicts(stream: Stream) -> StreamingQuery:
     limits, verdicts = limits_table(stream.lake), verdict_table(stream.lake)
     verdicts.create()
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(batch.sparkSession):
             judged = apply_limits(materialize(batch, "batch"), limits.read())
             verdicts.append_batch(judged, batch_id)
 
     readings = attributed(stream.readings("alerts_verdicts")).select(*POSITION, *SERIES, "value")
-    return stream.start("alerts_verdicts", readings.writeStream.foreachBatch(judge))
+    return stream.start("alerts_verdicts", readings.writeStream.foreachBatch(process))
 
 
 def start_silence_alerts(stream: Stream, limit: timedelta = timedelta(hours=2)) -> StreamingQuery:
