@@ -1,6 +1,7 @@
 """Rejecting documents whose statistics are far from those of their language and source.
 
-Everything here runs as DataFrame operations. The texts are read once and never shuffled.
+Everything here runs as DataFrame operations. To assess them, the texts are read once and never
+shuffled.
 """
 
 from collections.abc import Sequence
@@ -47,7 +48,7 @@ class QualityRules:
     confidence: float = 0.9999
     min_cohort: int = 50
 
-    def judge(self, docs: DataFrame) -> DataFrame:
+    def assess(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``text_statistics``, ``base_failed``, ``kept`` and ``distance``.
 
         Null and empty texts fail the base rules. ``distance`` is null where no estimate was used.
@@ -56,7 +57,7 @@ class QualityRules:
         return self._verdicts(docs).select("doc_id", *COUNTS, "base_failed", "kept", "distance")
 
     def keep_accepted(self, docs: DataFrame) -> DataFrame:
-        """The rows that ``judge`` keeps, unchanged."""
+        """The rows that ``assess`` keeps, unchanged."""
         rejected = self._verdicts(docs).where(~F.col("kept")).select("identity").distinct()
         rows = docs.select(self._identity(), F.struct("*").alias("row"))
         return rows.join(summary(rejected, "rejected"), "identity", "anti").select("row.*")
@@ -99,4 +100,4 @@ class QualityRules:
         chosen = summary(first_large, "cohorts")
         needed = points.drop("narrowest", "cohorts", "width").join(chosen, "cohort", "semi")
         models = fit_mcd(summary(needed, "vectors"), list(_STATISTICS.values()), self.support)
-        return summary(chosen.join(models, "cohort"), "models")
+        return store(chosen.join(models, "cohort"), "models")

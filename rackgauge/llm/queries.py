@@ -95,7 +95,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether they are usual for its language and source."""
-    verdicts = QualityRules().judge(read_table(spark, data_dir, "documents"))
+    verdicts = QualityRules().assess(read_table(spark, data_dir, "documents"))
     base = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
     return verdicts.select("doc_id", *base, "kept", "distance")
 

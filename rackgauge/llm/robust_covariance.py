@@ -16,7 +16,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackgauge.llm.runtime import summary
+from rackgauge.llm.runtime import store
 
 # The nearest points are found without sorting a cohort: it is summed up in thin rings of distance.
 _RINGS_PER_DOUBLING = 32
@@ -43,17 +43,17 @@ def fit_mcd(
     ball = {f"p{i}_{j}": F.lit((i == j) / least_spreads[i] ** 2) for i, j in _pairs(size)}
     models = points.groupBy("cohort").agg(F.array(*starts).alias("starts"))
     models = models.select("cohort", F.inline("starts")).withColumns(ball)
-    models = summary(models.withColumn("log_determinant", F.lit(math.inf)), "covariances")
+    models = store(models.withColumn("log_determinant", F.lit(math.inf)), "covariances")
     for _ in range(max_steps):
         moments = _moments_of_nearest(points.join(models, "cohort"), size, support)
         covariances = _covariances(moments, least_spreads, support)
-        models = summary(_invert(covariances, size), "covariances")
+        models = store(_invert(covariances, size), "covariances")
         if models.where(F.col("before") - F.col("log_determinant") > _SMALLEST_GAIN).isEmpty():
             break
     ranking = Window.partitionBy("cohort").orderBy("log_determinant", "start")
     best = models.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") == 1)
     is_usual = squared_distance(size) <= chi_square_quantile(_USUAL_SHARE, size)
-    usual = points.join(summary(best, "covariances"), "cohort").where(is_usual).groupBy("cohort")
+    usual = points.join(store(best, "covariances"), "cohort").where(is_usual).groupBy("cohort")
     moments = usual.agg(*_named({name: f"avg({term})" for name, term in _terms(size).items()}))
     return _invert(_covariances(moments, least_spreads, _USUAL_SHARE), size)
 

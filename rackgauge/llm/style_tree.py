@@ -55,12 +55,12 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.55) -> DataFrame:
     keyed = pages.select(*_site_and_html(), F.struct("*").dropFields("html").alias("row"))
     keyed = keyed.withColumn("page", F.xxhash64("site", "html"))
     features = _features(keyed)
-    nodes = summary(_merge(features).where(F.col("n_pages") > 1), "style-tree")
+    nodes = store(_merge(features).where(F.col("n_pages") > 1), "style-tree")
     branches = (
         features.where("is_style")
         .join(nodes, "node")
         .groupBy("page")
-        .agg(F.collect_set(F.struct(*_Node._fields)).alias("nodes"))
+        .agg(F.sort_array(F.collect_set(F.struct(*_Node._fields))).alias("nodes"))
     )
 
     def extract(sites: pa.Array, htmls: pa.Array, trees: pa.Array) -> pa.Array:

@@ -57,7 +57,7 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     assert (constant.m0, constant.p0_0) == pytest.approx((3, 1e4))
 
 
-def test_a_document_is_judged_by_its_own_source_or_else_by_a_wider_cohort(spark):
+def test_a_document_is_measured_against_its_own_source_or_else_a_wider_cohort(spark):
     random = Random(3)
 
     def plain(ids):
@@ -84,7 +84,7 @@ def test_in_a_tiny_corpus_only_the_base_rules_apply(spark):
 
     texts = [None, numbered(range(19)), numbered(range(20)).replace("w", "#")]
     texts += [numbered(range(n_words), range(15)) for n_words in (84, 85)]
-    verdicts = QualityRules().judge(documents(spark, enumerate(texts)))
+    verdicts = QualityRules().assess(documents(spark, enumerate(texts)))
     assert values(verdicts, "doc_id", "base_failed", "kept", "distance") == [
         (doc_id, not passes, passes, None)
         for doc_id, passes in enumerate([False, False, True, False, True])
@@ -92,7 +92,7 @@ def test_in_a_tiny_corpus_only_the_base_rules_apply(spark):
 
 
 def test_an_empty_table_has_no_verdicts(spark):
-    assert QualityRules().judge(documents(spark, [])).collect() == []
+    assert QualityRules().assess(documents(spark, [])).collect() == []
 
 
 def test_the_query_counts_as_sql_does_and_agrees_with_the_labels(spark, fleet_dir):
