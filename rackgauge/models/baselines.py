@@ -87,4 +87,5 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_passes: int
             break
         clipped = refit(unfinished, ~is_outlier(value))
         fits = materialize(fits.where(~has_outliers).unionByName(clipped), "clipping")
-    return refit(fits, F.lit(True)).drop("least", "greatest")
+    final = refit(fits, F.lit(True))
+    return final.select(*SERIES, "n_readings", "n_kept", "n_rounds", "mean_val", "std_dev")
