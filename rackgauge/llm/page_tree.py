@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -25,10 +26,11 @@ _SIBLING_GROUPS = (["li"], ["dt", "dd"], ["td", "th"])
 _ENDS = {tag: group for group in _SIBLING_GROUPS for tag in group} | {"tr": ["td", "th", "tr"]}
 # Tags, roles and words of class names or ids by which authors mark what surrounds an article.
 _SURROUNDINGS = set(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer form header masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "search share sidebar social sponsor sponsored subscribe widget".split()
+    "ad adbox ads advert advertisement advertising adverts alert aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright dialog foot footer form gdpr header login masthead menu menubar modal nav navbar "
+    "navigation newsletter notice pagination popup promo recommended related replies reply search "
+    "share sidebar signup social sponsor sponsored subscribe toolbar topbar topnav widget".split()
 )
 # Class names that describe an element's neighbours or topics, not the element.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
@@ -59,7 +61,20 @@ class Element:
     key: int = 0
     style: list[str] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
+    n_chars: int = 0
     link_chars: int = 0
+    has_headline: bool = False
+
+    @property
+    def link_share(self) -> float:
+        return min(self.link_chars / max(self.n_chars, 1), 1)
+
+    def lineage(self) -> Iterator["Element"]:
+        """The element and those around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class PageTree(NamedTuple):
@@ -68,6 +83,39 @@ class PageTree(NamedTuple):
     elements: list[Element]
     blocks: list[tuple[Element, str]]
 
+    def branches(self, stays: Callable[[Element], bool]) -> list[Element]:
+        """The elements that are left when each that doesn't stay is cut off with all it holds."""
+        gone = set(self.inside(lambda element: not stays(element)))
+        return [element for element in self.elements if element not in gone]
+
+    def inside(self, is_chosen: Callable[[Element], bool]) -> list[Element]:
+        """The chosen elements and all that they hold."""
+        found: dict[Element, None] = {}
+        for element in self.elements:
+            if element.parent in found or is_chosen(element):
+                found[element] = None
+        return list(found)
+
+    def article_around(self, main: Element) -> set[Element]:
+        """The elements that form one text with ``main``.
+
+        That is the article which the markup puts around it, or else its siblings of the same kind.
+        If these have no headline, all from the last headline before them on belongs to them too.
+        """
+        if marked := next((element for element in main.lineage() if element.is_article), None):
+            body = self.inside(lambda element: element is marked)
+        elif main.label in ("div", "td") and main.style:
+            body = self.inside(lambda element: element is main)
+        elif main.label.partition(".")[0] in _PROSE - {"td"}:
+            body = self.inside(lambda element: element is main.parent)
+        else:
+            body = self.inside(lambda e: (e.parent, e.label) == (main.parent, main.label))
+        earlier = self.elements[: self.elements.index(body[0])]
+        headlines = [n for n, e in enumerate(earlier) if e.has_headline and not e.is_surrounding]
+        if not headlines or any(element.has_headline for element in body):
+            return set(body)
+        return {*earlier[headlines[-1] :], *body}
+
 
 def parse_page(site: str, html: str) -> PageTree:
     """Parse any text, however broken as HTML. Paragraphs belong to the element around them."""
@@ -151,8 +199,11 @@ class _TreeBuilder:
             if markup.is_layout or (tag == "td" and not owner.blocks and not owner.is_article):
                 owner = Element(markup.label, owner, markup.is_article, markup.is_surrounding)
                 self.elements.append(owner)
+            owner.has_headline |= tag == "h1"
             if tag == "main" or (tag == "h1" and self._n_open["article"]):
-                _clear_wrappers(owner)
+                # What encloses the article, as a form around a whole page does, is no surrounding.
+                for wrapper in owner.lineage():
+                    wrapper.is_surrounding = False
         elif tag == "br":
             self.add_text(" ")
         if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
@@ -180,12 +231,6 @@ class _TreeBuilder:
         if self._pending and (text := " ".join("".join(self._pending).split())):
             owner = self._stack[-1][1]
             owner.blocks.append(text)
+            owner.n_chars += len(text)
             self.blocks.append((owner, text))
         self._pending.clear()
-
-
-def _clear_wrappers(element: Element | None) -> None:
-    """What encloses the article, as a form around a whole page does, is not its surroundings."""
-    while element:
-        element.is_surrounding = False
-        element = element.parent

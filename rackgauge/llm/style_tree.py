@@ -24,8 +24,8 @@ from rackgauge.llm.runtime import array_function, store, summary, utf8
 
 # How much of an element's importance comes from what it holds, for each style that it shows.
 _ATTENUATION = 0.9
-# The weight of text outside a page's marked article. If that article is empty, so is the result.
-_OUTSIDE_ARTICLE = 0.25
+# Unvarying text keeps this much, for the sake of hosts whose pages all show the same article.
+_LEAST_IMPORTANCE = 0.05
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _SEPARATORS_AND_NUMBERS = re.compile(r"[|·•–—:0-9]+")
@@ -39,15 +39,17 @@ class _Node(NamedTuple):
     n_styles: int = 1
     presentation: float = 1.0
     content: float = 1.0
+    mean_chars: float | None = None
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.55) -> DataFrame:
     """Replace the ``html`` of each page by ``text``: its main blocks, one on each line.
 
-    A branch goes if its importance is below ``threshold`` times that of the page's main element.
-    Variation alone can't tell rotating adverts or reader comments from articles, and a host with
-    one page shows none. So importance is weighted down by link text, and to nothing where tags,
-    roles or class names say that an element is not the article.
+    A page's main element is the one with the most important text over the whole site. A branch goes
+    if its importance is below ``threshold`` times the main element's. Rotating adverts and reader
+    comments vary as articles do, so three more things count against an element: link text, being
+    far smaller than the main element and apart from it, and tags, roles or class names which say
+    that it is not the article.
 
     A null or empty page has an empty text. A page whose ``url`` has no host is a site of its own.
     Pages of a host with the same html count as one, and get the same text.
@@ -112,7 +114,8 @@ def _merge(features: DataFrame) -> DataFrame:
 
     ``presentation`` is the entropy of its styles, relative to that of all pages differing. For
     ``content``, a phrase whose spread over the pages has the entropy H counts as ``exp(-H)``: 1 if
-    it is on one page, 1/k if it is on k. The phrases are averaged by their length.
+    it is on one page, 1/k if it is on k. The phrases are averaged by their length, and the result
+    is stretched so that text which every page has comes to nothing.
     """
     n, is_style = F.col("n"), F.col("is_style")
     spread = features.groupBy("node", "is_style", "feature").agg(
@@ -122,54 +125,45 @@ def _merge(features: DataFrame) -> DataFrame:
     )
     shown, chars = F.when(is_style, n), F.when(~is_style, F.col("chars"))
     sameness = F.try_divide(F.sum(shown * F.log(shown)) / F.sum(shown), F.log(F.sum(shown)))
-    content = F.sum(chars * F.exp(-F.col("entropy"))) / F.sum(chars)
+    originality = F.sum(chars * F.exp(-F.col("entropy"))) / F.sum(chars)
+    content = F.coalesce(F.try_divide(originality * F.sum(shown) - 1, F.sum(shown) - 1), F.lit(1.0))
     return spread.groupBy("node").agg(
         F.sum(shown).alias("n_pages"),
         F.count(shown).alias("n_styles"),
         F.round(1 - sameness, 9).alias("presentation"),
-        F.round(F.coalesce(content, F.lit(1.0)), 9).alias("content"),
+        F.round(F.greatest(content, F.lit(_LEAST_IMPORTANCE)), 9).alias("content"),
+        (F.sum(chars) / F.sum(shown)).alias("mean_chars"),
     )
 
 
 def _prune(tree: PageTree, nodes: Mapping[int, _Node], threshold: float) -> str:
-    known = {element: nodes.get(element.key, _Node()) for element in tree.elements}
-    chars = {element: sum(map(len, element.blocks)) for element in tree.elements}
-    weights = _markup_weights(tree.elements, chars)
-    own = {element: weight * known[element].content for element, weight in weights.items()}
-    likely = [element for element in own if weights[element] > _OUTSIDE_ARTICLE and chars[element]]
-    main = max(likely or own, key=lambda element: own[element] * chars[element])
-    least = threshold * own[main]
-
-    # Composite importance, from the leaves up: a blend of presentation and of what is presented.
-    composite, mass, size = {}, Counter(), Counter()
-    for element in reversed(own):
-        mass[element] += own[element] * chars[element]
-        size[element] += chars[element]
-        inner = _ATTENUATION ** known[element].n_styles
-        presented = inner * mass[element] / max(size[element], 1)
-        composite[element] = presented + (1 - inner) * known[element].presentation
-        mass[element.parent] += max(mass[element], composite[element] * size[element])
-        size[element.parent] += size[element]
-
-    kept, ancestor = {None}, main
-    while ancestor:
-        kept.add(ancestor)
-        ancestor = ancestor.parent
-    for element in own:
-        importance = max(composite[element], mass[element] / max(size[element], 1))
-        if element.parent in kept and importance >= least:
-            kept.add(element)
+    elements = tree.branches(lambda element: not element.is_surrounding)
+    known = {element: nodes.get(element.key, _Node()) for element in elements}
+    own = {e: known[e].content * (1 - e.link_share**2) for e in elements}
+    weight = {e: own[e] * (known[e].mean_chars or e.n_chars) for e in elements}
+    marked = [e for e in tree.inside(lambda element: element.is_article) if e in own]
+    is_marked = bool(marked) and not all(e.link_share == 1 for e in marked)
+    main = max(marked if is_marked else elements, key=weight.get)
+
+    least, article = threshold * own[main], tree.article_around(main)
+    for element in set(elements) - article:
+        if is_marked or weight[element] < threshold * weight[main]:
+            own[element] = 0
+    importance, around_main = _branch_importance(own, known), set(main.lineage())
+    kept = set(tree.branches(lambda e: e in around_main or importance.get(e, -1) >= least))
     return "\n".join(text for owner, text in tree.blocks if owner in kept and own[owner] > least)
 
 
-def _markup_weights(elements: list[Element], chars: Mapping[Element, int]) -> dict[Element, float]:
-    """What the markup says of each element, from 0 to 1. The surroundings are left out."""
-    in_article = {None: False}
-    for element in elements:
-        if element.parent in in_article and not element.is_surrounding:
-            in_article[element] = element.is_article or in_article[element.parent]
-    del in_article[None]
-    article_chars = [chars[element] for element, is_inside in in_article.items() if is_inside]
-    outside = _OUTSIDE_ARTICLE * any(article_chars) if article_chars else 1.0
-    link_shares = {e: min(e.link_chars / max(chars[e], 1), 1) for e in in_article}
-    return {e: (1 - link_shares[e] ** 2) * (1.0 if in_article[e] else outside) for e in in_article}
+def _branch_importance(
+    own: Mapping[Element, float], known: Mapping[Element, _Node]
+) -> dict[Element, float]:
+    """From the leaves up: that of a branch's text, raised where its presentation varies more."""
+    importance, mass, size = {}, Counter(), Counter()
+    for element in reversed(own):
+        size[element] += element.n_chars
+        held = (mass[element] + own[element] * element.n_chars) / max(size[element], 1)
+        inner = _ATTENUATION ** known[element].n_styles
+        importance[element] = max(held, inner * held + (1 - inner) * known[element].presentation)
+        mass[element.parent] += importance[element] * size[element]
+        size[element.parent] += size[element]
+    return importance

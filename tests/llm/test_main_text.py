@@ -17,8 +17,8 @@ from tests.llm.corpora import prose
 
 # Layouts that give no hint of what their parts are, with places for a number and for the article.
 UNMARKED_LAYOUTS = [
-    "<div>The Daily Example</div><div><div>{1}</div><div><p>We like cats.<p>Visit us.</div></div>"
-    "<div>Visitor {0} | All rights reserved</div>",
+    "<div>The Daily Example</div><div><div>{1}</div><div><p>Visit us.</div></div>"
+    f"<div><p>Visitor {{0}}<p>{'All rights reserved. ' * 90}</div>",
     "<div class=a{0}><b>Welcome</b></div><div class=b>{1}<div class=c>Tell a friend!</div></div>",
     "<table><tr><td>Home<br>Archive<td>{1}<tr><td>Made by hand in {0}</table>",
 ]
@@ -38,6 +38,9 @@ MARKED_PAGES = {
     "<aside>More</aside><form><p>Name <input></form><footer>Bye</footer>": "Title\nOne\na\nb\nTwo",
     "<form><div class=has-sidebar><main><p>Wrapped</main></div></form>": "Wrapped",
     "<div><a href=1>Home</a> <a href=2>Up</a></div><div>See <a href=3>this</a>.</div>": "See this.",
+    "<div class=t><h1>Title</h1></div><div class=l>Lead</div><div class=s><p>The first part</div>"
+    "<div class=x>Buy!</div><div class=s><p>End</div>": "Title\nLead\nThe first part\nEnd",
+    "<div><p class=lead>A long first paragraph<p>End</div>": "A long first paragraph\nEnd",
     "<div>" * 3000 + "deep" + "</span>" * 3000: "deep",
     "<article>" + "<p>long text" * 20_000: "\n".join(["long text"] * 20_000),
 }
@@ -67,7 +70,7 @@ def test_a_template_without_hints_is_found_by_comparing_the_pages_of_its_host(sp
 
     *extracted, first, second, third = texts(extract_main_text(pages(spark, rows + alone)))
     assert extracted == articles + articles[:1] * 50
-    assert all("The Daily Example" in text for text in (first, second, third))
+    assert all("All rights reserved" in text for text in (first, second, third))
 
 
 def test_markup_decides_where_there_is_nothing_to_compare(spark):
@@ -88,12 +91,20 @@ def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
-def test_the_query_returns_each_article_whole(spark, fleet_dir):
-    def article_of(page):
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        plain = (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)
-        return "\n".join(filter(None, plain))
+def article_of(page):
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    plain = (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)
+    return "\n".join(filter(None, plain))
+
+
+def test_articles_are_found_among_rotating_adverts_without_any_hint(spark, data_root):
+    table = values(queries.read_table(spark, str(data_root / "sf0.1"), "pages"), "url", "html")
+    hints = re.compile('<(/?)(?:article|nav|footer|div class="ad")>')
+    unmarked = pages(spark, ((url, hints.sub(r"<\1div>", page)) for url, page in table))
+    assert texts(extract_main_text(unmarked)) == [article_of(page) for _, page in table]
 
+
+def test_the_query_returns_each_article_whole(spark, fleet_dir):
     table = values(queries.read_table(spark, fleet_dir, "pages"), "page_id", "url", "html")
     expected = [(n, url, article_of(page), len(article_of(page))) for n, url, page in table]
     result = queries.page_main_texts(spark, fleet_dir)
