@@ -59,10 +59,11 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_passes: int
         shift = F.sum(n * offset) / F.sum(n)
         squares = F.sum(n * offset * offset) - F.sum(n) * shift * shift
         spread = F.when(F.min(value) < F.max(value), F.abs(squares)).otherwise(0.0)
+        # Grouping by the join's own columns would keep Spark from splitting a large histogram.
         return (
-            histogram.join(fits, list(SERIES))
+            histogram.join(fits.withColumn("series", F.struct(*SERIES)), list(SERIES))
             .where(value.between(least, greatest) & stays)
-            .groupBy(*SERIES, "n_readings", "n_rounds")
+            .groupBy("series", "n_readings", "n_rounds")
             .agg(
                 F.sum(n).alias("n_kept"),
                 (F.max("mean_val") + shift).alias("mean_val"),
@@ -70,6 +71,8 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_passes: int
                 F.min(value).alias("least"),
                 F.max(value).alias("greatest"),
             )
+            .select("series.*", "*")
+            .drop("series")
         )
 
     means = histogram.groupBy(*SERIES).agg(
