@@ -45,7 +45,7 @@ def fit_mcd(
     models = models.select("cohort", F.inline("starts")).withColumns(ball)
     models = store(models.withColumn("log_determinant", F.lit(math.inf)), "covariances")
     for _ in range(max_steps):
-        moments = _moments_of_nearest(points.join(models, "cohort"), size, support)
+        moments = _moments_of_nearest(_with_models(points, models), size, support)
         covariances = _covariances(moments, least_spreads, support)
         models = store(_invert(covariances, size), "covariances")
         if models.where(F.col("before") - F.col("log_determinant") > _SMALLEST_GAIN).isEmpty():
@@ -53,8 +53,9 @@ def fit_mcd(
     ranking = Window.partitionBy("cohort").orderBy("log_determinant", "start")
     best = models.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") == 1)
     is_usual = squared_distance(size) <= chi_square_quantile(_USUAL_SHARE, size)
-    usual = points.join(store(best, "covariances"), "cohort").where(is_usual).groupBy("cohort")
+    usual = _with_models(points, store(best, "covariances")).where(is_usual).groupBy("fit")
     moments = usual.agg(*_named({name: f"avg({term})" for name, term in _terms(size).items()}))
+    moments = moments.select("fit.cohort", *_terms(size))
     return _invert(_covariances(moments, least_spreads, _USUAL_SHARE), size)
 
 
@@ -87,6 +88,15 @@ def _named(expressions: dict[str, str]) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
+def _with_models(points: DataFrame, models: DataFrame) -> DataFrame:
+    """Each point with each model of its cohort, which ``fit`` names.
+
+    Group the result by ``fit``. Grouped by the key of the join, a cohort would stay in one task,
+    where now Spark can split it and sum up its parts.
+    """
+    return points.join(models.withColumn("fit", F.struct("cohort", "start")), "cohort")
+
+
 def _terms(size: int) -> dict[str, str]:
     """What is averaged for each entry of a model: the coordinates and their products."""
     products = {f"p{i}_{j}": f"x{i} * x{j}" for i, j in _pairs(size)}
@@ -97,17 +107,18 @@ def _moments_of_nearest(placed: DataFrame, size: int, support: float) -> DataFra
     """Mean coordinates and products of the nearest points. The outermost ring counts in part."""
     terms = _terms(size)
     ring = F.floor(F.log2(1 + squared_distance(size)) * _RINGS_PER_DOUBLING)
-    keys = "cohort", "start", F.col("log_determinant").alias("before"), ring.alias("ring")
+    keys = "fit", F.col("log_determinant").alias("before"), ring.alias("ring")
     sums = _named({"n": "count(*)"} | {name: f"sum({term})" for name, term in terms.items()})
-    fit = Window.partitionBy("cohort", "start")
+    fit = Window.partitionBy("fit")
     room = support * F.sum("n").over(fit) - F.sum("n").over(fit.orderBy("ring")) + F.col("n")
     return (
         placed.groupBy(*keys)
         .agg(*sums)
         .withColumn("share", F.least(room / F.col("n"), F.lit(1.0)))
         .where(F.col("share") > 0)
-        .groupBy("cohort", "start", "before")
+        .groupBy("fit", "before")
         .agg(*_named({name: f"sum(share * {name}) / sum(share * n)" for name in terms}))
+        .select("fit.*", "before", *terms)
     )
 
 
