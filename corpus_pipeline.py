@@ -1,7 +1,12 @@
 """From raw documents to training batches: filter, deduplicate and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
-works on all that the stage before it kept. All but the last return the columns of ``documents``.
+works on all that the stage before it kept. All but the last return the columns of ``documents``,
+and any others that they were given.
+
+Null and empty texts go in the first stage, and of rows with the same id and text the third keeps
+one. A row with a null id takes no part in deduplication, and a null language or source is a value
+like any other. Texts of any length are processed whole. If nothing is kept, the result is empty.
 """
 
 import argparse
