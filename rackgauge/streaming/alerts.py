@@ -73,8 +73,8 @@ def start_limit_verdicts(stream: Stream) -> StreamingQuery:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(batch.sparkSession):
-            judged = apply_limits(materialize(batch, "batch"), limits.read())
-            verdicts.append_batch(judged, batch_id)
+            rated = apply_limits(materialize(batch, "batch"), limits.read())
+            verdicts.append_batch(rated, batch_id)
 
     readings = attributed(stream.readings("alerts_verdicts")).select(*POSITION, *SERIES, "value")
     return stream.start("alerts_verdicts", readings.writeStream.foreachBatch(process))

@@ -112,8 +112,8 @@ def test_a_flooding_rack_without_history_is_spread_over_tasks(spark, monkeypatch
     rows = spark.range(30_000, numPartitions=16).withColumns(columns)
     limits = baselines.usual_limits(rows.where("source = '1'"), min_readings=1)
     with temporary_settings(spark, SHUFFLED_JOINS, override=True):
-        judged = baselines.apply_limits(rows, limits)
-        task_sizes = judged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("verdict"))
+        rated = baselines.apply_limits(rows, limits)
+        task_sizes = rated.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("verdict"))
         assert max(size for _, size, _ in task_sizes.collect()) < 5_000
 
 
