@@ -6,10 +6,12 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import cache
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rackgauge import schemas
 from rackgauge.session import local_frame
 from rackgauge.sources.table import MaintainedTable
 from rackgauge.streaming.runner import Stream, await_all, job_name
@@ -36,6 +38,8 @@ class LagMonitor:
         self.table = MaintainedTable(lake.spark, lake.path("monitoring/batches"), BATCH_RECORD)
         self._topic = stream.topic
         self._latest = self._latest_stored()
+        self._counted_files: set[str] = set()
+        self._n_counted = 0
         self.table.create()
 
     def watch(self, *queries: StreamingQuery, poll_seconds: float = 10.0) -> None:
@@ -45,7 +49,7 @@ class LagMonitor:
     def record(self, queries: Iterable[StreamingQuery]) -> None:
         """Store the batches that have finished since the last call."""
         reports = [json.loads(report.json) for query in queries for report in query.recentProgress]
-        topic_size = cache(lambda: self._topic.read().count())
+        topic_size = cache(self._folder_size)
         records = []
         for report in reports:
             zone = job_name(report["name"])
@@ -66,6 +70,14 @@ class LagMonitor:
         if records:
             self.table.append(local_frame(self.table.spark, records, BATCH_RECORD).coalesce(1))
 
+    def _folder_size(self) -> int:
+        """The messages that a folder topic has received. Each of its files is opened only once."""
+        if new := set(self._topic.read().inputFiles()) - self._counted_files:
+            reader = self.table.spark.read.schema(schemas.MESSAGE)
+            self._n_counted += reader.parquet(*map(unquote, new)).count()
+            self._counted_files |= new
+        return self._n_counted
+
     def _latest_stored(self) -> dict[str, dict[str, Any]]:
         """The last record of each job, so that counts go on after a restart."""
         if not self.table.exists():

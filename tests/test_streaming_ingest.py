@@ -137,6 +137,16 @@ def test_the_monitor_warns_of_a_growing_backlog_across_restarts(stream, caplog):
     assert caplog.messages == ["The backlog of raw has grown to 4"]
 
 
+def test_the_monitor_counts_each_file_once_and_remembers_those_that_expire(stream):
+    monitor = LagMonitor(stream)
+    for n_messages in (3, 2):
+        deliver(stream.topic, *[reading()] * n_messages)
+        monitor.watch(ingest.start_raw_zone(stream))
+        for file in Path(stream.topic.path).rglob("*.parquet"):
+            file.unlink()
+    assert values(monitor.table.read(), "messages_read", "backlog") == [(3, 0), (5, 0)]
+
+
 def test_a_cap_that_comes_and_goes_changes_no_window_of_a_shuffled_backlog(stream):
     assert run_windows(stream, [0, 10]) == [(at(0), 1)]
     capped = replace(stream, max_per_batch=7)
