@@ -29,8 +29,7 @@ def newest_reading(lake: Lake, sensor: str, catalog: Rules = DEFAULT_CATALOG) ->
     """
     sensor_type(sensor, catalog)
     day = F.make_date(*EVENT_KEYS)
-    own_files = lake.curated.files(sensor).where(F.col("sensor") == sensor)
-    last_day = own_files.agg(F.max(day)).first()[0]
+    last_day = _file_days(lake, sensor).agg(F.max("day")).first()[0]
     readings = lake.curated.read(sensor)
     return lookups.latest_reading(readings.where(day >= last_day) if last_day else readings)
 
@@ -55,6 +54,10 @@ def sensor_preview(
     """
     sensor_type(sensor, catalog)
     zone, rows = zone_fallback_scan(lake, sensor)
+    if zone == "curated":
+        # No file is empty, so the earliest n readings lie in the days of the earliest n files.
+        nth_file = _file_days(lake, sensor).orderBy("day").offset(max(n - 1, 0)).first()
+        rows = rows.where(F.make_date(*EVENT_KEYS) <= nth_file.day) if nth_file else rows
     order = [F.asc_nulls_last(name) for name in _ZONE_ORDER[zone]]
     earliest = lookups.json_records(rows.orderBy(*order).limit(n))
     if zone == "consumption":
@@ -70,3 +73,9 @@ def sensor_preview(
         obs_count.cast("bigint").alias("obs_count"),
         "record",
     )
+
+
+def _file_days(lake: Lake, sensor: str) -> DataFrame:
+    """The event ``day`` of each of a sensor's curated files that has one."""
+    own_files = lake.curated.files(sensor).where(F.col("sensor") == sensor)
+    return own_files.select(F.make_date(*EVENT_KEYS).alias("day")).dropna()

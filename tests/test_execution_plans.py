@@ -13,7 +13,7 @@ from rackgauge.operators.cleaning import quality_tag
 from rackgauge.plans.directory import ready_made_queries
 from rackgauge.plans.inputs import arrivals
 from rackgauge.session import temporary_settings
-from tests.builders import HOT, at, flagged, reading, sent
+from tests.builders import HOT, at, flagged, reading, sent, values
 
 DAY = 1440
 SHUFFLED_JOINS = {
@@ -149,6 +149,14 @@ def test_lookups_open_only_the_partitions_they_need(spark, lake):
     assert files_read(newest_reading(lake, "temperature")) == 1
 
 
+def test_a_preview_opens_only_the_first_days(spark, lake):
+    rows = [reading(day * DAY, float(day)) for day in range(-3, 6)]
+    backfill_curated(lake, sent(spark, [*rows, reading(timestamp=None)]))
+    assert files_read(sensor_preview(lake, "temperature", n=2)) == 2
+    assert values(sensor_preview(lake, "temperature", n=2), "max_value") == [-3.0, -2.0]
+    assert sensor_preview(lake, "temperature", n=10).count() == 10
+
+
 def test_one_quality_is_read_without_the_other(spark, lake):
     backfill_tagged(lake, quality_tag(flagged(spark, [reading(), reading(0, HOT)])))
     assert files_read(lake.tagged.read().where(F.col("quality") == "ok")) == 1
