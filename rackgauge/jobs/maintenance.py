@@ -67,12 +67,11 @@ def merge_into_curated(lake: Lake, offered: DataFrame) -> DataFrame:
 
     Only the zone's partitions of the offered days are read.
     """
-    day = F.make_date(*EVENT_KEYS)
-    offered_days = offered.agg(F.collect_set(day)).first()[0]
-    stored = lake.curated.read().where(day.isin(offered_days) | day.isNull())
-    new = absent_from(lake.curated.conform(offered), stored)
+    zone, offered_days = lake.curated, offered.select(*EVENT_KEYS).distinct()
+    affected = file_names(null_safe_join(zone.files(), offered_days, EVENT_KEYS, "semi"))
+    new = absent_from(zone.conform(offered), zone.read_by_file(affected))
     inserted = materialize(new, "merge")
-    lake.curated.append(inserted)
+    zone.append(inserted)
     return inserted
 
 

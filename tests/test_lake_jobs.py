@@ -83,6 +83,17 @@ def test_a_merge_inserts_each_new_reading_once(spark, lake):
     assert len(files(lake.curated) ^ before) == 1
 
 
+def test_a_merge_opens_no_file_of_another_day(spark, lake):
+    backfill_curated(lake, sent(spark, [reading(0), reading(DAY), reading(timestamp=None)]))
+    for file in Path(lake.curated.path).rglob("*.parquet"):
+        if file.parent.name != "event_day=1":
+            # Corrupted for the test, so that opening it would fail.
+            file.write_text("not Parquet")
+    offered = curate(sent(spark, [reading(0), reading(1), reading(2 * DAY)]))
+    inserted = maintenance.merge_into_curated(lake, offered)
+    assert values(inserted, "event_time") == [at(1), at(2 * DAY)]
+
+
 def test_reflagging_rewrites_only_files_in_which_a_flag_changes(spark, lake):
     co2 = [reading(0, 1200.0, sensor="co2"), reading(DAY, 400.0, sensor="co2")]
     backfill_curated(lake, sent(spark, [*co2, reading(0, HOT)]))
