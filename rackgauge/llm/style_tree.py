@@ -9,7 +9,7 @@ held in one place. Each page then fetches the rows of its own elements and prune
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -26,6 +26,10 @@ from rackgauge.llm.runtime import array_function, store, summary, utf8
 _ATTENUATION = 0.9
 # Unvarying text keeps this much, for the sake of hosts whose pages all show the same article.
 _LEAST_IMPORTANCE = 0.05
+# The text below a headline is more than a lead once it has this many large elements, or this share
+# of their weight.
+_BODY_ELEMENTS = 3
+_BODY_SHARE = 2 / 3
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _SEPARATORS_AND_NUMBERS = re.compile(r"[|·•–—:0-9]+")
@@ -47,9 +51,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.55) -> DataFrame:
 
     A page's main element is the one with the most important text over the whole site. A branch goes
     if its importance is below ``threshold`` times the main element's. Rotating adverts and reader
-    comments vary as articles do, so three more things count against an element: link text, being
-    far smaller than the main element and apart from it, and tags, roles or class names which say
-    that it is not the article.
+    comments vary as articles do, so four more things count against an element: link text, being
+    far smaller than the main element and apart from it, lying beyond the body that follows the
+    headline, and tags, roles or class names which say that it is not the article.
 
     A null or empty page has an empty text. A page whose ``url`` has no host is a site of its own.
     Pages of a host with the same html count as one, and get the same text.
@@ -145,15 +149,55 @@ def _prune(tree: PageTree, nodes: Mapping[int, _Node], threshold: float) -> str:
     is_marked = bool(marked) and not all(e.link_share == 1 for e in marked)
     main = max(marked if is_marked else elements, key=weight.get)
 
-    least, article = threshold * own[main], tree.article_around(main)
-    for element in set(elements) - article:
-        if is_marked or weight[element] < threshold * weight[main]:
+    least = threshold * own[main]
+    large = {e: weight[e] for e in elements if weight[e] >= threshold * weight[main]}
+    up_to_main = enumerate(elements[: elements.index(main) + 1])
+    headlines = [n for n, e in up_to_main if e.has_headline and own[e] > least]
+    is_headed = bool(headlines) and not is_marked
+    body = _body(elements[headlines[-1] :], large, known) if is_headed else main
+    for element in set(elements) - tree.article_around(body):
+        if is_marked or is_headed or element not in large:
             own[element] = 0
     importance, around_main = _branch_importance(own, known), set(main.lineage())
     kept = set(tree.branches(lambda e: e in around_main or importance.get(e, -1) >= least))
     return "\n".join(text for owner, text in tree.blocks if owner in kept and own[owner] > least)
 
 
+def _body(
+    from_headline: list[Element], large: Mapping[Element, float], known: Mapping[Element, _Node]
+) -> Element:
+    """The first branch after a headline with which its text amounts to an article.
+
+    Where each paragraph is an element, a comment or a teaser can outweigh any one of them, so size
+    alone doesn't tell. A short body is known by showing more styles over the site than later ones.
+    """
+    headline = from_headline[0]
+    around = {*headline.lineage(), None}
+    branch_of, n_styles, held = {}, {}, defaultdict(list)
+    for element in from_headline:
+        branch_of[element], n_styles[element] = element, known[element].n_styles
+        if element.parent not in around:
+            branch_of[element] = branch_of[element.parent]
+            n_styles[element] = max(n_styles[element], n_styles[element.parent])
+        if element in large:
+            held[branch_of[element]].append(element)
+    texts = [element for element in from_headline if element in large]
+    most_styles = max(map(n_styles.get, texts), default=1)
+    if n_styles[headline] > most_styles and any(branch.parent is headline for branch in held):
+        return headline
+    n_missing, weight_missing = _BODY_ELEMENTS, _BODY_SHARE * sum(map(large.get, texts))
+    for branch, own_texts in held.items():
+        n_missing -= len(own_texts)
+        weight_missing -= sum(map(large.get, own_texts))
+        varies_most = branch not in large and max(map(n_styles.get, own_texts)) == most_styles > 1
+        if n_missing <= 0 or weight_missing <= 0 or varies_most:
+            # Sections come in a row. Just two of a kind may be the body and the comments.
+            row = [e for e in from_headline if (e.parent, e.label) == (branch.parent, branch.label)]
+            sections = [element for element in row if element in held]
+            return row[-1] if len(sections) > 2 or branch is not sections[0] else branch
+    return headline
+
+
 def _branch_importance(
     own: Mapping[Element, float], known: Mapping[Element, _Node]
 ) -> dict[Element, float]:

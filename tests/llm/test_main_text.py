@@ -2,8 +2,10 @@
 
 import html
 import re
+from itertools import product
 from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,6 +16,7 @@ from rackgauge.session import local_frame
 from tests.builders import values
 from tests.llm import corpora
 from tests.llm.corpora import prose
+from tests.llm.sites import MARKINGS, SETTINGS, Site
 
 # Layouts that give no hint of what their parts are, with places for a number and for the article.
 UNMARKED_LAYOUTS = [
@@ -73,6 +76,30 @@ def test_a_template_without_hints_is_found_by_comparing_the_pages_of_its_host(sp
     assert all("All rights reserved" in text for text in (first, second, third))
 
 
+def extracted_and_true(spark, markings, n_pages):
+    """The extracted and the true text of each page, on one site for every layout."""
+    sites = [Site(*layout) for layout in product(markings, SETTINGS, (True, False))]
+    made = [(f"https://{site.host}/{n}", *site.page()) for site in sites for n in range(n_pages)]
+    extracted = extract_main_text(pages(spark, ((url, page) for url, page, _ in made)))
+    return texts(extracted), [article for *_, article in made]
+
+
+def test_comments_teasers_and_adverts_go_whatever_their_classes_are_called(spark):
+    extracted, true = extracted_and_true(spark, ("tags", "names", "generated"), n_pages=40)
+    assert extracted == true
+
+
+def test_little_but_the_article_stays_on_sites_without_any_class(spark):
+    extracted, true = extracted_and_true(spark, ("bare",), n_pages=40)
+    assert sum(map(len, extracted)) < 1.03 * sum(map(len, true))
+
+
+@pytest.mark.parametrize("n_pages", [1, 3, 40])
+def test_no_block_of_an_article_is_lost_however_few_pages_its_site_has(spark, n_pages):
+    for extracted, true in zip(*extracted_and_true(spark, MARKINGS, n_pages)):
+        assert set(true.split("\n")) <= set(extracted.split("\n"))
+
+
 def test_markup_decides_where_there_is_nothing_to_compare(spark):
     given_pages = corpora.with_clashing_columns(pages(spark, ((None, p) for p in MARKED_PAGES)))
     extracted = extract_main_text(given_pages)
