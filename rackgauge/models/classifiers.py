@@ -136,4 +136,6 @@ def _predict(
     forest: RandomForestClassifier, features: Sequence[str], training: DataFrame, scored: DataFrame
 ) -> DataFrame:
     assemble = VectorAssembler(inputCols=list(features), outputCol="features").transform
-    return forest.fit(assemble(training)).transform(assemble(scored))
+    # The copy lacks the training summary. That holds the session, which can't be sent to tasks
+    # once any DataFrame of it has been observed, as publishing to a folder does.
+    return forest.fit(assemble(training)).copy().transform(assemble(scored))

@@ -12,10 +12,10 @@ from rackgauge.functions import kernels
 from rackgauge.models import baselines, changes, classifiers, clusters, forecast
 from rackgauge.operators.correlation import rack_groups
 from rackgauge.plans.inputs import series_history
-from rackgauge.plans.learning import FORECAST_FROM, SCORED_FROM
+from rackgauge.plans.learning import FORECAST_FROM, SCORED_FROM, fault_hour_classifier
 from rackgauge.session import local_frame
 from rackgauge.sources.dataset import Dataset
-from tests.builders import at, flagged, reading, values
+from tests.builders import at, deliver, flagged, reading, values
 from tests.compare import assert_same_rows
 
 
@@ -112,3 +112,9 @@ def test_the_rarest_of_150_causes_can_be_suggested(spark):
     reports = local_frame(spark, rows, schemas.FAULT_REPORT)
     suggested = classifiers.suggest_causes(flagged(spark, cycle("live", 0.0)), reports, at(1440))
     assert values(suggested, "predicted_cause") == ["rare"]
+
+
+def test_fault_hours_are_scored_in_a_session_that_has_published(spark, topic, fleet_dir):
+    deliver(topic, reading())
+    scores = values(fault_hour_classifier(spark, fleet_dir), "fault_score")
+    assert 0 <= scores[0] < scores[-1] <= 1
