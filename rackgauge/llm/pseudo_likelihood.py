@@ -2,6 +2,9 @@
 
 A document's pseudo-log-likelihood (Besag; Salazar et al.) is the sum, over all its words, of the
 log-probability of the word given the words on both sides.
+
+The network predicts the commonest words themselves and the form of any other. Which word of that
+form it is follows from the counts of all words, a table that grows with the corpus and is joined.
 """
 
 import math
@@ -11,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackgauge.llm.arrays import Ragged, prefix_sums
@@ -19,6 +22,7 @@ from rackgauge.llm.mixing import train_and_mix
 from rackgauge.llm.runtime import array_function, prepare_workers, shard_of, store, utf8
 from rackgauge.llm.window_network import NetworkShape, WindowNetwork
 from rackgauge.llm.words import find_words
+from rackgauge.operators.joins import look_up
 
 _WORDS_PER_TALLY = 2**22
 _TEXTS_PER_LOOKUP = 256
@@ -34,30 +38,22 @@ _N_FORMS = _N_KINDS**2 * _N_LENGTHS
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """The commonest words as written. Each of the others goes by the number of its form.
+    """All words as written: ``word_counts`` has the count ``n`` for the key of each ``word``.
 
-    The forms are numbered first. ``counts`` has the frequency of every number, and ``n_sharing``
-    how many distinct words it stands for. A form has one more of both, for words yet unseen.
+    For the network, the commonest have a number each and the others go by that of their form. The
+    forms are numbered first. ``counts`` has the frequency of every number, and ``n_sharing`` how
+    many distinct words it stands for. A form has one more of both, for words yet unseen.
     """
 
     common_keys: pa.Array
     counts: np.ndarray
     n_sharing: np.ndarray
-
-    def numbers(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
-        """The number of every word of the texts, of which there must be at least one."""
-        values, lengths = [], []
-        for first in range(0, len(texts), _TEXTS_PER_LOOKUP):
-            keys = _word_keys(texts[first : first + _TEXTS_PER_LOOKUP])
-            ranks = pc.index_in(keys.values, self.common_keys).fill_null(-1).to_numpy()
-            values.append(np.where(ranks < 0, keys.values % _N_FORMS, ranks + _N_FORMS))
-            lengths.append(keys.lengths)
-        return Ragged(np.concatenate(values), prefix_sums(np.concatenate(lengths)))
+    word_counts: DataFrame
 
 
 @dataclass(frozen=True, eq=False)
 class MaskedModel:
-    """A trained network with its vocabulary. Its size depends on neither corpus nor cluster."""
+    """A trained network with its vocabulary, whose counts lie in the session's shared folder."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
@@ -66,24 +62,57 @@ class MaskedModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_words``, ``log_likelihood`` and ``perplexity``, which is per word, of each text.
 
-        The rare words of a form share its probability equally. A text without words has the
-        log-likelihood 0 and a null perplexity.
+        The rare words of a form share its probability by weight. A word weighs one more than its
+        count, so an unseen one is the least likely. A text without words has the log-likelihood 0
+        and a null perplexity.
         """
-        spark = docs.sparkSession
-        model = spark.sparkContext.broadcast(self)
-        returns = "n_words long, log_likelihood double"
-        totals = array_function(spark, lambda texts: model.value._totals(texts), returns)
-        n_words, total = F.col("perplexity.n_words"), F.col("perplexity.log_likelihood")
+        totals = self._totals(docs.sparkSession).alias("totals")
+        keyed = docs.select(_text_key(), F.struct("*").alias("row"), totals)
+        joined = look_up(keyed, self._mean_log_weights(docs), ["text_key"])
+        log_weights = F.col("totals.n_rare") * F.zeroifnull("mean_log_weight")
+        n_words, total = F.col("totals.n_words"), F.col("totals.as_unseen") + log_weights
         perplexity = F.exp(F.try_divide(-total, n_words))
         scores = {"n_words": n_words, "log_likelihood": total, "perplexity": perplexity}
-        return docs.withColumn("perplexity", totals(utf8("text"))).withColumns(scores)
-
-    def _totals(self, texts: pa.Array) -> pa.Array:
-        words = self.vocabulary.numbers(texts)
-        scores = self.network.log_probabilities(self.state, words).values
-        scores = scores - np.log(self.vocabulary.n_sharing)[words.values]
-        totals = np.bincount(words.owners, scores, len(words)).astype(np.float64)
-        return pa.StructArray.from_arrays([words.lengths, totals], ["n_words", "log_likelihood"])
+        columns = {name: F.col("row")[name] for name in docs.columns} | scores
+        return joined.select(*(column.alias(name) for name, column in columns.items()))
+
+    def _totals(self, spark: SparkSession) -> Column:
+        """A text's numbers of words and rare words, and its log-likelihood if those were unseen."""
+        vocabulary = self.vocabulary
+        log_shared = np.zeros(len(vocabulary.counts))
+        log_shared[:_N_FORMS] = np.log(vocabulary.counts + vocabulary.n_sharing - 1)[:_N_FORMS]
+        parts = vocabulary.common_keys, log_shared, self.network, self.state
+        model = spark.sparkContext.broadcast(parts)
+
+        def add_up(texts: pa.Array) -> pa.Array:
+            common_keys, log_shared, network, state = model.value
+            words, hashes = _numbers(texts, common_keys)
+            scores = network.log_probabilities(state, words, hashes).values
+            totals = np.bincount(words.owners, scores - log_shared[words.values], len(words))
+            n_rare = np.diff(prefix_sums(hashes >= 0)[words.offsets])
+            fields = [words.lengths, n_rare, totals.astype(np.float64)]
+            return pa.StructArray.from_arrays(fields, ["n_words", "n_rare", "as_unseen"])
+
+        returns = "n_words long, n_rare long, as_unseen double"
+        return array_function(spark, add_up, returns)(utf8("text"))
+
+    def _mean_log_weights(self, docs: DataFrame) -> DataFrame:
+        """Over the rare words of each distinct text. Unlike a sum, copies don't change a mean."""
+        common_keys = self.vocabulary.common_keys
+
+        def rare_keys(texts: pa.Array) -> pa.Array:
+            keys = _word_keys(texts)
+            is_rare = ~pc.is_in(keys.values, common_keys).to_numpy(zero_copy_only=False)
+            return Ragged(keys.values[is_rare], prefix_sums(is_rare)[keys.offsets]).to_lists()
+
+        rare = array_function(docs.sparkSession, rare_keys, "array<long>")(utf8("text"))
+        return (
+            docs.select(_text_key(), rare.alias("words"))
+            .select("text_key", F.explode("words").alias("word"))
+            .join(self.vocabulary.word_counts, "word", "left")
+            .groupBy("text_key")
+            .agg(F.avg(F.log(F.zeroifnull("n") + 1)).alias("mean_log_weight"))
+        )
 
 
 def fit_masked_model(
@@ -99,15 +128,16 @@ def fit_masked_model(
     An epoch goes through the corpus in ``mixings`` random parts. Each part is trained on side by
     side in shards of about ``shard_words``, whose networks are then averaged. Repeated rows count
     as often as they occur. A corpus without words gives a model that finds all forms alike.
+    ``vocabulary_size`` words get an output of the network; all others keep their counts too.
     """
     texts = docs.select("doc_id", utf8("text").alias("text"))
     vocabulary = count_vocabulary(texts, vocabulary_size)
-    network = WindowNetwork(vocabulary.counts, shape)
+    network, common_keys = WindowNetwork(vocabulary.counts, shape), vocabulary.common_keys
     n_shards = math.ceil(vocabulary.counts.sum() / mixings / shard_words)
 
     def train(state: np.ndarray, shard: pa.Table) -> int:
-        words = vocabulary.numbers(shard.sort_by("draw")["text"])
-        network.train(state, words)
+        words, hashes = _numbers(shard.sort_by("draw")["text"], common_keys)
+        network.train(state, words, hashes)
         return len(words.values)
 
     state = network.initial_state()
@@ -121,7 +151,7 @@ def fit_masked_model(
 
 
 def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
-    """The ``size`` commonest words of all texts. Ties go to the lesser hash."""
+    """Count all words of all texts, and number the ``size`` commonest. Ties go to the lesser hash."""
     prepare_workers(docs.sparkSession)
     tallies = docs.select(utf8("text").alias("text")).mapInArrow(_tally, "word long, n long")
     totals = store(tallies.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
@@ -134,7 +164,25 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
         is_common = keys.to_numpy() % _N_FORMS == form
         counts[form] += n_words - common_counts[is_common].sum()
         n_sharing[form] += n_distinct - is_common.sum()
-    return Vocabulary(keys, np.append(counts, common_counts), np.append(n_sharing, [1] * len(keys)))
+    counts, n_sharing = np.append(counts, common_counts), np.append(n_sharing, [1] * len(keys))
+    return Vocabulary(keys, counts, n_sharing, totals)
+
+
+def _text_key() -> Column:
+    return F.xxhash64(utf8("text")).alias("text_key")
+
+
+def _numbers(texts: pa.Array | pa.ChunkedArray, common_keys: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """The number of every word of one or more texts; and its hash if it is rare, or else -1."""
+    values, hashes, lengths = [], [], []
+    for first in range(0, len(texts), _TEXTS_PER_LOOKUP):
+        keys = _word_keys(texts[first : first + _TEXTS_PER_LOOKUP])
+        ranks = pc.index_in(keys.values, common_keys).fill_null(-1).to_numpy()
+        values.append(np.where(ranks < 0, keys.values % _N_FORMS, ranks + _N_FORMS))
+        hashes.append(np.where(ranks < 0, np.abs(keys.values // _N_FORMS), -1))
+        lengths.append(keys.lengths)
+    offsets = prefix_sums(np.concatenate(lengths))
+    return Ragged(np.concatenate(values), offsets), np.concatenate(hashes)
 
 
 def _word_keys(texts: pa.Array | pa.ChunkedArray) -> Ragged:

@@ -3,6 +3,8 @@
 The embeddings of the neighbours pass through one hidden layer into a class-factored softmax
 (Goodman, 2001): first the word's frequency class, then the word within it. Probabilities are thus
 exactly normalised at a small part of the cost of a full softmax.
+
+Words that share a number are told apart as neighbours by a second embedding, found by their hash.
 """
 
 from dataclasses import dataclass
@@ -27,6 +29,7 @@ class _Layers(NamedTuple):
     hidden_bias: np.ndarray
     classes: np.ndarray
     words: np.ndarray
+    hashed: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -39,12 +42,14 @@ class NetworkShape:
     n_classes: int = 32
     batch_words: int = 4096
     learning_rate: float = 0.1
+    n_hashed: int = 2**16
 
 
 class WindowNetwork:
     """The network for words numbered from 0 whose frequencies are ``counts``.
 
     Its *state* is one vector: all parameters, followed by their summed squared gradients.
+    ``hashes``, where given, has a hash for each word of the texts, or -1 for one that needs none.
     """
 
     def __init__(self, counts: np.ndarray, shape: NetworkShape) -> None:
@@ -60,6 +65,7 @@ class WindowNetwork:
             hidden_bias=(1, shape.hidden_size),
             classes=(len(firsts), shape.hidden_size),
             words=(len(counts), shape.hidden_size),
+            hashed=(shape.n_hashed, shape.embedding_size),
         )
         self._ends = np.cumsum([rows * columns for rows, columns in self._sizes])
 
@@ -75,27 +81,40 @@ class WindowNetwork:
         layers.words[:, -1] = np.log(self._counts / class_counts[self._class_of])
         return state.ravel()
 
-    def train(self, state: np.ndarray, texts: Ragged) -> None:
+    def train(self, state: np.ndarray, texts: Ragged, hashes: np.ndarray | None = None) -> None:
         """Take Adagrad steps over all words of the texts once, in shuffled stretches."""
         parameters, squares = state.reshape(2, -1)
-        gradient, scale = np.empty_like(state).reshape(2, -1)
+        gradient = np.zeros_like(parameters)
         layers, gradients = self._layers(parameters), self._layers(gradient)
-        stretches, _ = self._stretches(texts)
+        hashed_squares, dense = self._layers(squares).hashed, slice(self._ends[-2])
+        stretches, slots, _ = self._stretches(texts, hashes)
         for batch in self._batches(np.random.default_rng(0).permutation(len(stretches))):
-            gradient.fill(0)
-            self._predict(layers, stretches[batch], gradients)
-            squares += np.square(gradient, out=scale)
-            gradient /= np.sqrt(squares, out=scale)
-            gradient *= self.shape.learning_rate
-            parameters -= gradient
-
-    def log_probabilities(self, state: np.ndarray, texts: Ragged) -> Ragged:
+            used = slots[batch]
+            self._predict(layers, stretches[batch], used, gradients)
+            self._step(parameters[dense], squares[dense], gradient[dense])
+            # A batch touches few of the hashed embeddings.
+            used = used[used >= 0]
+            rows = [a.take(used, axis=0) for a in (layers.hashed, hashed_squares, gradients.hashed)]
+            self._step(*rows)
+            layers.hashed[used], hashed_squares[used], _ = rows
+            gradient[dense] = gradients.hashed[used] = 0
+
+    def log_probabilities(
+        self, state: np.ndarray, texts: Ragged, hashes: np.ndarray | None = None
+    ) -> Ragged:
         """For every word, the natural logarithm of its probability given its neighbours."""
         layers = self._layers(state.reshape(2, -1)[0])
-        stretches, places = self._stretches(texts)
+        stretches, slots, places = self._stretches(texts, hashes)
         batches = self._batches(np.arange(len(stretches)))
-        scores = np.concatenate([self._predict(layers, stretches[batch]) for batch in batches])
-        return Ragged(scores[places], texts.offsets)
+        scores = [self._predict(layers, stretches[batch], slots[batch]) for batch in batches]
+        return Ragged(np.concatenate(scores)[places], texts.offsets)
+
+    def _step(self, parameters: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
+        scale = np.square(gradient)
+        squares += scale
+        gradient /= np.sqrt(squares, out=scale)
+        gradient *= self.shape.learning_rate
+        parameters -= gradient
 
     def _layers(self, vector: np.ndarray) -> _Layers:
         parts = np.split(vector, self._ends[:-1])
@@ -105,18 +124,29 @@ class WindowNetwork:
         size = max(self.shape.batch_words // _STRETCH_WORDS, 1)
         return np.split(stretches, range(size, len(stretches), size))
 
-    def _stretches(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The texts, kept apart by edge marks, as overlapping rows; and the place of each word."""
+    def _stretches(self, texts: Ragged, hashes: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """The texts, kept apart by edge marks, as overlapping rows.
+
+        With them come like rows of the words' hashed embeddings, and the place of each word.
+        """
         reach = self.shape.reach
         places = np.arange(len(texts.values)) + reach * texts.owners
         n_stretches = (len(places) + reach * len(texts)) // _STRETCH_WORDS + 1
         dtype = np.min_scalar_type(self._edge)
         stream = np.full(n_stretches * _STRETCH_WORDS + 2 * reach, self._edge, dtype)
         stream[places + reach] = texts.values
-        return sliding_window_view(stream, _STRETCH_WORDS + 2 * reach)[::_STRETCH_WORDS], places
+        slots = np.full(len(stream), -1, np.int32)
+        if hashes is not None:
+            slots[places + reach] = np.where(hashes < 0, -1, hashes % self.shape.n_hashed)
+        rows = (sliding_window_view(row, _STRETCH_WORDS + 2 * reach) for row in (stream, slots))
+        return *(row[::_STRETCH_WORDS] for row in rows), places
 
     def _predict(
-        self, layers: _Layers, stretches: np.ndarray, gradients: _Layers | None = None
+        self,
+        layers: _Layers,
+        stretches: np.ndarray,
+        slots: np.ndarray,
+        gradients: _Layers | None = None,
     ) -> np.ndarray:
         """Log-probabilities of the middle words. ``gradients`` gets those of minus their sum."""
         reach, width = self.shape.reach, self.shape.embedding_size
@@ -125,7 +155,9 @@ class WindowNetwork:
         by_word = np.argsort(masked, kind="stable")[: np.count_nonzero(masked != self._edge)]
         words = masked[by_word].astype(np.int64)
 
+        is_hashed = slots >= 0
         embedded = layers.embeddings.take(stretches, axis=0)
+        embedded += layers.hashed.take(slots, axis=0) * is_hashed[..., None]
         context = np.concatenate([embedded[:, side] for side in sides], axis=2)
         context = context.reshape(len(masked), -1)
         hidden = np.tanh((context @ layers.hidden).take(by_word, axis=0) + layers.hidden_bias)
@@ -157,6 +189,9 @@ class WindowNetwork:
                 spread[:, side] += (inner @ weights.T).reshape(len(stretches), -1, width)
             cells = stretches.reshape(-1, 1).astype(np.int64) * width + np.arange(width)
             np.add.at(gradients.embeddings.ravel(), cells.ravel(), spread.ravel())
+            cells = slots[is_hashed].reshape(-1, 1).astype(np.int64) * width + np.arange(width)
+            spread = spread.reshape(-1, width).compress(is_hashed.ravel(), axis=0)
+            np.add.at(gradients.hashed.ravel(), cells.ravel(), spread.ravel())
 
         in_order = np.zeros(len(masked), np.float32)
         in_order[by_word] = scores

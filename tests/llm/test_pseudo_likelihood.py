@@ -99,6 +99,25 @@ def test_held_out_text_is_likelier_than_its_shuffled_words_and_odd_rows_are_scor
         assert perplexity == (pytest.approx(math.exp(-total / n_words)) if n_words else None)
 
 
+def test_rare_words_of_one_form_are_as_likely_as_their_own_counts_say(spark):
+    # The words are made up for the test, and all of one form.
+    counts = {"kalo": 93, "mine": 5, "suta": 1, "xqzv": 0}
+    texts = [f"a a {word}" for word, n in counts.items() for _ in range(n)]
+    model = fit_masked_model(documents(spark, enumerate(texts)), vocabulary_size=1, mixings=1)
+    probes = documents(spark, enumerate([*counts, "kalo"]))
+    chances = np.exp(values(model.score(probes), "doc_id", "log_likelihood"))[:, 1]
+    assert chances / chances[3] == pytest.approx([94, 6, 2, 1, 94], rel=1e-4)
+
+
+def test_rare_words_of_one_form_predict_different_neighbours(spark):
+    # The words are made up for the test. Only the two letters are common.
+    training = documents(spark, enumerate(["A kalo A", "B mine B"] * 500))
+    model = fit_masked_model(training, 2, NetworkShape(reach=1, batch_words=64), mixings=1)
+    probes = documents(spark, enumerate(["A kalo A", "A mine A"]))
+    usual, swapped = sorted(model.score(probes).collect())
+    assert usual.log_likelihood > swapped.log_likelihood + 2
+
+
 def test_an_empty_table_gives_a_model_and_no_scores(spark):
     empty = documents(spark, [])
     assert fit_masked_model(empty).score(empty).collect() == []
