@@ -6,8 +6,9 @@ agree in at least ``key_blocks`` whole blocks, so there is one table for each ch
 leading blocks, and only fingerprints in the same bucket of some table are compared.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations, count
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from rackgauge.llm.simhash import N_BITS
 from rackgauge.operators.components import connected_components
 
 _SHARD_ROWS = 20_000
+_ROWS_PER_COMPARISON = 64
 # A distinct fingerprint, led by its least id so that it sorts by that.
 _NODE = "struct<doc_id: long, fingerprint: string>"
 _MATCHES = f"node {_NODE}, root {_NODE}, n_matches long"
@@ -39,12 +41,15 @@ class HammingSearch:
     More ``key_blocks`` mean smaller buckets but more tables. Equal fingerprints are searched once.
     A bucket of more than ``part_size`` is cut into parts, each two of which meet in a tile of their
     own, so no task holds a large bucket and no pair is ever written out.
+
+    The default radius reaches over 99 % of the pairs of texts whose 5-word shingles have a Jaccard
+    index of 0.8 or more. Its buckets hold about a tenth of all pairs, which are all compared.
     """
 
-    radius: int = 6
-    key_blocks: int = 2
+    radius: int = 16
+    key_blocks: int = 1
     n_bits: int = N_BITS
-    part_size: int = 256
+    part_size: int = 4096
 
     def __post_init__(self) -> None:
         if self.radius < 0 or not 0 < self.key_blocks <= self.n_bits // 4 - self.radius:
@@ -85,14 +90,19 @@ class HammingSearch:
         joined = keyed.join(summary(found, "neighbours"), "fingerprint", "left")
         return joined.select(row.alias("row")).select("row.*")
 
-    def _tables(self) -> list[tuple[np.ndarray, ...]]:
-        """For each table, the digit positions of its leading blocks."""
-        blocks = np.array_split(np.arange(self.n_bits // 4), self.radius + self.key_blocks)
-        return list(combinations(blocks, self.key_blocks))
+    def _tables(self) -> list[str]:
+        """For each table, the bits of its leading blocks as a hexadecimal mask."""
+        blocks = np.array_split(np.arange(self.n_bits), self.radius + self.key_blocks)
+        masks = [sum(1 << bit for bit in block.tolist()) for block in blocks]
+        return [f"{sum(key):0{self.n_bits // 4}x}" for key in combinations(masks, self.key_blocks)]
 
     def _tiles(self, fingerprints: DataFrame) -> DataFrame:
-        def key(number: int, blocks: tuple[np.ndarray, ...]) -> Column:
-            digits = (F.substring("fingerprint", int(block[0]) + 1, len(block)) for block in blocks)
+        def key(number: int, mask: str) -> Column:
+            digits = (
+                F.expr(f"int(conv(substring(fingerprint, {place}, 1), 16, 10)) & {int(digit, 16)}")
+                for place, digit in enumerate(mask, 1)
+                if digit != "0"
+            )
             return F.xxhash64(F.lit(number), *digits)
 
         keys = (key(*table) for table in enumerate(self._tables()))
@@ -111,35 +121,51 @@ class HammingSearch:
 
     def _match(self, shard: pa.Table) -> pa.Table:
         """Compare the rows of each tile. A pair counts only in the first table that holds it."""
-        shard = shard.sort_by("tile")
+        shard = shard.sort_by([("tile", "ascending"), ("side", "ascending")])
         names = ("tile", "side", "table", "doc_id", "n_copies")
         tiles, sides, tables, doc_ids, n_copies = (shard[name].to_numpy() for name in names)
         bits = _as_integers(shard["fingerprint"].to_pylist())
-        digits = np.arange(self.n_bits // 4)
-        leading = (np.isin(digits, np.concatenate(table)) for table in self._tables())
-        masks = _as_integers(["".join(np.where(is_leading, "f", "0")) for is_leading in leading])
+        masks = _as_integers(self._tables())
         by_id = np.lexsort([*bits.T, doc_ids])
         is_first = changes(*bits[by_id].T)
         nodes = np.empty_like(by_id)
         nodes[by_id] = np.cumsum(is_first) - 1
         components, n_matches = DisjointSets(len(nodes)), np.zeros(len(nodes), np.int64)
 
-        rows, tile_ends = np.arange(len(tiles)), np.searchsorted(tiles, tiles, "right")
-        for gap in count(1):
-            rows = rows[rows + gap < tile_ends[rows]]
-            if not len(rows):
-                break
-            left = rows[sides[rows] == -sides[rows + gap]]
-            left = left[np.bitwise_count(bits[left] ^ bits[left + gap]).sum(axis=1) <= self.radius]
-            differs = ((bits[left] ^ bits[left + gap])[:, None] & masks).any(axis=2)
-            left = left[differs.argmin(axis=1) == tables[left]]
-            n_matches[left] += n_copies[left + gap]
-            n_matches[left + gap] += n_copies[left]
-            components.unite(nodes[left], nodes[left + gap])
+        for first, end in pairwise([*np.flatnonzero(changes(tiles)), len(tiles)]):
+            earlier_masks = masks[: tables[first]]
+            for pairs in self._near_pairs(bits[first:end], sides[first:end], earlier_masks):
+                left, right = pairs + first
+                np.add.at(n_matches, left, n_copies[right])
+                np.add.at(n_matches, right, n_copies[left])
+                components.unite(nodes[left], nodes[right])
         own = shard.select(["doc_id", "fingerprint"]).to_struct_array()
         roots = own.take(by_id[is_first][components.roots[nodes]])
         return pa.table({"node": own, "root": roots, "n_matches": n_matches}).filter(n_matches > 0)
 
+    def _near_pairs(
+        self, bits: np.ndarray, sides: np.ndarray, earlier_masks: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """In batches, the near pairs of a tile's rows that no earlier table holds."""
+        words = bits.T.copy()
+        n_left, first_right = np.count_nonzero(sides <= 0), np.count_nonzero(sides < 0)
+        for top in range(0, n_left, _ROWS_PER_COMPARISON):
+            bottom, start = min(top + _ROWS_PER_COMPARISON, n_left), max(top + 1, first_right)
+            distances = np.zeros((bottom - top, len(bits) - start), np.min_scalar_type(self.n_bits))
+            for word in words:
+                distances += np.bitwise_count(word[top:bottom, None] ^ word[start:])
+            near = np.flatnonzero(distances <= self.radius)
+            if not len(near):
+                continue
+            pairs = np.array(np.divmod(near, distances.shape[1])) + [[top], [start]]
+            pairs = pairs.compress(pairs[0] < pairs[1], axis=1)
+            for mask in earlier_masks:
+                differing = words.take(pairs[0], axis=1) ^ words.take(pairs[1], axis=1)
+                pairs = pairs.compress((differing & mask[:, None]).any(axis=0), axis=1)
+                if not pairs.size:
+                    break
+            yield pairs
+
 
 def _as_integers(fingerprints: list[str]) -> np.ndarray:
     packed = np.frombuffer(bytes.fromhex("".join(fingerprints)), np.uint64)

@@ -72,5 +72,15 @@ def test_the_search_finds_exactly_the_pairs_within_the_radius(spark, search):
     corpora.assert_clashing_columns_survive(result)
 
 
+def test_slightly_edited_copies_are_near_and_unrelated_texts_are_not(spark):
+    random = Random(3)
+    originals = [prose(random, 300) for _ in range(40)]
+    copies = [edited(random, text, 5) for text in originals]
+    fingerprints = with_fingerprint(documents(spark, enumerate(originals + copies)))
+    result = HammingSearch().with_neighbours(fingerprints)
+    found = values(result, "doc_id", "n_near", "component_id")
+    assert found == [(doc_id, 1, doc_id % 40) for doc_id in range(80)]
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     assert HammingSearch().with_neighbours(with_fingerprint(documents(spark, []))).collect() == []
