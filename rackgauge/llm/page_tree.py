@@ -52,12 +52,17 @@ _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|hidden|id|role|style)\b", re.IGNORE
 
 @dataclass(eq=False)
 class Element:
-    """A layout element. ``key`` is the same for its counterparts on other pages of the site."""
+    """A layout element. ``key`` is the same for its counterparts on other pages of the site.
+
+    It ``is_surrounding`` by its tag or role. ``hints`` are the words of its class names and id that
+    only suggest so.
+    """
 
     label: str
     parent: "Element | None"
     is_article: bool = False
     is_surrounding: bool = False
+    hints: frozenset[str] = frozenset()
     key: int = 0
     style: list[str] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
@@ -96,7 +101,7 @@ class PageTree(NamedTuple):
                 found[element] = None
         return list(found)
 
-    def article_around(self, main: Element) -> set[Element]:
+    def article_around(self, main: Element, surroundings: set[Element]) -> set[Element]:
         """The elements that form one text with ``main``.
 
         That is the article which the markup puts around it, or else its siblings of the same kind.
@@ -111,7 +116,7 @@ class PageTree(NamedTuple):
         else:
             body = self.inside(lambda e: (e.parent, e.label) == (main.parent, main.label))
         earlier = self.elements[: self.elements.index(body[0])]
-        headlines = [n for n, e in enumerate(earlier) if e.has_headline and not e.is_surrounding]
+        headlines = [n for n, e in enumerate(earlier) if e.has_headline and e not in surroundings]
         if not headlines or any(element.has_headline for element in body):
             return set(body)
         return {*earlier[headlines[-1] :], *body}
@@ -152,6 +157,7 @@ class _Markup(NamedTuple):
     is_layout: bool
     is_article: bool
     is_surrounding: bool
+    hints: frozenset[str]
     is_unread: bool
 
 
@@ -159,9 +165,8 @@ class _Markup(NamedTuple):
 def _read_markup(tag: str, attributes: str, in_article: bool) -> _Markup:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes = [c for c in values.get("class", "").split() if not c.startswith(_DESCRIPTIVE)]
-    names = " ".join([*classes, values.get("id", ""), values.get("role", "")])
-    words = {tag, *(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names))}
-    is_surrounding = bool(words & _SURROUNDINGS - ({"header"} if in_article else set()))
+    telling = _SURROUNDINGS - {"header"} if in_article else _SURROUNDINGS
+    is_surrounding = bool(telling & {tag, *_words(values.get("role", ""))})
     is_block = tag in _LAYOUT or tag in _PROSE
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return _Markup(
@@ -170,19 +175,29 @@ def _read_markup(tag: str, attributes: str, in_article: bool) -> _Markup:
         is_layout=tag in _LAYOUT or bool(classes) or is_surrounding,
         is_article=tag in ("article", "main") or values.get("role") == "main",
         is_surrounding=is_surrounding,
+        hints=_words(" ".join([*classes, values.get("id", "")])) & telling,
         is_unread=tag in _UNREAD or is_hidden or (is_surrounding and not is_block),
     )
 
 
+def _words(names: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names))
+
+
 class _TreeBuilder:
-    """The stack has, for each open tag, the owner of its text and whether it is read or a link."""
+    """The stack has, for each open tag, the owner of its text and whether it is read or a link.
+
+    It also has the hints of the inline elements open in that block. Their words are part of the
+    running text, unless they only trail it as a label does.
+    """
 
     def __init__(self) -> None:
         self.elements = [Element("page", None)]
         self.blocks: list[tuple[Element, str]] = []
-        self._stack = [("", self.elements[0], True, False)]
+        self._stack = [("", self.elements[0], True, False, frozenset())]
         self._n_open: dict[str, int] = defaultdict(int)
         self._pending: list[str] = []
+        self._n_running = 0
 
     def start(self, tag: str, attributes: str) -> None:
         telling = attributes if attributes and _TELLING_ATTRIBUTE.search(attributes) else ""
@@ -191,46 +206,56 @@ class _TreeBuilder:
             self.end("p")
             while self._stack[-1][0] in _ENDS.get(tag, ()):
                 self.end(self._stack[-1][0])
-        _, owner, is_read, is_link = self._stack[-1]
+        _, owner, is_read, is_link, hints = self._stack[-1]
+        hints |= markup.hints
         if markup.is_block and is_read:
             self.end_block()
             owner.style.append(markup.label)
             # A cell of a table that no running text comes before is taken for part of a layout.
-            if markup.is_layout or (tag == "td" and not owner.blocks and not owner.is_article):
+            is_layout_cell = tag == "td" and not owner.blocks and not owner.is_article
+            if markup.is_layout or hints or is_layout_cell:
                 owner = Element(markup.label, owner, markup.is_article, markup.is_surrounding)
+                owner.hints, hints = hints, frozenset()
                 self.elements.append(owner)
             owner.has_headline |= tag == "h1"
             if tag == "main" or (tag == "h1" and self._n_open["article"]):
                 # What encloses the article, as a form around a whole page does, is no surrounding.
                 for wrapper in owner.lineage():
-                    wrapper.is_surrounding = False
+                    wrapper.is_surrounding, wrapper.hints = False, frozenset()
         elif tag == "br":
             self.add_text(" ")
         if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
             is_link = is_link or (tag == "a" and "href" in attributes.lower())
-            self._stack.append((tag, owner, is_read and not markup.is_unread, is_link))
+            self._stack.append((tag, owner, is_read and not markup.is_unread, is_link, hints))
             self._n_open[tag] += 1
 
     def end(self, tag: str) -> None:
         closed = None
         while closed != tag and self._n_open[tag]:
-            closed, _, is_read, _ = self._stack[-1]
+            closed, _, is_read, _, _ = self._stack[-1]
             if is_read and (closed in _LAYOUT or closed in _PROSE):
                 self.end_block()
             self._stack.pop()
             self._n_open[closed] -= 1
 
     def add_text(self, text: str) -> None:
-        _, owner, is_read, is_link = self._stack[-1]
+        _, owner, is_read, is_link, hints = self._stack[-1]
         if is_read:
             self._pending.append(text)
+            if text.strip() and (not hints or (is_link and self._is_in_sentence())):
+                self._n_running = len(self._pending)
             if is_link:
                 owner.link_chars += len(" ".join(text.split()))
 
     def end_block(self) -> None:
+        del self._pending[self._n_running :]
         if self._pending and (text := " ".join("".join(self._pending).split())):
             owner = self._stack[-1][1]
             owner.blocks.append(text)
             owner.n_chars += len(text)
             self.blocks.append((owner, text))
         self._pending.clear()
+        self._n_running = 0
+
+    def _is_in_sentence(self) -> bool:
+        return self._n_running > 0 and self._pending[self._n_running - 1].rstrip()[-1] not in ".!?"

@@ -30,6 +30,8 @@ _LEAST_IMPORTANCE = 0.05
 # of their weight.
 _BODY_ELEMENTS = 3
 _BODY_SHARE = 2 / 3
+# What is left of a text's weight for each element around it with a class or id like "sidebar".
+_HINTED_SHARE = 0.25
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _SEPARATORS_AND_NUMBERS = re.compile(r"[|·•–—:0-9]+")
@@ -53,7 +55,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.55) -> DataFrame:
     if its importance is below ``threshold`` times the main element's. Rotating adverts and reader
     comments vary as articles do, so four more things count against an element: link text, being
     far smaller than the main element and apart from it, lying beyond the body that follows the
-    headline, and tags, roles or class names which say that it is not the article.
+    headline, and tags, roles or class names which say that it is not the article. Class names and
+    ids only lower a text's rank, and never remove the branch that still ranks first.
 
     A null or empty page has an empty text. A page whose ``url`` has no host is a site of its own.
     Pages of a host with the same html count as one, and get the same text.
@@ -145,6 +148,9 @@ def _prune(tree: PageTree, nodes: Mapping[int, _Node], threshold: float) -> str:
     known = {element: nodes.get(element.key, _Node()) for element in elements}
     own = {e: known[e].content * (1 - e.link_share**2) for e in elements}
     weight = {e: own[e] * (known[e].mean_chars or e.n_chars) for e in elements}
+    surroundings = _surroundings(tree, own, weight, threshold)
+    elements = tree.branches(lambda element: element not in surroundings)
+    own = {element: own[element] for element in elements}
     marked = [e for e in tree.inside(lambda element: element.is_article) if e in own]
     is_marked = bool(marked) and not all(e.link_share == 1 for e in marked)
     main = max(marked if is_marked else elements, key=weight.get)
@@ -155,7 +161,7 @@ def _prune(tree: PageTree, nodes: Mapping[int, _Node], threshold: float) -> str:
     headlines = [n for n, e in up_to_main if e.has_headline and own[e] > least]
     is_headed = bool(headlines) and not is_marked
     body = _body(elements[headlines[-1] :], large, known) if is_headed else main
-    for element in set(elements) - tree.article_around(body):
+    for element in set(elements) - tree.article_around(body, surroundings):
         if is_marked or is_headed or element not in large:
             own[element] = 0
     importance, around_main = _branch_importance(own, known), set(main.lineage())
@@ -163,6 +169,29 @@ def _prune(tree: PageTree, nodes: Mapping[int, _Node], threshold: float) -> str:
     return "\n".join(text for owner, text in tree.blocks if owner in kept and own[owner] > least)
 
 
+def _surroundings(
+    tree: PageTree, own: Mapping[Element, float], weight: Mapping[Element, float], threshold: float
+) -> set[Element]:
+    """The elements that markup sets apart, but for wrappers like those of the weightiest text.
+
+    A hint lowers the weight of what it holds, unless that includes a headline which varies.
+    """
+    texts = [element for element in own if element.n_chars]
+    least = threshold * max(map(own.get, texts), default=0)
+    texts = [element for element in texts if own[element] > least]
+    headed = {wrapper for e in texts if e.has_headline for wrapper in e.lineage()}
+    share = {None: 1.0}
+    for e in own:
+        share[e] = share[e.parent] * (_HINTED_SHARE if e.hints and e not in headed else 1)
+    marked = set(tree.inside(lambda e: e.is_article and share.get(e) == 1))
+    texts = [element for element in texts if element in marked] or texts
+    bodies = [e for e in texts if not e.has_headline or len(e.blocks) > 1] or texts
+    first = max(bodies, key=lambda e: share[e] * weight[e], default=tree.elements[0])
+    wrappers = {(element.label, element.hints) for element in first.lineage()}
+    hinted = (e for e in tree.elements if e.hints and (e.label, e.hints) not in wrappers)
+    return {*hinted, *(element for element in tree.elements if element.is_surrounding)}
+
+
 def _body(
     from_headline: list[Element], large: Mapping[Element, float], known: Mapping[Element, _Node]
 ) -> Element:

@@ -100,6 +100,32 @@ def test_no_block_of_an_article_is_lost_however_few_pages_its_site_has(spark, n_
         assert set(true.split("\n")) <= set(extracted.split("\n"))
 
 
+def test_a_class_or_id_does_not_remove_the_wrapper_of_an_article(spark):
+    wrappers = [
+        "<div class=content-sidebar-wrap><div>{0}{1}</div><div class=sidebar>{2}</div></div>",
+        "<div id=content-sidebar-wrap><div>{0}{1}</div><div id=sidebar>{2}</div></div>",
+        "<div class='post comments-open'>{0}{1}<div class=comments>{2}</div></div>",
+        "<div>{0}<div class='post comments-open'>{1}</div></div><div class=comments>{2}</div>",
+        "<article>{0}<div class='text share-enabled'>{1}</div><div class=ad>{2}</div></article>",
+        "<page-body class=sidebar-left><div>{0}{1}</div></page-body><div class=ad>{2}</div>",
+    ]
+    random, rows, articles = Random(2), [], []
+    for host, (wrapper, n_pages) in enumerate(product(wrappers, [1, 10])):
+        for number in range(n_pages):
+            other, *blocks = (" ".join(prose(random, n).split()) for n in (20, 5, 40, 40))
+            page = wrapper.format(f"<h1>{blocks[0]}</h1>", f"<p>{blocks[1]}<p>{blocks[2]}", other)
+            rows.append((f"https://host{host}.example/{number}", f"<div>Welcome</div>{page}"))
+            articles.append("\n".join(blocks))
+    assert texts(extract_main_text(pages(spark, rows))) == articles
+
+
+def test_a_class_does_not_take_words_out_of_a_sentence():
+    link = "<a class=related href=/1>the report</a>"
+    tree = parse_page("site", f"<p>Read {link} first.<p>{link} says so.<p>See {link}<p>End. {link}")
+    expected = ["Read the report first.", "the report says so.", "See the report", "End."]
+    assert [text for _, text in tree.blocks] == expected
+
+
 def test_markup_decides_where_there_is_nothing_to_compare(spark):
     given_pages = corpora.with_clashing_columns(pages(spark, ((None, p) for p in MARKED_PAGES)))
     extracted = extract_main_text(given_pages)
