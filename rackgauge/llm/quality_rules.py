@@ -14,15 +14,16 @@ from rackgauge.llm.robust_covariance import chi_square_quantile, fit_mcd, square
 from rackgauge.llm.runtime import store, summary
 from rackgauge.llm.text_statistics import COUNTS, text_statistics
 
-# Each statistic, transformed to be nearer to normal, with its least standard deviation. Where a
-# cohort doesn't vary at all, these still tolerate words half as long again, 4 % of symbols, a third
-# of capitals or half of the lines repeated. The two extra lines calm the share of a short text.
+# Each statistic, transformed to be nearer to normal, with its least standard deviation. These are
+# about as small as keeps clean documents in. Most texts repeat nothing, so a cohort shows no spread
+# in the last two, although a clean text may repeat a quarter of its lines or words. The two extra
+# lines calm the share of a short text.
 _STATISTICS = {
-    "ln(word_chars / n_words)": 0.08,
-    "asin(sqrt(n_symbols / word_chars))": 0.04,
-    "asin(sqrt(n_capitals / word_chars))": 0.10,
-    "asin(sqrt(n_dup_lines / (n_lines + 2)))": 0.15,
-    "asin(sqrt(n_repeat_words / n_words))": 0.16,
+    "ln(word_chars / n_words)": 0.03,
+    "asin(sqrt(n_symbols / word_chars))": 0.02,
+    "asin(sqrt(n_capitals / word_chars))": 0.02,
+    "asin(sqrt(n_dup_lines / (n_lines + 2)))": 0.13,
+    "asin(sqrt(n_repeat_words / n_words))": 0.14,
 }
 
 

@@ -78,6 +78,21 @@ def test_a_document_is_measured_against_its_own_source_or_else_a_wider_cohort(sp
     corpora.assert_clashing_columns_survive(kept)
 
 
+def test_the_spread_of_a_cohort_decides_how_far_a_document_may_lie_from_its_centre(spark):
+    random = Random(4)
+
+    def with_capitals(n_capitals):
+        words = prose(random, 200).split()
+        return " ".join("K" + word[1:] if n < n_capitals else word for n, word in enumerate(words))
+
+    narrow = [(doc_id, with_capitals(50)) for doc_id in range(100)]
+    wide = [(100 + n, with_capitals(n)) for n in range(100)]
+    unusual = with_capitals(150)
+    docs = documents(spark, [*narrow, (201, unusual)], source="narrow")
+    docs = docs.union(documents(spark, [*wide, (200, unusual)], source="wide"))
+    assert values(QualityRules().assess(docs).where("kept"), "doc_id") == list(range(201))
+
+
 def test_in_a_tiny_corpus_only_the_base_rules_apply(spark):
     def numbered(*runs):
         return " ".join(f"w{n}" for run in runs for n in run)
