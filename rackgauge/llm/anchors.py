@@ -39,6 +39,11 @@ class ShardSizes(NamedTuple):
     block_bytes: int = 4 * 2**20
     max_occurrences: int = 512
 
+    @property
+    def shard_bytes(self) -> int:
+        """The text that a shard is meant to hold."""
+        return -(-self.block_bytes // _SHARDS_PER_BLOCK)
+
 
 class _Runs(NamedTuple):
     """Stretches of window positions in a block's bytes that have one anchor, named by its key."""
@@ -77,6 +82,16 @@ def shard_windows(texts: DataFrame, length: int, sizes: ShardSizes) -> DataFrame
     return blocks.applyInArrow(lambda block, anchors: cut(block, anchors), _PIECES)
 
 
+def anchored_runs(
+    text: Ragged, starts: np.ndarray, ends: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut spans of ``text`` where their windows change anchor: new starts, ends and anchor keys."""
+    spans = text.cut(starts, ends - starts)
+    runs = _find_runs(spans, length, n_buckets=2**31)
+    shift = (starts - spans.offsets[:-1])[runs.segments]
+    return runs.starts + shift, runs.ends + shift + length - 1, runs.keys
+
+
 def _list_anchors(block: pa.Table, length: int, n_buckets: int) -> pa.Table:
     """The distinct anchors of a block, each with its least home and its count there."""
     runs = _find_runs(Ragged.from_binary(block["bytes"]), length, n_buckets)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rackgauge.llm import bwt, queries
+from rackgauge.llm import bwt, queries, repeats
 from rackgauge.llm.anchors import ShardSizes, shard_windows
 from rackgauge.llm.repeats import mark_repeats, remove_repeats
 from tests.builders import values
@@ -72,6 +72,22 @@ def test_a_frequent_passage_is_spread_and_unique_text_stays_behind(spark):
     assert sum(sizes) < sum(values(docs, "n_chars")) / 3
 
 
+@pytest.mark.parametrize("block_bytes", [8_000, 200_000])
+def test_the_edges_of_a_frequent_passage_are_stored_as_runs(spark, monkeypatch, block_bytes):
+    random, stored, store = Random(4), {}, repeats.store
+    passage = prose(random, 12)
+    # The surroundings are made up for the test, so that no two are alike.
+    texts = (random.randbytes(20).hex() + passage + random.randbytes(20).hex() for _ in range(300))
+    docs = list(enumerate(texts))
+    monkeypatch.setattr(repeats, "store", lambda rows, to: stored.setdefault(to, store(rows, to)))
+    sizes = ShardSizes(block_bytes=block_bytes, max_occurrences=64)
+    marked = sorted(mark_repeats(documents(spark, docs), 50, sizes).collect())
+    found = [list(map(tuple, row.repeated_spans)) for row in marked]
+    assert found == list(brute_force.repeated_spans(docs, 50))
+    assert stored["repeats"].count() < 10 * len(docs)
+    assert stored["crowded-anchors"].isEmpty() == (block_bytes == 200_000)
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
