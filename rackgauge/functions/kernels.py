@@ -13,6 +13,28 @@ _HOURS_PER_PRODUCT = 2048
 _SLOPES_PER_BLOCK = 2**20
 
 
+def clipped_fit(
+    values: np.ndarray, counts: np.ndarray, sigmas: float, max_passes: int
+) -> tuple[int, int, int, float, float | None]:
+    """Discard the values of a histogram that lie beyond ``sigmas`` deviations, pass after pass.
+
+    Returns the count before and after, the passes that discarded something, and the mean and sample
+    deviation of the rest.
+    """
+    n_all, n_passes = int(counts.sum()), 0
+    while len(values) > 1:
+        n_kept = int(counts.sum())
+        mean = (counts * values).sum() / n_kept
+        mean += (counts * (values - mean)).sum() / n_kept
+        distances = np.abs(values - mean)
+        deviation = np.sqrt((counts * distances * distances).sum() / (n_kept - 1))
+        stays = distances <= sigmas * deviation
+        if n_passes >= max_passes or stays.all() or not stays.any():
+            return n_all, n_kept, n_passes, mean, deviation
+        values, counts, n_passes = values[stays], counts[stays], n_passes + 1
+    return n_all, int(counts[0]), n_passes, values[0], 0.0 if counts[0] > 1 else None
+
+
 def median_slope(x: np.ndarray, y: np.ndarray) -> float:
     """The exact Theil-Sen slope of two or more points with strictly rising ``x``.
 

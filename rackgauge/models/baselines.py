@@ -1,14 +1,20 @@
 """What is normal for each rack sensor, learned from its own plausible readings."""
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackgauge.functions import kernels
 from rackgauge.operators import quantiles
 from rackgauge.operators.joins import look_up
 from rackgauge.schemas import SERIES
+from rackgauge.session import bounded_tasks
 from rackgauge.sources.scratch import materialize
 
 LIMITS = "sensor string, source string, n_learned bigint, low_limit double, high_limit double"
+_CLIPPED_FIT = "n_readings bigint, n_kept bigint, n_rounds int, mean_val double, std_dev double"
+
+MAX_VALUES_IN_TASK = 100_000
 
 
 def usual_limits(readings: DataFrame, tail_pct: int = 1, min_readings: int = 100) -> DataFrame:
@@ -42,12 +48,40 @@ def apply_limits(readings: DataFrame, limits: DataFrame) -> DataFrame:
 def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_passes: int = 20) -> DataFrame:
     """Each series' mean and deviation after repeatedly discarding values beyond ``sigmas``.
 
-    The readings are read once, into a histogram. A pass is an aggregation of the histograms of
-    those series that still have outliers, so no task ever holds a series.
+    The readings are reduced to a histogram. A series with up to ``MAX_VALUES_IN_TASK`` distinct
+    values then makes all its passes in one task. The few wider ones stay spread over many. Either
+    way a histogram is shuffled once at most, however many passes it takes.
     """
     if sigmas < 1:
         raise ValueError("Clipping at less than one deviation could discard every value")
-    histogram = materialize(readings.groupBy(*SERIES, "value").count(), "histograms")
+    readings = readings.select(*SERIES, F.col("value").cast("double")).dropna()
+    with bounded_tasks(readings.sparkSession, readings.count()):
+        histogram = materialize(readings.groupBy(*SERIES, "value").count(), "histograms")
+        widths = histogram.groupBy(*SERIES).count()
+        wide = materialize(widths.where(F.col("count") > MAX_VALUES_IN_TASK), "wide-series")
+        wide = F.broadcast(wide.select(*SERIES))
+        narrow = histogram.join(wide, list(SERIES), "anti")
+        fits = materialize(_clip_in_tasks(narrow, sigmas, max_passes), "clipping")
+    if wide.isEmpty():
+        return fits
+    spread = materialize(histogram.join(wide, list(SERIES), "semi"), "histograms")
+    return fits.unionByName(_clip_across_tasks(spread, sigmas, max_passes))
+
+
+def _clip_in_tasks(histogram: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    @F.pandas_udf(_CLIPPED_FIT)
+    def clip(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        fits = [kernels.clipped_fit(*bars, sigmas, max_passes) for bars in zip(values, counts)]
+        return pd.DataFrame(fits)
+
+    bars = F.sort_array(F.collect_list(F.struct("value", "count")))
+    gathered = histogram.groupBy(*SERIES).agg(bars.alias("bars"))
+    fitted = gathered.select(*SERIES, clip("bars.value", "bars.count").alias("fit"))
+    return fitted.select(*SERIES, "fit.*")
+
+
+def _clip_across_tasks(histogram: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    """A pass broadcasts the fits that still have outliers, and sums their histograms in place."""
     value, n, least, greatest = map(F.col, ("value", "count", "least", "greatest"))
 
     def is_outlier(candidate: Column) -> Column:
@@ -59,11 +93,10 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_passes: int
         shift = F.sum(n * offset) / F.sum(n)
         squares = F.sum(n * offset * offset) - F.sum(n) * shift * shift
         spread = F.when(F.min(value) < F.max(value), F.abs(squares)).otherwise(0.0)
-        # Grouping by the join's own columns would keep Spark from splitting a large histogram.
         return (
-            histogram.join(fits.withColumn("series", F.struct(*SERIES)), list(SERIES))
+            histogram.join(F.broadcast(fits), list(SERIES))
             .where(value.between(least, greatest) & stays)
-            .groupBy("series", "n_readings", "n_rounds")
+            .groupBy(*SERIES, "n_readings", "n_rounds")
             .agg(
                 F.sum(n).alias("n_kept"),
                 (F.max("mean_val") + shift).alias("mean_val"),
@@ -71,8 +104,6 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3.0, max_passes: int
                 F.min(value).alias("least"),
                 F.max(value).alias("greatest"),
             )
-            .select("series.*", "*")
-            .drop("series")
         )
 
     means = histogram.groupBy(*SERIES).agg(

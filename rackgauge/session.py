@@ -1,8 +1,9 @@
 """Creating a Spark session, and small helpers for working with one."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -11,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A task that sorts or groups readings needs about thirty times their size in Parquet.
+MAX_SPLIT_BYTES = 8 * 2**20
+MAX_TASK_ROWS = 1_000_000
+
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that shows times in UTC. Master and sizing are left to ``spark-submit``."""
@@ -43,6 +50,30 @@ def temporary_settings(
                 spark.conf.set(key, earlier[key])
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs inside the block read no more than ``MAX_SPLIT_BYTES`` of files in a task."""
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    is_greater = as_bytes(spark.conf.get(_SPLIT_SETTING)) > MAX_SPLIT_BYTES
+    settings = {_SPLIT_SETTING: str(MAX_SPLIT_BYTES)} if is_greater else {}
+    return temporary_settings(spark, settings, override=True)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Have the jobs inside the block group ``n_rows`` in as many tasks as keep each one small.
+
+    Adaptive execution only merges shuffle partitions, and goes by their compressed bytes. So where
+    the session's are too few, more are made, and they are kept apart.
+    """
+    n_tasks, settings = math.ceil(n_rows / MAX_TASK_ROWS), {}
+    if n_tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.shuffle.partitions"] = str(n_tasks)
+    if n_tasks > spark.sparkContext.defaultParallelism:
+        settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+    with small_splits(spark), temporary_settings(spark, settings, override=True):
+        yield
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few Python rows as a DataFrame. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -39,6 +39,37 @@ def test_clipping_discards_one_outlier_after_the_other(spark):
     ]
 
 
+@pytest.mark.parametrize(("sigmas", "max_passes"), [(3.0, 20), (1.5, 2), (3.0, 0)])
+def test_clipping_is_the_same_in_one_task_or_in_many(spark, monkeypatch, sigmas, max_passes):
+    random = Random(5)
+    series = {
+        "long tail": [round(random.lognormvariate(0, 1), 1) for _ in range(200)],
+        "on the limit": [*[0.0] * 9, 1.0, 10.0],
+        "ends constant": [*[0.1] * 30, 7.0],
+        "narrow": [5.0],
+        None: [1.0, 2.0],
+    }
+    rows = flagged(spark, (reading(0, v, source=rack) for rack in series for v in series[rack]))
+    in_tasks = baselines.clipped_baselines(rows, sigmas, max_passes)
+    monkeypatch.setattr(baselines, "MAX_VALUES_IN_TASK", 1)
+    assert_same_rows(baselines.clipped_baselines(rows, sigmas, max_passes), in_tasks)
+    assert in_tasks.count() == 4
+
+
+def test_more_rounds_of_clipping_take_no_more_jobs(spark):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+
+    def count_jobs(n_rounds):
+        outliers = [reading(0, 4.0**-power) for power in range(n_rounds)]
+        rows = flagged(spark, [reading(0, 0.0)] * 20 + outliers).coalesce(1)
+        rows.count()
+        before = max(jobs())
+        assert values(baselines.clipped_baselines(rows), "n_rounds") == [n_rounds]
+        return max(jobs()) - before
+
+    assert count_jobs(12) < count_jobs(1) + 5
+
+
 @pytest.mark.parametrize("size", [2, 4, 5, 200, 302, 1500, 1600])
 def test_selecting_in_blocks_finds_exactly_the_median_of_all_slopes(size):
     random = np.random.default_rng(size)
