@@ -55,6 +55,18 @@ def open_envelope(envelope: Column, payload: str) -> list[Column]:
     ]
 
 
+def peek_timestamp(payload: str) -> Column:
+    """The ``timestamp`` that decoding would give, to sort by; any number or null if it gives none.
+
+    Without escapes the field's name has one spelling. If that occurs just once, the number after it
+    is the only candidate, and the payload needn't be parsed. All other payloads are.
+    """
+    text, name = F.col(payload).cast("string"), '"timestamp"'
+    is_plain = ~text.contains("\\") & (F.regexp_count(text, F.lit(name)) == 1)
+    number = F.regexp_extract(text, rf"{name}\s*:\s*(-?\d+)", 1).try_cast("bigint")
+    return F.when(is_plain, number).otherwise(F.get(parse_envelope(payload), 0)["timestamp"])
+
+
 def decode_fields(payload: str, fields: str) -> Column:
     """A struct of further ``fields`` of a well-formed payload, given as DDL text.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rackgauge import schemas
-from rackgauge.operators.messages import parse_readings
+from rackgauge.functions.payloads import peek_timestamp
 from rackgauge.sources.checkpoints import Checkpoint, plain_path
 from rackgauge.sources.filesystem import FileSystem
 from rackgauge.sources.topic import FolderTopic
@@ -128,7 +128,8 @@ class Intake:
         literal_paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(url)) for url in urls)
         messages = self._topic.spark.read.schema(schemas.MESSAGE).parquet(*literal_paths)
         order = "timestamp", *schemas.POSITION
-        ordered = parse_readings(messages).repartitionByRange(*order).sortWithinPartitions(*order)
+        timed = messages.withColumn("timestamp", peek_timestamp("msg_value"))
+        ordered = timed.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = ordered.select(messages.columns).write
         writer.option("maxRecordsPerFile", self._segment_size).parquet(folder)
         files = (re.fullmatch(r"part-(\d+)-.+c(\d+)\..+", n) for n in self._fs.children(folder))

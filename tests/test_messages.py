@@ -5,6 +5,7 @@ import math
 import pytest
 
 from rackgauge.catalog import sensor_catalog
+from rackgauge.functions.payloads import peek_timestamp
 from rackgauge.operators.messages import field_census, parse_readings, validate, with_added_fields
 from rackgauge.schemas import READING_FIELDS
 from rackgauge.sources.topic import encode_messages
@@ -140,3 +141,21 @@ def test_the_census_tells_the_kinds_apart_and_counts_what_decoding_loses(spark):
         ("value", "number", 1, 0),
         ("value", "string", 1, 1),
     ]
+
+
+def test_peeking_finds_every_timestamp_that_decoding_does(spark):
+    timed = [
+        reading(),
+        b'{ "timestamp"\n:\t-5 }',
+        b'{"timestamp": 9223372036854775807}',
+        b'{"timestamp": 1, "timestamp": 2}',
+        b'{"meta": {"timestamp": 1}, "timestamp": 2}',
+        b'{"unit": "timestamp", "timestamp": 3}',
+        b'{"time\\u0073tamp": 4, "meta": {"timestamp": 1}}',
+        b'{"a\\"timestamp": 1, "timestamp": 5}',
+    ]
+    untimed = [None, b"", b"\xff", b'{"timestamp": "1"}', b'{"timestamp": 99999999999999999999}']
+    parsed = parse_readings(messages(spark, [*timed, *untimed]))
+    found = values(parsed.withColumn("peeked", peek_timestamp("msg_value")), "timestamp", "peeked")
+    assert [peeked for _, peeked in found] == [decoded for decoded, _ in found]
+    assert sum(decoded is not None for decoded, _ in found) == len(timed)
