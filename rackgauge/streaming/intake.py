@@ -3,7 +3,8 @@
 A file stream takes whole files, so on its own it could neither keep a cap nor avoid closing windows
 whose readings wait in later files. A capped job therefore reads a copy of its backlog, sorted by
 event time and cut into small segments. No batch can then make a reading of the same backlog late,
-so the job stores what it would have stored in one uncapped batch.
+so the job stores what it would have stored in one uncapped batch. A job that keeps no windows needs
+only the segments, and is spared the sort.
 """
 
 import json
@@ -51,10 +52,12 @@ class Intake:
     restart. From then on the job needs the intake, with or without a cap.
     """
 
-    def __init__(self, topic: FolderTopic, checkpoint: str, max_per_batch: int | None) -> None:
+    def __init__(
+        self, topic: FolderTopic, checkpoint: str, max_per_batch: int | None, ordered: bool = True
+    ) -> None:
         if max_per_batch is not None and max_per_batch < 1:
             raise ValueError("max_per_batch must be at least 1")
-        self._topic, self._cap = topic, max_per_batch
+        self._topic, self._cap, self._ordered = topic, max_per_batch, ordered
         self._folder = f"{checkpoint}/intake"
         self._fs = FileSystem(topic.spark, checkpoint)
         self._progress = Checkpoint(topic.spark, checkpoint)
@@ -124,13 +127,14 @@ class Intake:
         self._fs.move(staged, f"{self._folder}/backlog-{modified}")
 
     def _write_segments(self, urls: list[str], folder: str) -> list[str]:
-        """Returns the names of the segments in the order of their event times."""
+        """Returns the names of the segments in the order in which they are to be read."""
         literal_paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(url)) for url in urls)
         messages = self._topic.spark.read.schema(schemas.MESSAGE).parquet(*literal_paths)
-        order = "timestamp", *schemas.POSITION
-        timed = messages.withColumn("timestamp", peek_timestamp("msg_value"))
-        ordered = timed.repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = ordered.select(messages.columns).write
+        rows, order = messages, ("timestamp", *schemas.POSITION)
+        if self._ordered:
+            timed = messages.withColumn("timestamp", peek_timestamp("msg_value"))
+            rows = timed.repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = rows.select(messages.columns).write
         writer.option("maxRecordsPerFile", self._segment_size).parquet(folder)
         files = (re.fullmatch(r"part-(\d+)-.+c(\d+)\..+", n) for n in self._fs.children(folder))
         return [name for *_, name in sorted((int(f[1]), int(f[2]), f[0]) for f in files if f)]

@@ -27,6 +27,8 @@ _LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# These jobs store each message by itself, however late, so its batch makes no difference to them.
+_ORDERLESS_JOBS = ("archive", "curated", "quarantine", "raw")
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,8 @@ class Stream:
     def _intake(self, job: str) -> Intake | None:
         if not isinstance(self.topic, FolderTopic):
             return None
-        intake = Intake(self.topic, self.lake.checkpoint(job), self.max_per_batch)
+        ordered = job not in _ORDERLESS_JOBS
+        intake = Intake(self.topic, self.lake.checkpoint(job), self.max_per_batch, ordered)
         return intake if intake.is_needed() else None
 
 

@@ -169,6 +169,21 @@ def test_a_capped_ingest_keeps_the_windows_of_every_published_sensor(spark, stre
     )
 
 
+def test_only_jobs_with_windows_sort_their_capped_backlog(spark, stream, lake):
+    deliver(stream.topic, *map(reading, (20, 10, 0)))
+    ingest.run_ingest(replace(stream, max_per_batch=9))
+    arrived = values(stream.topic.read(), "msg_offset")
+
+    def copied(job):
+        (segment,) = Path(lake.checkpoint(job), "intake").rglob("*.parquet")
+        return [row.msg_offset for row in spark.read.parquet(str(segment)).collect()]
+
+    assert copied("raw") == copied("curated") == arrived
+    assert copied("consumption") == arrived[::-1]
+    assert lake.raw.read().count() == lake.curated.read().count() == 3
+    assert windows(stream) == [(at(0), 1), (at(10), 1)]
+
+
 def test_a_stop_in_the_middle_of_a_capped_run_loses_and_doubles_nothing(stream, lake, monkeypatch):
     append_batch = MaintainedTable.append_batch
 
