@@ -1,6 +1,7 @@
 """Tables kept as folders of partitioned files, which any Spark session can read at their root."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rackgauge.session import local_frame, temporary_settings
+from rackgauge.session import local_frame, small_splits, temporary_settings
 from rackgauge.sources.filesystem import FileSystem
 from rackgauge.sources.swaps import FileSwaps
 
@@ -37,7 +38,8 @@ WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 # Creating files is most of the cost of a small write, so even that is shared among all cores.
 _WRITE_WIDELY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # With this many buckets large partitions rarely share one, and Spark can pack them into even tasks.
-_MIN_BUCKETS = 256
+# With any more, it would hold all the rows of a task in memory to sort them into their buckets.
+_MIN_BUCKETS = 200
 
 # Text that is safe as a folder name. Names that Spark and Hadoop reserve end in an underscore.
 _FOLDER_SAFE = r"\A[\w ./%+-]{0,64}(?<!_)\z"
@@ -235,8 +237,11 @@ class MaintainedTable(Table):
         staged = self._swaps.staging_folder()
         writer = self._file_key(self.conform(rows)).write.format(self.format)
         writer = writer.options(**FORMAT_OPTIONS[self.format]).partitionBy(*self.partition_by)
-        settings = WRITE_UNSORTED | _WRITE_WIDELY if self.partition_by else {}
-        with temporary_settings(rows.sparkSession, settings):
+        with ExitStack() as tuning:
+            if self.partition_by:
+                spark = rows.sparkSession
+                tuning.enter_context(temporary_settings(spark, WRITE_UNSORTED | _WRITE_WIDELY))
+                tuning.enter_context(small_splits(spark))
             writer.save(staged)
         return staged
 
