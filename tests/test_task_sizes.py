@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from rackgauge import session
 from rackgauge.jobs.backfill import backfill_tagged
 from rackgauge.operators.cleaning import enrich, quality_tag
+from rackgauge.plans import inputs
+from rackgauge.plans.directory import ready_made_queries
+from rackgauge.sources.dataset import Dataset
 from tests.builders import START_MS, reading, values
 
 N_READINGS = 40_000
@@ -34,3 +37,19 @@ def largest_task(zone):
 def test_the_tagged_zone_is_written_from_small_splits(lake, history):
     backfill_tagged(lake, quality_tag(enrich(history)))
     assert largest_task(lake.tagged) < N_READINGS / 4
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "lake_reports_export",
+    ],
+)
+def test_the_curated_zone_of_a_query_is_written_from_small_splits(
+    spark, lake, history, rule_table, monkeypatch, name
+):
+    monkeypatch.setattr(Dataset, "readings", lambda _: history)
+    monkeypatch.setattr(Dataset, "sensor_types", lambda _: rule_table)
+    monkeypatch.setattr(inputs, "scratch_folder", lambda *_: lake.root)
+    ready_made_queries()[name](spark, "unused").collect()
+    assert largest_task(lake.curated) < N_READINGS / 4
