@@ -44,6 +44,7 @@ def test_the_tagged_zone_is_written_from_small_splits(lake, history):
     [
         "lake_reports_export",
         "lake_sql_query",
+        "list_anomalies",
     ],
 )
 def test_the_curated_zone_of_a_query_is_written_from_small_splits(
