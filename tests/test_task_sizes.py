@@ -47,6 +47,7 @@ def test_the_tagged_zone_is_written_from_small_splits(lake, history):
         "list_anomalies",
         "new_sensor_backfill",
         "partition_pruned_counts",
+        "sensor_stats_lookup",
     ],
 )
 def test_the_curated_zone_of_a_query_is_written_from_small_splits(
