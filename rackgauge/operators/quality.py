@@ -12,6 +12,8 @@ from rackgauge.operators import quantiles
 from rackgauge.operators.cleaning import flag_with_rules
 from rackgauge.operators.joins import join_rules
 from rackgauge.schemas import IDENTITY
+from rackgauge.session import bounded_tasks
+from rackgauge.sources.scratch import materialize
 
 
 def catalog_usage(readings: DataFrame, sensor_types: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def source_quality(readings: DataFrame, sensor_types: DataFrame) -> DataFrame:
             F.count_if(wrong_unit).alias("n_wrong_unit"),
         )
     )
-    return distinct.groupBy("source").agg(
+    per_source = distinct.groupBy("source").agg(
         F.sum("count").alias("n_rows"),
         _rows_where(F.col("value").isNull()).alias("n_null_value"),
         _rows_where(~is_plausible()).alias("n_implausible"),
@@ -62,6 +64,9 @@ def source_quality(readings: DataFrame, sensor_types: DataFrame) -> DataFrame:
         F.sum(F.col("count") - 1).alias("n_resent"),
         percent(_rows_where(is_plausible()), F.sum("count")).alias("kept_pct"),
     )
+    # Nearly every row is a group of its own, so the tasks must grow in number with the rows.
+    with bounded_tasks(readings.sparkSession, readings.count()):
+        return materialize(per_source, "source-quality")
 
 
 def flag_agreement(readings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rackgauge import session
 from rackgauge.jobs.backfill import backfill_tagged
 from rackgauge.operators.cleaning import enrich, quality_tag
+from rackgauge.operators.quality import source_quality
 from rackgauge.plans import inputs
 from rackgauge.plans.directory import ready_made_queries
 from rackgauge.sources.dataset import Dataset
@@ -58,3 +59,16 @@ def test_the_curated_zone_of_a_query_is_written_from_small_splits(
     monkeypatch.setattr(inputs, "scratch_folder", lambda *_: lake.root)
     ready_made_queries()[name](spark, "unused").collect()
     assert largest_task(lake.curated) < N_READINGS / 4
+
+
+def test_resent_readings_are_counted_in_more_tasks_as_they_grow(
+    spark, history, rule_table, monkeypatch
+):
+    monkeypatch.setattr(session, "MAX_TASK_ROWS", N_READINGS // 50, raising=False)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    scores = source_quality(history.withColumn("source", F.lit("rack")), rule_table)
+    assert values(scores, "n_rows", "n_resent") == [(N_READINGS, 10_000)]
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert 50 in {stage.numTasks for stage in stages if stage}
