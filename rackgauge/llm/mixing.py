@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackgauge.llm.runtime import prepare_workers
+from rackgauge.llm.runtime import prepare_workers, store
+from rackgauge.sources.scratch import temporary_scratch
 
 # Trains a copy of the state in place on one shard, and returns how many examples it saw.
 Trainer = Callable[[np.ndarray, pa.Table], int]
@@ -19,8 +20,9 @@ _TRAINED = "shard long, n_examples long, state binary"
 def train_and_mix(rows: DataFrame, n_shards: int, state: np.ndarray, train: Trainer) -> np.ndarray:
     """Train ``state`` on each ``shard`` of the rows, and average the results by their examples.
 
-    The state is a vector of 32-bit floats. The average is taken along a tree, so that no task and
-    no caller receives more than a few states however many shards there are.
+    The state is a vector of 32-bit floats. The average is taken along a tree, so that no task
+    receives more than a few states however many shards there are, and the caller only one. Nothing
+    stays on disk afterwards, so a training needs no more room than one of its steps.
     """
     spark = rows.sparkSession
     prepare_workers(spark)
@@ -34,11 +36,12 @@ def train_and_mix(rows: DataFrame, n_shards: int, state: np.ndarray, train: Trai
         return _as_row(group["parent"][0].as_py(), *_average(group, start.value))
 
     trained = rows.groupBy("shard").applyInArrow(train_shard, _TRAINED)
-    while n_shards > _FAN_IN:
+    while n_shards > 1:
         n_shards = -(-n_shards // _FAN_IN)
         grouped = trained.withColumn("parent", F.col("shard") % n_shards).groupBy("parent")
         trained = grouped.applyInArrow(merge, _TRAINED)
-    _, mixed = _average(trained.toArrow(), state)
+    with temporary_scratch(spark):
+        _, mixed = _average(store(trained, "mixed-state").toArrow(), state)
     start.destroy()
     return mixed
 

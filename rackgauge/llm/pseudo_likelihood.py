@@ -4,16 +4,20 @@ A document's pseudo-log-likelihood (Besag; Salazar et al.) is the sum, over all
 log-probability of the word given the words on both sides.
 
 The network predicts the commonest words themselves and the form of any other. Which word of that
-form it is follows from the counts of all words, a table that grows with the corpus and is joined.
+form it is follows from the counts of all words, a table that grows with the corpus. Every task
+holds the top of that table, which answers for most of the text. All other words are joined with it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,8 @@ from rackgauge.operators.joins import look_up
 
 _WORDS_PER_TALLY = 2**22
 _TEXTS_PER_LOOKUP = 256
+# This many counts are broadcast, at 16 bytes each. The number changes no score.
+MAX_HELD_COUNTS = 2**19
 
 # A word's form is the kind of its first and of its last character, and its rough length.
 _KIND = np.full(256, 3, np.uint64)
@@ -51,6 +57,22 @@ class Vocabulary:
     word_counts: DataFrame
 
 
+@dataclass(frozen=True, eq=False)
+class _HeldWeights:
+    """The logarithms of the weights of the words with these ``keys``."""
+
+    keys: pd.Index
+    log_weights: np.ndarray
+
+    def look_up(self, keys: np.ndarray, is_rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-weight of each rare word that is held, or else 0; and which rare ones aren't."""
+        places = np.full(len(keys), -1)
+        places[is_rare] = self.keys.get_indexer(keys[is_rare])
+        log_weights, is_held = np.zeros(len(keys)), places >= 0
+        log_weights[is_held] = self.log_weights[places[is_held]]
+        return log_weights, is_rare & ~is_held
+
+
 @dataclass(frozen=True, eq=False)
 class MaskedModel:
     """A trained network with its vocabulary, whose counts lie in the session's shared folder."""
@@ -66,18 +88,29 @@ class MaskedModel:
         count, so an unseen one is the least likely. A text without words has the log-likelihood 0
         and a null perplexity.
         """
-        totals = self._totals(docs.sparkSession).alias("totals")
+        held = docs.sparkSession.sparkContext.broadcast(self._held_weights())
+        totals = self._totals(docs.sparkSession, held).alias("totals")
         keyed = docs.select(_text_key(), F.struct("*").alias("row"), totals)
-        joined = look_up(keyed, self._mean_log_weights(docs), ["text_key"])
-        log_weights = F.col("totals.n_rare") * F.zeroifnull("mean_log_weight")
+        joined = look_up(keyed, self._mean_log_weights(docs, held), ["text_key"])
+        log_weights = F.col("totals.n_joined") * F.zeroifnull("mean_log_weight")
         n_words, total = F.col("totals.n_words"), F.col("totals.as_unseen") + log_weights
         perplexity = F.exp(F.try_divide(-total, n_words))
         scores = {"n_words": n_words, "log_likelihood": total, "perplexity": perplexity}
         columns = {name: F.col("row")[name] for name in docs.columns} | scores
         return joined.select(*(column.alias(name) for name, column in columns.items()))
 
-    def _totals(self, spark: SparkSession) -> Column:
-        """A text's numbers of words and rare words, and its log-likelihood if those were unseen."""
+    def _held_weights(self) -> _HeldWeights:
+        """The weights of the most frequent words, ``MAX_HELD_COUNTS`` of them at most."""
+        counts = self.vocabulary.word_counts
+        # A corpus of N words has fewer than the root of 2N different counts.
+        spectrum = sorted(counts.groupBy("n").count().collect(), reverse=True)
+        ranks = accumulate(n_distinct for _, n_distinct in spectrum)
+        joined = (n for (n, _), rank in zip(spectrum, ranks) if rank > MAX_HELD_COUNTS)
+        held = counts.where(F.col("n") > next(joined, 0)).toArrow()
+        return _HeldWeights(pd.Index(held["word"].to_numpy()), np.log(held["n"].to_numpy() + 1))
+
+    def _totals(self, spark: SparkSession, held: Broadcast) -> Column:
+        """A text's words and words to be joined, and its log-likelihood if those were unseen."""
         vocabulary = self.vocabulary
         log_shared = np.zeros(len(vocabulary.counts))
         log_shared[:_N_FORMS] = np.log(vocabulary.counts + vocabulary.n_sharing - 1)[:_N_FORMS]
@@ -86,28 +119,31 @@ class MaskedModel:
 
         def add_up(texts: pa.Array) -> pa.Array:
             common_keys, log_shared, network, state = model.value
-            words, hashes = _numbers(texts, common_keys)
-            scores = network.log_probabilities(state, words, hashes).values
-            totals = np.bincount(words.owners, scores - log_shared[words.values], len(words))
-            n_rare = np.diff(prefix_sums(hashes >= 0)[words.offsets])
-            fields = [words.lengths, n_rare, totals.astype(np.float64)]
-            return pa.StructArray.from_arrays(fields, ["n_words", "n_rare", "as_unseen"])
-
-        returns = "n_words long, n_rare long, as_unseen double"
+            keys = _word_keys(texts)
+            numbers, hashes = _number_keys(keys.values, common_keys)
+            scores = network.log_probabilities(state, Ragged(numbers, keys.offsets), hashes).values
+            log_weights, is_joined = held.value.look_up(keys.values, hashes >= 0)
+            totals = np.bincount(keys.owners, scores - log_shared[numbers] + log_weights, len(keys))
+            n_joined = np.diff(prefix_sums(is_joined)[keys.offsets])
+            fields = [keys.lengths, n_joined, totals.astype(np.float64)]
+            return pa.StructArray.from_arrays(fields, ["n_words", "n_joined", "as_unseen"])
+
+        returns = "n_words long, n_joined long, as_unseen double"
         return array_function(spark, add_up, returns)(utf8("text"))
 
-    def _mean_log_weights(self, docs: DataFrame) -> DataFrame:
-        """Over the rare words of each distinct text. Unlike a sum, copies don't change a mean."""
+    def _mean_log_weights(self, docs: DataFrame, held: Broadcast) -> DataFrame:
+        """Over the joined words of each distinct text. Unlike a sum, copies don't change a mean."""
         common_keys = self.vocabulary.common_keys
 
-        def rare_keys(texts: pa.Array) -> pa.Array:
+        def joined_keys(texts: pa.Array) -> pa.Array:
             keys = _word_keys(texts)
             is_rare = ~pc.is_in(keys.values, common_keys).to_numpy(zero_copy_only=False)
-            return Ragged(keys.values[is_rare], prefix_sums(is_rare)[keys.offsets]).to_lists()
+            _, is_joined = held.value.look_up(keys.values, is_rare)
+            return Ragged(keys.values[is_joined], prefix_sums(is_joined)[keys.offsets]).to_lists()
 
-        rare = array_function(docs.sparkSession, rare_keys, "array<long>")(utf8("text"))
+        words = array_function(docs.sparkSession, joined_keys, "array<long>")(utf8("text"))
         return (
-            docs.select(_text_key(), rare.alias("words"))
+            docs.select(_text_key(), words.alias("words"))
             .select("text_key", F.explode("words").alias("word"))
             .join(self.vocabulary.word_counts, "word", "left")
             .groupBy("text_key")
@@ -177,14 +213,20 @@ def _numbers(texts: pa.Array | pa.ChunkedArray, common_keys: pa.Array) -> tuple[
     values, hashes, lengths = [], [], []
     for first in range(0, len(texts), _TEXTS_PER_LOOKUP):
         keys = _word_keys(texts[first : first + _TEXTS_PER_LOOKUP])
-        ranks = pc.index_in(keys.values, common_keys).fill_null(-1).to_numpy()
-        values.append(np.where(ranks < 0, keys.values % _N_FORMS, ranks + _N_FORMS))
-        hashes.append(np.where(ranks < 0, np.abs(keys.values // _N_FORMS), -1))
+        numbers, rare_hashes = _number_keys(keys.values, common_keys)
+        values.append(numbers)
+        hashes.append(rare_hashes)
         lengths.append(keys.lengths)
     offsets = prefix_sums(np.concatenate(lengths))
     return Ragged(np.concatenate(values), offsets), np.concatenate(hashes)
 
 
+def _number_keys(keys: np.ndarray, common_keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ranks = pc.index_in(keys, common_keys).fill_null(-1).to_numpy()
+    numbers = np.where(ranks < 0, keys % _N_FORMS, ranks + _N_FORMS)
+    return numbers, np.where(ranks < 0, np.abs(keys // _N_FORMS), -1)
+
+
 def _word_keys(texts: pa.Array | pa.ChunkedArray) -> Ragged:
     """A signed 64-bit hash of each word, with its form in the lowest bits."""
     words = find_words(texts)

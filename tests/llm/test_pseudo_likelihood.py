@@ -2,13 +2,15 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pytest
 
-from rackgauge.llm import queries
+from rackgauge.llm import pseudo_likelihood, queries
 from rackgauge.llm.arrays import Ragged, prefix_sums
+from rackgauge.llm.mixing import train_and_mix
 from rackgauge.llm.pseudo_likelihood import count_vocabulary, fit_masked_model
 from rackgauge.llm.window_network import NetworkShape, WindowNetwork
 from tests.builders import values
@@ -118,6 +120,41 @@ def test_rare_words_of_one_form_predict_different_neighbours(spark):
     assert usual.log_likelihood > swapped.log_likelihood + 2
 
 
+def test_only_words_beyond_the_held_counts_are_joined_and_scores_stay(spark, monkeypatch):
+    # The words are made up for the test.
+    texts = ["a a a a a kalo", "kalo kalo mine", "mine suta"]
+    model = fit_masked_model(documents(spark, enumerate(texts)), vocabulary_size=1, mixings=1)
+    probes = documents(spark, enumerate([*texts, "a xqzv kalo"]))
+    scores, n_joined, look_up = [], [], pseudo_likelihood.look_up
+
+    def counting_look_up(rows, table, keys):
+        n_joined.append(table.count())
+        return look_up(rows, table, keys)
+
+    monkeypatch.setattr(pseudo_likelihood, "look_up", counting_look_up)
+    for n_held in (0, 3, 4):
+        monkeypatch.setattr(pseudo_likelihood, "MAX_HELD_COUNTS", n_held, raising=False)
+        scores.append(dict(values(model.score(probes), "doc_id", "log_likelihood")))
+    assert n_joined == [4, 2, 1]
+    assert scores == [pytest.approx(scores[0], rel=1e-12)] * 3
+
+
+def test_a_step_of_training_leaves_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*")}
+
+    def train(state, shard):
+        state += shard["shard"][0].as_py()
+        return shard.num_rows
+
+    before = shuffle_files()
+    mixed = train_and_mix(spark.range(11).toDF("shard"), 11, np.ones(2, np.float32), train)
+    assert mixed.tolist() == [6, 6]
+    assert shuffle_files() <= before
+
+
 def test_an_empty_table_gives_a_model_and_no_scores(spark):
     empty = documents(spark, [])
     assert fit_masked_model(empty).score(empty).collect() == []
