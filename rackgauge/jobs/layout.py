@@ -19,9 +19,9 @@ from rackgauge.operators.cleaning import blank_sensor_as_null, enrich
 from rackgauge.operators.messages import parse_readings
 from rackgauge.operators.windows import WINDOW_KEYS, window_stats
 from rackgauge.schemas import READING_FIELDS
-from rackgauge.session import in_parallel
+from rackgauge.session import in_parallel, temporary_settings
 from rackgauge.sources.scratch import materialize
-from rackgauge.sources.table import MaintainedTable
+from rackgauge.sources.table import WRITE_UNSORTED, MaintainedTable
 from rackgauge.sources.topic import DEFAULT_TOPIC
 
 
@@ -70,13 +70,15 @@ def write_namespaced_lake(
     domain = {"domain": F.lit(namespace.domain), "sensor_type": F.col("sensor")}
     decoded = parse_readings(messages).select(*READING_FIELDS)
     readings = blank_sensor_as_null(enrich(decoded, catalog))
-    raw, curated = in_parallel(
-        messages.sparkSession,
-        [
-            partial(append, "raw", messages, origin | _calendar("arrived_at", "hour")),
-            partial(append, "curated", readings, domain | _calendar("event_time", "day")),
-        ],
-    )
+    # Otherwise the write that ends first takes back a setting that the other was planned with.
+    with temporary_settings(messages.sparkSession, WRITE_UNSORTED):
+        raw, curated = in_parallel(
+            messages.sparkSession,
+            [
+                partial(append, "raw", messages, origin | _calendar("arrived_at", "hour")),
+                partial(append, "curated", readings, domain | _calendar("event_time", "day")),
+            ],
+        )
 
     use_case = {"use_case": F.lit(namespace.use_case), "sensor_type": F.col("sensor")}
     by_month = use_case | _calendar("window_start", "month")
