@@ -33,13 +33,16 @@ FORMAT_OPTIONS = {
 # For reading CSV only: an absent field is still null, but a quoted empty one stays empty.
 _EMPTY_IS_NOT_NULL = {"nullValue": "\0"}
 
-# A task whose rows go to this few partitions keeps a file open for each instead of sorting them.
-WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+# A task keeps a file open for each partition, and sorts its remaining rows once it has this many.
+# Small partitions share a task with a large one, and must not make it sort that. An open file
+# holds its rows compressed, in about a twentieth of the memory that sorting them takes.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 # Creating files is most of the cost of a small write, so even that is shared among all cores.
 _WRITE_WIDELY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # With this many buckets large partitions rarely share one, and Spark can pack them into even tasks.
-# With any more, it would hold all the rows of a task in memory to sort them into their buckets.
-_MIN_BUCKETS = 200
+# With any more, it would hold all the rows of a task in memory to sort them into their buckets,
+# and no split is smaller than a row group. Large writes need no more: Spark cuts up full buckets.
+_BUCKETS = 200
 
 # Text that is safe as a folder name. Names that Spark and Hadoop reserve end in an underscore.
 _FOLDER_SAFE = r"\A[\w ./%+-]{0,64}(?<!_)\z"
@@ -225,8 +228,7 @@ class MaintainedTable(Table):
         rows, settings = self.conform(rows), rows.sparkSession.conf
         if not self.partition_by or settings.get("spark.sql.adaptive.enabled").lower() != "true":
             return rows
-        n_buckets = max(int(settings.get("spark.sql.shuffle.partitions")), _MIN_BUCKETS)
-        return rows.hint("rebalance", n_buckets, *self.partition_by)
+        return rows.hint("rebalance", _BUCKETS, *self.partition_by)
 
     @cached_property
     def _swaps(self) -> FileSwaps:
