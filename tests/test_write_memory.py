@@ -78,3 +78,9 @@ def test_reports_are_exported_without_holding_the_readings(run_unbuffered):
     amounts = run_unbuffered("lake_reports_export", "report", "item", "amount")
     counts = {item: amount for report, item, amount in amounts if report == "pruning"}
     assert counts == {"all": N_HOT + N_STRAY_DAYS, "pruned": N_HOT}
+
+
+def test_sql_is_answered_without_holding_the_readings(run_unbuffered):
+    columns = ("event_month", "n_readings", "share_pct")
+    months = run_unbuffered("lake_sql_query", *columns, sensor="temperature")
+    assert months == [(1, N_HOT, 100.0), (12, N_STRAY_DAYS, None)]
