@@ -84,3 +84,7 @@ def test_sql_is_answered_without_holding_the_readings(run_unbuffered):
     columns = ("event_month", "n_readings", "share_pct")
     months = run_unbuffered("lake_sql_query", *columns, sensor="temperature")
     assert months == [(1, N_HOT, 100.0), (12, N_STRAY_DAYS, None)]
+
+
+def test_anomalies_are_listed_without_holding_the_readings(run_unbuffered):
+    assert run_unbuffered("list_anomalies", "value") == [HOT] * N_HOT
