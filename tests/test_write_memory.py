@@ -88,3 +88,8 @@ def test_sql_is_answered_without_holding_the_readings(run_unbuffered):
 
 def test_anomalies_are_listed_without_holding_the_readings(run_unbuffered):
     assert run_unbuffered("list_anomalies", "value") == [HOT] * N_HOT
+
+
+def test_a_zone_is_flagged_anew_without_holding_the_readings(run_unbuffered):
+    days = run_unbuffered("new_sensor_backfill", "n_readings", "n_changed", "anomalies_after")
+    assert days == [(1, 0, 0)] * N_STRAY_DAYS + [(N_HOT, N_HOT, 0)]
