@@ -93,3 +93,8 @@ def test_anomalies_are_listed_without_holding_the_readings(run_unbuffered):
 def test_a_zone_is_flagged_anew_without_holding_the_readings(run_unbuffered):
     days = run_unbuffered("new_sensor_backfill", "n_readings", "n_changed", "anomalies_after")
     assert days == [(1, 0, 0)] * N_STRAY_DAYS + [(N_HOT, N_HOT, 0)]
+
+
+def test_partitions_are_counted_without_holding_the_readings(run_unbuffered):
+    counts = run_unbuffered("partition_pruned_counts", "n_years", "n_all", "n_pruned")
+    assert counts == [(2, N_HOT + N_STRAY_DAYS, N_HOT)]
