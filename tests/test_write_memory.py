@@ -98,3 +98,8 @@ def test_a_zone_is_flagged_anew_without_holding_the_readings(run_unbuffered):
 def test_partitions_are_counted_without_holding_the_readings(run_unbuffered):
     counts = run_unbuffered("partition_pruned_counts", "n_years", "n_all", "n_pruned")
     assert counts == [(2, N_HOT + N_STRAY_DAYS, N_HOT)]
+
+
+def test_a_sensor_is_previewed_without_holding_the_readings(run_unbuffered):
+    firsts = run_unbuffered("sensor_stats_lookup", "zone", "max_value")
+    assert firsts == [("consumption", NORMAL)] * 5 + [("curated", NORMAL)] * 5
