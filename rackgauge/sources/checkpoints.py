@@ -19,6 +19,14 @@ class Checkpoint:
         """The number of the last batch that was finished; -1 before the first."""
         return max(map(_batch_number, self._log_files("commits")), default=-1)
 
+    def is_false_start(self) -> bool:
+        """True if the job was stopped while it wrote its first offsets, before any batch ran."""
+        offsets, commits, state = (
+            self._fs.children(f"{self._folder}/{part}") for part in ("offsets", "commits", "state")
+        )
+        unfinished = bool(offsets) and all(name.startswith((".0.", "..0.")) for name in offsets)
+        return unfinished and not commits and not state
+
     def watermark_millis(self) -> int:
         """The watermark up to which finished batches have closed their windows; 0 if none has."""
         if (batch := self.last_commit()) < 0:

@@ -1,5 +1,6 @@
 """The settings that all streaming jobs share, and how they are started and awaited."""
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from rackgauge.operators.cleaning import enrich
 from rackgauge.operators.messages import only_valid, parse_readings
 from rackgauge.operators.windows import ALLOWED_LATENESS, WINDOW_SIZE
 from rackgauge.session import temporary_settings
+from rackgauge.sources.checkpoints import Checkpoint
 from rackgauge.sources.lake import Lake
 from rackgauge.sources.table import WRITE_UNSORTED
 from rackgauge.sources.topic import FolderTopic, KafkaTopic, Topic
@@ -27,6 +29,8 @@ _LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark takes even a half-written file of first offsets for a foreign checkpoint, and won't start.
+_AFTER_FALSE_START = {"spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false"}
 # These jobs store each message by itself, however late, so its batch makes no difference to them.
 _ORDERLESS_JOBS = ("archive", "curated", "quarantine", "raw")
 
@@ -100,11 +104,21 @@ class Stream:
         n_partitions = self.state_partitions
         sizing = {"spark.sql.shuffle.partitions": str(n_partitions)} if n_partitions else {}
         with temporary_settings(spark, defaults), temporary_settings(spark, sizing, override=True):
-            query = writer.start(checkpointLocation=self.lake.checkpoint(name))
+            query = self._resume(writer, self.lake.checkpoint(name))
         if self.interval is not None and (intake := self._intake(name)):
             intake.keep_filled(query, self.interval)
         return query
 
+    def _resume(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+        if not Checkpoint(self.lake.spark, checkpoint).is_false_start():
+            return writer.start(checkpointLocation=checkpoint)
+        with temporary_settings(self.lake.spark, _AFTER_FALSE_START):
+            query = writer.start(checkpointLocation=checkpoint)
+            # The query looks at its checkpoint from its own thread, after the start has returned.
+            while query.isActive and query.status["message"].startswith("Initializing"):
+                time.sleep(0.05)
+        return query
+
     def _intake(self, job: str) -> Intake | None:
         if not isinstance(self.topic, FolderTopic):
             return None

@@ -95,6 +95,31 @@ def test_a_failing_zone_stops_the_job_and_a_rerun_catches_up(spark, stream, lake
     assert windows(stream) == [(at(0), 1)]
 
 
+def stop_in_first_offsets(lake, job):
+    """Leave what a stop in mid-write does. The cut-off file is made up for the test."""
+    offsets = Path(lake.checkpoint(job), "offsets")
+    offsets.mkdir(parents=True)
+    unfinished = offsets / ".0.00000000-0000-0000-0000-000000000000.tmp"
+    unfinished.write_text("v1")
+    return unfinished
+
+
+def test_a_job_stopped_while_it_recorded_its_first_batch_starts_again(spark, stream, lake):
+    deliver(stream.topic, reading(0), reading(10))
+    unfinished, settings = stop_in_first_offsets(lake, "consumption"), spark.conf.getAll
+    ingest.run_ingest(stream)
+    assert windows(stream) == [(at(0), 1)]
+    assert unfinished.exists() and spark.conf.getAll == settings
+
+
+def test_a_checkpoint_with_state_but_no_offsets_is_refused(stream, lake):
+    deliver(stream.topic, reading(0), reading(10))
+    stop_in_first_offsets(lake, "consumption")
+    Path(lake.checkpoint("consumption"), "state", "0").mkdir(parents=True)
+    with pytest.raises(StreamingQueryException, match="CHECKPOINT_LOCATION_NOT_EMPTY"):
+        await_all(ingest.start_consumption_zone(stream))
+
+
 def test_each_message_is_either_curated_or_quarantined_intact(stream, lake, rule_table):
     garbage = b"\xff\x00 made up\n"
     deliver(stream.topic, reading(), reading(sensor="lux"), garbage, None)
